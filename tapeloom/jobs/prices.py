@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.jobs.store import Store
 from tapeloom.operators.bars import downloaded_bars, stored_bars
-from tapeloom.operators.indicators import with_all_features
+from tapeloom.operators.indicators import features_of_newest, with_all_features
 from tapeloom.operators.loads import accepted, bar_changes, extend_series, rejected
 from tapeloom.sources.table import Table
 from tapeloom.sources.vendor_bars import check_downloads
@@ -48,7 +48,7 @@ def extend_features(features: Table, downloaded: DataFrame) -> DataFrame:
     never changes an earlier row, so only the new rows are written.
     """
     series = extend_series(features.read(), downloaded, only_extended=True)
-    return features.append(with_all_features(series).where(F.col("run_date").isNotNull()))
+    return features.append(features_of_newest(series, F.col("run_date").isNotNull()))
 
 
 def apply_corrections(history: DataFrame, downloads: DataFrame, listings: DataFrame, store: Store) -> None:

@@ -1,5 +1,6 @@
 """The dominant common factor of daily returns."""
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -9,29 +10,39 @@ from pyspark.sql import functions as F
 from tapeloom.functions.numbers import NOISE
 from tapeloom.workspace import materialize
 
+# Up to this many days, one pass sums the day-by-day product matrix. Longer calendars are solved iteratively.
+ONE_PASS_DAYS = 2_000
+
 
 def factor_loadings(returns: DataFrame, min_returns: int = 60) -> DataFrame:
     """Each symbol's entry in the leading singular vector of the standardised returns, missing days being 0.
 
     The market has far more symbols than the calendar has days. So symbols are the distributed rows, and
-    only the factor's value per day, which does not grow with the market, is ever held in one place.
+    only sums per day, which do not grow with the market, are ever held in one place.
     """
     series = materialize(_standardised_series(returns, min_returns), "series")
     days = series.select(F.explode(F.map_keys("scores")).alias("day")).agg(F.sort_array(F.collect_set("day"))).first()[0]
     if not days:
         return series.select("symbol", "return_count", F.lit(0.0).alias("loading"))
-    calendar = F.map_from_arrays(F.lit(days), F.array_repeat(F.lit(0.0), len(days)))
+    calendar = F.map_from_arrays(F.lit(np.array(days, np.int32)), F.array_repeat(F.lit(0.0), len(days)))
     filled = F.map_zip_with(calendar, "scores", lambda day, zero, score: F.coalesce(score, zero))
     rows = series.withColumn("scores", F.map_values(filled))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("scores").alias("row"))), 0, len(days))
-    factor = F.lit(matrix.computeSVD(1).V.toArray()[:, 0])
-    exposure = F.aggregate(F.zip_with("scores", factor, lambda score, day: score * day), F.lit(0.0), lambda a, b: a + b)
+    products = F.zip_with("scores", F.lit(_daily_factor(rows, len(days))), lambda score, factor: score * factor)
+    exposure = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     exposures = rows.select("symbol", "return_count", exposure.alias("loading"))
     length = F.sqrt(F.sum(F.col("loading") ** 2))
     scale = exposures.agg(F.when(F.sum("loading") < 0, -length).otherwise(length)).scalar()
     return exposures.withColumn("loading", F.col("loading") / scale)
 
 
+def _daily_factor(rows: DataFrame, days: int) -> np.ndarray:
+    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("scores").alias("scores")))
+    matrix = RowMatrix(vectors, numCols=days)
+    if days > ONE_PASS_DAYS:
+        return matrix.computeSVD(1).V.toArray()[:, 0]
+    return np.linalg.eigh(matrix.computeGramianMatrix().toArray())[1][:, -1]
+
+
 def _standardised_series(returns: DataFrame, min_returns: int) -> DataFrame:
     series = returns.groupBy("symbol").agg(
         F.count("*").alias("return_count"),

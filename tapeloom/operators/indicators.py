@@ -27,8 +27,11 @@ FEATURE_SCHEMA = """
     momentum_5 double, volatility_5 double, lag_1d double, lag_3d double, lag_5d double, lag_10d double,
     rsi_1 double, rsi_flag int, meaning string, market_mood string, possible_action string, label string"""
 
+# The Bollinger bands reach furthest back of all windows in the feature table.
+LONGEST_WINDOW = 20
 
-def with_bollinger_bands(bars: DataFrame, size: int = 20, width: float = 2) -> DataFrame:
+
+def with_bollinger_bands(bars: DataFrame, size: int = LONGEST_WINDOW, width: float = 2) -> DataFrame:
     """Add the mean close of `size` bars, plus and minus `width` population standard deviations."""
     close = F.col("close_price")
     bars = bars.withColumns(
@@ -81,6 +84,26 @@ def with_rsi_signals(bars: DataFrame, *others: Recurrence) -> DataFrame:
 
 def with_all_features(bars: DataFrame) -> DataFrame:
     """Add every column of `FEATURE_SCHEMA` with one shuffle, one sort and one scan."""
-    windowed = bars.transform(with_close_stats).transform(with_bollinger_bands).transform(with_returns)
-    scanned = with_rsi_signals(windowed, Ema(), Macd(), Atr(), Adx(), Sar())
-    return scanned.withColumns({**price_levels(), "rsi_1": F.col("rsi")}).drop("true_range")
+    return bars.transform(_with_windows).transform(_with_recurrences).transform(_with_readings)
+
+
+def features_of_newest(bars: DataFrame, is_new: Column) -> DataFrame:
+    """Like `with_all_features`, but only for the bars at the end of each series for which `is_new` holds.
+
+    The recurrences need the whole series. The windows, which cost more, see only the bars within reach.
+    """
+    in_reach = F.lead(is_new, LONGEST_WINDOW - 1, True).over(symbol_days())
+    tails = _with_recurrences(bars.withColumn("_in_reach", in_reach)).where("_in_reach").drop("_in_reach")
+    return _with_readings(_with_windows(tails).where(is_new))
+
+
+def _with_windows(bars: DataFrame) -> DataFrame:
+    return bars.transform(with_close_stats).transform(with_bollinger_bands).transform(with_returns)
+
+
+def _with_recurrences(bars: DataFrame) -> DataFrame:
+    return scan(bars, Ema(), Macd(), Rsi(), Atr(), Adx(), Sar()).drop("true_range")
+
+
+def _with_readings(bars: DataFrame) -> DataFrame:
+    return bars.withColumns({**price_levels(), "rsi_1": F.col("rsi"), **rsi_readings(F.col("rsi"))})

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tapeloom.functions.barriers import evaluated_once
 from tapeloom.functions.windows import so_far, whole
 from tapeloom.operators.merge import tail_rows
 
@@ -27,8 +28,6 @@ SLAB_ROWS = 25_000
 # On very large tables slabs grow instead of multiplying, up to this fraction of a shuffle partition.
 CUTS_PER_PARTITION = 4
 
-UNCUT = -1
-
 
 def over_trailing_rows(
     rows: DataFrame,
@@ -44,7 +43,7 @@ def over_trailing_rows(
     slabs = _with_slab(rows, keys, order, cuts)
     slab = F.col("_slab")
     # A slab can be as short as one row, so its tail may be within reach of that many later slabs.
-    borrowed = tail_rows(slabs.where(slab != UNCUT), [*keys, "_slab"], order, reach).withColumn(
+    borrowed = tail_rows(slabs.where(_is_cut(keys, cuts)), [*keys, "_slab"], order, reach).withColumn(
         "_slab", F.explode(F.sequence(slab + 1, slab + reach))
     )
     padded = slabs.withColumn("_own", F.lit(True)).unionByName(borrowed.withColumn("_own", F.lit(False)))
@@ -61,7 +60,7 @@ def with_running_totals(
     slabs = _with_slab(rows, keys, order, cuts)
     slab_keys = [*keys, "_slab"]
     subtotals = (
-        slabs.where(F.col("_slab") != UNCUT)
+        slabs.where(_is_cut(keys, cuts))
         .groupBy(*slab_keys)
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .withColumns(_sums(keys, ["_slab"], amounts))
@@ -92,26 +91,22 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     most = CUTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     draw = F.xxhash64(*keys, *order)
     picked = rows.select(*keys, *order).where(F.pmod(draw, F.lit(slab_rows)) == 0).orderBy(draw).limit(most)
-    cuts = picked.orderBy(*keys, *order).collect()
-    hits = Counter(cut[: len(keys)] for cut in cuts)
-    return [cut for cut in cuts if hits[cut[: len(keys)]] > 1]
+    cuts = picked.orderBy(*keys, *order).withColumn("series_hash", F.xxhash64(*keys)).collect()
+    hits = Counter(cut.series_hash for cut in cuts)
+    return [cut for cut in cuts if hits[cut.series_hash] > 1]
 
 
-def _with_slab(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row]) -> DataFrame:
-    """Number each row by the cuts at or before it, found by bisection; rows of short series are `UNCUT`."""
-    listed = F.from_json(
-        F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), ArrayType(rows.select(*keys, *order).schema)
-    )
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+def _is_cut(keys: Sequence[str], cuts: list[Row]) -> Column:
+    return F.xxhash64(*keys).isin(*{cut.series_hash for cut in cuts})
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(listed, passed + stride) <= F.struct(*keys, *order)
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    def in_own_series(cut: Column) -> Column:
-        return F.struct(*[cut[key].alias(key) for key in keys]) == F.struct(*keys)
 
+def _with_slab(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row]) -> DataFrame:
+    """Number each row by how many cuts lie at or before it, found by bisection."""
+    layout = ArrayType(rows.select(*keys, *order).schema)
+    listed = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts], default=str)), layout)
     slab = F.col("_slab")
-    next_to_cut = in_own_series(F.get(listed, slab - 1)) | in_own_series(F.get(listed, slab))
-    numbered = rows.withColumn("_slab", F.aggregate(strides, F.lit(0), advance))
-    return numbered.withColumn("_slab", F.when(next_to_cut, slab).otherwise(UNCUT))
+    rows = rows.withColumns({"_place": F.struct(*keys, *order), "_slab": F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        further = slab + 2**power
+        rows = rows.withColumn("_slab", F.when(F.get(listed, further - 1) <= F.col("_place"), further).otherwise(slab))
+    return rows.drop("_place").withColumn("_slab", evaluated_once(slab))

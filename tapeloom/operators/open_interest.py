@@ -24,9 +24,10 @@ SIDE = [*SYMBOL_DAY, "option_type"]
 
 def interest_walls(lines: DataFrame, listings: DataFrame, count: int = 3) -> DataFrame:
     """Per symbol, day and side, the `count` strikes with most open interest and their share of the side."""
-    interest = F.sum("open_interest").alias("open_interest")
-    strikes = side_totals(with_strike(stock_options(lines)), listings, ["option_type", "strike"], interest)
-    held = strikes.where(F.col("open_interest") > 0)
+    strikes = side_totals(with_strike(stock_options(lines)), listings, ["strike"], *OPEN_INTEREST.totals())
+    by_side = F.create_map(F.lit(CALL), OPEN_INTEREST.calls, F.lit(PUT), OPEN_INTEREST.puts)
+    sided = strikes.select(*SYMBOL_DAY, "strike", F.explode(by_side).alias("option_type", "open_interest"))
+    held = sided.where(F.col("open_interest") > 0)
     sides = held.groupBy(*SIDE).agg(F.sum("open_interest").alias("side_interest"))
     walls = top_rows(held, SIDE, [F.desc("open_interest"), "strike"], count, "wall_rank")
     share = F.col("open_interest") / F.col("side_interest")

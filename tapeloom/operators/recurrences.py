@@ -27,11 +27,6 @@ def wilder(length: int) -> Callable:
     return lambda previous, value: ((length - 1) * previous + value) / length
 
 
-def strength_index(gain: np.ndarray, loss: np.ndarray) -> np.ndarray:
-    """The RSI of smoothed gains and losses: 100 while nothing has been lost."""
-    return 100 - 100 / (1 + np.divide(gain, loss, out=np.full_like(gain, np.inf), where=loss > 0))
-
-
 @dataclass(frozen=True)
 class Ema:
     """Exponential moving average of the close, reported once `span` closes have been seen."""
@@ -87,9 +82,27 @@ class Rsi:
         return panel.skipping_gaps(self._index, 1, close)
 
     def _index(self, panel: Panel, close):
-        change = close - panel.lag(close)
-        gain, loss = (panel.recur(wilder(self.length), np.fmax(move, 0)) for move in (change, -change))
-        return panel.from_position(self.length - 1, strength_index(gain, loss))
+        gain, loss = _smoothed_rises(panel, close, self.length), _smoothed_rises(panel, -close, self.length)
+        return panel.from_position(self.length - 1, _strength_index(gain, loss))
+
+
+@dataclass(frozen=True)
+class ResumedRsi:
+    """`Rsi` over closes without gaps, where a series may begin with the last bar of an earlier scan.
+
+    That bar brings the count of closes and the smoothed gain and loss that the earlier scan gave it.
+    """
+
+    length: int = 14
+    inputs = (*CLOSE, "held_count", "held_gain", "held_loss")
+    outputs = ("close_count", "gain", "loss", "rsi", "previous_rsi")
+
+    def __call__(self, panel: Panel, close, held_count, held_gain, held_loss):
+        count = panel.recur(np.add, np.ones_like(close), seed=np.nan_to_num(held_count, nan=1))
+        gain = _smoothed_rises(panel, close, self.length, np.nan_to_num(held_gain))
+        loss = _smoothed_rises(panel, -close, self.length, np.nan_to_num(held_loss))
+        rsi = np.where(count >= self.length, _strength_index(gain, loss), np.nan)
+        return count, gain, loss, rsi, panel.lag(rsi)
 
 
 @dataclass(frozen=True)
@@ -178,6 +191,14 @@ class Sar:
         return stop
 
 
+def _smoothed_rises(panel: Panel, values: np.ndarray, length: int, seed: np.ndarray | None = None) -> np.ndarray:
+    return panel.recur(wilder(length), np.fmax(values - panel.lag(values), 0), seed=seed)
+
+
+def _strength_index(gain: np.ndarray, loss: np.ndarray) -> np.ndarray:
+    return np.where(loss > 0, 100 - 100 / (1 + gain / loss), 100)
+
+
 def _mean_then_smooth(panel: Panel, values: np.ndarray, length: int, start: int) -> np.ndarray:
     """0 before `start`, there the mean of the last `length` values, and Wilder's smoothing afterwards."""
     smoothed = panel.recur(wilder(length), values, start, panel.trailing_sum(values, length) / length)

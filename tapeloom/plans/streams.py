@@ -33,7 +33,7 @@ def stream_rsi_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELI
     store = open_store(spark)
     for landed in replay(Inputs(spark, data_dir), ["bar_history"], deliveries):
         alerts.start_rsi_alerts(landed.stream("bar_history"), store).awaitTermination()
-    return alerts.read_rsi_alerts(store)
+    return store.rsi_alerts().read()
 
 
 def stream_strike_pcr(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

@@ -27,16 +27,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` for a block only. A stream started in the block keeps them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a block, apply those of `settings` that the session leaves unset. A stream started in it keeps them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)

@@ -6,9 +6,13 @@ from pyspark.sql import SparkSession
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full URIs of the paths that match a Hadoop glob pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or [])
+    file_system, path = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
+
+
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether `path` lies on a local or mounted disk rather than on a distributed or object store."""
+    return _locate(spark, path)[0].getScheme() == "file"
 
 
 def read_file(uri: str) -> bytes:
@@ -16,3 +20,8 @@ def read_file(uri: str) -> bytes:
     file_system, path = fs.FileSystem.from_uri(uri)
     with file_system.open_input_stream(path) as stream:
         return stream.read()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

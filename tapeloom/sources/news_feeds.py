@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.functions.barriers import evaluated_once
 from tapeloom.functions.text import or_empty
 from tapeloom.functions.times import from_epoch_seconds, parse_instant, utc_day
 from tapeloom.sources.payloads import document, failure_reason, parse_payload
@@ -60,20 +61,23 @@ def parse_feeds(responses: DataFrame) -> DataFrame:
         for feed in FEEDS
     }
     payloads = [document(F.col(name)) for name in parsed]
-    readable = F.greatest(*[payload.isNotNull() for payload in payloads])
+    listed = F.struct(
+        F.greatest(*[payload.isNotNull() for payload in payloads]).alias("readable"),
+        F.coalesce(*[feed.articles(payload) for feed, payload in zip(FEEDS, payloads)]).alias("articles"),
+    )
     usable = F.col("reason").isNull()
     return (
         responses.dropDuplicates(["response_id"])
         .withColumns(parsed)
-        .withColumn("articles", F.coalesce(*[feed.articles(payload) for feed, payload in zip(FEEDS, payloads)]))
-        .withColumn("reason", failure_reason(readable, F.col("articles")))
+        .withColumn("feed", evaluated_once(listed))
+        .withColumn("reason", failure_reason(F.col("feed.readable"), F.col("feed.articles")))
         .select(
             "response_id",
             "run_at",
             "provider_rank",
             "ticker",
             "reason",
-            F.when(usable, F.col("articles")).alias("articles"),
+            F.when(usable, F.col("feed.articles")).alias("articles"),
             F.when(~usable, F.col("payload")).alias("payload"),
         )
     )

@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.functions.barriers import evaluated_once
 from tapeloom.functions.numbers import finite
 from tapeloom.functions.times import parse_date
 from tapeloom.operators.legs import CALL, PUT, STOCK_OPTION
@@ -43,19 +44,24 @@ def parse_chains(responses: DataFrame) -> DataFrame:
     A response without usable legs has a `reason` and keeps its payload, so it can be quarantined.
     """
     chain = document(F.col("parsed"))
+    listed = F.struct(
+        chain.isNotNull().alias("readable"),
+        F.coalesce(F.get(chain["records"]["expiryDates"], 0), F.lit(NO_EXPIRY)).alias("front_expiry"),
+        F.flatten(F.transform(chain["records"]["data"], _item_legs)).alias("legs"),
+    )
     usable = F.col("reason").isNull()
     return (
         responses.dropDuplicates(["response_id"])
         .withColumn("parsed", parse_payload(F.col("payload"), CHAIN))
-        .withColumn("legs", F.flatten(F.transform(chain["records"]["data"], _item_legs)))
-        .withColumn("reason", failure_reason(chain.isNotNull(), F.col("legs")))
+        .withColumn("chain", evaluated_once(listed))
+        .withColumn("reason", failure_reason(F.col("chain.readable"), F.col("chain.legs")))
         .select(
             "response_id",
             "run_date",
             "symbol",
             "reason",
-            F.coalesce(F.get(chain["records"]["expiryDates"], 0), F.lit(NO_EXPIRY)).alias("front_expiry"),
-            F.when(usable, F.col("legs")).alias("legs"),
+            "chain.front_expiry",
+            F.when(usable, F.col("chain.legs")).alias("legs"),
             F.when(~usable, F.col("payload")).alias("payload"),
         )
     )

@@ -79,7 +79,10 @@ class Table:
         number = int(started[-1].rpartition("load=")[2].partition("-")[0]) + 1 if started else 1
         load = f"{self.path}/load={number:08d}-{kind}"
         ordered = rows.selectExpr(*self.schema.names).to(self.schema).sortWithinPartitions(*self.keys)
-        ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(load)
+        # Computed doubles hardly repeat, and trying a dictionary on them doubles the time of a wide write.
+        measured = [name for name, dtype in ordered.dtypes if dtype == "double" and name not in self.keys]
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name in measured}
+        ordered.write.options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(load)
         return self.spark.read.schema(self.schema).parquet(load)
 
     def _live_loads(self) -> list[str]:

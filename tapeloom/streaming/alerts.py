@@ -1,75 +1,51 @@
-"""Alerts on changes of a symbol's RSI label, from a few numbers of state per symbol."""
+"""Alerts on changes of a symbol's RSI label, from one remembered row per symbol.
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import accumulate
+The remembered rows live in a table, not in `applyInPandasWithState`. That operator allows no aggregate before
+it, so one task would get all raw rows of a busy symbol, and it costs a Python call per symbol.
+"""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tapeloom.functions.numbers import finite
 from tapeloom.functions.signals import rsi_readings
-from tapeloom.operators.recurrences import strength_index, wilder
+from tapeloom.functions.windows import symbol_days, whole
+from tapeloom.operators.bars import BAR_KEY, closes, stored_bars
+from tapeloom.operators.recurrences import ResumedRsi
+from tapeloom.operators.scan import scan
 from tapeloom.streaming.store import StreamStore
+from tapeloom.workspace import cached
 
-ALERTS = "symbol string, trade_date date, close_price double, rsi double, previous_label string, label string"
-READINGS = "symbol string, day int, close_price double, rsi double, previous_rsi double"
-STATE = "day int, closes_seen bigint, close double, gain double, loss double"
 
+def start_rsi_alerts(history: DataFrame, store: StreamStore) -> StreamingQuery:
+    """Append an alert for each bar whose label differs from the one before. Whole days must arrive in order.
 
-def start_rsi_alerts(history: DataFrame, store: StreamStore, length: int = 14) -> StreamingQuery:
-    """Append an alert for each bar whose label differs from the one before. Whole days must arrive in order."""
-    bars = history.where(F.col("trade_date").isNotNull()).select(
-        "symbol", F.unix_date("trade_date").alias("day"), "bar_id", finite(F.col("close_price")).alias("close_price")
-    )
-
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days = reduce(lambda held, chunk: _last_stored(pd.concat([held, chunk])), chunks)
-        yield from _continue_rsi(key[0], _last_stored(days), state, length)
-
-    # Spark allows no aggregate before a stateful function, so repeated dates are thinned out chunk by chunk.
-    readings = (
-        bars.mapInPandas(lambda chunks: map(_last_stored, chunks), bars.schema)
-        .groupBy("symbol")
-        .applyInPandasWithState(advance, READINGS, STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    labelled = readings.select(
-        "symbol",
-        F.date_from_unix_date("day").alias("trade_date"),
-        "close_price",
-        "rsi",
-        rsi_readings(F.col("previous_rsi"))["label"].alias("previous_label"),
-        rsi_readings(F.col("rsi"))["label"].alias("label"),
-    )
-    return store.append_to("rsi_alerts", labelled.where(F.col("label") != F.col("previous_label")))
-
-
-def read_rsi_alerts(store: StreamStore) -> DataFrame:
-    """All alerts so far."""
-    return store.appended("rsi_alerts", ALERTS)
+    Alerts are written before the memory moves on, so a repeated batch finds them stored or has nothing to do.
+    """
+    memory = store.rsi_memory()
 
+    def advance(batch: DataFrame) -> None:
+        with cached(_notable_bars(closes(stored_bars(batch)).dropna(), memory.read())) as bars:
+            store.rsi_alerts().insert_new(bars.where("is_alert"))
+            memory.replace(bars.where("is_last"))
 
-def _last_stored(bars: pd.DataFrame) -> pd.DataFrame:
-    return bars.sort_values(["day", "bar_id"]).drop_duplicates(["symbol", "day"], keep="last")
+    return store.each_batch("rsi_alerts", history, advance)
 
 
-def _continue_rsi(symbol: str, bars: pd.DataFrame, state: GroupState, length: int) -> Iterator[pd.DataFrame]:
-    last_day, seen, last_close, gain, loss = state.getOption or (-np.inf, 0, np.nan, 0.0, 0.0)
-    days, closes = bars["day"].to_numpy(), bars["close_price"].to_numpy()
-    usable = (days > last_day) & ~np.isnan(closes)
-    if not usable.any():
-        return
-    days, closes = days[usable], closes[usable]
-    change = np.diff(closes, prepend=last_close)
-    # Entry 0 of these arrays is the remembered bar.
-    gains, losses = (
-        np.fromiter(accumulate(np.fmax(move, 0).tolist(), wilder(length), initial=smoothed), float)
-        for move, smoothed in ((change, gain), (-change, loss))
+def _notable_bars(bars: DataFrame, memory: DataFrame) -> DataFrame:
+    """Continue each symbol's RSI over its `bars` after the remembered one. Keep label changes and last bars."""
+    rsi = ResumedRsi()
+    remembered = F.col("held_count").isNotNull()
+    held_until = F.max(F.when(remembered, F.col("trade_date"))).over(whole(symbol_days()))
+    series = (
+        bars.unionByName(memory.toDF(*BAR_KEY, *rsi.inputs), allowMissingColumns=True)
+        .withColumn("is_stale", ~remembered & F.coalesce(F.col("trade_date") <= held_until, F.lit(False)))
+        .where(~F.col("is_stale"))
+        .withColumn("is_last", F.lead("trade_date").over(symbol_days()).isNull())
     )
-    rsi = np.where(seen + np.arange(len(gains)) >= length, strength_index(gains, losses), np.nan)
-    state.update((int(days[-1]), seen + len(closes), float(closes[-1]), float(gains[-1]), float(losses[-1])))
-    yield pd.DataFrame({"symbol": symbol, "day": days, "close_price": closes, "rsi": rsi[1:], "previous_rsi": rsi[:-1]})
+    labels = {
+        "previous_label": rsi_readings(F.col("previous_rsi"))["label"],
+        "label": rsi_readings(F.col("rsi"))["label"],
+    }
+    labelled = scan(series, rsi).withColumns(labels).withColumn("is_alert", F.col("label") != F.col("previous_label"))
+    return labelled.where(F.col("is_alert") | F.col("is_last"))

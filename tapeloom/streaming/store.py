@@ -8,8 +8,29 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeloom.jobs.store import BARS, Store
 from tapeloom.operators.legs import SYMBOL_DAY
+from tapeloom.session import using_defaults
+from tapeloom.sources.folders import is_local
 from tapeloom.sources.table import Table
 
+STREAM_DEFAULTS = {
+    # State grows with the market, so it is kept off the heap and checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A busy ticker then shuffles its sessions, not its articles.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # No result here waits for the watermark, so old state may just as well leave with the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# On a local disk, the default manager starts several processes for each checkpoint file that it renames.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamStore(Store):
@@ -21,6 +42,16 @@ class StreamStore(Store):
         """Each symbol's newest bar."""
         return self._table("latest_bars", f"{BARS}, run_date date, row_id bigint", ["symbol"])
 
+    def rsi_alerts(self) -> Table:
+        """The bars on which a symbol's RSI label changed."""
+        schema = "symbol string, trade_date date, close_price double, rsi double, previous_label string, label string"
+        return self._table("rsi_alerts", schema, SYMBOL_DAY)
+
+    def rsi_memory(self) -> Table:
+        """Each symbol's last streamed bar, with what it takes to continue its RSI."""
+        schema = "symbol string, trade_date date, close_price double, close_count double, gain double, loss double"
+        return self._table("rsi_memory", schema, ["symbol"])
+
     def running_pcr(self) -> Table:
         """Put and call totals per symbol and day."""
         schema = """
@@ -45,16 +76,18 @@ class StreamStore(Store):
         def run(batch: DataFrame, _batch_id: int) -> None:
             apply(batch)
 
-        return self._writer(name, rows).outputMode("update").foreachBatch(run).start()
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(run))
 
     def append_to(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append final `rows` to the Parquet folder `name`. Spark's file sink commits each batch exactly once."""
-        return self._writer(name, rows).outputMode("append").format("parquet").start(f"{self.folder}/{name}")
+        return self._start(name, rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"))
 
     def appended(self, name: str, schema: str) -> DataFrame:
         """The committed rows of the folder `name`."""
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
-    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", self.checkpoint(name))
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        defaults = STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local(self.spark, self.folder) else {})
+        with using_defaults(self.spark, defaults):
+            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()
