@@ -1,7 +1,7 @@
 """The daily run: the news, price and option jobs in order, and the state of each dataset afterwards."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,7 +32,7 @@ class Step:
 
 
 def run_daily(
-    inputs: Inputs, store: Store, datasets: tuple[str, ...] = DATASETS, model: SentimentModel | None = None
+    inputs: Inputs, store: Store, datasets: Sequence[str] = DATASETS, model: SentimentModel | None = None
 ) -> DataFrame:
     """Refresh `datasets` and describe each in one row. A job that fails is recorded, and the next still runs.
 
@@ -54,10 +54,10 @@ def run_daily(
         "bars": Step(bars, store.bar_features(), "trade_date"),
         "pcr": Step(pcr, store.strike_pcr(), "trade_date"),
     }
-    return reduce(DataFrame.union, [_attempt(number, name, steps[name]) for number, name in enumerate(datasets, 1)])
+    return reduce(DataFrame.union, [_attempt(name, steps[name]) for name in DATASETS if name in datasets])
 
 
-def _attempt(number: int, dataset: str, step: Step) -> DataFrame:
+def _attempt(dataset: str, step: Step) -> DataFrame:
     try:
         step.run()
         rows, finished = step.table.read(), True
@@ -67,7 +67,7 @@ def _attempt(number: int, dataset: str, step: Step) -> DataFrame:
     symbols = F.count_distinct("symbol") if "symbol" in rows.columns else F.lit(None).cast("long")
     state = {"row_count": F.count("*"), "symbol_count": symbols, "first_date": F.min(step.day), "last_date": F.max(step.day)}
     return rows.agg(
-        F.lit(number).alias("step_no"),
+        F.lit(DATASETS.index(dataset) + 1).alias("step_no"),
         F.lit(dataset).alias("dataset"),
         F.lit("ok" if finished else "failed").alias("status"),
         *[F.when(F.lit(finished), value).alias(name) for name, value in state.items()],

@@ -28,7 +28,7 @@ def refresh_volume_history(responses: DataFrame, listings: DataFrame, store: Sto
     """Add traded-volume ratios per strike, from responses with both calls and puts, and return the added rows."""
     chains = parse_chains(on_option_list(responses, listings)).withColumn("symbol", F.upper("symbol"))
     with cached(chain_legs(chains).drop("front_expiry", "in_front_expiry")) as legs:
-        return insert_strike_ratios(store.strike_pcr(TRADED_VOLUME), snapshot_ratios(legs, TRADED_VOLUME, two_sided=True))
+        return insert_strike_ratios(store.volume_pcr(), snapshot_ratios(legs, TRADED_VOLUME, two_sided=True))
 
 
 def insert_strike_ratios(history: Table, ratios: DataFrame) -> DataFrame:

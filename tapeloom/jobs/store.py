@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tapeloom.operators.bars import BAR_KEY
 from tapeloom.operators.indicators import FEATURE_SCHEMA
-from tapeloom.operators.legs import OPEN_INTEREST, SYMBOL_DAY, Measure
+from tapeloom.operators.legs import SYMBOL_DAY
 from tapeloom.operators.pcr_signals import STRIKE_KEY
 from tapeloom.sources.table import Table
 
@@ -18,6 +18,12 @@ BARS = """
 
 CHECKED_DOWNLOADS = f"row_id bigint, run_date date, {BARS}, status string"
 
+STRIKES = "symbol string, trade_date date, strike double, expiry_date date"
+
+STRIKE_SIGNALS = """
+    pcr_ratio double, pcr_5day_avg double, pcr_deviation double, pcr_zscore double,
+    pcr_spike_dip_signal string, pcr_flag string"""
+
 TRADE_SIGNALS = """
     pcr_ratio double, pcr_5day_avg double, pcr_vs_5day_avg double, pcr_deviation double, pcr_zscore double,
     pcr_spike_dip_signal string, pcr_flag string, label string"""
@@ -54,13 +60,15 @@ class Store:
         """Every streamed download row with its status: accepted, or why it was set aside."""
         return self._table("download_verdicts", CHECKED_DOWNLOADS, ["row_id"])
 
-    def strike_pcr(self, measure: Measure = OPEN_INTEREST) -> Table:
-        """Put/call ratios and signals per strike. Each measure has its own history."""
-        schema = f"""
-            symbol string, trade_date date, strike double, expiry_date date,
-            {measure.puts} bigint, {measure.calls} bigint, pcr_ratio double, pcr_5day_avg double,
-            pcr_deviation double, pcr_zscore double, pcr_spike_dip_signal string, pcr_flag string"""
-        return self._table(f"strike_pcr_{measure.amount}", schema, STRIKE_KEY)
+    def strike_pcr(self) -> Table:
+        """Open-interest put/call ratios and signals per strike."""
+        schema = f"{STRIKES}, put_contracts bigint, call_contracts bigint, {STRIKE_SIGNALS}"
+        return self._table("strike_pcr", schema, STRIKE_KEY)
+
+    def volume_pcr(self) -> Table:
+        """Traded-volume put/call ratios and signals per strike."""
+        schema = f"{STRIKES}, put_volume bigint, call_volume bigint, {STRIKE_SIGNALS}"
+        return self._table("volume_pcr", schema, STRIKE_KEY)
 
     def expiry_pcr(self) -> Table:
         """Traded-volume put/call ratios and signals per expiry."""

@@ -1,6 +1,6 @@
 """A headline sentiment classifier learned from hand labels."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -30,9 +30,12 @@ class HeadlineClassifier:
     @classmethod
     def train(cls, labels: DataFrame) -> "HeadlineClassifier":
         """Learn the `tone` of a `title` from the usable hand labels."""
-        indexer = StringIndexer(inputCol="tone", outputCol="tone_index", stringOrderType="alphabetAsc")
+        examples = judged(labels)
+        indexer = StringIndexer(inputCol="tone", outputCol="tone_index", stringOrderType="alphabetAsc").fit(examples)
+        if not indexer.labels:
+            raise ValueError("There are no usable hand labels to learn from")
         bayes = NaiveBayes(labelCol="tone_index", rawPredictionCol="logits", probabilityCol="", predictionCol="")
-        return cls(Pipeline(stages=[indexer, bayes]).fit(_with_features(judged(labels))))
+        return cls(PipelineModel([indexer, bayes.fit(indexer.transform(_with_features(examples)))]))
 
     @classmethod
     def load(cls, path: str) -> "HeadlineClassifier":

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tapeloom.jobs import backfill, daily, news, options, prices
 from tapeloom.operators.bars import BAR_KEY
-from tapeloom.operators.legs import TRADED_VOLUME
 from tapeloom.operators.pcr_signals import STRIKE_KEY
 from tapeloom.operators.sentiment import SentimentModel
 from tapeloom.plans.common import DEFAULT_TODAY, open_store, read_checked, supplied_model
@@ -55,7 +54,7 @@ def refresh_volume_pcr(spark: SparkSession, data_dir: str, store_dir: str | None
     """Add the chains' traded-volume put/call ratios per strike, with anomaly signals, to their history."""
     store = open_store(spark, store_dir)
     options.refresh_volume_history(*read_checked(spark, data_dir, "option_chains", "listings"), store)
-    return store.strike_pcr(TRADED_VOLUME).read()
+    return store.volume_pcr().read()
 
 
 def refresh_front_expiry_pcr(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

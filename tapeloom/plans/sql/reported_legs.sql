@@ -1,2 +1,3 @@
--- SQL cannot open a zip, so this one needs the unpacked lines as a table `report_lines`.
-SELECT report_lines.* FROM report_lines JOIN listings USING (symbol) WHERE has_options
+-- The report lines of symbols that are listed with options.
+-- uses: ingest_eod_archives
+SELECT ingest_eod_archives.* FROM ingest_eod_archives JOIN listings USING (symbol) WHERE has_options

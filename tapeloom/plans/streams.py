@@ -1,85 +1,81 @@
-"""The streaming jobs, run over a folder of archived inputs until they have caught up.
+"""The streaming jobs, run into a new store over a folder of archived inputs until they have caught up.
 
-Jobs that depend on the order of arrival get the archive replayed in several deliveries, with a restart from
+Jobs that depend on the order of arrival get the archive replayed in several `deliveries`, with a restart from
 the checkpoint between them. The others follow the input files where they lie.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tapeloom.plans.common import open_store, read, read_all, supplied_model
+from tapeloom.plans.common import open_store
 from tapeloom.sources.inputs import Inputs
-from tapeloom.streaming import alerts, news, options, prices
+from tapeloom.streaming import news
+from tapeloom.streaming.catalog import Streams
 from tapeloom.streaming.replay import DELIVERIES, replay
+from tapeloom.streaming.store import StreamStore
+
+Start = Callable[[Streams], StreamingQuery]
 
 
 def stream_bar_features(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The full feature table, kept current as daily downloads arrive. Late bars are ignored."""
-    store = open_store(spark)
-    history, listings = read_all(spark, data_dir, "bar_history", "listings")
-    for landed in replay(Inputs(spark, data_dir), ["vendor_bars"], deliveries):
-        prices.start_bar_features(landed.stream("vendor_bars"), history, listings, store).awaitTermination()
+    store = _replay(Streams.bar_features, Inputs(spark, data_dir), ["vendor_bars"], deliveries)
     return store.bar_features().read().drop("run_date")
 
 
 def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest bar, as downloads and corrections arrive in any order."""
-    store, inputs = open_store(spark), Inputs(spark, data_dir)
-    prices.start_latest_bars(inputs.stream("vendor_bars"), inputs.read("listings"), store).awaitTermination()
-    return store.latest_bars().read()
+    return _follow(Streams.latest_bars, Inputs(spark, data_dir)).latest_bars().read()
 
 
 def stream_rsi_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """An alert whenever a symbol's RSI label changes as its bars stream in."""
-    store = open_store(spark)
-    for landed in replay(Inputs(spark, data_dir), ["bar_history"], deliveries):
-        alerts.start_rsi_alerts(landed.stream("bar_history"), store).awaitTermination()
-    return store.rsi_alerts().read()
+    return _replay(Streams.rsi_alerts, Inputs(spark, data_dir), ["bar_history"], deliveries).rsi_alerts().read()
 
 
 def stream_strike_pcr(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The per-strike put/call history and its signals, kept current as chain responses arrive."""
-    store = open_store(spark)
-    listings = read(spark, data_dir, "listings")
-    for landed in replay(Inputs(spark, data_dir), ["option_chains"], deliveries):
-        options.start_strike_pcr(landed.stream("option_chains"), listings, store).awaitTermination()
-    return store.strike_pcr().read()
+    return _replay(Streams.strike_pcr, Inputs(spark, data_dir), ["option_chains"], deliveries).strike_pcr().read()
 
 
 def stream_running_pcr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily put/call totals and ratio, as option lines arrive in any order."""
-    store, inputs = open_store(spark), Inputs(spark, data_dir)
-    options.start_running_pcr(inputs.stream("option_legs"), inputs.read("listings"), store).awaitTermination()
-    return store.running_pcr().read()
+    return _follow(Streams.running_pcr, Inputs(spark, data_dir)).running_pcr().read()
 
 
 def stream_news_sentiment(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The scored history of titles, kept current as feed responses arrive."""
-    store, model = open_store(spark), supplied_model(spark, data_dir)
-    for landed in replay(Inputs(spark, data_dir), ["news_responses"], deliveries):
-        news.start_news_sentiment(landed.stream("news_responses"), model, store).awaitTermination()
+    store = _replay(Streams.news_sentiment, Inputs(spark, data_dir), ["news_responses"], deliveries)
     return store.news_sentiment().read()
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Headline counts and mean sentiment per feed and hour of publication."""
-    store, model = open_store(spark), supplied_model(spark, data_dir)
-    for landed in replay(Inputs(spark, data_dir), ["headlines"], deliveries):
-        news.start_hourly_sentiment(landed.stream("headlines"), model, store).awaitTermination()
+    store = _replay(Streams.hourly_sentiment, Inputs(spark, data_dir), ["headlines"], deliveries)
     return store.hourly_sentiment().read()
 
 
 def stream_news_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each ticker's headlines, grouped into sessions that quiet spells separate."""
-    store = open_store(spark)
-    for landed in replay(Inputs(spark, data_dir), ["headlines"], deliveries):
-        news.start_news_sessions(landed.stream("headlines"), store).awaitTermination()
-    news.publish_open_sessions(store)
-    return news.read_news_sessions(store)
+    return news.publish_sessions(_replay(Streams.news_sessions, Inputs(spark, data_dir), ["headlines"], deliveries))
 
 
 def stream_news_bar_join(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Company headlines matched with the price bar of their day, once its download arrives."""
-    store = open_store(spark)
-    for landed in replay(Inputs(spark, data_dir), ["headlines", "vendor_bars"], deliveries):
-        news.start_news_bar_join(landed.stream("headlines"), landed.stream("vendor_bars"), store).awaitTermination()
+    store = _replay(Streams.news_bar_join, Inputs(spark, data_dir), ["headlines", "vendor_bars"], deliveries)
     return news.read_news_bar_matches(store)
+
+
+def _replay(start: Start, archive: Inputs, names: list[str], deliveries: int) -> StreamStore:
+    store = open_store(archive.spark)
+    for landing in replay(archive, names, deliveries):
+        start(Streams(landing, archive, store)).awaitTermination()
+    return store
+
+
+def _follow(start: Start, inputs: Inputs) -> StreamStore:
+    store = open_store(inputs.spark)
+    start(Streams(inputs, inputs, store)).awaitTermination()
+    return store

@@ -72,7 +72,7 @@ class Table:
 
     def compact(self) -> DataFrame:
         """Fold all loads into one, clustered by key."""
-        return self.replace(self.read().repartitionByRange(*self.keys))
+        return self.replace(self.read(missing_ok=False).repartitionByRange(*self.keys))
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         started = matching_paths(self.spark, f"{self.path}/load=*")

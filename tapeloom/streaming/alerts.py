@@ -47,5 +47,6 @@ def _notable_bars(bars: DataFrame, memory: DataFrame) -> DataFrame:
         "previous_label": rsi_readings(F.col("previous_rsi"))["label"],
         "label": rsi_readings(F.col("rsi"))["label"],
     }
-    labelled = scan(series, rsi).withColumns(labels).withColumn("is_alert", F.col("label") != F.col("previous_label"))
+    is_alert = ~remembered & (F.col("label") != F.col("previous_label"))
+    labelled = scan(series, rsi).withColumns(labels).withColumn("is_alert", is_alert)
     return labelled.where(F.col("is_alert") | F.col("is_last"))

@@ -9,8 +9,7 @@ from tapeloom.functions.times import day_start, is_recent, parse_date, utc_day
 from tapeloom.functions.tones import tone_counts
 from tapeloom.jobs.news import add_titles
 from tapeloom.operators.sentiment import SentimentModel, with_sentiment
-from tapeloom.sources.table import Table
-from tapeloom.streaming.store import StreamStore
+from tapeloom.streaming.store import SESSIONS, StreamStore
 
 # An article counts until the end of the day after it was published, so it is always less than 48 hours late.
 ARTICLE_LATENESS = "49 hours"
@@ -19,7 +18,6 @@ ARTICLE_LATENESS = "49 hours"
 RUN_LATENESS = "2 days"
 
 MATCHES = "article_id bigint, row_id bigint, ticker string, trade_date date, published timestamp, day_move double"
-SESSIONS = "ticker string, first_published timestamp, last_published timestamp, headline_count bigint, feed_count bigint"
 
 
 def start_news_sentiment(responses: DataFrame, model: SentimentModel, store: StreamStore) -> StreamingQuery:
@@ -67,19 +65,11 @@ def start_news_sessions(headlines: DataFrame, store: StreamStore, gap: str = "2
     return store.append_to("news_sessions", _session_rows(sessions.drop("session_window")))
 
 
-def publish_open_sessions(store: StreamStore) -> None:
-    """Write the sessions that the stream still holds in its state to a table of their own."""
+def publish_sessions(store: StreamStore) -> DataFrame:
+    """Write the sessions that the stopped stream still holds open to their own table, and return all sessions."""
     state = store.spark.read.format("statestore").load(store.checkpoint("news_sessions"))
-    _open_sessions(store).replace(_session_rows(state.select("value.*").drop("session_window")))
-
-
-def read_news_sessions(store: StreamStore) -> DataFrame:
-    """The closed sessions and the open ones. Call `publish_open_sessions` first, after the stream has stopped."""
-    return store.appended("news_sessions", SESSIONS).union(_open_sessions(store).read())
-
-
-def _open_sessions(store: StreamStore) -> Table:
-    return Table(store.spark, f"{store.folder}/open_news_sessions", SESSIONS, ["ticker", "first_published"])
+    still_open = store.open_sessions().replace(_session_rows(state.select("value.*").drop("session_window")))
+    return store.appended("news_sessions", SESSIONS).union(still_open)
 
 
 def _session_rows(aggregates: DataFrame) -> DataFrame:

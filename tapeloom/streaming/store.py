@@ -12,6 +12,9 @@ from tapeloom.session import using_defaults
 from tapeloom.sources.folders import is_local
 from tapeloom.sources.table import Table
 
+SESSIONS = """
+    ticker string, first_published timestamp, last_published timestamp, headline_count bigint, feed_count bigint"""
+
 STREAM_DEFAULTS = {
     # State grows with the market, so it is kept off the heap and checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,6 +69,10 @@ class StreamStore(Store):
             positive_count bigint, mean_sentiment double"""
         return self._table("hourly_sentiment", schema, ["provider_rank", "hour_start"])
 
+    def open_sessions(self) -> Table:
+        """The sessions of headlines that could still grow when they were last published."""
+        return self._table("open_news_sessions", SESSIONS, ["ticker", "first_published"])
+
     def checkpoint(self, name: str) -> str:
         """Where the stream `name` keeps its progress and state."""
         return f"{self.folder}/checkpoints/{name}"
