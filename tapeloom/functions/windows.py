@@ -25,6 +25,11 @@ def so_far(series: WindowSpec) -> WindowSpec:
     return series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(series: WindowSpec) -> WindowSpec:
+    """The frame of all rows of `series` that precede the current one."""
+    return series.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def whole(series: WindowSpec) -> WindowSpec:
     """The frame of all rows of `series`."""
     return series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

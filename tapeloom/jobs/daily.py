@@ -65,7 +65,12 @@ def _attempt(dataset: str, step: Step) -> DataFrame:
         logger.exception("The %s job failed", dataset)
         rows, finished = step.table.empty(), False
     symbols = F.count_distinct("symbol") if "symbol" in rows.columns else F.lit(None).cast("long")
-    state = {"row_count": F.count("*"), "symbol_count": symbols, "first_date": F.min(step.day), "last_date": F.max(step.day)}
+    state = {
+        "row_count": F.count("*"),
+        "symbol_count": symbols,
+        "first_date": F.min(step.day),
+        "last_date": F.max(step.day),
+    }
     return rows.agg(
         F.lit(DATASETS.index(dataset) + 1).alias("step_no"),
         F.lit(dataset).alias("dataset"),

@@ -27,14 +27,15 @@ def refresh_strike_history(responses: DataFrame, listings: DataFrame, store: Sto
 def refresh_volume_history(responses: DataFrame, listings: DataFrame, store: Store) -> DataFrame:
     """Add traded-volume ratios per strike, from responses with both calls and puts, and return the added rows."""
     chains = parse_chains(on_option_list(responses, listings)).withColumn("symbol", F.upper("symbol"))
-    with cached(chain_legs(chains).drop("front_expiry", "in_front_expiry")) as legs:
-        return insert_strike_ratios(store.volume_pcr(), snapshot_ratios(legs, TRADED_VOLUME, two_sided=True))
+    with cached(chains.drop("payload")) as parsed:
+        ratios = snapshot_ratios(chain_legs(parsed), TRADED_VOLUME, two_sided=True)
+        return insert_strike_ratios(store.volume_pcr(), ratios)
 
 
 def insert_strike_ratios(history: Table, ratios: DataFrame) -> DataFrame:
     """Insert the unseen per-strike `ratios`, their windows reaching back into `history`. Stored rows win."""
-    with cached(history.unseen(ratios)) as new:
-        return history.append(continue_strike_signals(history.read(), new))
+    with cached(ratios):
+        return history.append(continue_strike_signals(history.read(), history.unseen(ratios)))
 
 
 def rebuild_strike_history(lines: DataFrame, listings: DataFrame, store: Store) -> None:
@@ -49,14 +50,12 @@ def refresh_front_expiry(responses: DataFrame, listings: DataFrame, store: Store
     """
     history = store.front_expiry_pcr()
     with cached(front_expiry_ratios(chain_legs(parse_chains(responses)), listings)) as ratios:
-        stored = history.read().select(*ratios.columns).withColumn(
-            "pcr_ratio", F.col("pcr_ratio").cast(ratios.schema["pcr_ratio"].dataType)
-        )
-        first_run = responses.agg(F.min("run_date")).scalar()
-        known = (stored if history.exists() else ratios.where(F.col("trade_date") == first_run)).select("symbol").distinct()
+        stored = history.read().select(*[F.col(name).cast(dtype) for name, dtype in ratios.dtypes])
+        founders = ratios.where(F.col("trade_date") == responses.agg(F.min("run_date")).scalar())
+        known = (stored if history.exists() else founders).select("symbol").distinct()
         skipped = ratios.join(known, "symbol", "left_anti")
         store.skipped_symbols().replace(skipped.groupBy("symbol").agg(F.count("*").alias("skipped_days")))
-        new = history.unseen(ratios.join(known, "symbol", "left_semi")).withColumn("is_new", F.lit(True))
+        new = history.unseen(ratios).join(known, "symbol", "left_semi").withColumn("is_new", F.lit(True))
         merged = with_front_signals(new.unionByName(stored, allowMissingColumns=True))
         # A day that arrives late also shifts the windows of the stored days after it.
         history.upsert(merged.withColumn("changed", F.bool_or("is_new").over(so_far(symbol_days()))).where("changed"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tapeloom.jobs.store import Store
 from tapeloom.operators.bars import downloaded_bars, stored_bars
 from tapeloom.operators.indicators import features_of_newest, with_all_features
-from tapeloom.operators.loads import accepted, bar_changes, extend_series, rejected
+from tapeloom.operators.loads import accepted, bar_changes, extend_series, patch_series, rejected
 from tapeloom.sources.table import Table
 from tapeloom.sources.vendor_bars import check_downloads
+from tapeloom.workspace import cached
 
 
 def ingest_downloads(downloads: DataFrame, listings: DataFrame, store: Store) -> None:
@@ -57,5 +58,18 @@ def apply_corrections(history: DataFrame, downloads: DataFrame, listings: DataFr
     if not bars.exists():
         bars.replace(stored_bars(history))
     downloaded = downloaded_bars(accepted(check_downloads(downloads, listings)))
-    changes = store.bar_changes().replace(bar_changes(bars.read(), downloaded))
+    changes = store.bar_changes().replace(bar_changes(bars.around(downloaded), downloaded))
     bars.upsert(changes.where(F.col("outcome") != "unchanged"))
+
+
+def restate_features(downloads: DataFrame, listings: DataFrame, store: Store) -> DataFrame:
+    """Let revised and late downloads into the feature table, and return the rows that had to be rewritten.
+
+    A corrected bar changes every later indicator of its symbol, but no earlier one and no other symbol.
+    """
+    features = store.bar_features()
+    downloaded = downloaded_bars(accepted(check_downloads(downloads, listings)))
+    outcomes = bar_changes(features.around(downloaded), downloaded)
+    with cached(outcomes.where(F.col("outcome") != "unchanged").drop("outcome")) as changes:
+        series = patch_series(features.read(missing_ok=False), changes)
+        return features.upsert(with_all_features(series).where("is_stale"))

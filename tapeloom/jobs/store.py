@@ -123,7 +123,8 @@ class Store:
 
     def failed_responses(self) -> Table:
         """Option and news responses that yielded nothing, with payload and reason."""
-        schema = "source_table string, response_id bigint, run_date date, requested string, reason string, payload string"
+        schema = """
+            source_table string, response_id bigint, run_date date, requested string, reason string, payload string"""
         return self._table("quarantine/responses", schema, ["source_table", "response_id"])
 
     def skipped_archives(self) -> Table:

@@ -44,7 +44,7 @@ def _moments(returns: DataFrame, order: int) -> DataFrame:
             F.count("*").alias("observation_count"),
             *[F.avg(f"lag_{i}").alias(f"mean_{i}") for i in indices],
             *[F.max_by(f"lag_{i}", "trade_date").alias(f"last_{i}") for i in indices],
-            *[F.covar_pop(f"lag_{min(i, j)}", f"lag_{max(i, j)}").alias(f"cov_{i}_{j}") for i in indices for j in indices],
+            *[F.covar_pop(*sorted([f"lag_{i}", f"lag_{j}"])).alias(f"cov_{i}_{j}") for i in indices for j in indices],
         )
     )
 
@@ -61,5 +61,7 @@ def _eliminate(moments: DataFrame, order: int) -> DataFrame:
             for i in indices:
                 step[f"cov_{i}_{j}"] = scaled if i == lag else F.col(f"cov_{i}_{j}") - F.col(f"cov_{i}_{lag}") * scaled
         solved = solved.withColumns(step)
-    independent = [F.col(f"pivot_{lag}") > INDEPENDENT_SHARE * F.col(f"variance_{lag}") + NOISE**2 for lag in indices[1:]]
+    independent = [
+        F.col(f"pivot_{lag}") > INDEPENDENT_SHARE * F.col(f"variance_{lag}") + NOISE**2 for lag in indices[1:]
+    ]
     return solved.where(reduce(and_, independent))

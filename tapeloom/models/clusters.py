@@ -36,7 +36,8 @@ def with_clusters(traits: DataFrame, clusters: int = 5, seed: int = 1) -> DataFr
     if count < 2:
         return traits.withColumn("cluster_id", F.lit(0))
     scores = [
-        F.coalesce(zscore(F.col(name) - mean, F.lit(spread)), F.lit(0.0)) for name, (mean, spread) in zip(TRAITS, scales)
+        F.coalesce(zscore(F.col(name) - mean, F.lit(spread)), F.lit(0.0))
+        for name, (mean, spread) in zip(TRAITS, scales)
     ]
     # Starting points are drawn partition by partition, so a layout that depends on the symbols alone repeats them.
     layout = traits.repartition(1 + count // SYMBOLS_PER_PARTITION, "symbol").sortWithinPartitions("symbol")

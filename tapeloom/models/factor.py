@@ -21,7 +21,8 @@ def factor_loadings(returns: DataFrame, min_returns: int = 60) -> DataFrame:
     only sums per day, which do not grow with the market, are ever held in one place.
     """
     series = materialize(_standardised_series(returns, min_returns), "series")
-    days = series.select(F.explode(F.map_keys("scores")).alias("day")).agg(F.sort_array(F.collect_set("day"))).first()[0]
+    traded = series.select(F.explode(F.map_keys("scores")).alias("day"))
+    days = traded.agg(F.sort_array(F.collect_set("day"))).first()[0]
     if not days:
         return series.select("symbol", "return_count", F.lit(0.0).alias("loading"))
     calendar = F.map_from_arrays(F.lit(np.array(days, np.int32)), F.array_repeat(F.lit(0.0), len(days)))

@@ -76,10 +76,13 @@ def _typical_move(size: int) -> Column:
     return F.avg(F.abs("move")).over(last_rows(symbol_days(), size)) + CALM
 
 
-def _examples(bars: DataFrame, horizon: int, features: list[Column], target: Column, shown: dict[str, Column]) -> DataFrame:
+def _examples(
+    bars: DataFrame, horizon: int, features: list[Column], target: Column, shown: dict[str, Column]
+) -> DataFrame:
     """The bars with enough past and future, written once because fitting reads them several times."""
     change = F.col("daily_return")
-    moves = with_traded_return(closes(bars)).withColumn("move", F.signum(change) * F.least(F.abs(change), F.lit(LARGEST_MOVE)))
+    limited = F.signum(change) * F.least(F.abs(change), F.lit(LARGEST_MOVE))
+    moves = with_traded_return(closes(bars)).withColumn("move", limited)
     rows = moves.select(
         *BAR_KEY,
         *[value.alias(name) for name, value in shown.items()],

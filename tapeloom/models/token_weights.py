@@ -68,12 +68,13 @@ def _summed_weights(words: Column, vocabulary: pa.Table) -> Column:
     def logits(titles: pa.Array) -> pa.Array:
         entries = pc.index_in(pc.list_flatten(titles), known).fill_null(len(known)).to_numpy()
         owners = np.repeat(np.arange(len(titles)), pc.list_value_length(titles).to_numpy())
-        return as_rows(np.column_stack([np.bincount(owners, weights[entries], len(titles)) for weights in class_weights]))
+        sums = [np.bincount(owners, weights[entries], len(titles)) for weights in class_weights]
+        return _as_rows(np.column_stack(sums))
 
     return logits(words)
 
 
-def as_rows(matrix: np.ndarray) -> pa.ListArray:
+def _as_rows(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow array of lists of doubles."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())

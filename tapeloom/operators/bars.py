@@ -31,7 +31,8 @@ def stored_bars(history: DataFrame) -> DataFrame:
 
 def downloaded_bars(downloads: DataFrame) -> DataFrame:
     """Clean bars, with their `run_date`, from accepted downloads: the latest delivery wins a repeated date."""
-    return keep_last(downloads.select(*BAR_COLUMNS, "run_date", "row_id"), BAR_KEY, ["run_date", "row_id"]).drop("row_id")
+    delivery = ["run_date", "row_id"]
+    return keep_last(downloads.select(*BAR_COLUMNS, *delivery), BAR_KEY, delivery).drop("row_id")
 
 
 def closes(bars: DataFrame) -> DataFrame:

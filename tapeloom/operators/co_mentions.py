@@ -30,7 +30,7 @@ def shared_title_links(mentions: DataFrame, block_size: int = BLOCK_SIZE) -> Dat
     rest = joint.join(aside, "symbol").where(F.col("title_id") != F.col("aside_id"))
 
     def also_named(end: str, title: str) -> DataFrame:
-        return mentions.select(F.col("symbol").alias(end), F.col("title_id").alias(title), F.lit(1).alias(f"{end}_named"))
+        return mentions.select("symbol", "title_id", F.lit(1)).toDF(end, title, f"{end}_named")
 
     weighed = (
         _candidates(rest, block_size)

@@ -38,16 +38,19 @@ def crossovers(bars: DataFrame) -> DataFrame:
         "boll_lower": close - F.col("boll_lower"),
     }
     lines = scan(with_bollinger_bands(ranges(bars)), Macd(), Ema(), Sar())
-    above = lines.select(*BAR_KEY, *[F.when(F.abs(gap) > PRICE_TOLERANCE, gap > 0).alias(name) for name, gap in gaps.items()])
+    sides = [F.when(F.abs(gap) > PRICE_TOLERANCE, gap > 0).alias(name) for name, gap in gaps.items()]
+    by_name = F.map_from_arrays(F.lit(list(gaps)), F.array(*gaps))
     series = Window.partitionBy("symbol", "indicator_name").orderBy("trade_date")
+    direction = F.when(F.col("above"), "up").otherwise("down")
     # Shuffling before the unpivot moves each bar once instead of once per indicator.
     return (
-        above.repartition("symbol")
-        .select(*BAR_KEY, F.explode(F.create_map(*[part for name in gaps for part in (F.lit(name), name)])).alias("indicator_name", "above"))
+        lines.select(*BAR_KEY, *sides)
+        .repartition("symbol")
+        .select(*BAR_KEY, F.explode(by_name).alias("indicator_name", "above"))
         .where(F.col("above").isNotNull())
         .withColumns({"was_above": F.lag("above").over(series), "previous_date": F.lag("trade_date").over(series)})
         .where(F.col("above") != F.col("was_above"))
-        .select(*BAR_KEY, "indicator_name", F.when(F.col("above"), "up").otherwise("down").alias("direction"), "previous_date")
+        .select(*BAR_KEY, "indicator_name", direction.alias("direction"), "previous_date")
     )
 
 

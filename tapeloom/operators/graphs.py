@@ -19,10 +19,8 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per `symbol` of `nodes`: the first symbol and the size of its connected group, and its number of links."""
     links = materialize(links.select("source", "target"), "links")
     degrees = links.groupBy(F.col("source").alias("symbol")).agg(F.count("*").alias("link_count"))
-    members = (
-        nodes.join(_component_labels(links).toDF("symbol", "label"), "symbol", "left")
-        .withColumn("label", F.coalesce("label", "symbol"))
-    )
+    labels = _component_labels(links).toDF("symbol", "label")
+    members = nodes.join(labels, "symbol", "left").withColumn("label", F.coalesce("label", "symbol"))
     groups = members.groupBy("label").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
     return (
         members.join(degrees, "symbol", "left")
@@ -65,7 +63,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     """
     links = materialize(links, "links")
     nodes = links.groupBy("source").agg(F.sum("weight").alias("link_weight"))
-    shares = links.join(nodes, "source").select("source", "target", (F.col("weight") / F.col("link_weight")).alias("share"))
+    share = (F.col("weight") / F.col("link_weight")).alias("share")
+    shares = links.join(nodes, "source").select("source", "target", share)
     # An empty link to itself hands each node its own last scores, so a step reads the scores only once.
     routes = materialize(shares.union(nodes.select("source", "source", F.lit(0.0))), "routes")
     scores = nodes.select("source", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))

@@ -95,7 +95,8 @@ def same_day_news(headlines: DataFrame, listings: DataFrame) -> DataFrame:
         headlines.where(news_date == utc_day(F.col("received_at")))
         .withColumn("symbol", symbol_of(F.col("ticker")))
         .join(listings, "symbol", "left_semi")
-        .select("article_id", "symbol", news_date.alias("news_date"), "published", or_empty(F.col("title")).alias("title"))
+        .select("article_id", "symbol", news_date.alias("news_date"), "published", "title")
+        .fillna("", ["title"])
         .distinct()
     )
 

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numbers import sum_where
 from tapeloom.functions.tickers import ticker_of
-from tapeloom.functions.windows import symbol_days, whole
+from tapeloom.functions.windows import before, so_far, symbol_days, whole
 from tapeloom.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
 ACCEPTED = "accepted"
@@ -67,7 +67,7 @@ def judge_run_by_run(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """
     run, bar = ["symbol", "run_date"], ["symbol", "run_date", "trade_date"]
     deliveries = accepted(checked).groupBy(*bar).agg(F.max("row_id").alias("_last_row"))
-    earlier_runs = symbol_days("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_runs = before(symbol_days("run_date"))
     held = (
         deliveries.groupBy(*run)
         .agg(F.max("trade_date").alias("newest"))
@@ -86,13 +86,20 @@ def judge_run_by_run(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
 def bar_changes(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
     """The downloaded bars with the `outcome` of upserting them: 'inserted', 'updated' or 'unchanged'."""
-    before = stored.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("_before"))
+    held = stored.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("_held"))
     outcome = (
-        F.when(F.col("_before").isNull(), "inserted")
-        .when(F.col("_before").eqNullSafe(F.struct(*BAR_VALUES)), "unchanged")
+        F.when(F.col("_held").isNull(), "inserted")
+        .when(F.col("_held").eqNullSafe(F.struct(*BAR_VALUES)), "unchanged")
         .otherwise("updated")
     )
-    return downloaded.join(before, BAR_KEY, "left").select(*BAR_COLUMNS, outcome.alias("outcome"))
+    return downloaded.join(held, BAR_KEY, "left").select(*downloaded.columns, outcome.alias("outcome"))
+
+
+def patch_series(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The series of the symbols in `changes`, with those bars in place. `is_stale` holds from the first of them on."""
+    kept = stored.select(*changes.columns).join(changes, "symbol", "left_semi").join(changes, BAR_KEY, "left_anti")
+    merged = kept.withColumn("is_stale", F.lit(False)).unionByName(changes.withColumn("is_stale", F.lit(True)))
+    return merged.withColumn("is_stale", F.bool_or("is_stale").over(so_far(symbol_days())))
 
 
 def load_summary(history: DataFrame, checked: DataFrame, listings: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ SLAB_ROWS = 25_000
 # On very large tables slabs grow instead of multiplying, up to this fraction of a shuffle partition.
 CUTS_PER_PARTITION = 4
 
+FRAMES = {"so_far": so_far, "total": whole}
+
 
 def over_trailing_rows(
     rows: DataFrame,
@@ -35,9 +37,13 @@ def over_trailing_rows(
     order: Sequence[str],
     reach: int,
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    bulk: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply `compute(rows, series)`, which adds columns that look at most `reach` rows back along `series`."""
-    cuts = _find_cuts(rows, keys, order)
+    """Apply `compute(rows, series)`, which adds columns that look at most `reach` rows back along `series`.
+
+    If only a part of `rows` can make a series long, passing it as `bulk` spares the search for cuts the rest.
+    """
+    cuts = _find_cuts(rows if bulk is None else bulk, keys, order)
     if not cuts:
         return compute(rows, Window.partitionBy(*keys).orderBy(*order))
     slabs = _with_slab(rows, keys, order, cuts)
@@ -65,7 +71,7 @@ def with_running_totals(
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .withColumns(_sums(keys, ["_slab"], amounts))
     )
-    outside = {f"{name}_{part}": F.col(f"{name}_{part}") - F.col(name) for name in amounts for part in ("so_far", "total")}
+    outside = {f"{name}_{part}": F.col(f"{name}_{part}") - F.col(name) for name in amounts for part in FRAMES}
     other_slabs = subtotals.select(
         *slab_keys, F.struct(*[value.alias(name) for name, value in outside.items()]).alias("_outside")
     )
@@ -80,8 +86,7 @@ def with_running_totals(
 
 def _sums(keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> dict[str, Column]:
     series = Window.partitionBy(*keys).orderBy(*order)
-    frames = {"so_far": so_far(series), "total": whole(series)}
-    return {f"{name}_{part}": F.sum(name).over(frame) for name in amounts for part, frame in frames.items()}
+    return {f"{name}_{part}": F.sum(name).over(frame(series)) for name in amounts for part, frame in FRAMES.items()}
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:

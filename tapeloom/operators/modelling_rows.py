@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeloom.functions.windows import before
 from tapeloom.operators.bars import BAR_KEY, closes
 from tapeloom.operators.days import asof_join
 from tapeloom.operators.indicators import with_returns, with_rsi_signals
@@ -27,7 +28,7 @@ def with_pooled_news(bars: DataFrame, daily_news: DataFrame) -> DataFrame:
     """
     news = daily_news.select("symbol", F.col("news_date").alias("trade_date"), "headline_count", "mean_sentiment")
     is_bar = F.col("headline_count").isNull()
-    earlier = Window.partitionBy("symbol").orderBy("trade_date", is_bar).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = before(Window.partitionBy("symbol").orderBy("trade_date", is_bar))
     # A bar and the news days that lead up to it have the same number of bars before them.
     timeline = bars.unionByName(news, allowMissingColumns=True).withColumn("_bar_no", F.count_if(is_bar).over(earlier))
     pool = Window.partitionBy("symbol", "_bar_no", F.when(F.col("_bar_no") == 0, F.col("trade_date")))

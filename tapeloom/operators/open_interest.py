@@ -42,7 +42,8 @@ def max_pain(lines: DataFrame, listings: DataFrame) -> DataFrame:
     """
     chain = [*SYMBOL_DAY, "expiry_date"]
     strike, puts, calls = F.col("strike"), F.col(OPEN_INTEREST.puts), F.col(OPEN_INTEREST.calls)
-    strikes = side_totals(identified(stock_options(lines)), listings, ["expiry_date", "strike"], *OPEN_INTEREST.totals())
+    legs = identified(stock_options(lines))
+    strikes = side_totals(legs, listings, ["expiry_date", "strike"], *OPEN_INTEREST.totals())
     amounts = {"calls": calls, "puts": puts, "call_value": calls * strike, "put_value": puts * strike}
     summed = with_running_totals(strikes.withColumns(amounts), chain, ["strike"], list(amounts))
     to_calls = strike * F.col("calls_so_far") - F.col("call_value_so_far")

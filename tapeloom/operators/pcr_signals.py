@@ -4,6 +4,8 @@ The "5-day" window is five rows of a symbol's history. Those are days only where
 per-strike and per-expiry histories they are neighbouring strikes and expiries.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,50 +23,40 @@ from tapeloom.operators.long_series import over_trailing_rows
 from tapeloom.operators.merge import tail_rows
 
 WINDOW = 5
+
+# A z-score takes a window of deviations, each from a window of ratios.
+ZSCORE_REACH = 2 * (WINDOW - 1)
+
 STRIKE_ORDER = ["trade_date", "strike"]
 STRIKE_KEY = ["symbol", *STRIKE_ORDER]
 
 
-def with_strike_signals(ratios: DataFrame, blank_day_starts: bool = False, limit: float = 2) -> DataFrame:
-    """Add the rolling mean, deviation, z-score and flags along each symbol's days and strikes.
+def with_strike_signals(ratios: DataFrame, limit: float = 2) -> DataFrame:
+    """Add the rolling mean, deviation, z-score and flags along each symbol's days and strikes."""
+    scored = over_trailing_rows(ratios, ["symbol"], STRIKE_ORDER, ZSCORE_REACH, _with_rolling_zscore)
+    return _with_strike_flags(scored, limit)
 
-    A z-score needs nine ratios in a row. With `blank_day_starts`, each date's first four rows get none,
-    which is how the daily history is kept: a snapshot then depends on only four rows before it.
-    """
 
-    def add_statistics(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        ratio, deviation = F.col("pcr_ratio"), F.col("pcr_deviation")
-        spread = rolling(F.stddev_samp, deviation, series, WINDOW)
-        if blank_day_starts:
-            spread = F.when(F.lag("trade_date", WINDOW - 1).over(series) == F.col("trade_date"), spread)
-        return (
-            rows.withColumn("pcr_5day_avg", rolling(F.avg, ratio, series, WINDOW))
-            .withColumn("pcr_deviation", ratio - F.col("pcr_5day_avg"))
-            .withColumn("pcr_zscore", spread)
-            .withColumn("pcr_zscore", zscore(deviation, F.col("pcr_zscore")))
-        )
-
-    scored = over_trailing_rows(ratios, ["symbol"], STRIKE_ORDER, 2 * (WINDOW - 1), add_statistics)
-    return scored.withColumns(
-        {
-            "pcr_spike_dip_signal": pcr_anomaly(F.col("pcr_zscore"), limit, STRIKE_ANOMALIES),
-            "pcr_flag": pcr_level(F.col("pcr_ratio")),
-        }
-    )
+def with_same_strike_signals(ratios: DataFrame, limit: float = 2) -> DataFrame:
+    """Like `with_strike_signals`, but each strike is compared with its own last five days, not its neighbours."""
+    own_days = Window.partitionBy("symbol", "strike").orderBy("trade_date")
+    return _with_strike_flags(_with_rolling_zscore(ratios, own_days), limit)
 
 
-def continue_strike_signals(stored: DataFrame, new: DataFrame) -> DataFrame:
+def continue_strike_signals(stored: DataFrame, new: DataFrame, limit: float = 2) -> DataFrame:
     """The `new` ratios, whose keys are not in `stored`, with their signals as part of the merged history.
 
-    Of the history before a symbol's first new day, only the last four rows are shuffled.
+    The daily history gives each date's first four rows no z-score. A snapshot therefore depends on only four
+    rows before it, and of the history before the first new day only those are shuffled.
     """
-    starts = new.groupBy("symbol").agg(F.min("trade_date").alias("first_new_day"))
-    history = stored.select(*STRIKE_KEY, "pcr_ratio").join(starts, "symbol")
-    earlier = F.col("trade_date") < F.col("first_new_day")
-    context = tail_rows(history.where(earlier), ["symbol"], STRIKE_ORDER, WINDOW - 1).union(history.where(~earlier))
-    merged = new.unionByName(context, allowMissingColumns=True)
-    is_new = F.col("first_new_day").isNull()
-    return with_strike_signals(merged, blank_day_starts=True).where(is_new).drop("first_new_day")
+    history = stored.select(*STRIKE_KEY, "pcr_ratio", F.lit(True).alias("is_stored"))
+    earlier = F.col("trade_date") < new.agg(F.min("trade_date")).scalar()
+    recent = new.unionByName(history.where(~earlier), allowMissingColumns=True)
+    context = tail_rows(history.where(earlier), ["symbol"], STRIKE_ORDER, WINDOW - 1)
+    merged = recent.unionByName(context, allowMissingColumns=True)
+    add_statistics = partial(_with_rolling_zscore, blank_day_starts=True)
+    scored = over_trailing_rows(merged, ["symbol"], STRIKE_ORDER, ZSCORE_REACH, add_statistics, bulk=recent)
+    return _with_strike_flags(scored.where(F.col("is_stored").isNull()).drop("is_stored"), limit)
 
 
 def with_expiry_signals(ratios: DataFrame, limit: float = 1) -> DataFrame:
@@ -96,6 +88,25 @@ def with_daily_signals(ratios: DataFrame) -> DataFrame:
     return _with_label(ratios.withColumn("pcr_5day_avg", rolling(F.avg, F.col("pcr_ratio"), symbol_days(), WINDOW)))
 
 
+def _with_rolling_zscore(ratios: DataFrame, series: WindowSpec, blank_day_starts: bool = False) -> DataFrame:
+    ratio, deviation = F.col("pcr_ratio"), F.col("pcr_deviation")
+    spread = rolling(F.stddev_samp, deviation, series, WINDOW)
+    if blank_day_starts:
+        spread = F.when(F.lag("trade_date", WINDOW - 1).over(series) == F.col("trade_date"), spread)
+    return (
+        ratios.withColumn("pcr_5day_avg", rolling(F.avg, ratio, series, WINDOW))
+        .withColumn("pcr_deviation", ratio - F.col("pcr_5day_avg"))
+        .withColumn("_spread", spread)
+        .withColumn("pcr_zscore", zscore(deviation, F.col("_spread")))
+        .drop("_spread")
+    )
+
+
+def _with_strike_flags(scored: DataFrame, limit: float) -> DataFrame:
+    anomaly = pcr_anomaly(F.col("pcr_zscore"), limit, STRIKE_ANOMALIES)
+    return scored.withColumns({"pcr_spike_dip_signal": anomaly, "pcr_flag": pcr_level(F.col("pcr_ratio"))})
+
+
 def _exact_mean(series: WindowSpec) -> Column:
     return rolling(F.sum, F.col("pcr_ratio"), series, WINDOW) / WINDOW
 

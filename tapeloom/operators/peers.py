@@ -38,7 +38,8 @@ def closest_peers(
         .join(members.join(industries, "industry"), "symbol")
         .withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("blocks")))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("industry", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), own, "symbol", "series")
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .select("industry", "low", "high", "block", "symbol", "series")
     )
 
     def best_in_tile(key: tuple, tile: pa.Table) -> pa.Table:
@@ -88,7 +89,12 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.n
 
 
 def _leaders(
-    symbols: pa.ChunkedArray, own: np.ndarray, peers: np.ndarray, shared: np.ndarray, correlation: np.ndarray, count: int
+    symbols: pa.ChunkedArray,
+    own: np.ndarray,
+    peers: np.ndarray,
+    shared: np.ndarray,
+    correlation: np.ndarray,
+    count: int,
 ) -> pa.Table:
     # Peers are in symbol order and NaN sorts last, so a stable sort settles ties as the final ranking does.
     strength = np.round(correlation, RANK_DECIMALS)

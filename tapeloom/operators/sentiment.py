@@ -58,7 +58,8 @@ def market_sentiment(stories: DataFrame, model: SentimentModel, trend_days: int
     )
     own_columns = [name for name in days.columns if name != "news_date"]
     trend = F.sum(F.col("mean_sentiment") * F.col("headline_count")) / F.sum("headline_count")
-    return over_trailing_days(days, [], "news_date", trend_days, own_columns, trend.alias(f"mean_sentiment_{trend_days}d"))
+    trend_name = f"mean_sentiment_{trend_days}d"
+    return over_trailing_days(days, [], "news_date", trend_days, own_columns, trend.alias(trend_name))
 
 
 def bursts(daily: DataFrame, prior_days: int = 14, factor: int = 3, at_least: int = 5) -> DataFrame:

@@ -6,6 +6,7 @@ from tapeloom.operators import indicators
 from tapeloom.operators.bars import BAR_KEY, HIGH_LOW_CLOSE, closes, ranges, resample
 from tapeloom.operators.recurrences import Adx, Atr, Ema, Macd, Sar
 from tapeloom.operators.scan import scan
+from tapeloom.operators.splits import adjust_for_splits
 from tapeloom.plans.common import clean_bars
 
 
@@ -63,3 +64,8 @@ def rolling_close_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly bars."""
     return resample(clean_bars(spark, data_dir))
+
+
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars restated for the share splits that their prices reveal."""
+    return adjust_for_splits(clean_bars(spark, data_dir))

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.jobs import backfill, prices
-from tapeloom.operators import audits, headlines, loads
+from tapeloom.operators import audits, headlines, loads, pcr
+from tapeloom.operators.legs import on_option_list
 from tapeloom.plans.common import DEFAULT_TODAY, open_store, read, read_all, read_checked
 from tapeloom.sources.archives import landed_reports, read_archives
 from tapeloom.sources.inputs import Inputs
 from tapeloom.sources.news_feeds import SEARCH_FEED, capped_articles, failed_feeds, feed_articles, parse_feeds
 from tapeloom.sources.option_chains import chain_legs, failed_chains, parse_chains, stage_legs
 from tapeloom.sources.vendor_bars import check_downloads
+from tapeloom.workspace import materialize
 
 
 def ingest_vendor_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -89,3 +91,13 @@ def bar_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol list against the price, option and news data, to show misspelt and unloaded symbols."""
     return audits.coverage(*read_all(spark, data_dir, "listings", "bar_history", "option_legs", "headlines"))
+
+
+def reconcile_option_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where staged lines and chain responses disagree on a day's open interest, which a merge would hide."""
+    lines, responses, listings = read_all(spark, data_dir, "option_legs", "option_chains", "listings")
+    staged_days = lines.select(F.col("trade_date").alias("run_date")).distinct()
+    comparable = on_option_list(responses.join(staged_days, "run_date", "left_semi"), listings)
+    legs = materialize(chain_legs(parse_chains(comparable)), "legs")
+    overlapping = lines.where(F.col("trade_date") >= legs.agg(F.min("trade_date")).scalar())
+    return audits.source_differences(pcr.strike_ratios(overlapping, listings), pcr.snapshot_ratios(legs))

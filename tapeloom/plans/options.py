@@ -32,6 +32,12 @@ def strike_pcr_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pcr_signals.with_strike_signals(ratios).drop("pcr_flag")
 
 
+def same_strike_pcr_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike and dip signals of each strike against its own last five days."""
+    ratios = pcr.strike_ratios(*_lines_and_listings(spark, data_dir)).select(*pcr_signals.STRIKE_KEY, "pcr_ratio")
+    return pcr_signals.with_same_strike_signals(ratios).drop("pcr_flag")
+
+
 def volume_pcr_by_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traded-volume put/call ratio per symbol, day and expiry."""
     lines, listings = _lines_and_listings(spark, data_dir)

@@ -34,6 +34,15 @@ def upsert_bar_corrections(spark: SparkSession, data_dir: str, store_dir: str |
     return store.bars().read().join(outcomes, BAR_KEY, "left").fillna("kept", ["outcome"])
 
 
+def restate_bar_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run the daily price job, then recompute the features that revised and late downloads affect."""
+    store = open_store(spark, store_dir)
+    history, downloads, listings = read_checked(spark, data_dir, "bar_history", "vendor_bars", "listings")
+    prices.refresh_features(history, downloads, listings, store)
+    prices.restate_features(downloads, listings, store)
+    return store.bar_features().read().drop("run_date")
+
+
 def refresh_news_sentiment(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, model: SentimentModel | None = None
 ) -> DataFrame:

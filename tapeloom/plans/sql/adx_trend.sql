@@ -24,4 +24,5 @@ WITH RECURSIVE moves AS (
 SELECT symbol, trade_date, adx, adx - lag(adx) OVER w AS adx_change,
        CASE WHEN count(adx) OVER five = 5 THEN avg(adx) OVER five END AS rolling_adx_5
 FROM indexed
-WINDOW w AS (PARTITION BY symbol ORDER BY trade_date), five AS (PARTITION BY symbol ORDER BY trade_date ROWS 4 PRECEDING)
+WINDOW w AS (PARTITION BY symbol ORDER BY trade_date),
+       five AS (PARTITION BY symbol ORDER BY trade_date ROWS 4 PRECEDING)

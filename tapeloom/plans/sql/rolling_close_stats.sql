@@ -6,4 +6,5 @@ SELECT symbol, trade_date,
        lag(close_price, 1) OVER w AS lag_1d, lag(close_price, 3) OVER w AS lag_3d,
        lag(close_price, 5) OVER w AS lag_5d, lag(close_price, 10) OVER w AS lag_10d
 FROM bars
-WINDOW w AS (PARTITION BY symbol ORDER BY trade_date), five AS (PARTITION BY symbol ORDER BY trade_date ROWS 4 PRECEDING)
+WINDOW w AS (PARTITION BY symbol ORDER BY trade_date),
+       five AS (PARTITION BY symbol ORDER BY trade_date ROWS 4 PRECEDING)

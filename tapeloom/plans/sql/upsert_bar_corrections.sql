@@ -5,4 +5,5 @@ SELECT d.*, 'inserted' FROM downloaded_bars d ANTI JOIN stored_bars USING (symbo
 UNION ALL
 SELECT *, 'unchanged' FROM (FROM downloaded_bars INTERSECT FROM stored_bars)
 UNION ALL
-SELECT d.*, 'updated' FROM (FROM downloaded_bars EXCEPT FROM stored_bars) d SEMI JOIN stored_bars USING (symbol, trade_date)
+SELECT d.*, 'updated' FROM (FROM downloaded_bars EXCEPT FROM stored_bars) d
+SEMI JOIN stored_bars USING (symbol, trade_date)

@@ -1,5 +1,7 @@
 """Listing folders and reading small files, on whatever file system a path names."""
 
+from urllib.parse import quote
+
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -17,7 +19,7 @@ def is_local(spark: SparkSession, path: str) -> bool:
 
 def read_file(uri: str) -> bytes:
     """The content of one file. It needs no session, so tasks can call it."""
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = fs.FileSystem.from_uri(quote(uri, safe=":/@"))
     with file_system.open_input_stream(path) as stream:
         return stream.read()
 

@@ -72,7 +72,7 @@ def chain_legs(chains: DataFrame) -> DataFrame:
 
     `in_front_expiry` says whether the leg is listed under its chain's `front_expiry`.
     """
-    legs = chains.select("response_id", "symbol", "run_date", "front_expiry", F.posexplode("legs").alias("leg_no", "leg"))
+    legs = chains.select("*", F.posexplode("legs").alias("leg_no", "leg"))
     return legs.select(
         "response_id",
         "leg_no",

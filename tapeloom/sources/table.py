@@ -7,13 +7,18 @@ A table has one writer at a time.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapeloom.session import WIDE_ROW_SETTINGS, using_defaults
 from tapeloom.sources.folders import matching_paths
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Table:
     """The table at `path`, with the declared `schema` and rows identified by the non-null `keys`."""
@@ -29,10 +34,7 @@ class Table:
         return bool(self._live_loads())
 
     def read(self, missing_ok: bool = True) -> DataFrame:
-        """The rows as they are now; later loads do not change the result.
-
-        Files are sorted by key, so a filter on the first key skips the row groups of all other keys.
-        """
+        """The rows as they are now; later loads do not change the result."""
         loads = self._live_loads()
         if not loads:
             if not missing_ok:
@@ -50,9 +52,23 @@ class Table:
         """No rows, with the table's schema. Catalyst prunes every join and union with them."""
         return self.spark.range(0).to(self.schema).limit(0)
 
+    def read_symbol(self, symbol: str) -> DataFrame:
+        """One symbol's rows. Files are sorted by key, so the row groups of other symbols are skipped."""
+        return self.read().where(F.col("symbol") == symbol)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the key ranges of `rows`, which is evaluated to find them.
+
+        New rows have recent dates or ids, so the file statistics rule out nearly all of a long history.
+        """
+        if not self.exists():
+            return self.empty()
+        ranges = rows.agg(*[F.array(F.min(key), F.max(key)) for key in self.keys]).first()
+        return self.read().where(reduce(and_, [F.col(key).between(*ends) for key, ends in zip(self.keys, ranges)]))
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored yet."""
-        return rows.join(self.read().select(*self.keys), self.keys, "left_anti")
+        return rows.join(self.around(rows).select(*self.keys), self.keys, "left_anti")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new. Like every write, it returns them as stored."""
@@ -82,7 +98,8 @@ class Table:
         # Computed doubles hardly repeat, and trying a dictionary on them doubles the time of a wide write.
         measured = [name for name, dtype in ordered.dtypes if dtype == "double" and name not in self.keys]
         plain = {f"parquet.enable.dictionary#{name}": "false" for name in measured}
-        ordered.write.options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(load)
+        with using_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+            ordered.write.options(**plain, **MARK_SUCCESS).parquet(load)
         return self.spark.read.schema(self.schema).parquet(load)
 
     def _live_loads(self) -> list[str]:

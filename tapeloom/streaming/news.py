@@ -77,7 +77,9 @@ def _session_rows(aggregates: DataFrame) -> DataFrame:
     return named.withColumn("feed_count", F.bit_count("feeds").cast("long")).drop("feeds")
 
 
-def start_news_bar_join(headlines: DataFrame, downloads: DataFrame, store: StreamStore, salts: int = 4) -> StreamingQuery:
+def start_news_bar_join(
+    headlines: DataFrame, downloads: DataFrame, store: StreamStore, salts: int = 4
+) -> StreamingQuery:
     """Append each company headline with the bar of its day, whichever of the two comes first.
 
     A ticker's articles of one day are spread over `salts` tasks, each with a copy of that day's bar.

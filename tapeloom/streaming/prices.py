@@ -12,7 +12,9 @@ from tapeloom.streaming.store import StreamStore
 from tapeloom.workspace import cached
 
 
-def start_bar_features(downloads: DataFrame, history: DataFrame, listings: DataFrame, store: StreamStore) -> StreamingQuery:
+def start_bar_features(
+    downloads: DataFrame, history: DataFrame, listings: DataFrame, store: StreamStore
+) -> StreamingQuery:
     """Extend the feature table as whole runs arrive in date order. Late bars are set aside, even revisions.
 
     Each row's verdict is recorded before its bar is stored. A repeated batch then finds its bars late and

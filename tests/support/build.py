@@ -31,7 +31,8 @@ def moment(number: int, hours: float = 0, seconds: float = 0) -> datetime:
 def arrow_rows(schema: str, rows: list) -> pa.Table:
     """Tuples or dicts as a table with the DDL `schema`, or that of the input table of this name. The rest is null."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:

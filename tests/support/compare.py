@@ -33,7 +33,7 @@ def stated(name: str, data_dir: str, **tables: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows, in any row order. NaN equals nothing, not even null."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for name in actual.column_names:
         wrong = np.flatnonzero(~_matches(actual[name], expected[name], tolerance))
@@ -44,7 +44,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     instant = pa.timestamp("us", "UTC")
-    fields = [pa.field(field.name, instant if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    fields = [
+        pa.field(field.name, instant if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+    ]
     # Computed doubles may differ in their last digits, so they decide the order last.
     order = sorted(fields, key=lambda field: pa.types.is_floating(field.type) and field.name != "strike")
     return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in order])

@@ -41,7 +41,8 @@ def test_a_stream_catches_up_and_its_table_can_be_compacted(store, tiny_dir):
 
 def test_a_query_takes_its_options_and_writes_its_result(spark, tiny_dir, tmp_path):
     output = str(tmp_path / "plan")
-    assert main(["query", "bar_fetch_plan", "--input", tiny_dir, "--today", "2030-01-02", "--output", output, "--format", "csv"]) == 0
+    options = ["--input", tiny_dir, "--today", "2030-01-02", "--output", output, "--format", "csv"]
+    assert main(["query", "bar_fetch_plan", *options]) == 0
     assert set(values(spark.read.csv(output, header=True), "fetch_to")) == {"2030-01-02"}
 
 

@@ -33,7 +33,8 @@ def test_exact_ties_go_to_the_even_digit(check):
 
 
 def test_dates_must_match_their_pattern_exactly(check):
-    refused = ["2025-02-29", "2025-4-01", " 2025-04-01", "2025-04-01 ", "2025-04-01T00", "+12025-04-01", "0000-01-01", ""]
+    refused = ["2025-02-29", "2025-4-01", " 2025-04-01", "2025-04-01 ", "2025-04-01T00", ""]
+    refused += ["+12025-04-01", "0000-01-01"]
     check("a string", times.parse_date, [("2024-02-29", date(2024, 2, 29)), *[(bad, None) for bad in refused]])
 
 

@@ -32,7 +32,8 @@ def test_slabs_give_what_plain_windows_give(spark, slab_rows, count):
     rows = skewed_rows(spark, slab_rows, count)
     series = Window.partitionBy(*KEYS).orderBy(*ORDER)
     assert_same_rows(over_trailing_rows(rows, KEYS, ORDER, 8, with_trailing_sum), with_trailing_sum(rows, series))
-    totals = {"amount_so_far": F.sum("amount").over(so_far(series)), "amount_total": F.sum("amount").over(whole(series))}
+    amount = F.sum("amount")
+    totals = {"amount_so_far": amount.over(so_far(series)), "amount_total": amount.over(whole(series))}
     assert_same_rows(with_running_totals(rows, KEYS, ORDER, ["amount"]), rows.withColumns(totals))
 
 

@@ -54,7 +54,8 @@ def test_groups_follow_chains_of_any_length(spark):
     links = frame(spark, LINKS, both_ways([(*pair, 2) for pair in pairwise(chain)] + star))
     nodes = listings(spark, *chain, "Hub", *[leaf for _, leaf, _ in star], "Alone").select("symbol")
     groups = values(connected_groups(nodes, links), "group_symbol", "group_size", "link_count")
-    assert Counter(groups) == {("Alone", 1, 0): 1, ("C000", 120, 1): 2, ("C000", 120, 2): 118, ("Hub", 21, 1): 20, ("Hub", 21, 20): 1}
+    in_chain, in_star = {("C000", 120, 1): 2, ("C000", 120, 2): 118}, {("Hub", 21, 1): 20, ("Hub", 21, 20): 1}
+    assert Counter(groups) == {("Alone", 1, 0): 1, **in_chain, **in_star}
 
 
 def test_ranks_converge_on_stars_and_chains(spark):
@@ -75,7 +76,8 @@ def test_ranks_of_the_sample_news_solve_the_linear_system(spark, small_dir):
 @pytest.mark.parametrize("block_size", [1, 4, 500])
 def test_peers_equal_those_of_the_full_correlation_matrix(spark, block_size):
     dice = np.random.default_rng(2)
-    table = pd.DataFrame(dice.normal(0, 0.02, (60, 12)), columns=list("ABCDEFGHIJKL")).mask(dice.random((60, 12)) < 0.25)
+    table = pd.DataFrame(dice.normal(0, 0.02, (60, 12)), columns=list("ABCDEFGHIJKL"))
+    table = table.mask(dice.random(table.shape) < 0.25)
     table["TWIN1"] = table["TWIN2"] = table["A"].fillna(0.01)
     table["SHORT"] = table["TWIN1"][:29]
     expected = []

@@ -54,7 +54,8 @@ def test_shuffles_are_few(plan, name, count):
 
 
 def test_only_needed_columns_and_rows_are_scanned(plan):
-    assert "ReadSchema: struct<bar_id:bigint,symbol:string,trade_date:date,close_price:double>" in plan("ema_trend", "formatted")
+    needed = "struct<bar_id:bigint,symbol:string,trade_date:date,close_price:double>"
+    assert f"ReadSchema: {needed}" in plan("ema_trend", "formatted")
     assert "EqualTo(instrument,OPTSTK)" in plan("daily_symbol_pcr", "formatted")
     assert "zip_bytes" not in plan("missing_archive_days", "formatted")
 
@@ -76,14 +77,16 @@ def test_each_payload_is_parsed_once(plan):
 
 def test_a_filter_on_one_symbol_reaches_the_files_of_an_upserted_table(spark, tiny_dir, store, plan):
     apply_corrections(*read_all(spark, tiny_dir, "bar_history", "vendor_bars", "listings"), store)
-    text = plan(store.bars().read().where("symbol = 'A'"), "formatted")
+    text = plan(store.bars().read_symbol("A"), "formatted")
     assert text.count("EqualTo(symbol,A)") == text.count("ReadSchema") == 2
 
 
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_it():
     def cluster_session(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert fresh_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert fresh_folder(configured, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))

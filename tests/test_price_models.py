@@ -46,7 +46,8 @@ def test_volatility_beats_its_own_past_on_held_out_dates(spark, small_dir, price
     past = returns.transform(lambda own: own.rolling(5).apply(lambda five: five.std(ddof=1), raw=True))
     examples = held_out(priced.assign(past=past, coming=past.groupby(priced["symbol"]).shift(-5)), "coming")
     assert predicted.index.equals(examples.index)
-    np.testing.assert_allclose(predicted[["past_volatility", "next_volatility"]], examples[["past", "coming"]], atol=1e-9)
+    measured = predicted[["past_volatility", "next_volatility"]]
+    np.testing.assert_allclose(measured, examples[["past", "coming"]], atol=1e-9)
     errors = predicted[["forecast", "past_volatility"]].sub(predicted["next_volatility"], axis=0).abs().mean()
     assert predicted["forecast"].min() >= 0
     assert errors["forecast"] <= 0.95 * errors["past_volatility"]
@@ -59,7 +60,9 @@ def test_later_prices_never_reach_a_forecast(spark, tiny_dir, forecast, column):
     bars = clean_bars(spark, tiny_dir)
     earlier = F.col("trade_date") <= "2025-02-05"
     changed = bars.withColumn("close_price", F.col("close_price") * F.when(earlier, 1).otherwise(F.day("trade_date")))
-    first, second = (forecast(rows, learning.PRICES_TEST_FROM).where(earlier).select(*KEY, column) for rows in (bars, changed))
+    first, second = (
+        forecast(rows, learning.PRICES_TEST_FROM).where(earlier).select(*KEY, column) for rows in (bars, changed)
+    )
     assert not first.isEmpty()
     assert_same_rows(first, second)
 
@@ -100,7 +103,8 @@ def test_clusters_are_tight_and_repeatable(spark, small_dir, priced):
     clustered = learning.cluster_symbols(spark, small_dir)
     symbols = clustered.toPandas().set_index("symbol").sort_index()
     own = priced.assign(log_volume=np.log(priced["volume"].where(priced["volume"] > 0))).groupby("symbol")
-    traits = own.agg({"daily_return": ["mean", "std"], "log_volume": "mean"})[own["daily_return"].count() >= 30].dropna()
+    traits = own.agg({"daily_return": ["mean", "std"], "log_volume": "mean"})
+    traits = traits[own["daily_return"].count() >= 30].dropna()
     np.testing.assert_allclose(symbols[TRAITS], traits, atol=1e-12)
     scores = (symbols[TRAITS] - symbols[TRAITS].mean()) / symbols[TRAITS].std()
     within = scores - scores.groupby(symbols["cluster_id"]).transform("mean")
@@ -111,4 +115,5 @@ def test_clusters_are_tight_and_repeatable(spark, small_dir, priced):
 
 def test_identical_symbols_share_one_cluster(spark):
     schema = "symbol string, mean_return double, std_return double, log_volume double"
-    assert values(with_clusters(frame(spark, schema, [(name, 0.0, 0.0, 1.0) for name in "ABC"])), "cluster_id") == [0] * 3
+    traits = frame(spark, schema, [(name, 0.0, 0.0, 1.0) for name in "ABC"])
+    assert values(with_clusters(traits), "cluster_id") == [0] * 3

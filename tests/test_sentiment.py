@@ -26,12 +26,14 @@ def titled(spark, *titles):
 
 @pytest.fixture
 def weights(spark):
-    return frame(spark, "model_weights", [("wins", 0.0, 0.0, 20.0), ("loses", 20.0, 0.0, 0.0), ("meets", 0.0, 20.0, 0.0)])
+    rows = [("wins", 0.0, 0.0, 20.0), ("loses", 20.0, 0.0, 0.0), ("meets", 0.0, 20.0, 0.0)]
+    return frame(spark, "model_weights", rows)
 
 
 def test_aliases_match_whole_words_anywhere_in_a_title(spark):
     names = [("AB", ["Alba Bank", " ALBA ", None, "", "Nord Group"]), ("NO", ["nord-group", "Group Née"]), ("X", None)]
-    titles = titled(spark, "Albania, née Albabank", "x NORD group née", "word " * 20_000 + "alba", None, "Group Nee AB X")
+    long_title = "word " * 20_000 + "alba"
+    titles = titled(spark, "Albania, née Albabank", "x NORD group née", long_title, None, "Group Nee AB X")
     tags = values(tag_companies(titles, frame(spark, "listings", names)), "article_id", "symbol", "first_token")
     assert tags == [(1, "AB", 1), (1, "NO", 1), (2, "AB", 20_000)]
 
@@ -54,7 +56,9 @@ def test_the_label_order_is_the_models_own(spark, weights):
 
 
 def test_winners_and_losers_of_one_story_score_differently(spark, weights):
-    titles = titled(spark, "Alba loses order to Nord", "Alba wins deal with Nord", "Nord wins while Alba loses", "Alba meets")
+    titles = titled(
+        spark, "Alba loses order to Nord", "Alba wins deal with Nord", "Nord wins while Alba loses", "Alba meets"
+    )
     scored = company_sentiment(titles, listings(spark, "Alba", "Nord"), TokenWeightModel(weights))
     assert values(scored, "article_id", "symbol", "role", "tone", "sentiment") == [
         (0, "Alba", "subject", "Negative", -1.0),
@@ -69,7 +73,8 @@ def test_winners_and_losers_of_one_story_score_differently(spark, weights):
 
 def test_every_tagged_company_gets_a_sentiment(spark, small_dir):
     scored = learning.entity_level_sentiment(spark, small_dir).where(F.abs("sentiment") <= 1)
-    assert_same_rows(scored.select("article_id", "symbol"), stated("tag_entities", small_dir).drop_columns("first_token"))
+    tags = stated("tag_entities", small_dir).drop_columns("first_token")
+    assert_same_rows(scored.select("article_id", "symbol"), tags)
 
 
 def test_the_classifier_is_accurate_on_held_out_labels(spark, small_dir):
@@ -84,7 +89,8 @@ def test_the_classifier_is_accurate_on_held_out_labels(spark, small_dir):
 def test_a_saved_classifier_keeps_its_label_order_even_with_a_tone_missing(spark, tmp_path):
     examples = [("cuts losses", "Positive"), ("files report", "Neutral"), ("junk", "Unsure"), (None, "Negative")]
     HeadlineClassifier.train(frame(spark, "title string, tone string", examples * 5)).save(str(tmp_path / "model"))
-    scored = with_sentiment(titled(spark, "Cuts losses", "files report"), HeadlineClassifier.load(str(tmp_path / "model")))
+    reloaded = HeadlineClassifier.load(str(tmp_path / "model"))
+    scored = with_sentiment(titled(spark, "Cuts losses", "files report"), reloaded)
     assert values(scored.where("probability > 0.5"), "article_id", "tone") == [(0, "Positive"), (1, "Neutral")]
 
 

@@ -5,10 +5,10 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from tapeloom.operators.sketches import distinct_titles, percentiles
 from tapeloom.plans.market import approx_return_quantiles
 from tapeloom.plans.news import approx_distinct_titles
 from tapeloom.plans.options import approx_pcr_bands, approx_traded_contracts
-from tapeloom.operators.sketches import distinct_titles, percentiles
 from tests.support.build import day, frame, moment, values
 from tests.support.compare import connect, stated
 
@@ -38,7 +38,8 @@ def test_quantiles_are_real_values_of_about_the_right_rank(spark, small_dir, que
 
 def test_quantiles_hold_on_a_large_group_spread_over_tasks(spark):
     rows = spark.range(0, 100_000, numPartitions=8).selectExpr("1 AS key", "double(id * 7919 % 100000) AS value")
-    assert percentiles(rows, "key", "value", (5, 50), "count").first() == pytest.approx((1, 100_000, 5_000, 50_000), abs=200)
+    estimates = percentiles(rows, "key", "value", (5, 50), "count").first()
+    assert estimates == pytest.approx((1, 100_000, 5_000, 50_000), abs=200)
 
 
 def test_distinct_titles_are_close_to_the_exact_counts(spark, small_dir):
@@ -60,7 +61,8 @@ def test_distinct_titles_are_close_to_the_exact_counts(spark, small_dir):
 def test_the_empty_title_counts_and_the_week_has_seven_days(spark):
     arrivals = [("", 0), ("a", 0), ("a", 0), (None, 3), ("a", 6), ("b", 7)]
     rows = [{"provider_rank": 0, "title": title, "received_at": moment(on)} for title, on in arrivals]
-    estimates = values(distinct_titles(frame(spark, "headlines", rows)), "received_date", "row_count", "titles_day", "titles_7d")
+    days = distinct_titles(frame(spark, "headlines", rows))
+    estimates = values(days, "received_date", "row_count", "titles_day", "titles_7d")
     assert estimates == [(day(0), 3, 2, 2), (day(6), 1, 1, 2), (day(7), 1, 1, 2)]
 
 

@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tapeloom.sources.archives import landed_reports, read_archive_folder, report_lines, skipped_archives, unpack_archives
+from tapeloom.sources.archives import (
+    landed_reports,
+    read_archive_folder,
+    report_lines,
+    skipped_archives,
+    unpack_archives,
+)
 from tapeloom.sources.inputs import InputError, Inputs
 from tapeloom.sources.news_feeds import capped_articles, failed_feeds, feed_articles, parse_feeds
 from tapeloom.sources.option_chains import chain_legs, failed_chains, parse_chains, stage_legs
@@ -31,7 +37,8 @@ def test_checked_inputs_accept_any_letter_case_and_drop_extra_columns(spark, tmp
     session = spark.newSession()
     session.conf.set("spark.sql.caseSensitive", case_sensitive)
     land(tmp_path, "topic_phrases", pa.table({"TOPIC": ["trade"], "Note": ["x"], "Phrase": ["tariffs"]}))
-    assert Inputs(session, str(tmp_path)).checked("topic_phrases").first().asDict() == {"phrase": "tariffs", "topic": "trade"}
+    phrases = Inputs(session, str(tmp_path)).checked("topic_phrases")
+    assert phrases.first().asDict() == {"phrase": "tariffs", "topic": "trade"}
 
 
 def test_a_missing_table_or_column_fails_clearly(spark, tmp_path):
@@ -52,7 +59,8 @@ def test_downloads_get_the_first_status_that_applies(spark):
 
 def test_a_payload_must_be_one_whole_json_value_of_the_declared_shape(spark):
     sound = chain({100: (1, 2)})
-    broken = [sound[:-3], sound + " x", sound + "}", f"{sound},{sound}", f"[{sound}]", sound.replace('"', "'"), "null", " "]
+    broken = [sound[:-3], sound + " x", sound + "}", f"{sound},{sound}", f"[{sound}]", "null", " "]
+    broken.append(sound.replace('"', "'"))
     broken.append(sound.replace('"openInterest": 1', '"openInterest": "many"'))
     hollow = ["{}", '{"records": null}', '{"records": {"data": [null, {"CE": {}, "PE": {"lastPrice": 3}}]}}']
     parsed = chains(spark, None, "", *broken, *hollow, f" {sound}\n")
@@ -63,7 +71,8 @@ def test_a_payload_must_be_one_whole_json_value_of_the_declared_shape(spark):
 
 def test_an_error_status_rejects_even_a_sound_payload(spark):
     payload = chain({100: (1, 2)})
-    parsed = parse_chains(frame(spark, "option_chains", [(1, day(0), "A", 403, payload), (2, day(0), "A", None, payload)] * 2))
+    responses = [(1, day(0), "A", 403, payload), (2, day(0), "A", None, payload)]
+    parsed = parse_chains(frame(spark, "option_chains", responses * 2))
     assert values(failed_chains(parsed), "reason", "payload") == [("http_error", payload)] * 2
     assert chain_legs(parsed).isEmpty()
 
@@ -74,7 +83,8 @@ def test_legs_are_numbered_call_first_and_missing_fields_get_their_defaults(spar
         {"CE": None, "PE": {"totalTradedVolume": 3}},
     ]
     legs = chain_legs(chains(spark, json.dumps({"records": {"data": items}})))
-    assert values(legs, "leg_no", "option_type", "strike", "expiry_date", "open_interest", "volume", "front_expiry") == [
+    columns = ["leg_no", "option_type", "strike", "expiry_date", "open_interest", "volume", "front_expiry"]
+    assert values(legs, *columns) == [
         (0, "CE", None, date(2025, 5, 29), 7, 0, "N/A"),
         (1, "PE", 5.0, None, 0, 0, "N/A"),
         (2, "PE", None, None, 0, 3, "N/A"),
@@ -82,7 +92,7 @@ def test_legs_are_numbered_call_first_and_missing_fields_get_their_defaults(spar
 
 
 def test_staging_as_csv_changes_no_value(spark, tmp_path):
-    symbols = ["A&B", " padded ", "", 'say "x", y', "two\nlines", "cr\r\nlf", "back\\slash\\", "symbol", "Ωmega", "#hash"]
+    symbols = ["A&B", " padded ", "", 'say "x", y', "two\nlines", "cr\r\nlf", "back\\slash\\", "symbol", "Ωmega", "#1"]
     rows = [(n, day(0), symbol, 200, chain({0.1 + 0.2: (2**60, 0), None: (1, 1)})) for n, symbol in enumerate(symbols)]
     legs = chain_legs(parse_chains(frame(spark, "option_chains", rows)))
     staged = stage_legs(legs, str(tmp_path / "legs"))
@@ -91,11 +101,12 @@ def test_staging_as_csv_changes_no_value(spark, tmp_path):
 
 
 def test_each_feed_has_its_own_shape_and_time_format(spark):
+    searched = [{"title": "c", "publishedAt": "2025-01-06T09:00:00Z"}, {"publishedAt": "2025-01-06T24:00:00Z"}]
     parsed = feeds(
         spark,
         (0, '{"results": [{"title": "caf\\u00e9", "pubDate": "2025-01-06 09:00:00"}, {"pubDate": "2025-01-06"}]}'),
         (1, '[{"headline": " b ", "datetime": 1736154000}, {"headline": null, "datetime": 1736154000000000}]'),
-        (2, '{"articles": [{"title": "c", "publishedAt": "2025-01-06T09:00:00Z"}, {"publishedAt": "2025-01-06T24:00:00Z"}]}'),
+        (2, json.dumps({"articles": searched})),
         (1, '{"headline": "an object where a list belongs"}'),
         (2, '{"results": [{"title": "the shape of another feed"}]}'),
     )
@@ -106,12 +117,13 @@ def test_each_feed_has_its_own_shape_and_time_format(spark):
 
 def test_the_cap_counts_what_it_cuts_off(spark):
     parsed = feeds(spark, (2, json.dumps({"articles": [{}] * 5})), (2, json.dumps({"articles": [{}]})))
-    assert values(capped_articles(parsed, 2), "response_id", "item_no", "cut_count") == [(0, 0, 3), (0, 1, 3), (1, 0, 0)]
+    kept = values(capped_articles(parsed, 2), "response_id", "item_no", "cut_count")
+    assert kept == [(0, 0, 3), (0, 1, 3), (1, 0, 0)]
 
 
 def test_a_folder_of_archives_gives_lines_or_reasons(spark, tmp_path):
     plain = f"{REPORT_HEADER}\nA,PE,2025-01-30,7\n\nA,PE,2025-01-30,7\nNA,,-,-\nshort\n"
-    reordered = '﻿Rmks,TtlTradgVol,XpryDt,OptnTp,TckrSymb\r\n"a ""b"",\nc",1.5,2025-01-30,CE,"B,C"\r\n'
+    reordered = '\ufeffRmks,TtlTradgVol,XpryDt,OptnTp,TckrSymb\r\n"a ""b"",\nc",1.5,2025-01-30,CE,"B,C"\r\n'
     files = {
         archive_name(0): zipped(plain, reordered),
         archive_name(1): zipped(REPORT_HEADER),
@@ -127,7 +139,8 @@ def test_a_folder_of_archives_gives_lines_or_reasons(spark, tmp_path):
     archives = read_archive_folder(spark, str(tmp_path))
     unpacked = unpack_archives(archives)
     expiry = date(2025, 1, 30)
-    assert values(report_lines(unpacked).where(F.col("trade_date") == day(0)), "symbol", "option_type", "expiry_date", "volume") == [
+    first_day = report_lines(unpacked).where(F.col("trade_date") == day(0))
+    assert values(first_day, "symbol", "option_type", "expiry_date", "volume") == [
         ("A", "PE", expiry, 7),
         ("A", "PE", expiry, 7),
         ("B,C", "CE", expiry, None),

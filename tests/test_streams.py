@@ -26,7 +26,9 @@ def headline(article_id: int, published, received, feed: int = 1, title: str = "
     return article_id, feed, "A.NS", title, published, received
 
 
-@pytest.mark.parametrize("name", ["stream_bar_features", "stream_rsi_alerts", "stream_strike_pcr", "stream_news_sessions"])
+@pytest.mark.parametrize(
+    "name", ["stream_bar_features", "stream_rsi_alerts", "stream_strike_pcr", "stream_news_sessions"]
+)
 def test_more_deliveries_give_the_same_result(spark, tiny_dir, name):
     assert_same_rows(QUERIES[name](spark, tiny_dir, deliveries=4), stated(name, tiny_dir))
 
@@ -100,7 +102,8 @@ def test_the_latest_possible_article_still_revises_its_hour(streams, store, tmp_
     first = headline(1, moment(0), moment(0))
     land(tmp_path, "headlines", [first, headline(2, last_second, last_second)])
     streams.hourly_sentiment().awaitTermination()
-    land(tmp_path, "headlines", [first, headline(3, moment(0), last_second, title=None), headline(4, moment(0), moment(2))])
+    just_in_time, too_late = headline(3, moment(0), last_second, title=None), headline(4, moment(0), moment(2))
+    land(tmp_path, "headlines", [first, just_in_time, too_late])
     streams.hourly_sentiment().awaitTermination()
     hours = values(store.hourly_sentiment().read(), "hour_start", "headline_count", "negative_count")
     assert hours == [(moment(0), 2, 1), (moment(1, 23), 1, 0)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tapeloom.sources.table import Table
+from tapeloom.sources.table import MARK_SUCCESS, Table
 from tests.support.build import frame, values
 
 SCHEMA = "symbol string, number int, note string"
@@ -59,7 +59,7 @@ def test_no_write_touches_earlier_files_or_earlier_reads(table, tmp_path):
 
 def test_a_load_that_never_finished_is_not_read(table):
     table.append(rows(table, ("A", 1, "whole")))
-    half_written = rows(table, ("B", 1, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half_written = rows(table, ("B", 1, "half")).write.options(**dict.fromkeys(MARK_SUCCESS, "false"))
     half_written.parquet(f"{table.path}/load=00000002-full")
     assert content(table) == [("A", 1, "whole")]
     table.insert_new(rows(table, ("B", 1, "again")))
