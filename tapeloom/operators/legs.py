@@ -79,3 +79,8 @@ def on_option_list(rows: DataFrame, listings: DataFrame) -> DataFrame:
 def side_totals(legs: DataFrame, listings: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """`aggregates` per symbol, day and further `keys`, for the symbols on the option list."""
     return on_option_list(legs.groupBy(*SYMBOL_DAY, *keys).agg(*aggregates), listings)
+
+
+def join_days(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
+    """Join legs or strikes with a table of one row per symbol and day, which is hashed so that they need no sort."""
+    return rows.join(days.hint("shuffle_hash"), SYMBOL_DAY, how)

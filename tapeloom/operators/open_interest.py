@@ -1,16 +1,18 @@
 """Where open interest sits among a symbol's strikes, and how it moves from day to day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numbers import sum_where
 from tapeloom.functions.windows import symbol_days
 from tapeloom.operators.legs import (
     CALL,
+    CONTRACT,
     OPEN_INTEREST,
     PUT,
     SYMBOL_DAY,
     identified,
+    join_days,
     on_option_list,
     side_totals,
     stock_options,
@@ -67,22 +69,38 @@ def interest_changes(lines: DataFrame, listings: DataFrame) -> DataFrame:
             "next_date": F.lead("trade_date").over(symbol_days()),
         }
     )
-    interest, nothing = F.coalesce("open_interest", F.lit(0)), F.lit(0).cast("long")
-    today = F.struct(F.col("trade_date"), interest.alias("now"), nothing.alias("before"))
-    carried = F.struct(F.col("next_date").alias("trade_date"), nothing.alias("now"), interest.alias("before"))
-    contracts = (
-        legs.join(snapshots, SYMBOL_DAY)
-        .select("symbol", "option_type", "strike", "expiry_date", F.inline(F.array(today, carried)))
-        .groupBy(*SIDE, "strike", "expiry_date")
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    step = [*SYMBOL_DAY, "previous_date"]
+    counts_for = F.struct("trade_date", "previous_date", F.lit(1).alias("sign"))
+    counts_against = F.struct(
+        F.col("next_date").alias("trade_date"), F.col("trade_date").alias("previous_date"), F.lit(-1).alias("sign")
+    )
+    return (
+        join_days(legs, snapshots)
+        .select(*CONTRACT, "open_interest", F.inline(F.array(counts_for, counts_against)))
+        .dropna(subset=step)
+        .groupBy(*step, "strike", "expiry_date")
+        .agg(*_contract_change(CALL), *_contract_change(PUT))
+        .groupBy(*step)
+        .agg(F.array(_side_change(CALL), _side_change(PUT)).alias("sides"))
+        .select(*step, F.inline("sides"))
+        .select(*SIDE, "previous_date", "open_interest", "built", "unwound", "expired")
+    )
+
+
+def _contract_change(side: str) -> list[Column]:
+    on_side, interest, sign = F.col("option_type") == side, F.col("open_interest"), F.col("sign")
+    return [
+        sum_where(on_side & (sign > 0), interest).alias(f"{side}_interest"),
+        sum_where(on_side, sign * interest).alias(f"{side}_rise"),
+    ]
+
+
+def _side_change(side: str) -> Column:
+    rise, lapsed = F.col(f"{side}_rise"), F.col("expiry_date") < F.col("trade_date")
+    return F.struct(
+        F.lit(side).alias("option_type"),
+        F.sum(f"{side}_interest").alias("open_interest"),
+        sum_where(rise > 0, rise).alias("built"),
+        sum_where((rise < 0) & ~lapsed, -rise).alias("unwound"),
+        sum_where((rise < 0) & lapsed, -rise).alias("expired"),
     )
-    rise, lapsed = F.col("now") - F.col("before"), F.col("expiry_date") < F.col("trade_date")
-    amounts = {
-        "open_interest": F.sum("now"),
-        "built": sum_where(rise > 0, rise),
-        "unwound": sum_where((rise < 0) & ~lapsed, -rise),
-        "expired": sum_where((rise < 0) & lapsed, -rise),
-    }
-    moves = contracts.groupBy(*SIDE).agg(*[amount.alias(name) for name, amount in amounts.items()])
-    sides = snapshots.where(F.col("previous_date").isNotNull()).withColumn("option_type", F.explode(F.lit([CALL, PUT])))
-    return sides.join(moves, SIDE, "left").select(*SIDE, "previous_date", *amounts).fillna(0, list(amounts))

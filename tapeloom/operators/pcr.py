@@ -17,6 +17,7 @@ from tapeloom.operators.legs import (
     Measure,
     has_both_sides,
     is_call,
+    join_days,
     side_totals,
     stock_options,
     with_strike,
@@ -40,7 +41,7 @@ def with_first_expiry(ratios: DataFrame, lines: DataFrame) -> DataFrame:
     """Label each symbol's day with the expiry of its first share-option line, which need not be the nearest."""
     share_lines = lines.where(F.col("instrument") == STOCK_OPTION)
     labels = share_lines.groupBy(*SYMBOL_DAY).agg(F.min_by("expiry_date", "leg_id").alias("expiry_date"))
-    return ratios.join(labels, SYMBOL_DAY, "left")
+    return join_days(ratios, labels, "left")
 
 
 def snapshot_ratios(legs: DataFrame, measure: Measure = OPEN_INTEREST, two_sided: bool = False) -> DataFrame:
@@ -142,7 +143,7 @@ def moneyness_ratios(ratios: DataFrame, bars: DataFrame, near: tuple[float, floa
         banded(F.col("strike") / F.col("close_price"), *near, ("above", "below", "near"))
     )
     return (
-        ratios.join(days, SYMBOL_DAY)
+        join_days(ratios, days)
         .groupBy(*SYMBOL_DAY, band.alias("band"), "close_date", "close_price")
         .agg(
             F.count("*").alias("strike_count"),
