@@ -1,8 +1,8 @@
 """A headline sentiment classifier learned from hand labels."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +12,38 @@ from tapeloom.functions.tones import TONES
 from tapeloom.operators.sentiment import judged
 
 # Hashing fixes the model's size, whatever the vocabulary. Saved models depend on this number.
-HASHED_FEATURES = 2**16
+HASHED_FEATURES = 2**15
 
 
 class HeadlineClassifier:
-    """Multinomial naive Bayes over words and word pairs.
-
-    Pairs tell "cuts losses" from "cuts outlook". Training only counts, so it needs no iterations and gives
-    the same model however the labels are partitioned.
-    """
+    """Logistic regression over hashed words and word pairs. Pairs tell "cuts losses" from "cuts outlook"."""
 
     def __init__(self, fitted: PipelineModel):
         self._fitted = fitted
-        self._learned = fitted.stages[0].labels
-        self.labels = (*self._learned, *(tone for tone in TONES if tone not in self._learned))
+        self.labels = tuple(fitted.stages[0].labels)
 
     @classmethod
-    def train(cls, labels: DataFrame) -> "HeadlineClassifier":
+    def train(cls, labels: DataFrame, penalty: float = 1e-3, iterations: int = 20) -> "HeadlineClassifier":
         """Learn the `tone` of a `title` from the usable hand labels."""
         examples = judged(labels)
-        indexer = StringIndexer(inputCol="tone", outputCol="tone_index", stringOrderType="alphabetAsc").fit(examples)
-        if not indexer.labels:
+        tones_seen = examples.select("tone").distinct().count()
+        if not tones_seen:
             raise ValueError("There are no usable hand labels to learn from")
-        bayes = NaiveBayes(labelCol="tone_index", rawPredictionCol="logits", probabilityCol="", predictionCol="")
-        return cls(PipelineModel([indexer, bayes.fit(indexer.transform(_with_features(examples)))]))
+        indexer = StringIndexerModel.from_labels(list(TONES), inputCol="tone", outputCol="tone_index")
+        regression = LogisticRegression(
+            family="multinomial",
+            labelCol="tone_index",
+            rawPredictionCol="logits",
+            probabilityCol="",
+            predictionCol="",
+            regParam=penalty,
+            maxIter=iterations,
+            # Unscaled, the penalty bears hardest on rare terms, which are mostly names.
+            standardization=False,
+            # With a single tone the intercept would be infinite.
+            fitIntercept=tones_seen > 1,
+        )
+        return cls(PipelineModel([indexer, regression.fit(indexer.transform(_with_features(examples)))]))
 
     @classmethod
     def load(cls, path: str) -> "HeadlineClassifier":
@@ -47,10 +55,9 @@ class HeadlineClassifier:
         self._fitted.save(path)
 
     def with_logits(self, titled: DataFrame) -> DataFrame:
-        """Add `logits`. A tone that no label had is never predicted."""
-        unseen = F.array_repeat(F.lit(float("-inf")), len(self.labels) - len(self._learned))
+        """Add `logits`."""
         scored = self._fitted.stages[-1].transform(_with_features(titled))
-        return scored.withColumn("logits", F.concat(vector_to_array("logits"), unseen)).drop("features")
+        return scored.withColumn("logits", vector_to_array("logits")).drop("features")
 
 
 def _with_features(titled: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding phrases in titles: company names for tagging, and search phrases for topics.
 
 A phrase matches where its tokens occur in a row, so case, punctuation and spacing do not matter. Matching is
-an equi-join on word runs, and the phrase list may therefore be of any size.
+done by equi-joins, and the phrase list may therefore be of any size.
 """
 
 from pyspark.sql import DataFrame
@@ -17,25 +17,26 @@ HOME_BUSINESS_NEWS = {"country": "in", "lang": "en", "category": "business"}
 def match_phrases(titled: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row per occurrence of a `phrase` in a `title`, with the other columns of both sides.
 
-    The result has `position` and `length` in tokens, and the phrase as its tokens joined by spaces.
+    The result has the `position` of the occurrence in tokens, and the phrase as its tokens joined by spaces.
+    A first join finds the words that start a phrase, and the lengths worth trying there. Only those runs of
+    words are spelt out for the second join, so many phrases with the same first word cost nothing extra.
     """
+    words = F.col("_words")
     patterns = (
-        phrases.withColumn("phrase", tokens(F.col("phrase")))
-        .withColumns({"length": F.size("phrase"), "phrase": F.array_join("phrase", " ")})
-        .where(F.col("length") > 0)
-        .distinct()
+        phrases.withColumn("_words", tokens(F.col("phrase")))
+        .withColumns({"phrase": F.concat_ws(" ", words), "_first": F.get(words, 0), "_length": F.size(words)})
+        .where(F.col("_first").isNotNull())
     )
-    lengths = patterns.agg(F.collect_set("length")).scalar()
+    longest = patterns.agg(F.max("_length")).scalar()
     carried = [name for name in titled.columns if name != "title"]
-    position, length = F.col("position"), F.col("length")
     runs = (
-        titled.select(*carried, tokens(F.col("title")).alias("_words"), lengths.alias("_lengths"))
-        .select("*", F.posexplode_outer("_words").alias("position", "_word"))
-        .withColumn("length", F.explode_outer("_lengths"))
-        .where(position + length <= F.size("_words"))
-        .select(*carried, "position", F.array_join(F.slice("_words", position + 1, length), " ").alias("phrase"))
+        titled.select(*carried, tokens(F.col("title")).alias("_words"))
+        .select("*", F.posexplode_outer(words).alias("position", "_first"))
+        .withColumn("_words", F.slice(words, F.col("position") + 1, longest))
+        .join(patterns.select("_first", "_length").distinct(), "_first")
+        .select(*carried, "position", "_length", F.concat_ws(" ", F.slice(words, 1, F.col("_length"))).alias("phrase"))
     )
-    return runs.join(patterns, "phrase")
+    return runs.join(patterns.select(*phrases.columns, "_length").distinct(), ["phrase", "_length"]).drop("_length")
 
 
 def company_mentions(titled: DataFrame, listings: DataFrame) -> DataFrame:

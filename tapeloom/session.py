@@ -30,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For a block, apply those of `settings` that the session leaves unset. A stream started in it keeps them."""

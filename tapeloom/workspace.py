@@ -1,6 +1,5 @@
 """Scratch space on shared storage, and ways to avoid computing a result twice."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeloom.session import runs_locally
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not runs_locally(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tapeloom-")).as_uri())
     return context.getCheckpointDir()

@@ -9,13 +9,15 @@ from tapeloom.session import build_session
 from tapeloom.streaming.store import StreamStore
 
 SMALL_DATA_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.shuffle.partitions": "2",
+    # Compiling code takes longer than running it on a few rows. The query tests switch it back on.
+    "spark.sql.codegen.wholeStage": "false",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "3000",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 

@@ -50,6 +50,10 @@ def test_the_daily_load_keeps_stored_prices_and_the_upsert_corrects_them(spark,
     loaded = [("A", 10.0), ("A", 11.0), ("A", 13.0), ("GONE", 5.0), ("NEW", 1.0)]
     assert values(store.bar_features().read(), "symbol", "close_price") == loaded
 
+    restated = prices.restate_features(downloads, listings, store)
+    assert values(restated, "trade_date", "close_price", "lag_1d") == [(day(1), 99.0, 10.0), (day(2), 13.0, 99.0)]
+    assert prices.restate_features(downloads, listings, store).isEmpty()
+
     prices.apply_corrections(history, downloads, listings, store)
     assert values(store.bar_changes().read(), "outcome") == ["inserted", "inserted", "unchanged", "updated"]
     prices.apply_corrections(history, downloads, listings, store)

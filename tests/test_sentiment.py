@@ -94,6 +94,18 @@ def test_a_saved_classifier_keeps_its_label_order_even_with_a_tone_missing(spark
     assert values(scored.where("probability > 0.5"), "article_id", "tone") == [(0, "Positive"), (1, "Neutral")]
 
 
+def test_labels_of_a_single_tone_still_give_probabilities(spark):
+    model = HeadlineClassifier.train(frame(spark, "title string, tone string", [("up", "Positive"), ("b", "Positive")]))
+    assert values(with_sentiment(titled(spark, "up"), model).where("probability <= 1"), "tone") == ["Positive"]
+
+
+def test_training_does_not_depend_on_how_labels_are_partitioned(spark, tiny_dir):
+    labels = Inputs(spark, tiny_dir).read("headline_labels")
+    titles = labels.select("label_id", "title")
+    first, second = (with_sentiment(titles, HeadlineClassifier.train(rows)) for rows in (labels, labels.repartition(3)))
+    assert_same_rows(first, second)
+
+
 def test_a_pretrained_model_takes_its_label_order_from_its_config(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="model.onnx"):
         PretrainedModel(spark, str(tmp_path))
