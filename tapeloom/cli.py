@@ -3,17 +3,20 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tapeloom.jobs.daily import DATASETS, run_daily
 from tapeloom.models.pretrained import PretrainedModel
 from tapeloom.plans.catalog import QUERIES
 from tapeloom.session import build_session
-from tapeloom.sources.inputs import Inputs
+from tapeloom.sources.inputs import InputError, Inputs
 from tapeloom.streaming.catalog import STREAM_NAMES, Streams
+from tapeloom.streaming.news import publish_sessions
 from tapeloom.streaming.store import StreamStore
 
 # The tables that grow by a load with every run or micro-batch.
@@ -33,16 +36,32 @@ GROWING_TABLES = (
     "failed_responses",
 )
 
+# The query parameters that flags can set.
+QUERY_FLAGS = {
+    "store_dir": "--store",
+    "archive_dir": "--archive-dir",
+    "model_dir": "--model-dir",
+    "today": "--today",
+    "test_from": "--test-from",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
         return 0
+    if options.command == "query" and (mistake := _query_mistake(options)):
+        parser.error(mistake)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    return options.run(build_session(options.master), options)
+    try:
+        return options.run(build_session(options.master), options)
+    except (AnalysisException, FileNotFoundError, InputError) as error:
+        print(f"{parser.prog}: error: {error}", file=sys.stderr)
+        return 1
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -58,13 +77,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     store = StreamStore(spark, options.output, options.interval)
     start = getattr(Streams(inputs, inputs, store, _model(spark, options)), options.name)
     start().awaitTermination()
+    if options.name == "news_sessions":
+        publish_sessions(store)
     return 0
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     query = QUERIES[options.name]
     parameters = inspect.signature(query).parameters
-    given = {name: value for name, value in vars(options).items() if name in parameters and value is not None}
+    given = {name: value for name, value in _query_options(options).items() if name in parameters}
+    if "today" in parameters:
+        given.setdefault("today", datetime.now(timezone.utc).date())
     if "model" in parameters:
         given["model"] = _model(spark, options)
     result = query(spark, options.input, **given)
@@ -75,6 +98,22 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _query_options(options: argparse.Namespace) -> dict:
+    return {name: getattr(options, name) for name in QUERY_FLAGS if getattr(options, name) is not None}
+
+
+def _query_mistake(options: argparse.Namespace) -> str | None:
+    """What is wrong with the flags, if the query needs one that is absent or would ignore one that is given."""
+    parameters, given = inspect.signature(QUERIES[options.name]).parameters, _query_options(options)
+    taken = {*parameters, "model_dir"} if "model" in parameters else set(parameters)
+    for name, flag in QUERY_FLAGS.items():
+        if name in given and name not in taken:
+            return f"{options.name} takes no {flag}"
+        if name not in given and name in parameters and parameters[name].default is inspect.Parameter.empty:
+            return f"{options.name} needs {flag}"
+    return None
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     table = getattr(StreamStore(spark, options.store), options.table)()
     table.compact()
@@ -112,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     query.add_argument("--store", dest="store_dir", help="the store folder, for queries that keep a table")
     query.add_argument("--archive-dir", help="the folder of zipped end-of-day reports")
-    query.add_argument("--today", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
+    query.add_argument("--today", type=date.fromisoformat, help="the day to take as today; by default the UTC date")
     query.add_argument("--test-from", type=date.fromisoformat, help="the first held-out day, for learned models")
     query.set_defaults(run=_query)
 

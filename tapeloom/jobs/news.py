@@ -21,7 +21,7 @@ def add_titles(responses: DataFrame, model: SentimentModel, store: Store) -> Dat
     """Append the recent titles that were never stored, and return them. The model runs last, on those alone."""
     history = store.news_sentiment()
     with cached(parse_feeds(responses)) as feeds:
-        store.failed_responses().insert_new(failed_feeds(feeds))
+        store.failed_responses().insert_strays(failed_feeds(feeds))
         new = history.unseen(first_recent_titles(feed_articles(feeds)))
         day = utc_day(F.col("published"))
         return history.append(with_sentiment(new, model).withColumns({"news_date": day, "date_label": day_label(day)}))

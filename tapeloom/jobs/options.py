@@ -19,7 +19,7 @@ def refresh_strike_history(responses: DataFrame, listings: DataFrame, store: Sto
     With `stage`, the legs also go through a CSV folder that stays in the store for other tools to read.
     """
     with cached(parse_chains(responses)) as chains:
-        store.failed_responses().insert_new(failed_chains(chains))
+        store.failed_responses().insert_strays(failed_chains(chains))
         legs = stage_legs(chain_legs(chains), store.staging_folder()) if stage else chain_legs(chains)
         return insert_strike_ratios(store.strike_pcr(), snapshot_ratios(on_option_list(legs, listings)))
 

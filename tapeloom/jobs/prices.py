@@ -38,7 +38,7 @@ def refresh_features(history: DataFrame, downloads: DataFrame, listings: DataFra
 def found_features(history: DataFrame, downloaded: DataFrame, store: Store) -> DataFrame:
     """Write the first load of the feature table: the raw `history` and the `downloaded` bars that follow it."""
     undated = history.where(F.col("trade_date").isNull())
-    store.undated_bars().insert_new(undated.withColumn("reason", F.lit("undated")))
+    store.undated_bars().insert_strays(undated.withColumn("reason", F.lit("undated")))
     return store.bar_features().append(with_all_features(extend_series(stored_bars(history), downloaded)))
 
 

@@ -74,7 +74,7 @@ def quarantine_responses(spark: SparkSession, data_dir: str, store_dir: str | No
     """Quarantine every option or news response that yields no data, and list them for fetching again."""
     chains, feeds = read_checked(spark, data_dir, "option_chains", "news_responses")
     quarantine = open_store(spark, store_dir).failed_responses()
-    quarantine.insert_new(failed_chains(parse_chains(chains)).union(failed_feeds(parse_feeds(feeds))))
+    quarantine.insert_strays(failed_chains(parse_chains(chains)).union(failed_feeds(parse_feeds(feeds))))
     return quarantine.read().drop("payload")
 
 

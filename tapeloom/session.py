@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join on a busy symbol even if the step after it must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let cached results be coalesced and split like any others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # INT96, the default, has no statistics and so cannot be filtered at the scan.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Loading the ICU case tables takes seconds in every JVM, and plain lower-casing does not need them.
@@ -27,7 +29,9 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tapeloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _apply_unset(spark, partition_defaults(spark))
+    return spark
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -35,14 +39,24 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def partition_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core on a single machine, which Spark's default of 200 would swamp."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if runs_locally(spark) else {}
+
+
 @contextmanager
 def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For a block, apply those of `settings` that the session leaves unset. A stream started in it keeps them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    applied = _apply_unset(spark, settings)
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
+
+
+def _apply_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

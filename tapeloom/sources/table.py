@@ -78,6 +78,10 @@ class Table:
         """Add the rows with unseen keys; stored rows win."""
         return self.append(self.unseen(rows))
 
+    def insert_strays(self, rows: DataFrame) -> DataFrame:
+        """`insert_new` for rejects, which are scattered over the tasks and would make a tiny file in each."""
+        return self.append(self.unseen(rows).hint("rebalance"))
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows in place of all stored rows with the same key. Keyed by symbol, this swaps whole symbols."""
         return self._write(rows, "upsert")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeloom.jobs.store import BARS, Store
 from tapeloom.operators.legs import SYMBOL_DAY
-from tapeloom.session import runs_locally, using_defaults
+from tapeloom.session import partition_defaults, using_defaults
 from tapeloom.sources.folders import is_local
 from tapeloom.sources.table import Table
 
@@ -95,9 +95,6 @@ class StreamStore(Store):
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local(self.spark, self.folder) else {})
-        if runs_locally(self.spark):
-            # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with using_defaults(self.spark, defaults):
+        disk = LOCAL_DISK_DEFAULTS if is_local(self.spark, self.folder) else {}
+        with using_defaults(self.spark, STREAM_DEFAULTS | disk | partition_defaults(self.spark)):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()

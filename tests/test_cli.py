@@ -46,6 +46,21 @@ def test_a_query_takes_its_options_and_writes_its_result(spark, tiny_dir, tmp_pa
     assert set(values(spark.read.csv(output, header=True), "fetch_to")) == {"2030-01-02"}
 
 
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [(["top_movers", "--store", "x"], "takes no --store"), (["score_headlines_pretrained"], "needs --model-dir")],
+)
+def test_flags_must_fit_the_query(arguments, complaint, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", *arguments, "--input", "x"])
+    assert complaint in capsys.readouterr().err
+
+
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["query", "top_movers", "--input", str(tmp_path)]) == 1
+    assert "bar_history.parquet" in capsys.readouterr().err.splitlines()[0]
+
+
 def test_every_query_is_listed(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
