@@ -20,8 +20,10 @@ def refresh_news(responses: DataFrame, model: SentimentModel, store: Store) -> N
 def add_titles(responses: DataFrame, model: SentimentModel, store: Store) -> DataFrame:
     """Append the recent titles that were never stored, and return them. The model runs last, on those alone."""
     history = store.news_sentiment()
-    with cached(parse_feeds(responses)) as feeds:
+    with cached(parse_feeds(responses)) as feeds, cached(first_recent_titles(feed_articles(feeds))) as titles:
         store.failed_responses().insert_strays(failed_feeds(feeds))
-        new = history.unseen(first_recent_titles(feed_articles(feeds)))
+        # Looked up this way round, titles that are few enough to broadcast spare the long history a shuffle.
+        known = history.around(titles).join(titles, "title", "left_semi")
+        new = titles.join(known, "title", "left_anti")
         day = utc_day(F.col("published"))
         return history.append(with_sentiment(new, model).withColumns({"news_date": day, "date_label": day_label(day)}))
