@@ -19,7 +19,7 @@ def is_local(spark: SparkSession, path: str) -> bool:
 
 def read_file(uri: str) -> bytes:
     """The content of one file. It needs no session, so tasks can call it."""
-    file_system, path = fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    file_system, path = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
     with file_system.open_input_stream(path) as stream:
         return stream.read()
 

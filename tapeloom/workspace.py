@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.session import runs_locally
+from tapeloom.session import partition_defaults, runs_locally, using_defaults
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +39,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of a block. The lineage stays, so lost partitions are recomputed."""
-    rows.persist()
+    # By default, Spark does not coalesce the partitions of a cached result.
+    with using_defaults(rows.sparkSession, partition_defaults(rows.sparkSession)):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,12 +1,15 @@
 """Batch jobs across several runs: continuing, repeating and resuming after a stop."""
 
 from datetime import date
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tapeloom.jobs import backfill, news, options, prices
 from tapeloom.models.token_weights import TokenWeightModel
+from tapeloom.operators.bars import BAR_KEY
 from tapeloom.sources.inputs import Inputs
 from tests.support import build
 from tests.support.build import REPORT_HEADER, archive_name, chain, day, download, frame, moment, values, zipped
@@ -40,6 +43,13 @@ def test_features_continued_after_a_stop_equal_those_of_one_load(inputs, store):
     assert values(store.rejected_downloads().read(), "row_id", "status") == rejects
 
 
+def test_each_symbol_lies_in_one_file_in_date_order(inputs, store):
+    prices.refresh_features(*map(inputs.read, ["bar_history", "vendor_bars", "listings"]), store)
+    files = [pd.read_parquet(path, columns=BAR_KEY) for path in Path(store.bar_features().path).rglob("*.parquet")]
+    assert all(file.equals(file.sort_values(BAR_KEY)) for file in files)
+    assert sum(file["symbol"].nunique() for file in files) == pd.concat(files)["symbol"].nunique() > 1
+
+
 def test_the_daily_load_keeps_stored_prices_and_the_upsert_corrects_them(spark, store):
     history = frame(spark, "bar_history", build.history_rows("A", [10.0, 11.0]) + build.history_rows("GONE", [5.0], 9))
     rows = [download(1, 2, "A", 0, 10.0), download(2, 2, "A", 1, 99.0), download(4, 2, "A", 2, 12.0)]

@@ -124,6 +124,18 @@ def test_a_late_article_joins_two_sessions_and_open_ones_are_reported(streams, s
     assert values(store.open_sessions().read(), "last_published") == [moment(9, 1)]
 
 
+@pytest.mark.parametrize("name", ["hourly_sentiment", "news_sessions", "news_bar_join"])
+def test_state_stops_growing_once_the_watermark_moves(streams, tmp_path, name):
+    held = []
+    for on in (0, 10, 20):
+        land(tmp_path, "headlines", [headline(on, moment(on), moment(on))])
+        land(tmp_path, "vendor_bars", [download(on, on, "A", on, 10.0)])
+        query = getattr(streams, name)()
+        query.awaitTermination()
+        held.append(sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators))
+    assert 0 < held[2] <= held[1]
+
+
 @pytest.mark.parametrize("leader", ["headlines", "vendor_bars"])
 def test_either_side_of_the_join_may_run_ahead(streams, store, tmp_path, leader):
     days = (0, 10, 20)
