@@ -14,6 +14,7 @@ from tapeloom.jobs.daily import DATASETS, run_daily
 from tapeloom.models.pretrained import PretrainedModel
 from tapeloom.plans.catalog import QUERIES
 from tapeloom.session import build_session
+from tapeloom.sources.bar_files import read_bar_files
 from tapeloom.sources.inputs import InputError, Inputs
 from tapeloom.streaming.catalog import STREAM_NAMES, Streams
 from tapeloom.streaming.news import publish_sessions
@@ -114,6 +115,11 @@ def _query_mistake(options: argparse.Namespace) -> str | None:
     return None
 
 
+def _import_bars(spark: SparkSession, options: argparse.Namespace) -> int:
+    read_bar_files(spark, options.folder).write.parquet(Inputs(spark, options.input).path("bar_history"))
+    return 0
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     table = getattr(StreamStore(spark, options.store), options.table)()
     table.compact()
@@ -155,6 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--test-from", type=date.fromisoformat, help="the first held-out day, for learned models")
     query.set_defaults(run=_query)
 
+    imported = commands.add_parser("import-bars", help="turn one CSV file per symbol into the table bar_history")
+    imported.add_argument("folder", help="the folder of CSV files")
+    imported.add_argument("--input", required=True, help="the folder of input tables, which has no bar_history yet")
+    imported.set_defaults(run=_import_bars)
+
     compact = commands.add_parser("compact", help="fold a table's loads into one")
     compact.add_argument("table", choices=GROWING_TABLES)
     compact.add_argument("--store", required=True, help="the store folder")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.operators.phrases import tag_companies
+from tapeloom.session import shuffle_partitions
 from tapeloom.workspace import materialize
 
 # How many of a title's companies are paired with as many others in one task.
@@ -57,8 +58,11 @@ def _candidates(mentions: DataFrame, block_size: int) -> DataFrame:
     )
     sources = tiled.toDF("title_id", "source_block", "target_block", "source", "source_aside")
     targets = tiled.toDF("title_id", "target_block", "source_block", "target", "target_aside")
+    tile = ["title_id", "source_block", "target_block"]
+    # Tiles are small in bytes but not in work, so their partitions are kept from being coalesced.
     return (
-        sources.join(targets, ["title_id", "source_block", "target_block"])
+        sources.repartition(shuffle_partitions(mentions.sparkSession), *tile)
+        .join(targets, tile)
         .where(F.col("source") < F.col("target"))
         .groupBy("source", "target", "source_aside", "target_aside")
         .agg(F.count("*").alias("weight"))

@@ -1,7 +1,7 @@
 """Groups and centrality in an undirected network, given as (source, target, weight) links in both directions.
 
 Both algorithms iterate, and both write their progress to the shared folder, so plans stay short and a lost
-executor costs one step.
+executor costs a few steps at most.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tapeloom.workspace import materialize
 
 STEPS_PER_WRITE = 6
+MOST_STEPS = 300
 
 
 def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,20 +68,24 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     shares = links.join(nodes, "source").select("source", "target", share)
     # An empty link to itself hands each node its own last scores, so a step reads the scores only once.
     routes = materialize(shares.union(nodes.select("source", "source", F.lit(0.0))), "routes")
-    scores = nodes.select("source", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
-    boosts = _chebyshev_boosts(damping)
-    residual = float("inf")
-    while residual > tolerance * (1 - damping):
-        for boost in islice(boosts, STEPS_PER_WRITE):
-            scores = _rank_step(routes, scores, damping, boost)
-        scores = materialize(scores, "scores")
-        residual = scores.agg(F.max("residual")).first()[0] or 0.0
+    start = nodes.select("source", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
+    scores = _converge(routes, start, damping, tolerance * (1 - damping))
     total = scores.agg(F.sum("previous")).scalar()
     return nodes.join(scores, "source").select(
         F.col("source").alias("symbol"), "link_weight", (F.col("previous") / total).alias("score")
     )
 
 
+def _converge(routes: DataFrame, scores: DataFrame, damping: float, largest_residual: float) -> DataFrame:
+    for step, boost in enumerate(islice(_chebyshev_boosts(damping), MOST_STEPS), 1):
+        scores = _rank_step(routes, scores, damping, boost)
+        if step % STEPS_PER_WRITE == 0:
+            scores = materialize(scores, "scores")
+            if scores.where(F.col("residual") > largest_residual).isEmpty():
+                return scores
+    raise ValueError(f"PageRank did not converge in {MOST_STEPS} steps; are the links given in both directions?")
+
+
 def _rank_step(routes: DataFrame, scores: DataFrame, damping: float, boost: float) -> DataFrame:
     """The next `score`, the current one as `previous`, and the `residual` of that one. Scores average 1."""
     own = F.col("source") == F.col("target")

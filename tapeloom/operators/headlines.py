@@ -46,36 +46,36 @@ def stories(headlines: DataFrame) -> DataFrame:
 
 
 def run_titles(articles: DataFrame) -> DataFrame:
-    """Each run's titles with the time of their first article in feed order, and whether that `is_recent`.
+    """Each run's titles: their number of `articles`, when the first in feed order was published, and if it is recent.
 
     Choosing comes before the time check, so a stale first copy hides a fresh one in the same run.
     """
-    firsts = keep_first(articles, ["run_at", "title"], FEED_ORDER)
-    recent = F.coalesce(is_recent(F.col("published"), F.col("run_at")), F.lit(False))
-    return firsts.select("run_at", "title", "published", recent.alias("is_recent"))
+    return (
+        articles.groupBy("run_at", "title")
+        .agg(F.count("*").alias("articles"), F.min_by("published", F.struct(*FEED_ORDER)).alias("published"))
+        .withColumn("is_recent", is_recent(F.col("published"), F.col("run_at")))
+    )
 
 
 def first_recent_titles(articles: DataFrame) -> DataFrame:
     """Each title once, from the earliest run in which it was recent. This applies any number of runs at once."""
-    return keep_first(run_titles(articles).where("is_recent").drop("is_recent"), ["title"], ["run_at"])
+    recent = run_titles(articles).where("is_recent").select("title", "run_at", "published")
+    return keep_first(recent, ["title"], ["run_at"])
 
 
 def run_funnel(responses: DataFrame, articles: DataFrame) -> DataFrame:
     """Per run, how many responses came and how many articles and titles survived each stage of the news job."""
-    titles = articles.groupBy("run_at", "title").agg(
-        F.count("*").alias("articles"), F.min_by("published", F.struct(*FEED_ORDER)).alias("published")
-    )
-    recent = is_recent(F.col("published"), F.col("run_at"))
-    # After the aggregate above, even a standing title has only one row per run.
-    first_recent_run = F.min(F.when(recent, F.col("run_at"))).over(Window.partitionBy("title"))
+    # Even a standing title has only one row per run in this window.
+    first_recent_run = F.min(F.when(F.col("is_recent"), F.col("run_at"))).over(Window.partitionBy("title"))
     stages = {
         "articles": F.sum("articles"),
         "distinct_titles": F.count("*"),
-        "recent_titles": F.count_if(recent),
+        "recent_titles": F.count_if("is_recent"),
         "added_titles": F.count_if(F.col("run_at") == F.col("first_recent_run")),
     }
     survivors = (
-        titles.withColumn("first_recent_run", first_recent_run)
+        run_titles(articles)
+        .withColumn("first_recent_run", first_recent_run)
         .groupBy("run_at")
         .agg(*[count.alias(name) for name, count in stages.items()])
     )

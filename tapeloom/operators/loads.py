@@ -9,6 +9,7 @@ from tapeloom.functions.numbers import sum_where
 from tapeloom.functions.tickers import ticker_of
 from tapeloom.functions.windows import before, so_far, symbol_days, whole
 from tapeloom.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES
+from tapeloom.session import shuffle_partitions
 
 ACCEPTED = "accepted"
 
@@ -51,6 +52,8 @@ def extend_series(stored: DataFrame, downloaded: DataFrame, only_extended: bool
     is_stored, day = F.col("run_date").isNull(), F.col("trade_date")
     series = whole(symbol_days())
     merged = stored.select(*BAR_COLUMNS).unionByName(downloaded, allowMissingColumns=True)
+    # A bar grows tenfold once it has its features, so these partitions are not to be coalesced by their size.
+    merged = merged.repartition(shuffle_partitions(merged.sparkSession), "symbol")
     marked = merged.withColumns({"_held": F.max(F.when(is_stored, day)).over(series), "_last": F.max(day).over(series)})
     kept = marked.where(is_stored | F.col("_held").isNull() | (day > F.col("_held")))
     if only_extended:

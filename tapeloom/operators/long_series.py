@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType
 from tapeloom.functions.barriers import evaluated_once
 from tapeloom.functions.windows import so_far, whole
 from tapeloom.operators.merge import tail_rows
+from tapeloom.session import shuffle_partitions
 
 # The session setting for the typical length of a slab, and its default.
 SLAB_ROWS_SETTING = "spark.tapeloom.slabRows"
@@ -91,9 +92,8 @@ def _sums(keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]) ->
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
     """A bounded number of evenly spread rows, in order. A series that is hit only once is short enough."""
-    settings = rows.sparkSession.conf
-    slab_rows = int(settings.get(SLAB_ROWS_SETTING, str(SLAB_ROWS)))
-    most = CUTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    slab_rows = int(rows.sparkSession.conf.get(SLAB_ROWS_SETTING, str(SLAB_ROWS)))
+    most = CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     draw = F.xxhash64(*keys, *order)
     picked = rows.select(*keys, *order).where(F.pmod(draw, F.lit(slab_rows)) == 0).orderBy(draw).limit(most)
     cuts = picked.orderBy(*keys, *order).withColumn("series_hash", F.xxhash64(*keys)).collect()

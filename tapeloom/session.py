@@ -39,6 +39,11 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before any are coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_defaults(spark: SparkSession) -> dict[str, str]:
     """One shuffle partition per core on a single machine, which Spark's default of 200 would swamp."""
     return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if runs_locally(spark) else {}

@@ -42,16 +42,20 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema. No file is opened until a query runs."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def checked(self, name: str) -> DataFrame:
         """Like `read`, but first make sure that every declared column is there, in any letter case.
 
         Parquet fills a missing column with nulls. Jobs read this way so that they never store such rows.
         """
-        path = f"{self.folder}/{name}.parquet"
+        path = self.path(name)
         if not matching_paths(self.spark, path):
             raise InputError(f"The table {name} is missing: nothing at {path}")
         declared = StructType.fromDDL(SCHEMAS[name])

@@ -33,7 +33,7 @@ def replay(archive: Inputs, names: Sequence[str], deliveries: int = DELIVERIES)
     spans = [_spans(archive, name, deliveries) for name in names]
     for delivery in zip(*spans):
         for name, due in zip(names, delivery):
-            archive.read(name).where(due).write.mode("append").parquet(f"{landing.folder}/{name}.parquet")
+            archive.read(name).where(due).write.mode("append").parquet(landing.path(name))
         yield landing
 
 

@@ -7,8 +7,9 @@ import pytest
 
 from tapeloom.cli import GROWING_TABLES, main
 from tapeloom.plans.catalog import QUERIES
+from tapeloom.plans.common import clean_bars
 from tapeloom.sources.table import Table
-from tests.support.build import values
+from tests.support.build import day, values
 from tests.support.compare import assert_same_rows, stated
 
 
@@ -61,6 +62,18 @@ def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
     assert "bar_history.parquet" in capsys.readouterr().err.splitlines()[0]
 
 
+def test_exported_sheets_become_a_bar_history(spark, tmp_path):
+    header = "DATE,Rsi.1,Close,open,High,Low,Volume\n"
+    sheets = tmp_path / "sheets"
+    sheets.mkdir()
+    (sheets / "A&B +1.csv").write_text(f"{header}2025-01-06 00:00:00,50,1,1,1,1,7\n2025-01-06,50,2,1,1,1,8.0\n")
+    (sheets / "C.NS.csv").write_text(f"{header}2025-01-07,,n/a,1,1,1,\nundated,,3,1,1,1,9\n")
+    assert main(["import-bars", str(sheets), "--input", str(tmp_path)]) == 0
+    bars = values(clean_bars(spark, str(tmp_path)), "symbol", "trade_date", "close_price", "volume")
+    assert bars == [("A&B +1", day(0), 2.0, 8), ("C", day(1), None, None)]
+    assert main(["import-bars", str(sheets), "--input", str(tmp_path)]) == 1
+
+
 def test_every_query_is_listed(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -7,8 +7,9 @@ import pytest
 
 from tapeloom.jobs.prices import apply_corrections
 from tapeloom.operators.indicators import with_all_features
+from tapeloom.operators.loads import extend_series
 from tapeloom.plans.catalog import QUERIES
-from tapeloom.plans.common import clean_bars, read_all
+from tapeloom.plans.common import clean_bars, read, read_all
 from tapeloom.workspace import fresh_folder, shared_folder
 
 
@@ -32,6 +33,13 @@ def test_all_features_take_one_shuffle_one_sort_and_one_python_pass_after_cleani
     assert (shuffles(text), text.count("- Sort "), text.count("MapInArrow")) == (2, 1, 1)
 
 
+def test_merging_downloads_costs_the_features_no_further_shuffle(spark, tiny_dir, plan):
+    history = read(spark, tiny_dir, "bar_history")
+    downloaded = history.drop("bar_id").withColumn("run_date", history["trade_date"])
+    text = plan(with_all_features(extend_series(history, downloaded)))
+    assert (shuffles(text), text.count("- Sort ")) == (1, 1)
+
+
 @pytest.mark.parametrize(
     ("name", "count"),
     [
