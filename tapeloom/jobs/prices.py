@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.jobs.store import Store
-from tapeloom.operators.bars import downloaded_bars, stored_bars
-from tapeloom.operators.indicators import features_of_newest, with_all_features
+from tapeloom.operators.bars import BAR_COLUMNS, downloaded_bars, stored_bars
+from tapeloom.operators.indicators import finish_features, scan_newest, with_all_features
 from tapeloom.operators.loads import accepted, bar_changes, extend_series, patch_series, rejected
-from tapeloom.sources.table import Table
 from tapeloom.sources.vendor_bars import check_downloads
 from tapeloom.workspace import cached
 
@@ -27,9 +26,8 @@ def refresh_features(history: DataFrame, downloads: DataFrame, listings: DataFra
     checked = check_downloads(downloads, listings)
     store.rejected_downloads().insert_new(rejected(checked))
     downloaded = downloaded_bars(accepted(checked))
-    features = store.bar_features()
-    if features.exists():
-        written = extend_features(features, downloaded)
+    if store.bar_features().exists():
+        written = extend_features(downloaded, store)
     else:
         written = found_features(history, downloaded, store)
     store.bars_added().replace(written.groupBy("symbol").agg(F.count("run_date").alias("added_bars")))
@@ -42,14 +40,24 @@ def found_features(history: DataFrame, downloaded: DataFrame, store: Store) -> D
     return store.bar_features().append(with_all_features(extend_series(stored_bars(history), downloaded)))
 
 
-def extend_features(features: Table, downloaded: DataFrame) -> DataFrame:
-    """Append the `downloaded` bars that follow the stored ones.
+def extend_features(downloaded: DataFrame, store: Store) -> DataFrame:
+    """Append the `downloaded` bars that follow the stored ones. A later bar never changes an earlier row."""
+    with cached(scan_newest(extend_series(series_ends(store), downloaded))) as scanned:
+        written = store.bar_features().append(finish_features(scanned))
+        store.feature_tails().replace(scanned.where("is_tail"))
+    return written
+
+
+def series_ends(store: Store) -> DataFrame:
+    """Enough of each symbol's stored bars to continue its features.
 
-    Recursive indicators depend on a symbol's whole past, so extended symbols are recomputed. A later bar
-    never changes an earlier row, so only the new rows are written.
+    Normally those are the tails that the run before has saved, so a run costs the same however long the history
+    is. After the first load, a restatement, a compaction or a stop there are none, and one run reads it all.
     """
-    series = extend_series(features.read(), downloaded, only_extended=True)
-    return features.append(features_of_newest(series, F.col("run_date").isNotNull()))
+    tails = store.feature_tails()
+    if tails.exists():
+        return tails.read()
+    return store.bar_features().read().select(*BAR_COLUMNS, F.lit(None).cast("array<double>").alias("memory"))
 
 
 def apply_corrections(history: DataFrame, downloads: DataFrame, listings: DataFrame, store: Store) -> None:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tapeloom.functions.levels import camarilla_levels, fibonacci_levels, pivot_levels
 from tapeloom.functions.numbers import finite
 from tapeloom.functions.signals import rsi_readings
-from tapeloom.functions.windows import rolling, symbol_days
+from tapeloom.functions.windows import rolling, symbol_days, whole
 from tapeloom.operators.bars import HIGH_LOW_CLOSE
-from tapeloom.operators.recurrences import Adx, Atr, Ema, Macd, Rsi, Sar
-from tapeloom.operators.scan import Recurrence, scan
+from tapeloom.operators.recurrences import ADX_TREND, SAR_TREND, Atr, Ema, Macd, Rsi
+from tapeloom.operators.scan import Recurrence, resume_scan, scan
 
 FEATURE_SCHEMA = """
     symbol string, trade_date date,
@@ -30,6 +30,8 @@ FEATURE_SCHEMA = """
 # The Bollinger bands reach furthest back of all windows in the feature table.
 LONGEST_WINDOW = 20
 
+FEATURE_RECURRENCES = (Ema(), Macd(), Rsi(), Atr(), *ADX_TREND, *SAR_TREND)
+
 
 def with_bollinger_bands(bars: DataFrame, size: int = LONGEST_WINDOW, width: float = 2) -> DataFrame:
     """Add the mean close of `size` bars, plus and minus `width` population standard deviations."""
@@ -84,26 +86,35 @@ def with_rsi_signals(bars: DataFrame, *others: Recurrence) -> DataFrame:
 
 def with_all_features(bars: DataFrame) -> DataFrame:
     """Add every column of `FEATURE_SCHEMA` with one shuffle, one sort and one scan."""
-    return bars.transform(_with_windows).transform(_with_recurrences).transform(_with_readings)
+    return _with_readings(scan(_with_windows(bars), *FEATURE_RECURRENCES))
 
 
-def features_of_newest(bars: DataFrame, is_new: Column) -> DataFrame:
-    """Like `with_all_features`, but only for the bars at the end of each series for which `is_new` holds.
+def scan_newest(bars: DataFrame) -> DataFrame:
+    """Resume the recurrences, and keep the bars at the end that are marked `is_new` or lie within a window of one.
 
-    The recurrences need the whole series. The windows, which cost more, see only the bars within reach.
+    The rows marked `is_tail` can stand in for their symbol's whole history next time.
     """
-    in_reach = F.lead(is_new, LONGEST_WINDOW - 1, True).over(symbol_days())
-    tails = _with_recurrences(bars.withColumn("_in_reach", in_reach)).where("_in_reach").drop("_in_reach")
-    return _with_readings(_with_windows(tails).where(is_new))
+    reach, series = LONGEST_WINDOW - 1, symbol_days()
+    marked = bars.withColumns(
+        {
+            "_in_reach": F.lead("is_new", reach, True).over(series),
+            "_bar_no": F.row_number().over(series),
+            "_tail_start": F.greatest(F.count("*").over(whole(series)) - reach + 1, F.lit(1)),
+        }
+    )
+    bar_no, tail_start = F.col("_bar_no"), F.col("_tail_start")
+    scanned = resume_scan(marked, bar_no == tail_start, *FEATURE_RECURRENCES).where("_in_reach")
+    return scanned.withColumn("is_tail", bar_no >= tail_start).drop("_in_reach", "_bar_no", "_tail_start")
 
 
-def _with_windows(bars: DataFrame) -> DataFrame:
-    return bars.transform(with_close_stats).transform(with_bollinger_bands).transform(with_returns)
+def finish_features(scanned: DataFrame) -> DataFrame:
+    """The new bars of `scan_newest`, with every column of `FEATURE_SCHEMA`."""
+    return _with_readings(_with_windows(scanned).where("is_new"))
 
 
-def _with_recurrences(bars: DataFrame) -> DataFrame:
-    return scan(bars, Ema(), Macd(), Rsi(), Atr(), Adx(), Sar()).drop("true_range")
+def _with_windows(bars: DataFrame) -> DataFrame:
+    return bars.transform(with_close_stats).transform(with_bollinger_bands).transform(with_returns)
 
 
 def _with_readings(bars: DataFrame) -> DataFrame:
-    return bars.withColumns({**price_levels(), "rsi_1": F.col("rsi"), **rsi_readings(F.col("rsi"))})
+    return bars.withColumns({**price_levels(), "rsi_1": F.col("rsi"), **rsi_readings(F.col("rsi"))}).drop("true_range")

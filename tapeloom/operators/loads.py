@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.numbers import sum_where
 from tapeloom.functions.tickers import ticker_of
 from tapeloom.functions.windows import before, so_far, symbol_days, whole
-from tapeloom.operators.bars import BAR_COLUMNS, BAR_KEY, BAR_VALUES
+from tapeloom.operators.bars import BAR_KEY, BAR_VALUES
 from tapeloom.session import shuffle_partitions
 
 ACCEPTED = "accepted"
@@ -43,22 +43,22 @@ def fetch_plan(history: DataFrame, listings: DataFrame, today: date) -> DataFram
     )
 
 
-def extend_series(stored: DataFrame, downloaded: DataFrame, only_extended: bool = False) -> DataFrame:
-    """The `stored` bars, plus the `downloaded` ones dated after their symbol's last stored bar.
+def extend_series(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """The `stored` bars, plus the `downloaded` ones dated after their symbol's last stored bar, marked `is_new`.
 
-    Stored bars have a null `run_date`. With `only_extended`, symbols without a new bar are left out. The
-    result is partitioned and sorted as the indicators need it, so the merge costs them no further shuffle.
+    The result is partitioned and sorted as the indicators need it, so the merge costs them no further shuffle.
     """
-    is_stored, day = F.col("run_date").isNull(), F.col("trade_date")
-    series = whole(symbol_days())
-    merged = stored.select(*BAR_COLUMNS).unionByName(downloaded, allowMissingColumns=True)
+    is_new, day = F.col("is_new"), F.col("trade_date")
+    merged = stored.withColumn("is_new", F.lit(False)).unionByName(
+        downloaded.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
     # A bar grows tenfold once it has its features, so these partitions are not to be coalesced by their size.
-    merged = merged.repartition(shuffle_partitions(merged.sparkSession), "symbol")
-    marked = merged.withColumns({"_held": F.max(F.when(is_stored, day)).over(series), "_last": F.max(day).over(series)})
-    kept = marked.where(is_stored | F.col("_held").isNull() | (day > F.col("_held")))
-    if only_extended:
-        kept = kept.where(~F.col("_held").eqNullSafe(F.col("_last")))
-    return kept.drop("_held", "_last")
+    return (
+        merged.repartition(shuffle_partitions(merged.sparkSession), "symbol")
+        .withColumn("_held", F.max(F.when(~is_new, day)).over(whole(symbol_days())))
+        .where(~is_new | F.col("_held").isNull() | (day > F.col("_held")))
+        .drop("_held")
+    )
 
 
 def judge_run_by_run(checked: DataFrame, stored: DataFrame) -> DataFrame:

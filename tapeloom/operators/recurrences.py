@@ -1,52 +1,40 @@
-"""The recursive indicators that `scan` computes.
+"""The recursive indicators that `scan` computes, each as the step from one bar to the next.
 
 RSI, ATR, ADX and SAR are from Wilder, "New Concepts in Technical Trading Systems" (1978), and MACD is from
-Appel, "Technical Analysis: Power Tools for Active Investors" (2005). A bar that lacks a needed price gets no
-value and leaves the indicator as it was.
+Appel, "Technical Analysis: Power Tools for Active Investors" (2005).
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from math import nan
 
 import numpy as np
 
 from tapeloom.operators.bars import HIGH_LOW_CLOSE
-from tapeloom.operators.scan import Panel
+from tapeloom.operators.scan import Recurrence
 
 CLOSE = ("close_price",)
 
 
-def exponential(span: int) -> Callable:
-    """The update of an exponential moving average."""
-    weight = 2 / (span + 1)
-    return lambda previous, value: (1 - weight) * previous + weight * value
-
-
-def wilder(length: int) -> Callable:
-    """The update of Wilder's smoothed average."""
-    return lambda previous, value: ((length - 1) * previous + value) / length
-
-
 @dataclass(frozen=True)
-class Ema:
+class Ema(Recurrence):
     """Exponential moving average of the close, reported once `span` closes have been seen."""
 
     span: int = 20
     inputs = CLOSE
+    start = (0, nan)
 
     @property
     def outputs(self) -> tuple[str, ...]:
         return (f"ema{self.span}",)
 
-    def __call__(self, panel: Panel, close):
-        return panel.skipping_gaps(self._average, 1, close)
-
-    def _average(self, panel: Panel, close):
-        return panel.from_position(self.span - 1, panel.recur(exponential(self.span), close))
+    def step(self, state, close):
+        seen, average = state
+        seen, average = seen + 1, _exponential(average, close, self.span)
+        return (seen, average), (np.where(seen >= self.span, average, nan),)
 
 
 @dataclass(frozen=True)
-class Macd:
+class Macd(Recurrence):
     """The fast minus the slow average of the close, that line's own average, and their difference."""
 
     fast: int = 12
@@ -54,152 +42,163 @@ class Macd:
     signal: int = 9
     inputs = CLOSE
     outputs = ("macd", "macd_signal", "macd_hist")
+    start = (0, nan, nan, nan)
 
-    def __call__(self, panel: Panel, close):
-        line, signal = panel.skipping_gaps(self._lines, 2, close)
-        return line, signal, line - signal
-
-    def _lines(self, panel: Panel, close):
-        start = self.slow - 1
-        line = panel.recur(exponential(self.fast), close) - panel.recur(exponential(self.slow), close)
-        signal = panel.recur(exponential(self.signal), line, start)
-        return panel.from_position(start, line), panel.from_position(start + self.signal - 1, signal)
+    def step(self, state, close):
+        seen, fast, slow, signal = state
+        seen, fast, slow = seen + 1, _exponential(fast, close, self.fast), _exponential(slow, close, self.slow)
+        line = np.where(seen >= self.slow, fast - slow, nan)
+        signal = _exponential(signal, line, self.signal)
+        settled = np.where(seen >= self.slow + self.signal - 1, signal, nan)
+        return (seen, fast, slow, signal), (line, settled, line - settled)
 
 
 @dataclass(frozen=True)
-class Rsi:
-    """Relative strength index. Gains and losses are smoothed from 0 at the first close."""
+class Rsi(Recurrence):
+    """Relative strength index: 100 while nothing has been lost. Gains and losses are smoothed from 0."""
 
     length: int = 14
     name: str = "rsi"
     inputs = CLOSE
+    start = (0, nan, 0, 0)
 
     @property
     def outputs(self) -> tuple[str, ...]:
         return (self.name,)
 
-    def __call__(self, panel: Panel, close):
-        return panel.skipping_gaps(self._index, 1, close)
-
-    def _index(self, panel: Panel, close):
-        gain, loss = _smoothed_rises(panel, close, self.length), _smoothed_rises(panel, -close, self.length)
-        return panel.from_position(self.length - 1, _strength_index(gain, loss))
+    def step(self, state, close):
+        seen, previous, gain, loss = state
+        gain = _wilder(gain, np.fmax(close - previous, 0), self.length)
+        loss = _wilder(loss, np.fmax(previous - close, 0), self.length)
+        index = np.where(loss > 0, 100 - 100 / (1 + gain / loss), 100)
+        return (seen + 1, close, gain, loss), (np.where(seen + 1 >= self.length, index, nan),)
 
 
 @dataclass(frozen=True)
-class ResumedRsi:
-    """`Rsi` over closes without gaps, where a series may begin with the last bar of an earlier scan.
-
-    That bar brings the count of closes and the smoothed gain and loss that the earlier scan gave it.
-    """
+class Atr(Recurrence):
+    """True range and its smoothed average, which is 0 until `length` bars have been seen."""
 
     length: int = 14
-    inputs = (*CLOSE, "held_count", "held_gain", "held_loss")
-    outputs = ("close_count", "gain", "loss", "rsi", "previous_rsi")
+    inputs = HIGH_LOW_CLOSE
+    outputs = ("true_range", "atr")
+    start = (0, nan, 0)
 
-    def __call__(self, panel: Panel, close, held_count, held_gain, held_loss):
-        count = panel.recur(np.add, np.ones_like(close), seed=np.nan_to_num(held_count, nan=1))
-        gain = _smoothed_rises(panel, close, self.length, np.nan_to_num(held_gain))
-        loss = _smoothed_rises(panel, -close, self.length, np.nan_to_num(held_loss))
-        rsi = np.where(count >= self.length, _strength_index(gain, loss), np.nan)
-        return count, gain, loss, rsi, panel.lag(rsi)
+    def step(self, state, high, low, close):
+        seen, previous, level = state
+        true_range = np.fmax(high - low, np.maximum(abs(high - previous), abs(low - previous)))
+        level, atr = _mean_then_smooth(level, true_range, seen + 1, self.length)
+        return (seen + 1, close, level), (true_range, atr)
 
 
 @dataclass(frozen=True)
-class Atr:
-    """True range and its smoothed average, which is 0 until `length` bars have been seen."""
+class Adx(Recurrence):
+    """Average directional index, which is 0 until twice `length` bars have been seen."""
 
     length: int = 14
     inputs = HIGH_LOW_CLOSE
-    outputs = ("true_range", "atr")
+    outputs = ("adx",)
+    start = (0, nan, nan, 0, 0, 0)
 
-    def __call__(self, panel: Panel, high, low, close):
-        return panel.skipping_gaps(self._ranges, 2, high, low, close)
+    def step(self, state, high, low, _close):
+        seen, previous_high, previous_low, plus, minus, level = state
+        up, down = high - previous_high, previous_low - low
+        kept = np.where(seen > self.length, (self.length - 1) / self.length, 1)
+        plus = plus * kept + np.where((up > down) & (up > 0), up, 0)
+        minus = minus * kept + np.where((down > up) & (down > 0), down, 0)
+        imbalance = np.where((seen >= self.length) & (plus + minus > 0), 100 * abs(plus - minus) / (plus + minus), 0)
+        level, adx = _mean_then_smooth(level, imbalance, seen + 1 - self.length, self.length)
+        return (seen + 1, high, low, plus, minus, level), (adx,)
 
-    def _ranges(self, panel: Panel, high, low, close):
-        previous = panel.lag(close)
-        true_range = np.fmax(high - low, np.maximum(abs(high - previous), abs(low - previous)))
-        return true_range, _mean_then_smooth(panel, true_range, self.length, start=self.length - 1)
+
+@dataclass(frozen=True)
+class Sar(Recurrence):
+    """Parabolic stop-and-reverse level and the close's distance from it. The first two stops are the closes."""
+
+    acceleration: float = 0.02
+    cap: float = 0.2
+    inputs = HIGH_LOW_CLOSE
+    outputs = ("sar", "sar_diff")
+
+    @property
+    def start(self) -> tuple[float, ...]:
+        return 0, 1, self.acceleration, *[nan] * 6
+
+    def step(self, state, high, low, close):
+        seen, trend, factor, extreme, stop, high_1, low_1, high_2, low_2 = state
+        # A falling trend (-1) is a rising one on negated prices, where lows lead and highs trail.
+        rising, started = trend > 0, seen >= 2
+        leading, trailing = np.where(rising, high, -low), np.where(rising, low, -high)
+        one_back, two_back = np.where(rising, low_1, -high_1), np.where(rising, low_2, -high_2)
+        level = trend * stop + factor * (extreme - trend * stop)
+        turns, extends = started & (trailing < level), started & (leading > extreme)
+        held_back = np.where(two_back < level, two_back, np.minimum(one_back, level))
+        stop = np.where(started, trend * np.where(turns, extreme, held_back), close)
+        factor = np.where(turns, self.acceleration, np.minimum(factor + extends * self.acceleration, self.cap))
+        extreme = np.where(turns, -trailing, np.where(extends | (seen == 0), leading, extreme))
+        trend = np.where(turns, -trend, trend)
+        return (seen + 1, trend, factor, extreme, stop, high, low, high_1, low_1), (stop, close - stop)
 
 
 @dataclass(frozen=True)
-class Adx:
-    """Average directional index, 0 while it warms up, with its change and its rolling mean.
+class Previous(Recurrence):
+    """The value of `source` one bar earlier, as `name`.
 
-    The last two are plain windows. Taking them here spares the table a second shuffle after the scan.
+    This and its subclasses are plain windows. On the output of a recurrence they spare a second shuffle.
     """
 
-    length: int = 14
-    mean_of: int = 5
-    inputs = HIGH_LOW_CLOSE
+    source: str
+    name: str
+    skips_gaps = False
+    start = (nan,)
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return (self.source,)
 
     @property
     def outputs(self) -> tuple[str, ...]:
-        return "adx", "adx_change", f"rolling_adx_{self.mean_of}"
+        return (self.name,)
+
+    def step(self, state, value):
+        return (value,), state
 
-    def __call__(self, panel: Panel, high, low, close):
-        (adx,) = panel.skipping_gaps(self._index, 1, high, low, close)
-        return adx, adx - panel.lag(adx), panel.trailing_sum(adx, self.mean_of) / self.mean_of
 
-    def _index(self, panel: Panel, high, low, _close):
-        up, down = high - panel.lag(high), panel.lag(low) - low
-        plus, minus = self._movement(panel, up, down), self._movement(panel, down, up)
-        imbalance = np.where(plus + minus > 0, 100 * abs(plus - minus) / (plus + minus), 0)
-        return _mean_then_smooth(panel, imbalance, self.length, start=2 * self.length - 1)
+class Change(Previous):
+    """How much `source` has changed since the bar before."""
 
-    def _movement(self, panel: Panel, move, opposite):
-        counted = np.where((move > opposite) & (move > 0), move, 0)
-        decay = (self.length - 1) / self.length
-        first_total = panel.trailing_sum(counted, self.length)
-        return panel.recur(lambda total, value: total * decay + value, counted, self.length, first_total)
+    def step(self, state, value):
+        return (value,), value - state
 
 
 @dataclass(frozen=True)
-class Sar:
-    """Parabolic stop-and-reverse level, the close's distance from it and that distance's rolling mean."""
+class RollingMean(Previous):
+    """The mean of the last `size` values of `source`; missing unless all of them exist."""
 
-    step: float = 0.02
-    cap: float = 0.2
-    mean_of: int = 5
-    inputs = HIGH_LOW_CLOSE
+    size: int = 5
 
     @property
-    def outputs(self) -> tuple[str, ...]:
-        return "sar", "sar_diff", f"rolling_sar_{self.mean_of}"
-
-    def __call__(self, panel: Panel, high, low, close):
-        (stop,) = panel.skipping_gaps(self._stops, 1, high, low, close)
-        return stop, close - stop, panel.trailing_sum(close - stop, self.mean_of) / self.mean_of
-
-    def _stops(self, panel: Panel, high, low, close):
-        # A falling trend is a rising one on negated prices. Row 0 of these tables is rising, row 1 falling.
-        ahead, behind, sign = np.stack([high, -low]), np.stack([low, -high]), np.array([1.0, -1.0])
-        stop = close.copy()
-        extreme = high[panel.steps[0]]
-        trend, factor = np.zeros(len(extreme), int), np.full(len(extreme), self.step)
-        for rows in panel.steps[2:]:
-            trend, extreme, factor = trend[: len(rows)], extreme[: len(rows)], factor[: len(rows)]
-            previous = sign[trend] * stop[rows - 1]
-            level = previous + factor * (extreme - previous)
-            now, one_back, two_back = (behind[trend, rows - back] for back in range(3))
-            turns, extends = now < level, ahead[trend, rows] > extreme
-            trailing = np.where(two_back < level, two_back, np.minimum(one_back, level))
-            stop[rows] = sign[trend] * np.where(turns, extreme, trailing)
-            factor = np.where(turns, self.step, np.minimum(factor + extends * self.step, self.cap))
-            trend = trend ^ turns
-            extreme = np.where(turns | extends, ahead[trend, rows], extreme)
-        return stop
-
-
-def _smoothed_rises(panel: Panel, values: np.ndarray, length: int, seed: np.ndarray | None = None) -> np.ndarray:
-    return panel.recur(wilder(length), np.fmax(values - panel.lag(values), 0), seed=seed)
-
-
-def _strength_index(gain: np.ndarray, loss: np.ndarray) -> np.ndarray:
-    return np.where(loss > 0, 100 - 100 / (1 + gain / loss), 100)
-
-
-def _mean_then_smooth(panel: Panel, values: np.ndarray, length: int, start: int) -> np.ndarray:
-    """0 before `start`, there the mean of the last `length` values, and Wilder's smoothing afterwards."""
-    smoothed = panel.recur(wilder(length), values, start, panel.trailing_sum(values, length) / length)
-    return panel.from_position(start, smoothed, before=0.0)
+    def start(self) -> tuple[float, ...]:
+        return (nan,) * (self.size - 1)
+
+    def step(self, state, value):
+        return (*state[1:], value), ((state.sum(axis=0) + value) / self.size,)
+
+
+ADX_TREND = (Adx(), Change("adx", "adx_change"), RollingMean("adx", "rolling_adx_5"))
+SAR_TREND = (Sar(), RollingMean("sar_diff", "rolling_sar_5"))
+
+
+def _exponential(average: np.ndarray, value: np.ndarray, span: int) -> np.ndarray:
+    weight = 2 / (span + 1)
+    return np.where(np.isnan(average), value, (1 - weight) * average + weight * value)
+
+
+def _wilder(average: np.ndarray, value: np.ndarray, length: int) -> np.ndarray:
+    return ((length - 1) * average + value) / length
+
+
+def _mean_then_smooth(level: np.ndarray, value: np.ndarray, count: np.ndarray, length: int) -> tuple:
+    """The level after the `count`-th value, and what to report: 0, the mean of the first `length`, then smoothed."""
+    warming_up = np.where(count == length, (level + value) / length, level + value)
+    level = np.where(count > length, _wilder(level, value, length), warming_up)
+    return level, np.where(count >= length, level, 0)

@@ -4,72 +4,35 @@ No window frame can express those. Spark partitions and sorts the bars by symbol
 through time for hundreds of symbols at once, so the Python cost is per trading day, not per row or symbol.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tapeloom.operators.bars import BAR_KEY
 
 # About how many bars a task holds at a time.
-PANEL_ROWS = 100_000
+HELD_ROWS = 250_000
 
 
-class Panel:
-    """The layout of several series that lie one after another in flat arrays, where NaN means missing.
+class Recurrence(Protocol):
+    """An indicator that `scan` can compute. Its `inputs` are columns, or the outputs of an earlier recurrence.
 
-    `position` numbers each row within its series, and `steps[p]` lists the rows at position p. Longer
-    series come first in a step, so each step's series are a prefix of those of the step before.
+    `start` is its state before a symbol's first bar. With `skips_gaps`, a bar that lacks an input gets no
+    outputs and leaves the state as it was.
     """
 
-    def __init__(self, series_ids: np.ndarray):
-        starts = np.flatnonzero(np.diff(series_ids, prepend=-1))
-        lengths = np.diff(starts, append=len(series_ids))
-        longest_first = starts[np.argsort(-lengths, kind="stable")]
-        self.series_ids = series_ids
-        self.position = np.arange(len(series_ids)) - np.repeat(starts, lengths)
-        self.steps = [longest_first[:alive] + step for step, alive in enumerate(np.bincount(self.position))]
-
-    def lag(self, values: np.ndarray, rows: int = 1) -> np.ndarray:
-        """The value `rows` earlier in the same series."""
-        return np.where(self.position >= rows, np.roll(values, rows), np.nan)
-
-    def trailing_sum(self, values: np.ndarray, size: int) -> np.ndarray:
-        """The sum of the last `size` values; missing unless all of them exist."""
-        total = np.convolve(values, np.ones(size))[: len(values)]
-        return self.from_position(size - 1, total)
-
-    def from_position(self, start: int, values: np.ndarray, before: float = np.nan) -> np.ndarray:
-        """`values` from position `start` on, and `before` until then."""
-        return np.where(self.position >= start, values, before)
-
-    def recur(self, update: Callable, values: np.ndarray, start: int = 0, seed: np.ndarray | None = None) -> np.ndarray:
-        """Take `seed` (by default the value) at position `start`, then `update(previous, value)` row by row."""
-        result = (values if seed is None else seed).copy()
-        for rows in self.steps[start + 1 :]:
-            result[rows] = update(result[rows - 1], values[rows])
-        return result
-
-    def skipping_gaps(self, compute: Callable, width: int, *inputs: np.ndarray) -> np.ndarray:
-        """The `width` outputs of `compute(panel, *inputs)`, as if rows with a missing input were not there."""
-        complete = ~np.isnan(inputs).any(axis=0)
-        outputs = np.full((width, len(complete)), np.nan)
-        if complete.any():
-            outputs[:, complete] = compute(Panel(self.series_ids[complete]), *(values[complete] for values in inputs))
-        return outputs
-
-
-class Recurrence(Protocol):
-    """An indicator that `scan` can compute: one array per name in `outputs` from one per name in `inputs`."""
-
     inputs: Sequence[str]
     outputs: Sequence[str]
+    start: Sequence[float]
+    skips_gaps: bool = True
 
-    def __call__(self, panel: Panel, *inputs: np.ndarray) -> Iterable[np.ndarray]: ...
+    def step(self, state: np.ndarray, *inputs: np.ndarray) -> tuple[Sequence[np.ndarray], Sequence[np.ndarray]]:
+        """The state after one bar and that bar's outputs. Arrays have one entry per symbol; NaN means missing."""
 
 
 def scan(bars: DataFrame, *recurrences: Recurrence) -> DataFrame:
@@ -78,12 +41,24 @@ def scan(bars: DataFrame, *recurrences: Recurrence) -> DataFrame:
     Catalyst cannot see through the scan, so filter and select first. Windows over a symbol's days belong
     before it too: they then share its shuffle and sort.
     """
-    added = [StructField(name, DoubleType()) for recurrence in recurrences for name in recurrence.outputs]
+    return _scan(bars, recurrences, with_memory=False)
+
+
+def resume_scan(bars: DataFrame, remember: Column, *recurrences: Recurrence) -> DataFrame:
+    """Like `scan`, for series that need not be given from their beginning.
 
+    `bars` has the column `memory array<double>`. On return it holds the state before each bar for which
+    `remember` is true. A series that begins with such a bar continues exactly as if all its past were there.
+    """
+    return _scan(bars.withColumn("_remember", remember), recurrences, with_memory=True).drop("_remember")
+
+
+def _scan(bars: DataFrame, recurrences: Sequence[Recurrence], with_memory: bool) -> DataFrame:
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_series(batches):
-            yield from _with_outputs(table, recurrences).to_batches()
+            yield from _with_outputs(table, recurrences, with_memory).to_batches()
 
+    added = [StructField(name, DoubleType()) for recurrence in recurrences for name in recurrence.outputs]
     ordered = bars.repartition("symbol").sortWithinPartitions(*BAR_KEY)
     return ordered.mapInArrow(extend, StructType(bars.schema.fields + added))
 
@@ -93,7 +68,7 @@ def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= PANEL_ROWS:
+        if sum(map(len, held)) >= HELD_ROWS:
             table = pa.Table.from_batches(held)
             last_start = pc.index(table["symbol"], table["symbol"][-1]).as_py()
             if last_start > 0:
@@ -103,11 +78,56 @@ def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _with_outputs(table: pa.Table, recurrences: Sequence[Recurrence]) -> pa.Table:
-    panel = Panel(table["symbol"].combine_chunks().dictionary_encode("encode").indices.to_numpy())
-    for recurrence in recurrences:
+def _with_outputs(table: pa.Table, recurrences: Sequence[Recurrence], with_memory: bool) -> pa.Table:
+    steps = _steps(table["symbol"])
+    starts = np.tile(np.concatenate([recurrence.start for recurrence in recurrences]), (len(steps[0]), 1))
+    remember = np.zeros(len(table), bool)
+    if with_memory:
+        held = table["memory"].take(steps[0])
+        starts[held.is_valid().to_numpy()] = pc.list_flatten(held).to_numpy().reshape(-1, starts.shape[1])
+        remember = table["_remember"].to_numpy()
+    states = np.split(starts.T, np.cumsum([len(recurrence.start) for recurrence in recurrences]))
+    memories = []
+    for recurrence, state in zip(recurrences, states):
+        inputs = np.array([table[name].to_numpy() for name in recurrence.inputs])
         with np.errstate(all="ignore"):
-            outputs = recurrence(panel, *(table[name].to_numpy() for name in recurrence.inputs))
-        for name, values in zip(recurrence.outputs, outputs, strict=True):
+            outputs, memory = _walk(recurrence, steps, state, inputs, remember)
+        memories.append(memory)
+        for name, values in zip(recurrence.outputs, outputs):
             table = table.append_column(name, pa.array(values, mask=~np.isfinite(values)))
-    return table
+    return _with_memory(table, np.concatenate(memories), remember) if with_memory else table
+
+
+def _steps(symbols: pa.ChunkedArray) -> list[np.ndarray]:
+    """The rows of every series' first bar, those of every second bar, and so on.
+
+    Longer series come first, so each step's series are a prefix of those of the step before.
+    """
+    ends = pc.run_end_encode(symbols.combine_chunks()).run_ends.to_numpy()
+    lengths = np.diff(ends, prepend=0)
+    first_rows = (ends - lengths)[np.argsort(-lengths, kind="stable")]
+    still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    return [first_rows[:count] + step for step, count in enumerate(still_running)]
+
+
+def _walk(
+    recurrence: Recurrence, steps: list[np.ndarray], state: np.ndarray, inputs: np.ndarray, remember: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The outputs of all rows, and the state before each row to `remember`."""
+    counted = ~(np.isnan(inputs).any(axis=0) & recurrence.skips_gaps)
+    outputs = np.empty((len(recurrence.outputs), len(counted)))
+    memory, memory_slot = np.empty((len(state), remember.sum())), np.cumsum(remember) - 1
+    for rows in steps:
+        state = state[:, : len(rows)]
+        if (wanted := remember[rows]).any():
+            memory[:, memory_slot[rows[wanted]]] = state[:, wanted]
+        advanced, outputs[:, rows] = recurrence.step(state, *inputs[:, rows])
+        state = np.where(counted[rows], advanced, state)
+    return np.where(counted, outputs, np.nan), memory
+
+
+def _with_memory(table: pa.Table, memory: np.ndarray, remember: np.ndarray) -> pa.Table:
+    offsets = np.append(0, np.cumsum(remember) * len(memory)).astype(np.int32)
+    place, field = table.schema.get_field_index("memory"), table.schema.field("memory")
+    lists = pa.ListArray.from_arrays(offsets, memory.T.ravel(), field.type, mask=pa.array(~remember))
+    return table.set_column(place, field, lists)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.operators import indicators
 from tapeloom.operators.bars import BAR_KEY, HIGH_LOW_CLOSE, closes, ranges, resample
-from tapeloom.operators.recurrences import Adx, Atr, Ema, Macd, Sar
+from tapeloom.operators.recurrences import ADX_TREND, SAR_TREND, Atr, Ema, Macd
 from tapeloom.operators.scan import scan
 from tapeloom.operators.splits import adjust_for_splits
 from tapeloom.plans.common import clean_bars
@@ -32,12 +32,12 @@ def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adx_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar average directional index, with its change and its five-bar mean."""
-    return scan(ranges(clean_bars(spark, data_dir)), Adx()).drop(*HIGH_LOW_CLOSE)
+    return scan(ranges(clean_bars(spark, data_dir)), *ADX_TREND).drop(*HIGH_LOW_CLOSE)
 
 
 def parabolic_sar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parabolic stop, the close's distance from it and that distance's five-bar mean."""
-    return scan(ranges(clean_bars(spark, data_dir)), Sar()).drop(*HIGH_LOW_CLOSE)
+    return scan(ranges(clean_bars(spark, data_dir)), *SAR_TREND).drop(*HIGH_LOW_CLOSE)
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,10 @@ class Table:
         """Whether any load has finished."""
         return bool(self._live_loads())
 
+    def newest_load(self) -> str:
+        """The folder of the last finished load. Files below it whose path starts with `_` are not read as rows."""
+        return self._live_loads()[-1]
+
     def read(self, missing_ok: bool = True) -> DataFrame:
         """The rows as they are now; later loads do not change the result."""
         loads = self._live_loads()

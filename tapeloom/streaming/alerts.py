@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.functions.signals import rsi_readings
-from tapeloom.functions.windows import symbol_days, whole
-from tapeloom.operators.bars import BAR_KEY, closes, stored_bars
-from tapeloom.operators.recurrences import ResumedRsi
-from tapeloom.operators.scan import scan
+from tapeloom.functions.windows import symbol_days
+from tapeloom.operators.bars import closes, stored_bars
+from tapeloom.operators.loads import extend_series
+from tapeloom.operators.recurrences import Previous, Rsi
+from tapeloom.operators.scan import resume_scan
 from tapeloom.streaming.store import StreamStore
 from tapeloom.workspace import cached
 
@@ -34,19 +35,12 @@ def start_rsi_alerts(history: DataFrame, store: StreamStore) -> StreamingQuery:
 
 def _notable_bars(bars: DataFrame, memory: DataFrame) -> DataFrame:
     """Continue each symbol's RSI over its `bars` after the remembered one. Keep label changes and last bars."""
-    rsi = ResumedRsi()
-    remembered = F.col("held_count").isNotNull()
-    held_until = F.max(F.when(remembered, F.col("trade_date"))).over(whole(symbol_days()))
-    series = (
-        bars.unionByName(memory.toDF(*BAR_KEY, *rsi.inputs), allowMissingColumns=True)
-        .withColumn("is_stale", ~remembered & F.coalesce(F.col("trade_date") <= held_until, F.lit(False)))
-        .where(~F.col("is_stale"))
-        .withColumn("is_last", F.lead("trade_date").over(symbol_days()).isNull())
-    )
+    series = extend_series(memory, bars).withColumn("is_last", F.lead("trade_date").over(symbol_days()).isNull())
+    scanned = resume_scan(series, F.col("is_last"), Rsi(), Previous("rsi", "previous_rsi"))
     labels = {
         "previous_label": rsi_readings(F.col("previous_rsi"))["label"],
         "label": rsi_readings(F.col("rsi"))["label"],
     }
-    is_alert = ~remembered & (F.col("label") != F.col("previous_label"))
-    labelled = scan(series, rsi).withColumns(labels).withColumn("is_alert", is_alert)
+    is_alert = F.col("is_new") & (F.col("label") != F.col("previous_label"))
+    labelled = scanned.withColumns(labels).withColumn("is_alert", is_alert)
     return labelled.where(F.col("is_alert") | F.col("is_last"))

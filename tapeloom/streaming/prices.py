@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeloom.jobs.prices import extend_features, found_features
+from tapeloom.jobs.prices import extend_features, found_features, series_ends
 from tapeloom.operators.bars import BAR_COLUMNS
 from tapeloom.operators.loads import accepted, judge_run_by_run
 from tapeloom.operators.merge import keep_last
@@ -20,16 +20,15 @@ def start_bar_features(
     Each row's verdict is recorded before its bar is stored. A repeated batch then finds its bars late and
     adds nothing, while the first verdicts stand.
     """
-    features = store.bar_features()
 
     def load(batch: DataFrame) -> None:
-        founded = features.exists()
+        founded = store.bar_features().exists()
         checked = check_downloads(batch, listings)
-        with cached(judge_run_by_run(checked, features.read() if founded else history)) as judged:
+        with cached(judge_run_by_run(checked, series_ends(store) if founded else history)) as judged:
             store.download_verdicts().insert_new(judged)
             bars = accepted(judged).select(*BAR_COLUMNS, "run_date")
             if founded:
-                extend_features(features, bars)
+                extend_features(bars, store)
             else:
                 found_features(history, bars, store)
 

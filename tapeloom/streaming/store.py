@@ -52,7 +52,7 @@ class StreamStore(Store):
 
     def rsi_memory(self) -> Table:
         """Each symbol's last streamed bar, with what it takes to continue its RSI."""
-        schema = "symbol string, trade_date date, close_price double, close_count double, gain double, loss double"
+        schema = "symbol string, trade_date date, close_price double, memory array<double>"
         return self._table("rsi_memory", schema, ["symbol"])
 
     def running_pcr(self) -> Table:

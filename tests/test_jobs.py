@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tapeloom.jobs import backfill, news, options, prices
 from tapeloom.models.token_weights import TokenWeightModel
-from tapeloom.operators.bars import BAR_KEY
+from tapeloom.operators.bars import BAR_KEY, stored_bars
+from tapeloom.operators.indicators import with_all_features
 from tapeloom.sources.inputs import Inputs
 from tests.support import build
 from tests.support.build import REPORT_HEADER, archive_name, chain, day, download, frame, moment, values, zipped
@@ -43,6 +44,33 @@ def test_features_continued_after_a_stop_equal_those_of_one_load(inputs, store):
     assert values(store.rejected_downloads().read(), "row_id", "status") == rejects
 
 
+def test_saved_tails_stand_in_for_the_history_until_another_write_outdates_them(spark, store):
+    closes = [100.0 + (number * 37) % 11 for number in range(60)]
+    listings = build.listings(spark, "A")
+
+    def history(count: int):
+        return frame(spark, "bar_history", build.history_rows("A", closes[:count]) + build.history_rows("B", [5.0], 99))
+
+    def downloads(*days: int):
+        return frame(spark, "vendor_bars", [download(on, 60, "A", on, closes[on]) for on in days])
+
+    def refresh(*days: int) -> int:
+        prices.refresh_features(history(50), downloads(*days), listings, store)
+        return prices.series_ends(store).where("symbol = 'A'").count()
+
+    assert [refresh(50), refresh(51), refresh(52, 53)] == [51, 19, 19]
+    with stopped_at(store.bar_features(), after_write=True):
+        refresh(54)
+    assert refresh(54, 55) == 19
+    closes[10] = 150.0
+    prices.restate_features(downloads(10), listings, store)
+    assert not store.feature_tails().exists()
+    refresh(56)
+    refresh(57, 58, 59)
+    features = store.bar_features().read().drop("run_date")
+    assert_same_rows(features, with_all_features(stored_bars(history(60))).select(*features.columns))
+
+
 def test_each_symbol_lies_in_one_file_in_date_order(inputs, store):
     prices.refresh_features(*map(inputs.read, ["bar_history", "vendor_bars", "listings"]), store)
     files = [pd.read_parquet(path, columns=BAR_KEY) for path in Path(store.bar_features().path).rglob("*.parquet")]

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapeloom.operators import scan
-from tapeloom.operators.recurrences import Adx, Atr, Ema, Macd, ResumedRsi, Rsi, Sar
-from tapeloom.operators.scan import Panel
+from tapeloom.operators.bars import HIGH_LOW_CLOSE
+from tapeloom.operators.recurrences import Adx, Atr, Change, Ema, Macd, Previous, RollingMean, Rsi, Sar
 
 NAN = float("nan")
 
@@ -98,11 +98,14 @@ CASES = {
 }
 
 
+def as_table(market: list[list[tuple]]) -> pa.Table:
+    rows = [(str(number), *bar) for number, series in enumerate(market) for bar in series]
+    return pa.table(list(zip(*rows)), names=["symbol", *HIGH_LOW_CLOSE])
+
+
 def computed(recurrence, market: list[list[tuple]]) -> dict[str, np.ndarray]:
-    panel = Panel(np.repeat(np.arange(len(market)), [len(series) for series in market]))
-    columns = np.array([bar for series in market for bar in series]).T[-len(recurrence.inputs) :]
-    with np.errstate(all="ignore"):
-        return dict(zip(recurrence.outputs, recurrence(panel, *columns)))
+    scanned = scan._with_outputs(as_table(market), [recurrence], with_memory=False)
+    return {name: scanned[name].to_numpy() for name in recurrence.outputs}
 
 
 @pytest.mark.parametrize("output", CASES)
@@ -129,19 +132,22 @@ def test_a_later_bar_never_changes_an_earlier_row(output, market):
         np.testing.assert_allclose(after[name][: len(earlier)], earlier, atol=1e-12)
 
 
-@pytest.mark.parametrize("cut", [0, 5, 13, 14, 28])
-def test_a_resumed_rsi_equals_an_unbroken_one(cut):
-    closes = 100 + np.cumsum(np.random.default_rng(3).normal(size=30))
-    fresh = [(close, NAN, NAN, NAN) for close in closes]
-    first = computed(ResumedRsi(), [fresh[: cut + 1]])
-    remembered = (closes[cut], *(first[name][-1] for name in ("close_count", "gain", "loss")))
-    rest = computed(ResumedRsi(), [[remembered, *fresh[cut + 1 :]]])
-    unbroken = computed(Rsi(), [[(close,) for close in closes]])
-    np.testing.assert_array_equal(np.concatenate([first["rsi"], rest["rsi"][1:]]), unbroken["rsi"])
+@settings(deadline=None, database=None)
+@given(market=markets, data=st.data())
+def test_a_resumed_scan_equals_an_unbroken_one_to_the_last_bit(market, data):
+    recurrences = [recurrence for recurrence, _ in CASES.values()]
+    recurrences += [Previous("rsi", "previous"), Change("adx", "change"), RollingMean("sar_diff", "mean")]
+    cuts = [data.draw(st.integers(0, len(series) - 1)) for series in market]
+    past_cut = np.concatenate([np.arange(len(series)) - cut for series, cut in zip(market, cuts)])
+    bars = as_table(market).append_column("_remember", pa.array(past_cut == 0))
+    bars = bars.append_column("memory", pa.nulls(len(bars), pa.list_(pa.float64())))
+    rest = scan._with_outputs(bars, recurrences, with_memory=True).filter(past_cut >= 0)
+    resumed = scan._with_outputs(rest.select(bars.column_names), recurrences, with_memory=True)
+    assert resumed.drop_columns(bars.column_names).equals(rest.drop_columns(bars.column_names))
 
 
 def test_batches_are_regrouped_without_splitting_a_symbol(monkeypatch):
-    monkeypatch.setattr(scan, "PANEL_ROWS", 5)
+    monkeypatch.setattr(scan, "HELD_ROWS", 5)
     symbols = list("AABBBBBBBBBBBBCDDDEEEEEF")
     tables = list(scan._whole_series(iter(pa.table({"symbol": symbols}).to_batches(3))))
     groups = [table["symbol"].to_pylist() for table in tables]
