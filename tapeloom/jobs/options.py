@@ -5,13 +5,21 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.windows import so_far, symbol_days
 from tapeloom.jobs.store import Store
+from tapeloom.operators.audits import last_stored_day
 from tapeloom.operators.legs import TRADED_VOLUME, on_option_list
 from tapeloom.operators.pcr import front_expiry_ratios, snapshot_ratios, strike_ratios, with_first_expiry
-from tapeloom.operators.pcr_signals import continue_strike_signals, with_front_signals, with_strike_signals
+from tapeloom.operators.pcr_signals import (
+    continue_strike_signals,
+    strike_tails,
+    with_front_signals,
+    with_strike_signals,
+)
 from tapeloom.sources.option_chains import chain_legs, failed_chains, parse_chains, stage_legs
 from tapeloom.sources.table import Table
 from tapeloom.workspace import cached
 
+STRIKE_TAILS = "symbol string, trade_date date, strike double, pcr_ratio double"
+
 
 def refresh_strike_history(responses: DataFrame, listings: DataFrame, store: Store, stage: bool = True) -> DataFrame:
     """Add open-interest ratios per strike, with their signals, and return the added rows.
@@ -35,7 +43,21 @@ def refresh_volume_history(responses: DataFrame, listings: DataFrame, store: Sto
 def insert_strike_ratios(history: Table, ratios: DataFrame) -> DataFrame:
     """Insert the unseen per-strike `ratios`, their windows reaching back into `history`. Stored rows win."""
     with cached(ratios):
-        return history.append(continue_strike_signals(history.read(), history.unseen(ratios)))
+        if not history.exists():
+            return history.append(continue_strike_signals(history.empty(), ratios))
+        new = history.unseen(ratios)
+        stored = _window_context(history, new)
+        written = history.append(continue_strike_signals(stored, new))
+    history.tails(STRIKE_TAILS).replace(strike_tails(stored.union(written.select(*stored.columns))))
+    return written
+
+
+def _window_context(history: Table, new: DataFrame) -> DataFrame:
+    """The tails that the run before has saved if all `new` rows follow them, and otherwise the whole history."""
+    tails = history.tails(STRIKE_TAILS)
+    if tails.exists() and new.where(F.col("trade_date") <= last_stored_day(tails.read())).isEmpty():
+        return tails.read()
+    return history.read().select(*tails.schema.names)
 
 
 def rebuild_strike_history(lines: DataFrame, listings: DataFrame, store: Store) -> None:

@@ -49,12 +49,8 @@ class Store:
         return self._table("bar_features", f"{FEATURE_SCHEMA}, run_date date", BAR_KEY)
 
     def feature_tails(self) -> Table:
-        """Each symbol's last bars with the state of its indicators, if they were saved for the current features.
-
-        They lie within the newest load, so any other write to the feature table puts them out of use.
-        """
-        schema = f"{BARS}, memory array<double>"
-        return Table(self.spark, f"{self.bar_features().newest_load()}/_tails", schema, BAR_KEY)
+        """Each symbol's last bars with the state of its indicators, if they were saved for the current features."""
+        return self.bar_features().tails(f"{BARS}, memory array<double>")
 
     def bars_added(self) -> Table:
         """How many bars the latest price run added to each symbol."""

@@ -52,13 +52,18 @@ def continue_strike_signals(stored: DataFrame, new: DataFrame, limit: float = 2)
     history = stored.select(*STRIKE_KEY, "pcr_ratio", F.lit(True).alias("is_stored"))
     earlier = F.col("trade_date") < new.agg(F.min("trade_date")).scalar()
     recent = new.unionByName(history.where(~earlier), allowMissingColumns=True)
-    context = tail_rows(history.where(earlier), ["symbol"], STRIKE_ORDER, WINDOW - 1)
+    context = strike_tails(history.where(earlier))
     merged = recent.unionByName(context, allowMissingColumns=True)
     add_statistics = partial(_with_rolling_zscore, blank_day_starts=True)
     scored = over_trailing_rows(merged, ["symbol"], STRIKE_ORDER, ZSCORE_REACH, add_statistics, bulk=recent)
     return _with_strike_flags(scored.where(F.col("is_stored").isNull()).drop("is_stored"), limit)
 
 
+def strike_tails(ratios: DataFrame) -> DataFrame:
+    """Each symbol's last per-strike ratios: all that the signals of a later day depend on."""
+    return tail_rows(ratios, ["symbol"], STRIKE_ORDER, WINDOW - 1)
+
+
 def with_expiry_signals(ratios: DataFrame, limit: float = 1) -> DataFrame:
     """Add signals to decimal per-expiry ratios, rounding each number to four places before it is used again.
 

@@ -33,10 +33,6 @@ class Table:
         """Whether any load has finished."""
         return bool(self._live_loads())
 
-    def newest_load(self) -> str:
-        """The folder of the last finished load. Files below it whose path starts with `_` are not read as rows."""
-        return self._live_loads()[-1]
-
     def read(self, missing_ok: bool = True) -> DataFrame:
         """The rows as they are now; later loads do not change the result."""
         loads = self._live_loads()
@@ -98,6 +94,13 @@ class Table:
         """Fold all loads into one, clustered by key."""
         return self.replace(self.read(missing_ok=False).repartitionByRange(*self.keys))
 
+    def tails(self, schema: str) -> "Table":
+        """A table for the last rows of each series, from which a job can continue without reading this one.
+
+        It lies hidden within the newest load, so it stops existing with the next write and is never out of date.
+        """
+        return Table(self.spark, f"{self._live_loads()[-1]}/_tails", schema, self.keys)
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         started = matching_paths(self.spark, f"{self.path}/load=*")
         number = int(started[-1].rpartition("load=")[2].partition("-")[0]) + 1 if started else 1

@@ -116,11 +116,15 @@ def test_strike_windows_continue_from_stored_rows(inputs, store, job, table, sta
 
 def test_a_new_strike_on_a_stored_day_joins_the_window_and_stored_rows_win(spark, store):
     listings = build.listings(spark, "A")
-    for number, strikes in enumerate([{strike: (1, 1) for strike in (1, 2, 3, 4, 6)}, {4: (9, 1), 5: (6, 1)}]):
-        responses = frame(spark, "option_chains", [(number, day(0), "A", 200, chain(strikes))])
+    even = {strike: (1, 1) for strike in (1, 2, 3, 4, 6)}
+    for number, (on, strikes) in enumerate([(0, even), (1, even), (0, {4: (9, 1), 5: (6, 1)})]):
+        responses = frame(spark, "option_chains", [(number, day(on), "A", 200, chain(strikes))])
         options.refresh_strike_history(responses, listings, store)
-    stored = values(store.strike_pcr().read(), "strike", "pcr_ratio", "pcr_5day_avg")
+    first_day = store.strike_pcr().read().where(F.col("trade_date") == day(0))
+    stored = values(first_day, "strike", "pcr_ratio", "pcr_5day_avg")
     assert stored[3:] == [(4.0, 1.0, None), (5.0, 6.0, 2.0), (6.0, 1.0, 1.0)]
+    tails = store.strike_pcr().tails(options.STRIKE_TAILS).read()
+    assert values(tails, "trade_date", "strike") == [(day(1), strike) for strike in (2.0, 3.0, 4.0, 6.0)]
 
 
 def test_the_volume_job_needs_both_sides_and_upper_cases_symbols(spark, store):
