@@ -23,7 +23,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A busy ticker then shuffles its sessions, not its articles.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # No result here waits for the watermark, so old state may just as well leave with the next data.
+    # Open sessions are published too, so no result needs a batch that only moves the watermark.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
