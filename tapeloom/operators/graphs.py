@@ -20,7 +20,7 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per `symbol` of `nodes`: the first symbol and the size of its connected group, and its number of links."""
     links = materialize(links.select("source", "target"), "links")
     degrees = links.groupBy(F.col("source").alias("symbol")).agg(F.count("*").alias("link_count"))
-    labels = _component_labels(links).toDF("symbol", "label")
+    labels = component_labels(links).toDF("symbol", "label")
     members = nodes.join(labels, "symbol", "left").withColumn("label", F.coalesce("label", "symbol"))
     groups = members.groupBy("label").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
     return (
@@ -30,7 +30,7 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _component_labels(links: DataFrame, level: int = 0) -> DataFrame:
+def component_labels(links: DataFrame, level: int = 0) -> DataFrame:
     """(node, label) for every linked node; two nodes have the same label exactly if they are connected.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
@@ -52,7 +52,7 @@ def _component_labels(links: DataFrame, level: int = 0) -> DataFrame:
     remaining = materialize(between.distinct(), "links")
     if remaining.isEmpty():
         return merged
-    coarser = _component_labels(remaining, level + 1).toDF("label", "coarser_label")
+    coarser = component_labels(remaining, level + 1).toDF("label", "coarser_label")
     return merged.join(coarser, "label", "left").select("node", F.coalesce("coarser_label", "label").alias("label"))
 
 
