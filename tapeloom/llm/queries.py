@@ -1,17 +1,46 @@
 """Ready-made queries: each applies one operator, with production settings, to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.llm import mixing, packing, simhash, token_files
 from tapeloom.llm.corpus import read_table
+from tapeloom.llm.neighbours import PermutationIndex
+from tapeloom.llm.pii import find_personal_data
+from tapeloom.llm.pii_kinds import KINDS
+from tapeloom.llm.quality_classifier import QualityClassifier
+from tapeloom.llm.quality_rules import judge_quality
+from tapeloom.llm.repeats import remove_repeats
 from tapeloom.llm.tokens import Vocabulary
+from tapeloom.llm.toxicity import ToxicityClassifier
 from tapeloom.workspace import fresh_folder
 
 FILE_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 1
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_EPOCHS = (3, 1, 2), 1.5, 2
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
+# Documents are dealt into this many folds by a checksum of the id, and the labels of this fold are never learned.
+QUALITY_FOLD, TOXICITY_FOLD = (3, 1), (5, 0)
+DECISION_SCORE = 0.5
+QUERY_ID_STEP = 100
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of base spans of each kind, their digest, and all its spans as kind:start:end."""
+
+    def listing(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS if kind.base),
+        F.sha2(listing(F.col("base")), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
 
 
 def orc_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +53,30 @@ def orc_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word and repetition counts, and whether the voting rules keep it."""
+    verdicts = judge_quality(read_table(spark, data_dir, "documents")).verdicts
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(docs, quality_model(docs, data_dir).score(F.col("text")), QUALITY_FOLD)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it lies in 200-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of up to 1,024 tokens, and report each piece's place and checksum."""
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
@@ -36,6 +89,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allotments.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned toxicity score, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityClassifier.fit(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_FOLD))
+    return _predictions(docs, model.score(F.col("text")), TOXICITY_FOLD)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -54,3 +120,22 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def production_mix(docs: DataFrame) -> mixing.Mix:
     """The plan for mixing `docs` with the production settings."""
     return mixing.plan_mix(docs, mixing.cyclic_weights(*MIX_WEIGHTS), [MIX_BUDGET], MIX_MAX_EPOCHS)
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """The quality classifier, fitted on those of `docs` whose labels are not held out."""
+    return QualityClassifier.fit(docs, _training_labels(docs.sparkSession, data_dir, "quality", QUALITY_FOLD))
+
+
+def _held_out(fold: tuple[int, int]) -> Column:
+    folds, chosen = fold
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(chosen)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, fold: tuple[int, int]) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~_held_out(fold)).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(docs: DataFrame, score: Column, fold: tuple[int, int]) -> DataFrame:
+    scored = docs.select("doc_id", _held_out(fold).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
