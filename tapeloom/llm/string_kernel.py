@@ -25,13 +25,13 @@ class SubsequenceKernel:
     The kernel is normalised and raised to `degree`, so that the faint likenesses of a long sentence do not add up.
     """
 
-    order: int = 3
+    order: int = 4
     max_gap: int = 2
     decay: float = 0.7
-    degree: int = 3
+    degree: int = 2
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(word, subsequence, weight) of each word's unit vector. A blank marks each end of a word."""
+        """(word, subsequence, weight) of each word's unit vector. A blank marks each end; a lone letter has none."""
         data, bounds = flat_bytes(words)
         padded = np.insert(data, np.repeat(bounds, 2)[1:-1], ord(" ")).astype(np.int64)
         word = owners(bounds + 2 * np.arange(len(bounds)))

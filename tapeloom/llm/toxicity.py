@@ -4,10 +4,11 @@ The kernel between two sentences is the sum of the string kernel over their pair
 its worst sentence. Labels may be on single sentences or on whole documents. From documents, the labelled sentences
 are drawn as in multiple-instance learning (Andrews et al., 2002):
 
-1. Spark counts in how many toxic and clean documents each word and each of its fragments occurs. The words that
-   point most to toxicity become the landmarks.
-2. The sentences of toxic documents that hold such words are the positive examples. Each is also learned with
-   characters slipped into its words.
+1. Spark counts in how many toxic and clean documents each word and each of its fragments occurs, which tells how
+   suspect the word is.
+2. The positive examples are the sentences with each toxic document's most suspect words, and those words become the
+   landmarks. Words that merely keep them company are thus left out. The recurring ones are also learned with
+   characters slipped in.
 3. Any sentence of a clean document is a negative example. Each round adds those that the model finds most toxic, and
    makes their most misleading words landmarks too.
 
@@ -15,6 +16,7 @@ Scoring is one pass over the texts without a shuffle, and evaluates the kernel o
 """
 
 import random
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, digits
@@ -35,18 +37,23 @@ BLOCK_BYTES = 6 << 20
 FRAGMENT_BYTES = 4
 # A share of toxic documents is estimated as if this many further documents had been seen.
 DOUBT = 3
-# Words this suspect mark a positive sentence even if their document has a worse one.
-SURE = 0.8
+SUSPECTS = 4096
 SENTENCES_PER_TEXT = 3
-SUSPECTS_PER_LANDMARK = 8
+# A further sentence of a toxic text is a positive example if its log odds are within this of the text's worst.
+SLACK = 1.5
+# A word that marks this many sentences is learned in disguise: twice for each, up to a limit.
+RECURRING, MOST_DISGUISES = 3, 24
+# A word of this many bytes can be recognised even with two insertions.
+LONG_WORD = 7
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bound on labelled texts of each class, the landmarks to start with and to add per round, and the cost."""
+    """The bound on labelled texts of each class, the numbers of landmarks of each origin, and the hinge's cost."""
 
     per_class: int = 2500
-    landmarks: int = 384
+    toxic_landmarks: int = 256
+    disguised_landmarks: int = 128
     rounds: int = 2
     landmarks_per_round: int = 64
     cost: float = 3.0
@@ -66,20 +73,22 @@ class ToxicityClassifier:
         """Fit on a bounded sample of whole texts; see `labelled_sample`. Without a toxic word, nothing is toxic."""
         distinct_texts = labelled_sample(docs, labels, training.per_class).select("text", "label").distinct()
         sample = materialize(distinct_texts, "labelled-texts")
-        suspects = _suspect_words(sample, SUSPECTS_PER_LANDMARK * training.landmarks)
-        words = suspects["word"][: training.landmarks].to_pylist()
-        model = cls(Landmarks(training.kernel, words), np.ones(len(words)), -1.0)
-        if not words:
-            return model
+        suspects = _suspect_words(sample)
+        log_odds = dict(zip(*suspects.to_pydict().values()))
 
         def suspicion(sentences: Sentences) -> np.ndarray:
-            by_word = suspects["suspicion"].take(pc.index_in(sentences.vocabulary, suspects["word"]))
-            return sentences.reduce(np.maximum, by_word.fill_null(0).to_numpy())
-
-        toxic, clean = _worst_sentences(sample.where("label = 1"), suspicion, SURE), []
-        toxic += _disguised(toxic)
-        for _ in range(training.rounds):
-            clean = sorted({*clean, *_worst_sentences(sample.where("label = 0"), model.margins, -np.inf)})
+            by_word = suspects["log_odds"].take(pc.index_in(sentences.vocabulary, suspects["word"]))
+            return sentences.reduce(np.maximum, by_word.fill_null(-np.inf).to_numpy())
+
+        toxic, clean = _worst_sentences(sample.where("label = 1"), suspicion, SLACK), []
+        marks = Counter(max(sentence, key=lambda word: log_odds.get(word, -np.inf)) for sentence in toxic)
+        marks = dict(marks.most_common(training.toxic_landmarks))
+        disguises = _disguises(marks)
+        toxic += [(word,) for word in disguises]
+        words = [*marks, *disguises[: training.disguised_landmarks]]
+        model = cls(Landmarks(training.kernel, words), np.ones(len(words)), -1.0)
+        for _ in range(training.rounds if toxic else 0):
+            clean = sorted({*clean, *_worst_sentences(sample.where("label = 0"), model.margins, np.inf)})
             words = words + model._most_toxic({word for each in clean for word in each} - set(words), training)
             model = cls.fit_sentences(toxic, clean, Landmarks(training.kernel, words), training.cost)
         return model
@@ -127,8 +136,8 @@ class ToxicityClassifier:
         return listed.take(np.argsort(-self._contributions(listed))[: training.landmarks_per_round]).to_pylist()
 
 
-def _suspect_words(sample: DataFrame, count: int) -> pa.Table:
-    """The `count` words of highest `suspicion`: the share of toxic texts among those with the word.
+def _suspect_words(sample: DataFrame) -> pa.Table:
+    """Each most suspect `word`, with the `log_odds` that a text which holds it is toxic.
 
     A rare word says little itself, so its share is drawn towards that of its most telling fragment.
     """
@@ -148,13 +157,21 @@ def _suspect_words(sample: DataFrame, count: int) -> pa.Table:
     fragments = F.array_distinct(F.transform(starts, lambda start: F.substring(padded, start, FRAGMENT_BYTES)))
     parts = words.withColumn("fragment", F.explode(fragments))
     shares = parts.groupBy("fragment").agg((F.sum("toxic") / (F.sum("texts") + DOUBT)).alias("share"))
-    suspicion = (F.col("toxic") + DOUBT * F.max("share")) / (F.col("texts") + DOUBT)
-    ranked = parts.where("toxic > 0").join(shares, "fragment").groupBy(*words.columns).agg(suspicion.alias("suspicion"))
-    return ranked.orderBy(F.desc("suspicion"), "word").limit(count).toArrow().combine_chunks()
-
-
-def _worst_sentences(texts: DataFrame, rate: Callable[[Sentences], np.ndarray], sure: float) -> list[tuple[bytes, ...]]:
-    """The highest-rated sentence of each text, and the next few if their rating reaches `sure`."""
+    share = (F.col("toxic") + DOUBT * F.max("share")) / (F.col("texts") + DOUBT)
+    return (
+        parts.where("toxic > 0")
+        .join(shares, "fragment")
+        .groupBy(*words.columns)
+        .agg(F.log(share / (1 - share)).alias("log_odds"))
+        .select("word", "log_odds")
+        .orderBy(F.desc("log_odds"), "word")
+        .limit(SUSPECTS)
+        .toArrow()
+    )
+
+
+def _worst_sentences(texts: DataFrame, rate: Callable[[Sentences], np.ndarray], slack: float) -> list[tuple]:
+    """The few highest-rated sentences of each text, as far as they are within `slack` of its highest."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,18 +179,22 @@ def _worst_sentences(texts: DataFrame, rate: Callable[[Sentences], np.ndarray],
                 sentences = Sentences.of(batch["text"][part])
                 ratings, per_text = rate(sentences), np.bincount(sentences.text)
                 order, place = np.lexsort((-ratings, sentences.text)), ranges(np.zeros_like(per_text), per_text)
-                chosen = order[(place == 0) | (place < SENTENCES_PER_TEXT) & (ratings[order] >= sure)]
+                highest = ratings[order[np.arange(len(order)) - place]]
+                chosen = order[(place < SENTENCES_PER_TEXT) & (ratings[order] > highest - slack)]
                 yield pa.record_batch({"words": sentences.words(chosen)})
 
     return sorted(set(map(tuple, texts.mapInArrow(choose, "words array<binary>").toArrow()["words"].to_pylist())))
 
 
-def _disguised(sentences: list[tuple[bytes, ...]]) -> list[tuple[bytes, ...]]:
-    """Each sentence with a random letter or digit inserted into each word of four bytes or more."""
+def _disguises(marks: dict[bytes, int]) -> list[bytes]:
+    """The recurring words among `marks` with a random letter or digit inserted, the long ones also with two."""
     draw = random.Random(0)
 
-    def disguise(word: bytes) -> bytes:
-        at = draw.randrange(1, len(word))
+    def insert(word: bytes) -> bytes:
+        at = draw.randrange(1, max(len(word), 2))
         return word[:at] + draw.choice(ascii_lowercase + digits).encode() + word[at:]
 
-    return [tuple(disguise(word) if len(word) > 3 else word for word in sentence) for sentence in sentences]
+    plain = [word for word, count in marks.items() if count >= RECURRING for _ in range(min(2 * count, MOST_DISGUISES))]
+    disguises = [insert(word) for word in plain] + [insert(insert(word)) for word in plain if len(word) >= LONG_WORD]
+    draw.shuffle(disguises)
+    return disguises

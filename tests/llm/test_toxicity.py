@@ -21,15 +21,15 @@ LABEL_SCHEMA = "doc_id long, label int"
 def plain_kernel(first: bytes, second: bytes) -> float:
     def vector(word: bytes) -> Counter:
         padded, weights = b" " + word + b" ", Counter()
-        for picks in combinations(range(len(padded)), 3):
-            if (skipped := picks[-1] - picks[0] - 2) <= 2:
+        for picks in combinations(range(len(padded)), 4):
+            if (skipped := picks[-1] - picks[0] - 3) <= 2:
                 weights[bytes(padded[pick] for pick in picks)] += 0.7**skipped
         return weights
 
     def product(left: bytes, right: bytes) -> float:
         return sum(weight * vector(right)[part] for part, weight in vector(left).items())
 
-    return (product(first, second) / (product(first, first) * product(second, second)) ** 0.5) ** 3
+    return (product(first, second) / (product(first, first) * product(second, second)) ** 0.5) ** 2
 
 
 def with_word(seed: int, word: str, words: int = 60) -> str:
@@ -45,7 +45,7 @@ def model(spark):
 
 
 def test_the_kernel_and_its_nystroem_features_follow_the_definition():
-    words = [b"dimwit", b"dimxwit", b"banana", b"a", "pièce".encode()]
+    words = [b"dimwit", b"dimxwit", b"banana", b"an", "pièce".encode()]
     landmarks = Landmarks(SubsequenceKernel(), words)
     (similarities,) = landmarks.similarities(pa.array(words))
     expected = np.array([[plain_kernel(first, second) for second in words] for first in words])
