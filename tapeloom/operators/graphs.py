@@ -1,7 +1,7 @@
 """Groups and centrality in an undirected network, given as (source, target, weight) links in both directions.
 
 Both algorithms iterate, and both write their progress to the shared folder, so plans stay short and a lost
-executor costs a few steps at most.
+executor costs a few steps at most. The links of a hub and the members of a giant group are spread over the tasks.
 """
 
 from collections.abc import Iterator
@@ -10,6 +10,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.operators.skew import balanced_join
 from tapeloom.workspace import materialize
 
 STEPS_PER_WRITE = 6
@@ -24,8 +25,8 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     members = nodes.join(labels, "symbol", "left").withColumn("label", F.coalesce("label", "symbol"))
     groups = members.groupBy("label").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
     return (
-        members.join(degrees, "symbol", "left")
-        .join(groups, "label")
+        balanced_join(members, groups, ["label"], "symbol")
+        .join(degrees, "symbol", "left")
         .select("symbol", "group_symbol", "group_size", F.coalesce("link_count", F.lit(0)).alias("link_count"))
     )
 
@@ -43,9 +44,9 @@ def component_labels(links: DataFrame, level: int = 0) -> DataFrame:
 
     chosen = F.min(F.least(draw("source"), draw("target")))["node"]
     merged = materialize(links.groupBy(F.col("source").alias("node")).agg(chosen.alias("label")), "merged")
+    from_labels = balanced_join(links, merged.toDF("source", "source_label"), ["source"], "target")
     between = (
-        links.join(merged.toDF("source", "source_label"), "source")
-        .join(merged.toDF("target", "target_label"), "target")
+        balanced_join(from_labels, merged.toDF("target", "target_label"), ["target"], "source")
         .select(F.col("source_label").alias("source"), F.col("target_label").alias("target"))
         .where(F.col("source") != F.col("target"))
     )
@@ -65,7 +66,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     links = materialize(links, "links")
     nodes = links.groupBy("source").agg(F.sum("weight").alias("link_weight"))
     share = (F.col("weight") / F.col("link_weight")).alias("share")
-    shares = links.join(nodes, "source").select("source", "target", share)
+    shares = balanced_join(links, nodes, ["source"], "target").select("source", "target", share)
     # An empty link to itself hands each node its own last scores, so a step reads the scores only once.
     routes = materialize(shares.union(nodes.select("source", "source", F.lit(0.0))), "routes")
     start = nodes.select("source", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
@@ -90,7 +91,7 @@ def _rank_step(routes: DataFrame, scores: DataFrame, damping: float, boost: floa
     """The next `score`, the current one as `previous`, and the `residual` of that one. Scores average 1."""
     own = F.col("source") == F.col("target")
     gathered = (
-        routes.join(scores, "source")
+        balanced_join(routes, scores, ["source"], "target")
         .groupBy("target")
         .agg(
             (1 - damping + damping * F.sum(F.col("share") * F.col("score"))).alias("plain"),

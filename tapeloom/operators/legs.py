@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numbers import finite, sum_where
+from tapeloom.operators.skew import balanced_join
 
 # The exchange's codes for share options, calls and puts.
 STOCK_OPTION = "OPTSTK"
@@ -73,14 +74,22 @@ def on_option_list(rows: DataFrame, listings: DataFrame) -> DataFrame:
     Apply it after aggregating. Catalyst moves it below the aggregate if the list is small enough to
     broadcast, and otherwise the join shuffles totals, not the legs of a busy symbol.
     """
-    return rows.join(listings.where("has_options").select("symbol"), "symbol", "left_semi")
+    return rows.join(_option_list(listings), "symbol", "left_semi")
 
 
 def side_totals(legs: DataFrame, listings: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """`aggregates` per symbol, day and further `keys`, for the symbols on the option list."""
-    return on_option_list(legs.groupBy(*SYMBOL_DAY, *keys).agg(*aggregates), listings)
+    totals = legs.groupBy(*SYMBOL_DAY, *keys).agg(*aggregates)
+    if "strike" not in keys:
+        return on_option_list(totals, listings)
+    # Unlike its days and expiries, a symbol's strikes have no bound.
+    return balanced_join(totals, _option_list(listings), ["symbol"], "strike", "left_semi")
 
 
 def join_days(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
-    """Join legs or strikes with a table of one row per symbol and day, which is hashed so that they need no sort."""
-    return rows.join(days.hint("shuffle_hash"), SYMBOL_DAY, how)
+    """Join strikes with a table of one row per symbol and day. A busy day's strikes stay spread over the tasks."""
+    return balanced_join(rows, days, SYMBOL_DAY, "strike", how)
+
+
+def _option_list(listings: DataFrame) -> DataFrame:
+    return listings.where("has_options").select("symbol")

@@ -7,13 +7,12 @@ from tapeloom.functions.numbers import sum_where
 from tapeloom.functions.windows import symbol_days
 from tapeloom.operators.legs import (
     CALL,
-    CONTRACT,
     OPEN_INTEREST,
     PUT,
     SYMBOL_DAY,
+    Measure,
     identified,
     join_days,
-    on_option_list,
     side_totals,
     stock_options,
     with_strike,
@@ -59,11 +58,12 @@ def max_pain(lines: DataFrame, listings: DataFrame) -> DataFrame:
 def interest_changes(lines: DataFrame, listings: DataFrame) -> DataFrame:
     """Split each side's change since the symbol's previous snapshot into positions built, unwound and expired.
 
-    Every leg counts for its contract on its own day and against it on the next snapshot day. One sum per
+    A contract's interest counts for it on its own day and against it on the next snapshot day. One sum per
     contract and day then gives the change, also for contracts that appear or vanish.
     """
-    legs = identified(stock_options(lines))
-    snapshots = on_option_list(legs.select(*SYMBOL_DAY).distinct(), listings).withColumns(
+    terms = ["strike", "expiry_date"]
+    held = side_totals(identified(stock_options(lines)), listings, terms, *Measure("open_interest", PUT, CALL).totals())
+    snapshots = held.select(*SYMBOL_DAY).distinct().withColumns(
         {
             "previous_date": F.lag("trade_date").over(symbol_days()),
             "next_date": F.lead("trade_date").over(symbol_days()),
@@ -75,10 +75,10 @@ def interest_changes(lines: DataFrame, listings: DataFrame) -> DataFrame:
         F.col("next_date").alias("trade_date"), F.col("trade_date").alias("previous_date"), F.lit(-1).alias("sign")
     )
     return (
-        join_days(legs, snapshots)
-        .select(*CONTRACT, "open_interest", F.inline(F.array(counts_for, counts_against)))
+        join_days(held, snapshots)
+        .select("symbol", *terms, PUT, CALL, F.inline(F.array(counts_for, counts_against)))
         .dropna(subset=step)
-        .groupBy(*step, "strike", "expiry_date")
+        .groupBy(*step, *terms)
         .agg(*_contract_change(CALL), *_contract_change(PUT))
         .groupBy(*step)
         .agg(F.array(_side_change(CALL), _side_change(PUT)).alias("sides"))
@@ -88,11 +88,8 @@ def interest_changes(lines: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _contract_change(side: str) -> list[Column]:
-    on_side, interest, sign = F.col("option_type") == side, F.col("open_interest"), F.col("sign")
-    return [
-        sum_where(on_side & (sign > 0), interest).alias(f"{side}_interest"),
-        sum_where(on_side, sign * interest).alias(f"{side}_rise"),
-    ]
+    interest, sign = F.col(side), F.col("sign")
+    return [sum_where(sign > 0, interest).alias(f"{side}_interest"), F.sum(sign * interest).alias(f"{side}_rise")]
 
 
 def _side_change(side: str) -> Column:

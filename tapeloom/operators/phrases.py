@@ -1,7 +1,7 @@
 """Finding phrases in titles: company names for tagging, and search phrases for topics.
 
 A phrase matches where its tokens occur in a row, so case, punctuation and spacing do not matter. Matching is
-done by equi-joins, and the phrase list may therefore be of any size.
+done by equi-joins that spread common words over the tasks, and the phrase list may therefore be of any size.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.text import tokens
 from tapeloom.operators.headlines import distinct_articles
+from tapeloom.operators.skew import balanced_join
 
 # The attributes of domestic English business news.
 HOME_BUSINESS_NEWS = {"country": "in", "lang": "en", "category": "business"}
@@ -29,14 +30,17 @@ def match_phrases(titled: DataFrame, phrases: DataFrame) -> DataFrame:
     )
     longest = patterns.agg(F.max("_length")).scalar()
     carried = [name for name in titled.columns if name != "title"]
-    runs = (
+    place = F.struct(*carried, "position")
+    starts = (
         titled.select(*carried, tokens(F.col("title")).alias("_words"))
         .select("*", F.posexplode_outer(words).alias("position", "_first"))
         .withColumn("_words", F.slice(words, F.col("position") + 1, longest))
-        .join(patterns.select("_first", "_length").distinct(), "_first")
-        .select(*carried, "position", "_length", F.concat_ws(" ", F.slice(words, 1, F.col("_length"))).alias("phrase"))
     )
-    return runs.join(patterns.select(*phrases.columns, "_length").distinct(), ["phrase", "_length"]).drop("_length")
+    runs = balanced_join(starts, patterns.select("_first", "_length").distinct(), ["_first"], place).select(
+        *carried, "position", "_length", F.concat_ws(" ", F.slice(words, 1, F.col("_length"))).alias("phrase")
+    )
+    known = patterns.select(*phrases.columns, "_length").distinct()
+    return balanced_join(runs, known, ["phrase", "_length"], place).drop("_length")
 
 
 def company_mentions(titled: DataFrame, listings: DataFrame) -> DataFrame:

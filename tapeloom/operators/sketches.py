@@ -41,9 +41,11 @@ def traded_contracts(lines: DataFrame, listings: DataFrame) -> DataFrame:
     return (
         identified(stock_options(lines))
         .where(F.col("volume") > 0)
+        .groupBy("symbol", F.trunc("trade_date", "week").alias("week_start"))
+        .agg(F.sum("volume").alias("volume"), _sketch(*CONTRACT).alias("sketch"))
         .join(listings.where("has_options").select("symbol", "sector"), "symbol")
-        .groupBy("sector", F.trunc("trade_date", "week").alias("week_start"))
-        .agg(F.sum("volume").alias("volume"), F.hll_sketch_estimate(_sketch(*CONTRACT)).alias("contract_count"))
+        .groupBy("sector", "week_start")
+        .agg(F.sum("volume").alias("volume"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("contract_count"))
     )
 
 

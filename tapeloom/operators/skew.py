@@ -12,6 +12,18 @@ SALTS_PER_PARTITION = 4
 SALT = "_salt"
 
 
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """`salted_join`, unless Spark estimates a side to be within its broadcast limit, when no task can be overloaded.
+
+    The rows are the same either way.
+    """
+    if _is_small(table) or _is_small(rows):
+        return rows.join(table, list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
@@ -29,3 +41,8 @@ def salted_join(
 def fits_broadcast(table: DataFrame, most_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether all rows of `table`, measured as JSON, take at most `most_bytes`. This runs a job."""
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= most_bytes
+
+
+def _is_small(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
