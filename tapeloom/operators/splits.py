@@ -12,32 +12,38 @@ from tapeloom.functions.windows import before, symbol_days
 from tapeloom.operators.bars import BAR_KEY, PRICES
 
 
-def adjust_for_splits(bars: DataFrame, largest_ratio: int = 20, tolerance: float = 0.1) -> DataFrame:
+def adjust_for_splits(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Restate all bars in their symbol's latest unit: prices are divided, and volumes multiplied, by `adjustment`.
 
     A bar has the `split_ratio` n if its open and its close are both within `tolerance` of an n-th of the last
-    close before it. A reverse split mirrors this and has the ratio 1/n. The closes on either side of the two
-    must roughly agree with them, because one bad print and the way back from it are no splits.
+    close before it. n is any whole number from 2, or else 1.5 or 2.5, which lie nearer to real crashes and get half
+    the tolerance. A reverse split mirrors this and has the ratio 1/n.
+
+    The closes on either side of the two must roughly agree with them, because one bad print and the way back from
+    it are no splits. So a jump on the newest priced bar only gets a `pending_ratio`, until the next bar confirms it.
     """
     close, forwards, backwards = positive(F.col("close_price")), symbol_days(), symbol_days(F.desc("trade_date"))
     fall = F.col("previous") / close
-    whole_ratio = F.round(F.greatest(fall, 1 / fall))
-    nearest = F.when(whole_ratio.between(2, largest_ratio), F.when(fall > 1, whole_ratio).otherwise(1 / whole_ratio))
+    jump = F.greatest(fall, 1 / fall)
+    size = F.when(jump < 3, F.round(2 * jump) / 2).otherwise(F.round(jump))
+    nearest = F.when(size > 1, F.when(fall > 1, size).otherwise(1 / size))
 
     def last_before(value: Column, series: WindowSpec) -> Column:
         return F.last(value, ignorenulls=True).over(before(series))
 
-    def like_previous(price: Column, slack: float) -> Column:
+    def like_previous(price: Column, slack: Column | float) -> Column:
         return F.coalesce(F.abs(price / F.col("previous") - 1) <= slack, F.lit(True))
 
     ratio, adjustment = F.col("ratio"), F.col("adjustment")
-    sudden = like_previous(F.col("open_price") * ratio, tolerance) & like_previous(close * ratio, tolerance)
+    slack, confirmed = F.when(size % 1 == 0, tolerance).otherwise(tolerance / 2), F.col("next").isNotNull()
+    sudden = like_previous(F.col("open_price") * ratio, slack) & like_previous(close * ratio, slack)
     lasting = like_previous(F.col("earlier"), 3 * tolerance) & like_previous(F.col("next") * ratio, 3 * tolerance)
     return (
         bars.withColumn("previous", last_before(close, forwards))
         .withColumn("earlier", last_before(F.when(close.isNotNull(), F.col("previous")), forwards))
         .withColumns({"next": last_before(close, backwards), "ratio": nearest})
-        .withColumn("split_ratio", F.when(sudden & lasting, ratio))
+        .withColumn("ratio", F.when(sudden & lasting, ratio))
+        .withColumns({"split_ratio": F.when(confirmed, ratio), "pending_ratio": F.when(~confirmed, ratio)})
         .withColumn("adjustment", F.coalesce(F.product("split_ratio").over(before(backwards)), F.lit(1.0)))
         .select(
             *BAR_KEY,
@@ -45,5 +51,6 @@ def adjust_for_splits(bars: DataFrame, largest_ratio: int = 20, tolerance: float
             F.round(F.col("volume") * adjustment).try_cast("bigint").alias("volume"),
             "split_ratio",
             "adjustment",
+            "pending_ratio",
         )
     )

@@ -10,14 +10,26 @@ from tests.support.build import frame, history_rows, values
 @pytest.mark.parametrize(
     ("closes", "adjusted"),
     [
-        ([100.0, 102.0, None, 50.0, 51.0, 10.0], [10.0, 10.2, None, 10.0, 10.2, 10.0]),
+        ([100.0, 102.0, None, 50.0, 51.0, 10.0, 10.0], [10.0, 10.2, None, 10.0, 10.2, 10.0, 10.0]),
         ([10.0, 41.0, 42.0], [40.0, 41.0, 42.0]),
-        ([100.0, 40.0, 41.0], [100.0, 40.0, 41.0]),
+        ([1000.0, 40.0, 41.0], [40.0, 40.0, 41.0]),
+        ([150.0, 101.0, 99.0], [100.0, 101.0, 99.0]),
+        ([100.0, 40.0, 41.0], [40.0, 40.0, 41.0]),
+        ([100.0, 62.0, 61.0], [100.0, 62.0, 61.0]),
         ([100.0, 50.0, 100.0, 101.0], [100.0, 50.0, 100.0, 101.0]),
         ([100.0, 0.0, 100.0], [100.0, 0.0, 100.0]),
     ],
-    ids=["two splits", "reverse split", "crash", "one bad print", "zero price"],
+    ids=["two splits", "reverse split", "25 for 1", "3 for 2", "5 for 2", "crash", "one bad print", "zero price"],
 )
-def test_only_lasting_whole_ratios_are_splits(spark, closes, adjusted):
+def test_only_lasting_simple_ratios_are_splits(spark, closes, adjusted):
     bars = adjust_for_splits(stored_bars(frame(spark, "bar_history", history_rows("A", closes))))
     assert [close for _, close in values(bars, "trade_date", "close_price")] == adjusted
+
+
+def test_a_drop_on_the_newest_bar_waits_for_the_next(spark):
+    def marks(*closes: float) -> list[tuple]:
+        bars = adjust_for_splits(stored_bars(frame(spark, "bar_history", history_rows("A", closes))))
+        return [row[1:] for row in values(bars, "trade_date", "adjustment", "split_ratio", "pending_ratio")]
+
+    assert marks(101.0, 102.0, 10.2) == [(1.0, None, None), (1.0, None, None), (1.0, None, 10.0)]
+    assert marks(101.0, 102.0, 10.2, 10.3)[1:] == [(10.0, None, None), (1.0, 10.0, None), (1.0, None, None)]
