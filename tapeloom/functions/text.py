@@ -27,3 +27,8 @@ def or_empty(text: Column) -> Column:
 def title_hash(title: Column) -> Column:
     """The SHA-256 digest of a title's UTF-8 bytes, in lower-case hex."""
     return F.sha2(title, 256)
+
+
+def title_digest(title: Column) -> Column:
+    """The same digest as 32 bytes, which stand for a title of any length in joins."""
+    return F.unhex(title_hash(title))

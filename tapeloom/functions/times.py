@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 # Epoch seconds of the first and the last moment of the years 1 to 9999.
@@ -46,6 +47,11 @@ def day_label(day: Column) -> Column:
     return F.concat(F.date_format(day, "dd-MM-yyyy"), F.lit(" 00:00:00 "))
 
 
+def labelled_day(label: Column) -> Column:
+    """The day that a `day_label` names, else null."""
+    return parse_date(F.substring_index(label, " ", 1), "dd-MM-yyyy")
+
+
 def weekdays_after(last: Column, through: Column) -> Column:
     """An array of the Mondays to Fridays after `last`, up to and including `through`."""
     days = F.sequence(last, F.greatest(last, through))

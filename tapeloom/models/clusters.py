@@ -10,7 +10,6 @@ from tapeloom.operators.bars import with_traded_return
 from tapeloom.workspace import materialize
 
 TRAITS = ["mean_return", "std_return", "log_volume"]
-SYMBOLS_PER_PARTITION = 250_000
 
 
 def symbol_traits(bars: DataFrame, min_returns: int = 30) -> DataFrame:
@@ -29,8 +28,8 @@ def symbol_traits(bars: DataFrame, min_returns: int = 30) -> DataFrame:
     )
 
 
-def with_clusters(traits: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """Add a `cluster_id` by k-means over the standardised traits."""
+def with_clusters(traits: DataFrame, clusters: int = 5, seed: int = 1, tasks: int = 16) -> DataFrame:
+    """Add a `cluster_id` by k-means over the standardised traits, fitted in `tasks` parts."""
     traits = materialize(traits, "traits")
     count, *scales = traits.agg(F.count("*"), *[F.array(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
     if count < 2:
@@ -40,6 +39,6 @@ def with_clusters(traits: DataFrame, clusters: int = 5, seed: int = 1) -> DataFr
         for name, (mean, spread) in zip(TRAITS, scales)
     ]
     # Starting points are drawn partition by partition, so a layout that depends on the symbols alone repeats them.
-    layout = traits.repartition(1 + count // SYMBOLS_PER_PARTITION, "symbol").sortWithinPartitions("symbol")
+    layout = traits.repartition(tasks, "symbol").sortWithinPartitions("symbol")
     points = layout.withColumn("features", array_to_vector(F.array(*scores)))
     return KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points).transform(points).drop("features")

@@ -2,19 +2,14 @@
 
 from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.text import or_empty, tokens
+from tapeloom.functions.text import or_empty, title_digest, tokens
+from tapeloom.operators.skew import balanced_join
 
 WEIGHT_COLUMNS = {"Negative": "w_negative", "Neutral": "w_neutral", "Positive": "w_positive"}
 
-# Up to this many tokens, a few megabytes, the vocabulary travels with the tasks.
-SHIPPED_TOKENS = 50_000
-
 
 class TokenWeightModel:
     """Each occurrence of a token adds its weights to the class logits.
@@ -23,58 +18,18 @@ class TokenWeightModel:
     stands in for, the model is defined on a title's first `max_tokens` tokens.
     """
 
-    def __init__(
-        self,
-        weights: DataFrame,
-        columns: Mapping[str, str] = WEIGHT_COLUMNS,
-        max_tokens: int = 512,
-        shipped_tokens: int = SHIPPED_TOKENS,
-    ):
+    def __init__(self, weights: DataFrame, columns: Mapping[str, str] = WEIGHT_COLUMNS, max_tokens: int = 512):
         self.labels = tuple(columns)
         self.weights = weights.select("token", *columns.values())
         self.max_tokens = max_tokens
-        head = self.weights.limit(shipped_tokens + 1).toArrow()
-        self._vocabulary = head if len(head) <= shipped_tokens else None
 
     def with_logits(self, titled: DataFrame) -> DataFrame:
-        """Add `logits`. A small vocabulary needs no shuffle and works on streams; a large one is joined."""
-        words = F.slice(tokens(or_empty(F.col("title"))), 1, self.max_tokens)
-        if self._vocabulary is None:
-            return self._joined(titled, words)
-        return titled.withColumn("logits", _summed_weights(words, self._vocabulary))
-
-    def _joined(self, titled: DataFrame, words: Column) -> DataFrame:
+        """Add `logits`. Each distinct title is scored once, by a join, so the vocabulary may be of any size."""
+        title = or_empty(F.col("title"))
+        keyed = titled.withColumn("_digest", title_digest(title))
+        titles = keyed.groupBy("_digest").agg(F.first("title").alias("title"))
+        words = titles.select("_digest", F.explode_outer(F.slice(tokens(title), 1, self.max_tokens)).alias("token"))
+        weighed = balanced_join(words, self.weights, ["token"], "_digest", "left")
         sums = [F.coalesce(F.sum(name), F.lit(0.0)) for name in self.weights.columns[1:]]
-        digest = F.unhex(F.sha2(or_empty(F.col("title")), 256))
-        logits = (
-            titled.select(or_empty(F.col("title")).alias("title"))
-            .distinct()
-            .withColumn("_digest", digest)
-            .select("_digest", F.explode_outer(words).alias("token"))
-            .join(self.weights, "token", "left")
-            .groupBy("_digest")
-            .agg(F.array(*sums).alias("logits"))
-        )
-        return titled.withColumn("_digest", digest).join(logits, "_digest").drop("_digest")
-
-
-def _summed_weights(words: Column, vocabulary: pa.Table) -> Column:
-    """One hash lookup per token and batch. A map literal would be searched from end to end for every token."""
-    known = vocabulary["token"].combine_chunks()
-    # Unknown tokens are sent to an extra weight of zero.
-    class_weights = [np.append(column.to_numpy(), 0.0) for column in vocabulary.columns[1:]]
-
-    @F.arrow_udf("array<double>")
-    def logits(titles: pa.Array) -> pa.Array:
-        entries = pc.index_in(pc.list_flatten(titles), known).fill_null(len(known)).to_numpy()
-        owners = np.repeat(np.arange(len(titles)), pc.list_value_length(titles).to_numpy())
-        sums = [np.bincount(owners, weights[entries], len(titles)) for weights in class_weights]
-        return _as_rows(np.column_stack(sums))
-
-    return logits(words)
-
-
-def _as_rows(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as an Arrow array of lists of doubles."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())
+        logits = weighed.groupBy("_digest").agg(F.array(*sums).alias("logits"))
+        return balanced_join(keyed, logits, ["_digest"], F.struct(*titled.columns), "left").drop("_digest")

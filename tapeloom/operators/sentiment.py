@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tapeloom.functions.tones import TONES, signed_sentiment, tone_counts, top_class, top_probability
 from tapeloom.functions.windows import symbol_days
 from tapeloom.operators.days import over_trailing_days
-from tapeloom.operators.phrases import tag_companies
+from tapeloom.operators.phrases import company_mentions
+from tapeloom.workspace import materialize
 
 
 class SentimentModel(Protocol):
@@ -36,10 +37,15 @@ def with_sentiment(titled: DataFrame, model: SentimentModel) -> DataFrame:
 
 
 def symbol_sentiment(stories: DataFrame, listings: DataFrame, model: SentimentModel) -> DataFrame:
-    """Story counts and mean sentiment per company and day. A story counts once for each company it names."""
-    scored = with_sentiment(stories, model).drop("probability")
+    """Story counts and mean sentiment per company and day. A story counts once for each company it names.
+
+    Stories are tagged first, so the model never sees those that name none.
+    """
+    mentions = company_mentions(stories.select("article_id", "title"), listings)
+    named = mentions.groupBy("article_id").agg(F.collect_set("symbol").alias("symbols"))
     return (
-        tag_companies(scored, listings)
+        with_sentiment(materialize(stories.join(named, "article_id"), "company-stories"), model)
+        .withColumn("symbol", F.explode("symbols"))
         .groupBy("symbol", "news_date")
         .agg(
             F.count("*").alias("headline_count"),

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.functions.numbers import price_move
-from tapeloom.functions.times import day_start, is_recent, parse_date, utc_day
+from tapeloom.functions.times import HOUR_SECONDS, day_start, is_recent, parse_date, utc_day
 from tapeloom.functions.tones import tone_counts
 from tapeloom.jobs.news import add_titles
 from tapeloom.operators.sentiment import SentimentModel, with_sentiment
 from tapeloom.streaming.store import SESSIONS, StreamStore
+from tapeloom.workspace import cached
 
 # An article counts until the end of the day after it was published, so it is always less than 48 hours late.
 ARTICLE_LATENESS = "49 hours"
@@ -36,18 +37,39 @@ def live_articles(headlines: DataFrame, *columns: str) -> DataFrame:
 
 
 def start_hourly_sentiment(headlines: DataFrame, model: SentimentModel, store: StreamStore) -> StreamingQuery:
-    """Keep headline counts and mean sentiment per feed and hour. Open hours are revised as articles come."""
-    hours = (
-        with_sentiment(live_articles(headlines, "provider_rank", "title"), model)
-        .groupBy("provider_rank", F.window("published", "1 hour"))
-        .agg(
-            F.count("*").alias("headline_count"),
-            *tone_counts("Negative", "Positive"),
-            F.avg("sentiment").alias("mean_sentiment"),
-        )
-        .withColumn("hour_start", F.col("window.start"))
+    """Keep headline counts and mean sentiment per feed and hour. Open hours are revised as articles come.
+
+    Each batch is scored as a plain table, so any model will do, and is added to the stored hours. An hour names the
+    last batch in it, and a repeated batch therefore adds nothing.
+    """
+    table, counts = store.hourly_sentiment(), ["headline_count", "negative_count", "positive_count"]
+    pooled_mean = F.sum(F.col("mean_sentiment") * F.col("headline_count")) / F.sum("headline_count")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(_hourly_counts(with_sentiment(batch, model))) as hours:
+            stored = table.around(hours).join(hours, table.keys, "left_semi")
+            table.upsert(
+                hours.unionByName(stored, allowMissingColumns=True)
+                .groupBy(*table.keys)
+                .agg(
+                    *[F.sum(name).alias(name) for name in counts],
+                    pooled_mean.alias("mean_sentiment"),
+                    F.max("batch_id").eqNullSafe(batch_id).alias("is_repeat"),
+                )
+                .where(~F.col("is_repeat"))
+                .withColumn("batch_id", F.lit(batch_id))
+            )
+
+    return store.each_numbered_batch("hourly_sentiment", live_articles(headlines, "provider_rank", "title"), add)
+
+
+def _hourly_counts(scored: DataFrame) -> DataFrame:
+    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("published") / HOUR_SECONDS) * HOUR_SECONDS)
+    return scored.groupBy("provider_rank", hour_start.alias("hour_start")).agg(
+        F.count("*").alias("headline_count"),
+        *tone_counts("Negative", "Positive"),
+        F.avg("sentiment").alias("mean_sentiment"),
     )
-    return store.each_batch("hourly_sentiment", hours, store.hourly_sentiment().upsert)
 
 
 def start_news_sessions(headlines: DataFrame, store: StreamStore, gap: str = "2 hours") -> StreamingQuery:
@@ -66,12 +88,22 @@ def start_news_sessions(headlines: DataFrame, store: StreamStore, gap: str = "2
 
 
 def publish_sessions(store: StreamStore) -> DataFrame:
-    """Write the sessions that the stopped stream still holds open to their own table, and return all sessions."""
+    """Write the sessions that the stream still holds open to their own table, and return all sessions."""
     state = store.spark.read.format("statestore").load(store.checkpoint("news_sessions"))
     still_open = store.open_sessions().replace(_session_rows(state.select("value.*").drop("session_window")))
     return store.appended("news_sessions", SESSIONS).union(still_open)
 
 
+def keep_publishing_sessions(query: StreamingQuery, store: StreamStore, poll_seconds: float = 5) -> None:
+    """Publish the open sessions whenever the running `query` has finished another batch, and once more when it ends."""
+    published = None
+    while not query.awaitTermination(poll_seconds):
+        if query.lastProgress and query.lastProgress.stateOperators and query.lastProgress.batchId != published:
+            published = query.lastProgress.batchId
+            publish_sessions(store)
+    publish_sessions(store)
+
+
 def _session_rows(aggregates: DataFrame) -> DataFrame:
     named = aggregates.toDF("ticker", "first_published", "last_published", "headline_count", "feeds")
     return named.withColumn("feed_count", F.bit_count("feeds").cast("long")).drop("feeds")

@@ -23,10 +23,11 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A busy ticker then shuffles its sessions, not its articles.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Open sessions are published too, so no result needs a batch that only moves the watermark.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A stream that catches up and stops publishes its open sessions too, so it needs no batch just to move the watermark.
+CATCH_UP_DEFAULTS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 # On a local disk, the default manager starts several processes for each checkpoint file that it renames.
 LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -63,10 +64,10 @@ class StreamStore(Store):
         return self._table("running_pcr", schema, SYMBOL_DAY)
 
     def hourly_sentiment(self) -> Table:
-        """Headline counts and mean sentiment per feed and hour of publication."""
+        """Headline counts and mean sentiment per feed and hour of publication, and the last batch in them."""
         schema = """
             provider_rank int, hour_start timestamp, headline_count bigint, negative_count bigint,
-            positive_count bigint, mean_sentiment double"""
+            positive_count bigint, mean_sentiment double, batch_id bigint"""
         return self._table("hourly_sentiment", schema, ["provider_rank", "hour_start"])
 
     def open_sessions(self) -> Table:
@@ -79,11 +80,11 @@ class StreamStore(Store):
 
     def each_batch(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], object]) -> StreamingQuery:
         """Hand the new or updated `rows` of each micro-batch to `apply`, which must be safe to repeat."""
+        return self.each_numbered_batch(name, rows, lambda batch, _batch_id: apply(batch))
 
-        def run(batch: DataFrame, _batch_id: int) -> None:
-            apply(batch)
-
-        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(run))
+    def each_numbered_batch(self, name: str, rows: DataFrame, apply: Callable[..., object]) -> StreamingQuery:
+        """Like `each_batch`, but `apply` also gets the batch's number, which is the same when a batch is repeated."""
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(apply))
 
     def append_to(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append final `rows` to the Parquet folder `name`. Spark's file sink commits each batch exactly once."""
@@ -96,5 +97,6 @@ class StreamStore(Store):
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         disk = LOCAL_DISK_DEFAULTS if is_local(self.spark, self.folder) else {}
-        with using_defaults(self.spark, STREAM_DEFAULTS | disk | partition_defaults(self.spark)):
+        ending = {} if self.interval else CATCH_UP_DEFAULTS
+        with using_defaults(self.spark, STREAM_DEFAULTS | disk | ending | partition_defaults(self.spark)):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(name)).start()

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tapeloom.models.classifier import HeadlineClassifier
 from tapeloom.models.pretrained import PretrainedModel, predict_logits
-from tapeloom.models.token_weights import SHIPPED_TOKENS, TokenWeightModel
+from tapeloom.models.token_weights import TokenWeightModel
 from tapeloom.operators.entity_sentiment import company_sentiment
 from tapeloom.operators.phrases import tag_companies
 from tapeloom.operators.sentiment import judged, with_sentiment
@@ -38,11 +38,12 @@ def test_aliases_match_whole_words_anywhere_in_a_title(spark):
     assert tags == [(1, "AB", 1), (1, "NO", 1), (2, "AB", 20_000)]
 
 
-@pytest.mark.parametrize("shipped_tokens", [SHIPPED_TOKENS, 2])
-def test_a_shipped_and_a_joined_vocabulary_score_alike(spark, weights, shipped_tokens):
+@pytest.mark.parametrize("session", ["spark", "no_broadcasts"])
+def test_a_broadcast_and_a_shuffled_vocabulary_score_alike(request, weights, session):
+    spark = request.getfixturevalue(session)
     expected = [("WINS", 1.0), ("WINS", 1.0), ("loses, wins, loses", -1.0), ("wins loses", -0.5), ("meets", 0.0)]
     expected += [(None, -0.333), ("", -0.333), ("x " * 511 + "wins", 1.0), ("x " * 512 + "wins", -0.333)]
-    model = TokenWeightModel(weights, shipped_tokens=shipped_tokens)
+    model = TokenWeightModel(spark.createDataFrame(weights.toArrow()))
     scored = with_sentiment(titled(spark, *[title for title, _ in expected]), model)
     assert values(scored, "article_id", "title", "sentiment") == [(n, *case) for n, case in enumerate(expected)]
 

@@ -109,6 +109,39 @@ def test_the_latest_possible_article_still_revises_its_hour(streams, store, tmp_
     assert hours == [(moment(0), 2, 1), (moment(1, 23), 1, 0)]
 
 
+@pytest.mark.parametrize("after_write", [False, True])
+def test_hours_equal_batch_scores_with_a_large_model_and_a_stop(no_broadcasts, tmp_path, after_write):
+    land(tmp_path, "model_weights", [(f"w{number}", number % 3 / 2, 0.6, number % 5 / 4) for number in range(60_000)])
+    inputs, store = Inputs(no_broadcasts, str(tmp_path)), StreamStore(no_broadcasts, str(tmp_path / "store"))
+    articles = [headline(n, moment(0, n % 2), moment(0, 5), title=f"w{n} w{59_999 - n}") for n in range(20)]
+    land(tmp_path, "headlines", articles[:9])
+    with stopped_at(store.hourly_sentiment(), after_write):
+        Streams(inputs, inputs, store).hourly_sentiment().awaitTermination()
+    land(tmp_path, "headlines", articles[9:])
+    Streams(inputs, inputs, store).hourly_sentiment().awaitTermination()
+    scored = QUERIES["score_headlines"](no_broadcasts, inputs.folder)
+    scores = [score for _, score in values(scored, "article_id", "sentiment")]
+    assert values(store.hourly_sentiment().read(), "hour_start", "headline_count", "mean_sentiment") == [
+        (moment(0, hour), 10, pytest.approx(sum(scores[hour::2]) / 10)) for hour in (0, 1)
+    ]
+
+
+def test_a_running_stream_publishes_closed_and_open_sessions(spark, streams, store, tmp_path, monkeypatch):
+    land(tmp_path, "headlines", [headline(1, moment(0), moment(0)), headline(2, moment(9), moment(9))])
+    running = StreamStore(spark, store.folder, "100 milliseconds")
+    query = Streams(streams.landing, streams.static, running).news_sessions()
+    query.processAllAvailable()
+    publish, while_running = news.publish_sessions, []
+
+    def publish_and_stop(target: StreamStore) -> None:
+        while_running.append((query.isActive, publish(target).count(), target.open_sessions().read().count()))
+        query.stop()
+
+    monkeypatch.setattr(news, "publish_sessions", publish_and_stop)
+    news.keep_publishing_sessions(query, running, poll_seconds=0.1)
+    assert while_running[0] == (True, 2, 1)
+
+
 def test_a_late_article_joins_two_sessions_and_open_ones_are_reported(streams, store, tmp_path):
     deliveries = [
         [headline(1, moment(0), moment(0)), headline(2, moment(0, 4), moment(0, 4), feed=2)],
