@@ -3,18 +3,40 @@
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full URIs of the paths that match a Hadoop glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
+    file_system, path = locate(spark, pattern)
+    matches = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    # One call fetches all names. A call for each would take a second for a few thousand.
+    return sorted(_as_sequence(spark, matches).mkString("\0").split("\0")) if matches else []
+
+
+def read_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Every file of `folder` as (path, content, version). The version changes when a file is replaced.
+
+    `options` are those of Spark's file sources. The content is read only if a query uses it.
+    """
+    files = spark.read.format("binaryFile").options(**options).load(folder)
+    filled = files.select("path", "content", F.xxhash64("modificationTime", "length").alias("version"))
+    # Spark gives no row for a file of length zero, but has it in its listing, which is used where it lies in the JVM.
+    listing = _as_sequence(spark, files._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    listed = DataFrame(uris, spark).select(percent_decoded(F.regexp_replace("value", ":///", ":/")).alias("path"))
+    return filled.union(listed.join(filled, "path", "left_anti").select("path", F.lit(b""), F.lit(0)))
+
+
+def percent_decoded(text: Column) -> Column:
+    """A part of a URI with its percent escapes undone. A plus sign stands for itself."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether `path` lies on a local or mounted disk rather than on a distributed or object store."""
-    return _locate(spark, path)[0].getScheme() == "file"
+    return locate(spark, path)[0].getScheme() == "file"
 
 
 def read_file(uri: str) -> bytes:
@@ -24,6 +46,11 @@ def read_file(uri: str) -> bytes:
         return stream.read()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds `path`, and the path as Hadoop's object."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _as_sequence(spark: SparkSession, java_array):
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array)

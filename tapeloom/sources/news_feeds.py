@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.barriers import evaluated_once
 from tapeloom.functions.text import or_empty
 from tapeloom.functions.times import from_epoch_seconds, parse_instant, utc_day
-from tapeloom.sources.payloads import document, failure_reason, parse_payload
+from tapeloom.sources.payloads import TEXT, document, failure_reason, is_text, parse_payload
 
 
 @dataclass(frozen=True)
@@ -27,18 +27,27 @@ class Feed:
     @property
     def shape(self) -> str:
         """The DDL type of a payload."""
-        time_type = "string" if self.time_format else "bigint"
-        items = f"array<struct<{self.title_field}: string, {self.time_field}: {time_type}>>"
+        time_type = TEXT if self.time_format else "bigint"
+        items = f"array<struct<{self.title_field}: {TEXT}, {self.time_field}: {time_type}>>"
         return f"struct<{self.list_field}: {items}>" if self.list_field else items
 
-    def articles(self, payload: Column) -> Column:
-        """The articles of a parsed payload, as an array of (title, published)."""
-        return F.transform(payload[self.list_field] if self.list_field else payload, self._article)
+    def content(self, body: Column) -> Column:
+        """Whether a parsed payload is `readable`, and its `articles` as (title, published). Null without a `body`."""
+        items = body[self.list_field] if self.list_field else body
+        titles = items[self.title_field]
+        texts = F.concat(titles, items[self.time_field]) if self.time_format else titles
+        readable = F.coalesce(F.forall(texts, is_text), F.lit(True)).alias("readable")
+        return F.when(body.isNotNull(), F.struct(readable, F.transform(items, self._article).alias("articles")))
 
     def _article(self, item: Column) -> Column:
-        time = item[self.time_field]
-        published = parse_instant(time, self.time_format) if self.time_format else from_epoch_seconds(time)
-        return F.struct(or_empty(item[self.title_field]).alias("title"), published.alias("published"))
+        title = or_empty(item[self.title_field].cast("string"))
+        return F.struct(title.alias("title"), self._published(item[self.time_field]).alias("published"))
+
+    def _published(self, time: Column) -> Column:
+        if not self.time_format:
+            return from_epoch_seconds(time)
+        # Spark would match the format's literal T and Z in either case.
+        return F.when(~time.cast("string").rlike("[tz]"), parse_instant(time.cast("string"), self.time_format))
 
 
 # The feeds' field names and time formats, in their order of precedence.
@@ -54,21 +63,17 @@ SEARCH_FEED_LIMIT = 50
 def parse_feeds(responses: DataFrame) -> DataFrame:
     """One row per distinct response with its array of `articles`. Each is parsed once, by its feed's schema.
 
-    A response without articles has a `reason` and keeps its payload, so it can be quarantined.
+    A response without articles has a `reason` and keeps its payload, so it can be quarantined. No other payload
+    leaves the task that reads it: repeats are dropped after parsing.
     """
-    parsed = {
-        f"feed_{feed.rank}": F.when(F.col("provider_rank") == feed.rank, parse_payload(F.col("payload"), feed.shape))
-        for feed in FEEDS
-    }
-    payloads = [document(F.col(name)) for name in parsed]
-    listed = F.struct(
-        F.greatest(*[payload.isNotNull() for payload in payloads]).alias("readable"),
-        F.coalesce(*[feed.articles(payload) for feed, payload in zip(FEEDS, payloads)]).alias("articles"),
-    )
+    payload, rank = F.col("payload"), F.col("provider_rank")
+    feeds = {f"feed_{feed.rank}": feed for feed in FEEDS}
+    parsed = {name: F.when(rank == feed.rank, parse_payload(payload, feed.shape)) for name, feed in feeds.items()}
+    listed = F.coalesce(*[feed.content(F.col(name)) for name, feed in feeds.items()])
     usable = F.col("reason").isNull()
     return (
-        responses.dropDuplicates(["response_id"])
-        .withColumns(parsed)
+        responses.withColumns(parsed)
+        .withColumns({name: document(F.col(name), payload, feed.shape) for name, feed in feeds.items()})
         .withColumn("feed", evaluated_once(listed))
         .withColumn("reason", failure_reason(F.col("feed.readable"), F.col("feed.articles")))
         .select(
@@ -78,8 +83,9 @@ def parse_feeds(responses: DataFrame) -> DataFrame:
             "ticker",
             "reason",
             F.when(usable, F.col("feed.articles")).alias("articles"),
-            F.when(~usable, F.col("payload")).alias("payload"),
+            F.when(~usable, payload).alias("payload"),
         )
+        .dropDuplicates(["response_id"])
     )
 
 

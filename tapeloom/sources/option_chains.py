@@ -10,13 +10,14 @@ from tapeloom.functions.barriers import evaluated_once
 from tapeloom.functions.numbers import finite
 from tapeloom.functions.times import parse_date
 from tapeloom.operators.legs import CALL, PUT, STOCK_OPTION
-from tapeloom.sources.payloads import document, failure_reason, parse_payload
+from tapeloom.sources.payloads import TEXT, document, failure_reason, is_text, parse_payload
 
-# The exchange's JSON shape and the format of its expiry dates.
-LEG_FIELDS = {"strikePrice": "double", "expiryDate": "string", "openInterest": "bigint", "totalTradedVolume": "bigint"}
+# The exchange's JSON shape and the format of its expiry dates. A strike may hold anything, and is read as its text.
+LEG_FIELDS = {"strikePrice": "string", "expiryDate": TEXT, "openInterest": "bigint", "totalTradedVolume": "bigint"}
 LEG = f"struct<{', '.join(f'{name}: {kind}' for name, kind in LEG_FIELDS.items())}>"
-ITEM = f"struct<expiryDate: string, CE: {LEG}, PE: {LEG}>"
-CHAIN = f"struct<records: struct<expiryDates: array<string>, data: array<{ITEM}>>>"
+ITEM = f"struct<expiryDate: {TEXT}, CE: {LEG}, PE: {LEG}>"
+CHAIN = f"struct<records: struct<expiryDates: array<{TEXT}>, data: array<{ITEM}>>>"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 EXPIRY_FORMAT = "dd-MMM-yyyy"
 
 # The front expiry of a chain that lists none.
@@ -41,18 +42,22 @@ STAGING_CSV = {
 def parse_chains(responses: DataFrame) -> DataFrame:
     """One row per distinct response, with its `front_expiry` and its array of `legs`, call before put.
 
-    A response without usable legs has a `reason` and keeps its payload, so it can be quarantined.
+    A response without usable legs has a `reason` and keeps its payload, so it can be quarantined. No other payload
+    leaves the task that reads it: repeats are dropped after parsing.
     """
-    chain = document(F.col("parsed"))
+    payload, expiries, items = F.col("payload"), F.col("body.records.expiryDates"), F.col("body.records.data")
+    texts = [expiries, items["expiryDate"], items[CALL]["expiryDate"], items[PUT]["expiryDate"]]
+    well_typed = [F.coalesce(F.forall(each, is_text), F.lit(True)) for each in texts]
+    front_expiry = F.coalesce(F.get(expiries, 0).cast("string"), F.lit(NO_EXPIRY))
     listed = F.struct(
-        chain.isNotNull().alias("readable"),
-        F.coalesce(F.get(chain["records"]["expiryDates"], 0), F.lit(NO_EXPIRY)).alias("front_expiry"),
-        F.flatten(F.transform(chain["records"]["data"], _item_legs)).alias("legs"),
+        F.least(F.col("body").isNotNull(), *well_typed).alias("readable"),
+        F.flatten(F.transform(items, _item_legs)).alias("legs"),
     )
     usable = F.col("reason").isNull()
     return (
-        responses.dropDuplicates(["response_id"])
-        .withColumn("parsed", parse_payload(F.col("payload"), CHAIN))
+        responses.withColumn("parsed", parse_payload(payload, CHAIN))
+        .withColumn("body", document(F.col("parsed"), payload, CHAIN))
+        .withColumn("front_expiry", front_expiry)
         .withColumn("chain", evaluated_once(listed))
         .withColumn("reason", failure_reason(F.col("chain.readable"), F.col("chain.legs")))
         .select(
@@ -60,10 +65,11 @@ def parse_chains(responses: DataFrame) -> DataFrame:
             "run_date",
             "symbol",
             "reason",
-            "chain.front_expiry",
+            "front_expiry",
             F.when(usable, F.col("chain.legs")).alias("legs"),
-            F.when(~usable, F.col("payload")).alias("payload"),
+            F.when(~usable, payload).alias("payload"),
         )
+        .dropDuplicates(["response_id"])
     )
 
 
@@ -80,12 +86,12 @@ def chain_legs(chains: DataFrame) -> DataFrame:
         F.col("run_date").alias("trade_date"),
         F.lit(STOCK_OPTION).alias("instrument"),
         "leg.option_type",
-        finite(F.col("leg.quote.strikePrice")).alias("strike"),
-        parse_date(F.col("leg.quote.expiryDate"), EXPIRY_FORMAT).alias("expiry_date"),
-        F.coalesce("leg.quote.openInterest", F.lit(0)).alias("open_interest"),
-        F.coalesce("leg.quote.totalTradedVolume", F.lit(0)).alias("volume"),
+        finite(F.when(F.col("leg.strike").rlike(JSON_NUMBER), F.col("leg.strike").try_cast("double"))).alias("strike"),
+        parse_date(F.col("leg.expiry"), EXPIRY_FORMAT).alias("expiry_date"),
+        F.coalesce("leg.open_interest", F.lit(0)).alias("open_interest"),
+        F.coalesce("leg.volume", F.lit(0)).alias("volume"),
         "front_expiry",
-        F.col("leg.listed_under").eqNullSafe(F.col("front_expiry")).alias("in_front_expiry"),
+        "leg.in_front_expiry",
     )
 
 
@@ -108,8 +114,18 @@ def stage_legs(legs: DataFrame, path: str) -> DataFrame:
 
 
 def _item_legs(item: Column) -> Column:
-    sides = [
-        F.struct(F.lit(side).alias("option_type"), item["expiryDate"].alias("listed_under"), item[side].alias("quote"))
-        for side in (CALL, PUT)
-    ]
-    return F.filter(F.array(*sides), lambda leg: reduce(or_, [leg["quote"][name].isNotNull() for name in LEG_FIELDS]))
+    def leg(side: str) -> Column:
+        quote = item[side]
+        return F.struct(
+            F.lit(side).alias("option_type"),
+            item["expiryDate"].cast("string").eqNullSafe(F.col("front_expiry")).alias("in_front_expiry"),
+            quote["strikePrice"].alias("strike"),
+            quote["expiryDate"].cast("string").alias("expiry"),
+            quote["openInterest"].alias("open_interest"),
+            quote["totalTradedVolume"].alias("volume"),
+        )
+
+    def is_quoted(listed: Column) -> Column:
+        return reduce(or_, [listed[name].isNotNull() for name in ("strike", "expiry", "open_interest", "volume")])
+
+    return F.filter(F.array(leg(CALL), leg(PUT)), is_quoted)

@@ -9,21 +9,33 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The type to declare for a JSON string. Spark's own string type would take any value as its text.
+TEXT = "variant"
+
 
 def parse_payload(payload: Column, shape: str) -> Column:
-    """Parse `payload` with the DDL type `shape`. Pass the result to `document`.
+    """Parse `payload` with the DDL type `shape`, a struct or an array of structs. Pass the result to `document`.
 
-    On its own, `from_json` stops reading after the first value and takes an object where an array is
-    declared. Parsing the payload as the only element of an enclosing list makes errors of both.
+    On its own, `from_json` stops reading after the first value and takes an object where an array is declared. So
+    the payload is parsed as an element of a list, between two seals that hold its hash. They are found in their
+    places only around exactly one whole value, and no payload can bring its own.
     """
-    enclosed = F.concat(F.lit('{"values":['), payload, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, f"values array<{shape}>, closed boolean, corrupt string", STRICT_JSON)
+    seal = F.format_string('[{"_seal":"%s"}]' if shape.startswith("array") else '{"_seal":"%s"}', _seal(payload))
+    enclosed = F.concat(F.lit('{"values":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
+    sealed_shape = shape.replace("struct<", "struct<_seal: string, ", 1)
+    return F.from_json(enclosed, f"values array<{sealed_shape}>, corrupt string", STRICT_JSON)
+
+
+def document(parsed: Column, payload: Column, shape: str) -> Column:
+    """The parsed document; null unless the whole `payload` was one JSON value of the declared `shape`."""
+    before, body, after = (F.get(parsed["values"], place) for place in range(3))
+    first, last = ((F.get(end, 0) if shape.startswith("array") else end)["_seal"] for end in (before, after))
+    return F.when(parsed["corrupt"].isNull() & (first == last) & (last == _seal(payload)), body)
 
 
-def document(parsed: Column) -> Column:
-    """The parsed document; null unless the whole payload was one JSON value of the declared shape."""
-    whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-    return F.when(whole, F.get(parsed["values"], 0))
+def is_text(field: Column) -> Column:
+    """Whether a field declared as `TEXT` is a JSON string, null or absent."""
+    return F.coalesce(F.schema_of_variant(field).isin("STRING", "VOID"), F.lit(True))
 
 
 def failure_reason(readable: Column, items: Column) -> Column:
@@ -31,6 +43,10 @@ def failure_reason(readable: Column, items: Column) -> Column:
     return (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
         .when(F.col("payload").isNull() | (F.col("payload") == ""), "empty_payload")
-        .when(~readable, "bad_json")
+        .when(~readable.eqNullSafe(True), "bad_json")
         .when(items.isNull() | (F.size(items) == 0), "no_rows")
     )
+
+
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")

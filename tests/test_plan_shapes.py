@@ -10,6 +10,8 @@ from tapeloom.operators.indicators import with_all_features
 from tapeloom.operators.loads import extend_series
 from tapeloom.plans.catalog import QUERIES
 from tapeloom.plans.common import clean_bars, read, read_all
+from tapeloom.sources.news_feeds import parse_feeds
+from tapeloom.sources.option_chains import parse_chains
 from tapeloom.workspace import fresh_folder, shared_folder
 
 
@@ -44,7 +46,6 @@ def test_merging_downloads_costs_the_features_no_further_shuffle(spark, tiny_dir
     ("name", "count"),
     [
         ("price_levels", 1),
-        ("score_headlines", 1),
         ("ingest_news_feeds", 1),
         ("volume_pcr_by_expiry", 1),
         ("adx_trend", 2),
@@ -83,6 +84,32 @@ def test_each_payload_is_parsed_once(plan):
     assert plan("ingest_news_feeds", "formatted").count("from_json(") == 3
 
 
+@pytest.mark.parametrize(("parse", "table"), [(parse_chains, "option_chains"), (parse_feeds, "news_responses")])
+def test_payloads_are_parsed_before_their_only_shuffle(spark, tiny_dir, plan, parse, table):
+    text = plan(parse(read(spark, tiny_dir, table)), "formatted")
+    raw_payload = re.search(r"Scan parquet \nOutput .*(payload#\d+)", text)[1]
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", text)
+    assert not re.search(rf"{raw_payload}\b", shuffled)
+
+
+@pytest.mark.parametrize(
+    ("name", "hot_keys", "raw_column"),
+    [
+        ("open_interest_change", {"symbol", "trade_date"}, "strike"),
+        ("pcr_by_moneyness", {"symbol", "trade_date"}, "strike"),
+        ("pcr_by_strike", {"symbol", "trade_date"}, "strike"),
+        ("approx_traded_contracts", {"symbol"}, "strike"),
+        ("tag_entities", {"_first", "phrase", "_length"}, "article_id"),
+        ("score_headlines", {"token"}, "_digest"),
+    ],
+)
+def test_no_busy_key_gathers_its_rows_without_broadcasts(no_broadcasts, tiny_dir, plan, name, hot_keys, raw_column):
+    text = plan(QUERIES[name](no_broadcasts, tiny_dir), "formatted")
+    exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning(.*)", text)
+    keys = [set(re.findall(r"(\w+)#", by)) for columns, by in exchanges if re.search(rf"\b{raw_column}#", columns)]
+    assert keys and not [each for each in keys if each <= hot_keys]
+
+
 def test_a_filter_on_one_symbol_reaches_the_files_of_an_upserted_table(spark, tiny_dir, store, plan):
     apply_corrections(*read_all(spark, tiny_dir, "bar_history", "vendor_bars", "listings"), store)
     text = plan(store.bars().read_symbol("A"), "formatted")

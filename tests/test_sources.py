@@ -1,5 +1,6 @@
 """Reading landed data. The broken payloads and archives are made up for the tests."""
 
+import io
 import json
 import zipfile
 from datetime import date
@@ -15,6 +16,8 @@ from tapeloom.sources.archives import (
     skipped_archives,
     unpack_archives,
 )
+from tapeloom.sources.bar_files import read_bar_files
+from tapeloom.sources.csv_files import CsvFile
 from tapeloom.sources.inputs import InputError, Inputs
 from tapeloom.sources.news_feeds import capped_articles, failed_feeds, feed_articles, parse_feeds
 from tapeloom.sources.option_chains import chain_legs, failed_chains, parse_chains, stage_legs
@@ -69,6 +72,38 @@ def test_a_payload_must_be_one_whole_json_value_of_the_declared_shape(spark):
     assert values(chain_legs(parsed), "response_id") == [len(reasons)] * 2
 
 
+def test_strings_must_be_strings_and_nothing_may_follow_the_payload(spark):
+    articles = [
+        '{"results":[{"title":{"a":1}}]}',
+        '{"results":[{"title":"x"},{"title":123}]}',
+        '{"results":[{"title":"x","pubDate":true}]}',
+        '{"results":[{"title":"x"}]}],"closed":true} <html>',
+        '{"results":[{"title":"x"}]},{"_seal":"guess"}]} <html>',
+        '{"results":[{"title":"x"}]}],"other":[1',
+        '{}],"values":[{"results":[{"title":"x"}]}',
+    ]
+    parsed = feeds(spark, *[(0, payload) for payload in articles], (1, '[{"headline":["x"]}]'), (1, "[{}],[{}]"))
+    assert values(parsed, "reason") == ["bad_json"] * (len(articles) + 2)
+
+    sound = chain({100: (1, 2)})
+    expiries = [sound.replace('["30-Jan-2025"]', '[{"x":1}]'), sound.replace('"30-Jan-2025", "openInterest', '5, "x')]
+    assert values(chains(spark, *expiries), "reason") == ["bad_json"] * 2
+
+
+def test_an_unreadable_strike_costs_only_that_strike(spark):
+    readable = {"12.5": 12.5, '"1e2"': 100.0, "7": 7.0, '"-0.5"': -0.5}
+    strikes = readable | dict.fromkeys(['"-"', '" 5"', '"5d"', '"NaN"', "1e999", "true", '{"a":1}', "[5]"])
+    items = ",".join(f'{{"CE":{{"strikePrice":{text}}}}}' for text in strikes)
+    legs = chain_legs(chains(spark, f'{{"records":{{"data":[{items}]}}}}'))
+    assert values(legs, "leg_no", "strike") == list(enumerate(strikes.values()))
+
+
+def test_the_letters_in_a_time_must_be_capitals(spark):
+    times = ["2025-01-06t01:00:00z", "2025-01-06T01:00:00z", "2025-01-06T01:00:00Z"]
+    parsed = feeds(spark, (2, json.dumps({"articles": [{"publishedAt": time} for time in times]})))
+    assert values(feed_articles(parsed), "item_no", "published") == [(0, None), (1, None), (2, moment(0, 1))]
+
+
 def test_an_error_status_rejects_even_a_sound_payload(spark):
     payload = chain({100: (1, 2)})
     responses = [(1, day(0), "A", 403, payload), (2, day(0), "A", None, payload)]
@@ -151,3 +186,32 @@ def test_a_folder_of_archives_gives_lines_or_reasons(spark, tmp_path):
     reasons = ["missing_columns", "bad_zip", "bad_zip", "bad_zip", "bad_name", "bad_name"]
     assert values(skipped_archives(unpacked), "file_name", "reason") == list(zip(list(files)[2:], reasons))
     assert values(landed_reports(archives), "series", "trade_date") == [("00001", day(n)) for n in range(6)]
+
+
+def test_ragged_lines_keep_their_place_and_bad_bytes_are_replaced():
+    file = CsvFile(io.BytesIO(b'\na,b\n1,"x\ny"\n\n2\n  \n3,\xff,extra\n4,z\n5'))
+    assert file.header == ["a", "b"]
+    assert file.columns([1, 0], "ba").to_pydict() == {"b": ["x\ny", None, "\ufffd", "z", None], "a": list("12345")}
+
+
+def test_each_price_file_has_its_own_header_and_its_own_fate(spark, tmp_path):
+    files = {
+        "A.csv": b"Date,Open,High,Low,Close,Volume\n2025-01-06,1,1,1,2,7\n",
+        "B.NS.csv": b"rsi,VOLUME,close,low,high,open,date\n,8,3,1,1,1,2025-01-07\n",
+        "C.csv": b"Date,Open,High,Low,Close,Volume\n",
+        "D 100%.csv": b"",
+        "E.csv": b"Open,High,Low,Close,Volume\n1,1,1,1,1\n",
+        "F.csv": b"Date,Close\n2025-01-06,1\n",
+        "G.csv": zipped("a workbook by mistake"),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    assert values(read_bar_files(spark, str(tmp_path)), "symbol", "status", "close_price") == [
+        ("A", "imported", 2.0),
+        ("B", "imported", 3.0),
+        ("C", "empty", None),
+        ("D 100%", "empty", None),
+        ("E", "no_date_column", None),
+        ("F", "missing_columns", None),
+        ("G", "unreadable", None),
+    ]
