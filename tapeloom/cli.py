@@ -11,22 +11,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tapeloom.jobs.daily import DATASETS, run_daily
+from tapeloom.jobs.prices import import_files
 from tapeloom.models.pretrained import PretrainedModel
 from tapeloom.plans.catalog import QUERIES
+from tapeloom.plans.common import open_store
 from tapeloom.session import build_session
-from tapeloom.sources.bar_files import read_bar_files
 from tapeloom.sources.inputs import InputError, Inputs
 from tapeloom.streaming.catalog import STREAM_NAMES, Streams
-from tapeloom.streaming.news import publish_sessions
+from tapeloom.streaming.news import keep_publishing_sessions
 from tapeloom.streaming.store import StreamStore
 
 # The tables that grow by a load with every run or micro-batch.
 GROWING_TABLES = (
     "bar_features",
     "bars",
+    "bar_versions",
     "strike_pcr",
     "volume_pcr",
     "expiry_pcr",
+    "reported_ratios",
     "front_expiry_pcr",
     "news_sentiment",
     "latest_bars",
@@ -41,7 +44,9 @@ GROWING_TABLES = (
 QUERY_FLAGS = {
     "store_dir": "--store",
     "archive_dir": "--archive-dir",
+    "history_dir": "--history-dir",
     "model_dir": "--model-dir",
+    "as_of": "--as-of",
     "today": "--today",
     "test_from": "--test-from",
 }
@@ -77,9 +82,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     inputs = Inputs(spark, options.input)
     store = StreamStore(spark, options.output, options.interval)
     start = getattr(Streams(inputs, inputs, store, _model(spark, options)), options.name)
-    start().awaitTermination()
     if options.name == "news_sessions":
-        publish_sessions(store)
+        keep_publishing_sessions(start(), store)
+    else:
+        start().awaitTermination()
     return 0
 
 
@@ -116,7 +122,11 @@ def _query_mistake(options: argparse.Namespace) -> str | None:
 
 
 def _import_bars(spark: SparkSession, options: argparse.Namespace) -> int:
-    read_bar_files(spark, options.folder).write.parquet(Inputs(spark, options.input).path("bar_history"))
+    scratch = open_store(spark)
+    import_files(options.folder, scratch)
+    scratch.imported_bars().read().write.parquet(Inputs(spark, options.input).path("bar_history"))
+    for file in scratch.skipped_bar_files().read().toLocalIterator():
+        print(f"skipped {file.path}: {file.status}")
     return 0
 
 
@@ -157,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     query.add_argument("--store", dest="store_dir", help="the store folder, for queries that keep a table")
     query.add_argument("--archive-dir", help="the folder of zipped end-of-day reports")
+    query.add_argument("--history-dir", help="the folder of a history to import or adopt")
+    query.add_argument("--as-of", type=date.fromisoformat, help="show the bars as they stood on this day")
     query.add_argument("--today", type=date.fromisoformat, help="the day to take as today; by default the UTC date")
     query.add_argument("--test-from", type=date.fromisoformat, help="the first held-out day, for learned models")
     query.set_defaults(run=_query)

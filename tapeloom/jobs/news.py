@@ -3,27 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.times import day_label, utc_day
+from tapeloom.functions.text import or_empty, title_digest
+from tapeloom.functions.times import day_label, day_start, labelled_day, utc_day
+from tapeloom.jobs.ledger import Ledger
 from tapeloom.jobs.store import Store
 from tapeloom.operators.headlines import first_recent_titles
+from tapeloom.operators.merge import keep_first
 from tapeloom.operators.sentiment import SentimentModel, with_sentiment
 from tapeloom.sources.news_feeds import failed_feeds, feed_articles, parse_feeds
 from tapeloom.workspace import cached
 
 
 def refresh_news(responses: DataFrame, model: SentimentModel, store: Store) -> None:
-    """Add the titles of any number of runs, and report how many each run added."""
-    added = add_titles(responses, model, store).groupBy("run_at").agg(F.count("*").alias("added_titles"))
+    """Add the titles of the runs that are not finished yet, and report how many each landed run added."""
+    ledger = Ledger(store.news_sentiment(), responses, utc_day(F.col("run_at")), "response_id")
+    written = store.news_sentiment().empty()
+    if ledger.pending_days:
+        # A bound on the bare column reaches the files' statistics, which a condition on its day does not.
+        recent = F.col("run_at") >= day_start(F.lit(min(ledger.pending_days)))
+        written = add_titles(ledger.pending().where(recent), model, store)
+    added = written.groupBy("run_at").agg(F.count("*").alias("added_titles"))
     store.titles_added().replace(responses.select("run_at").distinct().join(added, "run_at", "left").fillna(0))
+    ledger.finish()
 
 
 def add_titles(responses: DataFrame, model: SentimentModel, store: Store) -> DataFrame:
     """Append the recent titles that were never stored, and return them. The model runs last, on those alone."""
-    history = store.news_sentiment()
-    with cached(parse_feeds(responses)) as feeds, cached(first_recent_titles(feed_articles(feeds))) as titles:
+    with cached(parse_feeds(responses)) as feeds:
         store.failed_responses().insert_strays(failed_feeds(feeds))
-        # Looked up this way round, titles that are few enough to broadcast spare the long history a shuffle.
-        known = history.around(titles).join(titles, "title", "left_semi")
-        new = titles.join(known, "title", "left_anti")
-        day = utc_day(F.col("published"))
-        return history.append(with_sentiment(new, model).withColumns({"news_date": day, "date_label": day_label(day)}))
+        with cached(_unseen_titles(first_recent_titles(feed_articles(feeds)), store)) as new:
+            day = utc_day(F.col("published"))
+            details = {"news_date": day, "date_label": day_label(day), "origin": F.lit("added")}
+            return store.news_sentiment().append(with_sentiment(new, model).withColumns(details))
+
+
+def adopt_titles(lines: DataFrame, store: Store) -> DataFrame:
+    """Take over a history of (line_no, date_label, sentiment, title) with its own dates and scores.
+
+    The first line wins a repeated title, and stored rows win over all. Returns the rows that were new.
+    """
+    titled = lines.select("line_no", "date_label", "sentiment", or_empty(F.col("title")).alias("title"))
+    new = _unseen_titles(keep_first(titled, ["title"], ["line_no", "date_label", "sentiment"]), store)
+    details = {"news_date": labelled_day(F.col("date_label")), "run_at": F.lit(None), "origin": F.lit("adopted")}
+    return store.news_sentiment().append(new.withColumns(details))
+
+
+def _unseen_titles(titles: DataFrame, store: Store) -> DataFrame:
+    """Those of `titles` that are not stored, with their `digest`. No stored title is read, only the digests."""
+    keyed = titles.withColumn("digest", title_digest(F.col("title")))
+    # Looked up this way round, titles that are few enough to broadcast spare the long history a shuffle.
+    known = store.news_sentiment().read().select("digest").join(keyed, "digest", "left_semi")
+    return keyed.join(known, "digest", "left_anti")

@@ -1,14 +1,19 @@
 """Option jobs on chain responses: put/call histories per strike and for the front expiry."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.windows import so_far, symbol_days
+from tapeloom.jobs.ledger import Ledger, reopen_days
 from tapeloom.jobs.store import Store
 from tapeloom.operators.audits import last_stored_day
-from tapeloom.operators.legs import TRADED_VOLUME, on_option_list
+from tapeloom.operators.legs import SYMBOL_DAY, TRADED_VOLUME, on_option_list
+from tapeloom.operators.merge import keep_first, tail_rows
 from tapeloom.operators.pcr import front_expiry_ratios, snapshot_ratios, strike_ratios, with_first_expiry
 from tapeloom.operators.pcr_signals import (
+    WINDOW,
     continue_strike_signals,
     strike_tails,
     with_front_signals,
@@ -19,9 +24,15 @@ from tapeloom.sources.table import Table
 from tapeloom.workspace import cached
 
 STRIKE_TAILS = "symbol string, trade_date date, strike double, pcr_ratio double"
+FRONT_VALUES = ["expiry_text", "put_contracts", "call_contracts", "pcr_ratio"]
 
 
 def refresh_strike_history(responses: DataFrame, listings: DataFrame, store: Store, stage: bool = True) -> DataFrame:
+    """`add_strike_snapshots` for the runs among all landed `responses` that are not finished yet."""
+    return _load_pending(store.strike_pcr(), responses, lambda runs: add_strike_snapshots(runs, listings, store, stage))
+
+
+def add_strike_snapshots(responses: DataFrame, listings: DataFrame, store: Store, stage: bool) -> DataFrame:
     """Add open-interest ratios per strike, with their signals, and return the added rows.
 
     With `stage`, the legs also go through a CSV folder that stays in the store for other tools to read.
@@ -29,26 +40,36 @@ def refresh_strike_history(responses: DataFrame, listings: DataFrame, store: Sto
     with cached(parse_chains(responses)) as chains:
         store.failed_responses().insert_strays(failed_chains(chains))
         legs = stage_legs(chain_legs(chains), store.staging_folder()) if stage else chain_legs(chains)
-        return insert_strike_ratios(store.strike_pcr(), snapshot_ratios(on_option_list(legs, listings)))
+        ratios = on_option_list(snapshot_ratios(legs), listings)
+        return insert_strike_ratios(store.strike_pcr(), ratios.withColumn("origin", F.lit("new")))
 
 
 def refresh_volume_history(responses: DataFrame, listings: DataFrame, store: Store) -> DataFrame:
     """Add traded-volume ratios per strike, from responses with both calls and puts, and return the added rows."""
-    chains = parse_chains(on_option_list(responses, listings)).withColumn("symbol", F.upper("symbol"))
-    with cached(chains.drop("payload")) as parsed:
-        ratios = snapshot_ratios(chain_legs(parsed), TRADED_VOLUME, two_sided=True)
+
+    def load(runs: DataFrame) -> DataFrame:
+        chains = on_option_list(parse_chains(runs), listings).withColumn("symbol", F.upper("symbol"))
+        ratios = snapshot_ratios(chain_legs(chains), TRADED_VOLUME, two_sided=True)
         return insert_strike_ratios(store.volume_pcr(), ratios)
 
+    return _load_pending(store.volume_pcr(), responses, load)
+
 
 def insert_strike_ratios(history: Table, ratios: DataFrame) -> DataFrame:
     """Insert the unseen per-strike `ratios`, their windows reaching back into `history`. Stored rows win."""
     with cached(ratios):
-        if not history.exists():
-            return history.append(continue_strike_signals(history.empty(), ratios))
         new = history.unseen(ratios)
-        stored = _window_context(history, new)
+        stored = _window_context(history, new) if history.exists() else history.empty()
         written = history.append(continue_strike_signals(stored, new))
-    history.tails(STRIKE_TAILS).replace(strike_tails(stored.union(written.select(*stored.columns))))
+    if history.exists() and not history.tails(STRIKE_TAILS).exists():
+        history.tails(STRIKE_TAILS).replace(strike_tails(stored.union(written.select(*stored.columns))))
+    return written
+
+
+def _load_pending(history: Table, responses: DataFrame, load: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    ledger = Ledger(history, responses, F.col("run_date"), "response_id")
+    written = load(ledger.pending()) if ledger.pending_days else history.empty()
+    ledger.finish()
     return written
 
 
@@ -60,24 +81,55 @@ def _window_context(history: Table, new: DataFrame) -> DataFrame:
     return history.read().select(*tails.schema.names)
 
 
-def rebuild_strike_history(lines: DataFrame, listings: DataFrame, store: Store) -> None:
-    """Replace the open-interest history with one computed from staged option lines."""
-    store.strike_pcr().replace(with_first_expiry(with_strike_signals(strike_ratios(lines, listings)), lines))
+def insert_staged_history(lines: DataFrame, listings: DataFrame, store: Store) -> None:
+    """Add the open-interest history of staged option lines, wherever no row is stored yet."""
+    rows = with_first_expiry(with_strike_signals(strike_ratios(lines, listings)), lines)
+    store.strike_pcr().insert_new(rows.withColumn("origin", F.lit("stored")))
 
 
-def refresh_front_expiry(responses: DataFrame, listings: DataFrame, store: Store) -> None:
+def refresh_front_expiry(responses: DataFrame, listings: DataFrame, store: Store, may_found: bool = True) -> None:
     """Add one front-expiry ratio per symbol and unseen day, for symbols that already have a history.
 
-    A store without that history is founded by the earliest run among the `responses`.
+    With `may_found`, a store without any such history is founded by the earliest run among the `responses`. A run
+    that yields no rows changes nothing.
+    """
+    history = store.front_expiry_pcr()
+
+    def load(runs: DataFrame) -> DataFrame:
+        with cached(front_expiry_ratios(chain_legs(parse_chains(runs)), listings)) as ratios:
+            founders = ratios.where(F.col("trade_date") == runs.agg(F.min("run_date")).scalar())
+            known = (founders if may_found and not history.exists() else history.read()).select("symbol").distinct()
+            skipped = ratios.join(known, "symbol", "left_anti")
+            store.skipped_symbols().replace(skipped.groupBy("symbol").agg(F.count("*").alias("skipped_days")))
+            return _insert_front_ratios(history, history.unseen(ratios).join(known, "symbol", "left_semi"), "added")
+
+    _load_pending(history, responses, load)
+
+
+def adopt_front_expiry(ratios: DataFrame, store: Store) -> None:
+    """Take over front-expiry `ratios` that were kept elsewhere. Stored rows win, and rows without a key are dropped.
+
+    This is how a symbol joins after the founding day. The runs that skipped it are loaded again by the next refresh.
     """
     history = store.front_expiry_pcr()
-    with cached(front_expiry_ratios(chain_legs(parse_chains(responses)), listings)) as ratios:
-        stored = history.read().select(*[F.col(name).cast(dtype) for name, dtype in ratios.dtypes])
-        founders = ratios.where(F.col("trade_date") == responses.agg(F.min("run_date")).scalar())
-        known = (stored if history.exists() else founders).select("symbol").distinct()
-        skipped = ratios.join(known, "symbol", "left_anti")
-        store.skipped_symbols().replace(skipped.groupBy("symbol").agg(F.count("*").alias("skipped_days")))
-        new = history.unseen(ratios).join(known, "symbol", "left_semi").withColumn("is_new", F.lit(True))
-        merged = with_front_signals(new.unionByName(stored, allowMissingColumns=True))
-        # A day that arrives late also shifts the windows of the stored days after it.
-        history.upsert(merged.withColumn("changed", F.bool_or("is_new").over(so_far(symbol_days()))).where("changed"))
+    keyed = ratios.select(*SYMBOL_DAY, *FRONT_VALUES).dropna(subset=SYMBOL_DAY)
+    with cached(history.unseen(keep_first(keyed, SYMBOL_DAY, FRONT_VALUES))) as new:
+        if not new.isEmpty():
+            reopen_days(history)
+            _insert_front_ratios(history, new, "adopted")
+
+
+def _insert_front_ratios(history: Table, new: DataFrame, origin: str) -> DataFrame:
+    columns = [*SYMBOL_DAY, *FRONT_VALUES[:-1], F.col("pcr_ratio").try_cast("decimal(32,2)"), "origin"]
+    merged = new.withColumn("origin", F.lit(origin)).select(*columns, F.lit(True).alias("is_new"))
+    if not history.exists():
+        return history.append(with_front_signals(merged))
+    stored = history.read().select(*columns, F.lit(False).alias("is_new"))
+    earlier = F.col("trade_date") < new.agg(F.min("trade_date")).scalar()
+    merged = merged.union(stored.where(~earlier)).union(
+        tail_rows(stored.where(earlier), ["symbol"], ["trade_date"], WINDOW - 1)
+    )
+    # A day that arrives late also shifts the windows of the stored days after it.
+    marked = with_front_signals(merged).withColumn("changed", F.bool_or("is_new").over(so_far(symbol_days())))
+    with cached(marked.where("changed")) as changed:
+        return (history.append if changed.where(~F.col("is_new")).isEmpty() else history.upsert)(changed)

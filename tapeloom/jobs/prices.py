@@ -1,16 +1,28 @@
-"""Price jobs: ingesting downloads, the daily feature refresh and vendor corrections."""
+"""Price jobs: importing files, ingesting downloads, the daily feature refresh and vendor corrections."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.jobs.store import Store
 from tapeloom.operators.bars import BAR_COLUMNS, downloaded_bars, stored_bars
-from tapeloom.operators.indicators import finish_features, scan_newest, with_all_features
-from tapeloom.operators.loads import accepted, bar_changes, extend_series, patch_series, rejected
+from tapeloom.operators.indicators import finish_features, scan_newest, with_all_features, with_features_and_tails
+from tapeloom.operators.loads import accepted, bar_changes, extend_series, fetch_plan, patch_series, rejected
+from tapeloom.operators.versions import first_versions, later_versions
+from tapeloom.session import SMALL_FILE_SETTINGS, using_defaults
+from tapeloom.sources.bar_files import IMPORTED, read_bar_files
 from tapeloom.sources.vendor_bars import check_downloads
 from tapeloom.workspace import cached
 
 
+def import_files(folder: str, store: Store) -> None:
+    """Store the lines of the price files under `folder`, and quarantine the files that cannot be used."""
+    with using_defaults(store.spark, SMALL_FILE_SETTINGS), cached(read_bar_files(store.spark, folder)) as lines:
+        store.skipped_bar_files().replace(lines.where(F.col("status") != IMPORTED).hint("rebalance"))
+        store.imported_bars().replace(lines.where(F.col("status") == IMPORTED))
+
+
 def ingest_downloads(downloads: DataFrame, listings: DataFrame, store: Store) -> None:
     """Store the downloaded rows that pass the checks, and quarantine the others with their reason."""
     checked = check_downloads(downloads, listings)
@@ -21,30 +33,63 @@ def ingest_downloads(downloads: DataFrame, listings: DataFrame, store: Store) ->
 def refresh_features(history: DataFrame, downloads: DataFrame, listings: DataFrame, store: Store) -> None:
     """Add each symbol's downloaded bars after its last stored date, with all indicators and signals.
 
-    The first run founds the feature table on the raw `history`; later runs continue from the table itself.
+    The raw `history` supplies the stored bars of every symbol that the feature table lacks. All other symbols
+    continue from the table itself.
     """
-    checked = check_downloads(downloads, listings)
-    store.rejected_downloads().insert_new(rejected(checked))
-    downloaded = downloaded_bars(accepted(checked))
-    if store.bar_features().exists():
-        written = extend_features(downloaded, store)
-    else:
-        written = found_features(history, downloaded, store)
+    with cached(check_downloads(downloads, listings)) as checked:
+        store.rejected_downloads().insert_new(rejected(checked))
+        downloaded = downloaded_bars(accepted(checked))
+        if store.bar_features().exists():
+            admit_symbols(history, store)
+            written = extend_features(downloaded, store)
+        else:
+            written = found_features(history, downloaded, store)
     store.bars_added().replace(written.groupBy("symbol").agg(F.count("run_date").alias("added_bars")))
 
 
+def load_run_by_run(history: DataFrame, downloads: DataFrame, listings: DataFrame, store: Store) -> list[date]:
+    """Plan each run of `downloads` from the table that the run before left, load it, and return the runs' dates.
+
+    Runs before the last one that added a bar are finished, and are not loaded again.
+    """
+    runs = sorted(run for (run,) in downloads.select("run_date").distinct().collect())
+    with cached(accepted(check_downloads(downloads, listings))) as usable:
+        if store.bar_features().exists():
+            admit_symbols(history, store)
+        else:
+            found_features(history, downloaded_bars(usable.limit(0)), store)
+        last_loaded = store.bar_features().read().agg(F.max("run_date")).first()[0] or date.min
+        for run in (run for run in runs if run >= last_loaded):
+            plan = fetch_plan(series_ends(store), listings, run).select("symbol", "fetch_from")
+            fetched = downloaded_bars(usable.where(F.col("run_date") == run)).join(plan, "symbol")
+            planned = F.col("fetch_from").isNull() | (F.col("trade_date") >= F.col("fetch_from"))
+            extend_features(fetched.where(planned).drop("fetch_from"), store)
+    return runs
+
+
 def found_features(history: DataFrame, downloaded: DataFrame, store: Store) -> DataFrame:
     """Write the first load of the feature table: the raw `history` and the `downloaded` bars that follow it."""
-    undated = history.where(F.col("trade_date").isNull())
-    store.undated_bars().insert_strays(undated.withColumn("reason", F.lit("undated")))
-    return store.bar_features().append(with_all_features(extend_series(stored_bars(history), downloaded)))
+    _quarantine_undated(history, store)
+    features = with_features_and_tails(extend_series(stored_bars(history), downloaded))
+    # The tails are read back from the load, so a whole history is neither cached nor scanned twice.
+    written = store.bar_features().with_columns("is_tail boolean, memory array<double>").replace(features)
+    store.feature_tails().replace(written.where("is_tail"))
+    return written
+
+
+def admit_symbols(history: DataFrame, store: Store) -> None:
+    """Add the raw `history` of the symbols that the feature table lacks."""
+    if newcomers := _history_beyond(series_ends(store), history):
+        _quarantine_undated(history, store)
+        extend_features(newcomers.withColumn("run_date", F.lit(None).cast("date")), store)
 
 
 def extend_features(downloaded: DataFrame, store: Store) -> DataFrame:
     """Append the `downloaded` bars that follow the stored ones. A later bar never changes an earlier row."""
     with cached(scan_newest(extend_series(series_ends(store), downloaded))) as scanned:
         written = store.bar_features().append(finish_features(scanned))
-        store.feature_tails().replace(scanned.where("is_tail"))
+        if not store.feature_tails().exists():
+            store.feature_tails().replace(scanned.where("is_tail"))
     return written
 
 
@@ -52,7 +97,7 @@ def series_ends(store: Store) -> DataFrame:
     """Enough of each symbol's stored bars to continue its features.
 
     Normally those are the tails that the run before has saved, so a run costs the same however long the history
-    is. After the first load, a restatement, a compaction or a stop there are none, and one run reads it all.
+    is. After a restatement, a compaction or a stop there are none, and one run reads it all.
     """
     tails = store.feature_tails()
     if tails.exists():
@@ -63,8 +108,8 @@ def series_ends(store: Store) -> DataFrame:
 def apply_corrections(history: DataFrame, downloads: DataFrame, listings: DataFrame, store: Store) -> None:
     """Upsert all downloads into the plain bar table, however old, so revisions apply and gaps are filled."""
     bars = store.bars()
-    if not bars.exists():
-        bars.replace(stored_bars(history))
+    if newcomers := _history_beyond(bars.read(), history):
+        bars.append(newcomers)
     downloaded = downloaded_bars(accepted(check_downloads(downloads, listings)))
     changes = store.bar_changes().replace(bar_changes(bars.around(downloaded), downloaded))
     bars.upsert(changes.where(F.col("outcome") != "unchanged"))
@@ -81,3 +126,26 @@ def restate_features(downloads: DataFrame, listings: DataFrame, store: Store) ->
     with cached(outcomes.where(F.col("outcome") != "unchanged").drop("outcome")) as changes:
         series = patch_series(features.read(missing_ok=False), changes)
         return features.upsert(with_all_features(series).where("is_stale"))
+
+
+def record_versions(history: DataFrame, downloads: DataFrame, listings: DataFrame, store: Store) -> None:
+    """Keep every version of each bar. Runs must come whole and in order, and may come again.
+
+    One load closes the replaced versions and adds the new ones, so a stop leaves neither gaps nor overlaps.
+    """
+    versions = store.bar_versions()
+    if newcomers := _history_beyond(versions.read(), history):
+        versions.append(first_versions(newcomers))
+    versions.upsert(later_versions(versions.read(), accepted(check_downloads(downloads, listings))))
+
+
+def _history_beyond(stored: DataFrame, history: DataFrame) -> DataFrame | None:
+    """The clean bars of the symbols that `history` has and `stored` lacks. If there are none, no price is read."""
+    dated = history.where(F.col("trade_date").isNotNull())
+    lacking = dated.select("symbol").distinct().join(stored.select("symbol").distinct(), "symbol", "left_anti")
+    return None if lacking.isEmpty() else stored_bars(history).join(lacking, "symbol", "left_semi")
+
+
+def _quarantine_undated(history: DataFrame, store: Store) -> None:
+    undated = history.where(F.col("trade_date").isNull())
+    store.undated_bars().insert_strays(undated.withColumn("reason", F.lit("undated")))

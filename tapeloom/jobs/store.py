@@ -20,6 +20,8 @@ CHECKED_DOWNLOADS = f"row_id bigint, run_date date, {BARS}, status string"
 
 STRIKES = "symbol string, trade_date date, strike double, expiry_date date"
 
+EXPIRY_TOTALS = "symbol string, trade_date date, expiry_date date, put_contracts bigint, call_contracts double"
+
 STRIKE_SIGNALS = """
     pcr_ratio double, pcr_5day_avg double, pcr_deviation double, pcr_zscore double,
     pcr_spike_dip_signal string, pcr_flag string"""
@@ -44,6 +46,15 @@ class Store:
         """What the latest upsert did with each downloaded bar."""
         return self._table("reports/bar_changes", f"{BARS}, outcome string", BAR_KEY)
 
+    def bar_versions(self) -> Table:
+        """Every version of each bar, with the runs from and until which it was current."""
+        schema = f"{BARS}, version_no int, known_from date, known_until date"
+        return self._table("bar_versions", schema, [*BAR_KEY, "version_no"])
+
+    def imported_bars(self) -> Table:
+        """The lines of the latest import of price files. The price jobs accept them as their history."""
+        return self._table("imported_bars", f"bar_id bigint, {BARS}", ["symbol", "bar_id"])
+
     def bar_features(self) -> Table:
         """Bars with all indicators, and the `run_date` of the download that brought them."""
         return self._table("bar_features", f"{FEATURE_SCHEMA}, run_date date", BAR_KEY)
@@ -65,8 +76,8 @@ class Store:
         return self._table("download_verdicts", CHECKED_DOWNLOADS, ["row_id"])
 
     def strike_pcr(self) -> Table:
-        """Open-interest put/call ratios and signals per strike."""
-        schema = f"{STRIKES}, put_contracts bigint, call_contracts bigint, {STRIKE_SIGNALS}"
+        """Open-interest ratios and signals per strike. `origin` is 'stored' for staged lines and 'new' for chains."""
+        schema = f"{STRIKES}, put_contracts bigint, call_contracts bigint, {STRIKE_SIGNALS}, origin string"
         return self._table("strike_pcr", schema, STRIKE_KEY)
 
     def volume_pcr(self) -> Table:
@@ -76,8 +87,15 @@ class Store:
 
     def expiry_pcr(self) -> Table:
         """Traded-volume put/call ratios and signals per expiry."""
-        totals = "symbol string, trade_date date, expiry_date date, put_contracts bigint, call_contracts double"
-        return self._table("expiry_pcr", f"{totals}, {TRADE_SIGNALS}", [*SYMBOL_DAY, "expiry_date"])
+        return self._table("expiry_pcr", f"{EXPIRY_TOTALS}, {TRADE_SIGNALS}", [*SYMBOL_DAY, "expiry_date"])
+
+    def reported_ratios(self) -> Table:
+        """The exact per-expiry ratios of each day's reports, which spare the backfill unpacking them again."""
+        return self._table("reported_ratios", f"{EXPIRY_TOTALS}, pcr_ratio decimal(32,4)", ["trade_date"])
+
+    def report_series(self) -> Table:
+        """Every series of end-of-day reports that has ever landed."""
+        return self._table("report_series", "series string", ["series"])
 
     def missing_reports(self) -> Table:
         """The end-of-day reports that the latest backfill waited for in vain."""
@@ -85,18 +103,18 @@ class Store:
         return self._table("reports/missing_reports", schema, ["series", "missing_date"])
 
     def front_expiry_pcr(self) -> Table:
-        """The front expiry's put/call ratio and signals per day."""
+        """The front expiry's put/call ratio and signals per day. `origin` is 'adopted' or 'added'."""
         totals = "symbol string, trade_date date, expiry_text string, put_contracts bigint, call_contracts bigint"
-        return self._table("front_expiry_pcr", f"{totals}, {TRADE_SIGNALS}", SYMBOL_DAY)
+        return self._table("front_expiry_pcr", f"{totals}, {TRADE_SIGNALS}, origin string", SYMBOL_DAY)
 
     def skipped_symbols(self) -> Table:
         """The symbols that the latest front-expiry run skipped for lack of history."""
         return self._table("reports/skipped_symbols", "symbol string, skipped_days bigint", ["symbol"])
 
     def news_sentiment(self) -> Table:
-        """Every title once, with its sentiment."""
+        """Every title once, with its sentiment and its `origin`, 'adopted' or 'added'. It is looked up by `digest`."""
         schema = "title string, run_at timestamp, news_date date, date_label string, sentiment double"
-        return self._table("news_sentiment", schema, ["title"])
+        return self._table("news_sentiment", f"{schema}, origin string, digest binary", ["digest"])
 
     def symbol_sentiment(self) -> Table:
         """Story counts and mean sentiment per company and day."""
@@ -135,6 +153,10 @@ class Store:
         """End-of-day files that could not be used."""
         return self._table("quarantine/archives", "file_name string, reason string", ["file_name", "reason"])
 
+    def skipped_bar_files(self) -> Table:
+        """The price files that the latest import could not use; `status` is the reason."""
+        return self._table("quarantine/bar_files", "path string, symbol string, status string", ["path"])
+
     def staging_folder(self) -> str:
         """A new folder for one run's staged files."""
         return f"{self.folder}/staging/{uuid.uuid4().hex}"

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.levels import is_resistance
 from tapeloom.functions.numbers import NOISE, PRICE_TOLERANCE, price_move, share_where
 from tapeloom.functions.signals import banded
-from tapeloom.functions.windows import symbol_days
-from tapeloom.operators.bars import BAR_KEY, closes, priced
+from tapeloom.functions.windows import before, market_days, so_far, symbol_days
+from tapeloom.operators.bars import BAR_KEY, closes, priced, with_traded_return
 from tapeloom.operators.days import asof_join
 from tapeloom.operators.indicators import price_levels, with_rsi_signals
 from tapeloom.operators.recurrences import Rsi
@@ -119,3 +119,69 @@ def returns_after_news(
     bases = priced(bars).select("symbol", F.col("trade_date").alias("base_date"), *moves)
     events = daily_news.select("symbol", "news_date", "headline_count", "mean_sentiment")
     return asof_join(events, bases, "news_date", "base_date", within_days)
+
+
+def signal_portfolio(bars: DataFrame) -> DataFrame:
+    """Day by day, an equal-weight portfolio that holds each symbol from a BUY to the next SELL, and the market.
+
+    A position earns the returns after its entry, up to and including that of its exit. There are no costs.
+    """
+    series, move = symbol_days(), F.col("daily_return")
+    last_signal = F.last(F.nullif(F.col("label"), F.lit("HOLD")), ignorenulls=True)
+    held, holding = F.col("held"), F.col("holding")
+    days = (
+        with_traded_return(with_rsi_signals(closes(bars)))
+        .withColumn("held", last_signal.over(before(series)).eqNullSafe("BUY"))
+        .withColumn("holding", last_signal.over(so_far(series)).eqNullSafe("BUY"))
+        .groupBy("trade_date")
+        .agg(
+            F.count_if(held).alias("positions"),
+            F.count_if(holding & ~held).alias("entries"),
+            F.count_if(held & ~holding).alias("exits"),
+            F.coalesce(F.avg(F.when(held, move)), F.lit(0.0)).alias("portfolio_return"),
+            F.avg(move).alias("market_return"),
+        )
+        .where(F.col("market_return").isNotNull())
+    )
+    until_now = so_far(market_days())
+    values = {f"{who}_value": F.product(1 + F.col(f"{who}_return")).over(until_now) for who in ("portfolio", "market")}
+    peak = F.greatest(F.max("portfolio_value").over(until_now), F.lit(1.0))
+    return days.withColumns(values).withColumn("drawdown", 1 - F.col("portfolio_value") / peak)
+
+
+def rank_coefficients(rows: DataFrame, features: Sequence[str], decimals: int = 8, least_symbols: int = 3) -> DataFrame:
+    """Per feature of the modelling `rows`, the mean and spread of its daily rank correlation with the next return.
+
+    Values are rounded first, so that floating-point noise breaks no tie. A day needs `least_symbols` and some
+    variation on both sides.
+    """
+
+    def mean_rank(name: str) -> Column:
+        ordered = Window.partitionBy("feature", "trade_date").orderBy(name)
+        return (F.rank().over(ordered) + F.count("*").over(ordered)) / 2
+
+    rounded = F.array(*[F.round(F.col(name).cast("double"), decimals) for name in features])
+    spearman = F.try_divide(F.covar_pop("value", "outcome"), F.stddev_pop("value") * F.stddev_pop("outcome"))
+    summary = (
+        rows.withColumn("outcome", F.round(forward_return(1), decimals))
+        .select("trade_date", "outcome", F.posexplode(rounded).alias("feature", "value"))
+        .dropna()
+        .withColumns({name: mean_rank(name) for name in ("value", "outcome")})
+        .groupBy("feature", "trade_date")
+        .agg(F.count("*").alias("pairs"), spearman.alias("coefficient"))
+        .where((F.col("pairs") >= least_symbols) & F.col("coefficient").isNotNull())
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.sum("pairs").alias("pair_count"),
+            F.avg("coefficient").alias("mean_coefficient"),
+            F.stddev_samp("coefficient").alias("std_coefficient"),
+        )
+    )
+    return (
+        rows.sparkSession.range(len(features), numPartitions=1)
+        .toDF("feature")
+        .join(summary, "feature", "left")
+        .fillna(0, ["day_count", "pair_count"])
+        .withColumn("feature", F.lit(list(features))[F.col("feature")])
+    )

@@ -89,6 +89,12 @@ def with_all_features(bars: DataFrame) -> DataFrame:
     return _with_readings(scan(_with_windows(bars), *FEATURE_RECURRENCES))
 
 
+def with_features_and_tails(bars: DataFrame) -> DataFrame:
+    """`with_all_features`, and in the same pass the `is_tail` and `memory` that `scan_newest` gives."""
+    fresh = bars.withColumns({"is_new": F.lit(True), "memory": F.lit(None).cast("array<double>")})
+    return _with_readings(scan_newest(_with_windows(fresh)))
+
+
 def scan_newest(bars: DataFrame) -> DataFrame:
     """Resume the recurrences, and keep the bars at the end that are marked `is_new` or lie within a window of one.
 

@@ -1,8 +1,9 @@
 """Incremental price loads: what to fetch, which downloads are new, and what a load did."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numbers import sum_where
@@ -39,7 +40,7 @@ def fetch_plan(history: DataFrame, listings: DataFrame, today: date) -> DataFram
         "last_date",
         fetch_from.alias("fetch_from"),
         F.when(current, None).otherwise(F.lit(today)).alias("fetch_to"),
-        F.when(F.col("last_date").isNull(), "no_history").when(current, "up_to_date").otherwise("due").alias("status"),
+        _fetch_status(F.col("last_date"), F.lit(today)).alias("status"),
     )
 
 
@@ -126,3 +127,34 @@ def load_summary(history: DataFrame, checked: DataFrame, listings: DataFrame) ->
             F.greatest("last_stored", F.max("day")).alias("last_date"),
         )
     )
+
+
+def run_log(features: DataFrame, listings: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Per run and listed symbol: what was due, how many bars the run added, and the newest stored signal after it.
+
+    Every row of `features` names the run that brought it, so the table alone tells this, however often it was stopped.
+    """
+    newest = F.struct(F.col("trade_date").alias("last_date"), "close_price", "rsi", "label")
+    added = features.groupBy("symbol", "run_date").agg(F.count("*").alias("added_bars"), F.max(newest).alias("newest"))
+    slots = listings.select("symbol", F.explode(F.lit(list(runs)).cast("array<date>")).alias("run_date"))
+    timeline = slots.withColumn("is_slot", F.lit(True)).join(added, ["symbol", "run_date"], "full")
+    held = {
+        name: F.last("newest", ignorenulls=True).over(frame(symbol_days("run_date")))
+        for name, frame in (("earlier", before), ("newest", so_far))
+    }
+    return (
+        timeline.withColumns(held)
+        .where("is_slot")
+        .select(
+            "run_date",
+            "symbol",
+            F.date_add("earlier.last_date", 1).alias("fetch_from"),
+            _fetch_status(F.col("earlier.last_date"), F.col("run_date")).alias("status"),
+            F.coalesce("added_bars", F.lit(0)).alias("added_bars"),
+            "newest.*",
+        )
+    )
+
+
+def _fetch_status(last_date: Column, today: Column) -> Column:
+    return F.when(last_date.isNull(), "no_history").when(last_date >= today, "up_to_date").otherwise("due")

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numbers import rounded_ratio
@@ -17,6 +17,7 @@ from tapeloom.operators.legs import (
     Measure,
     has_both_sides,
     is_call,
+    is_put,
     join_days,
     side_totals,
     stock_options,
@@ -51,17 +52,23 @@ def snapshot_ratios(legs: DataFrame, measure: Measure = OPEN_INTEREST, two_sided
     and puts qualify, and the label is that of the first call.
     """
     label_order = F.when(is_call(), F.col("leg_no")) if two_sided else F.col("leg_no")
-    responses = legs.groupBy(*SYMBOL_DAY, "response_id").agg(
-        F.min_by("expiry_date", label_order).alias("expiry_date"), has_both_sides().alias("both_sides")
+    strikes = legs.groupBy(*SYMBOL_DAY, "response_id", "strike").agg(
+        *measure.totals(),
+        F.min_by("expiry_date", label_order).alias("expiry_date"),
+        F.min(label_order).alias("label_order"),
+        F.bool_or(is_call()).alias("has_call"),
+        F.bool_or(is_put()).alias("has_put"),
     )
-    if two_sided:
-        responses = responses.where("both_sides")
-    snapshots = keep_first(responses.drop("both_sides"), SYMBOL_DAY, ["response_id"])
+    # The strikes of a response came in one payload, so they fit in one task.
+    response = Window.partitionBy("response_id")
+    both_sides = F.bool_or("has_call").over(response) & F.bool_or("has_put").over(response)
+    label = F.min_by("expiry_date", "label_order").over(response)
     return (
-        with_strike(legs)
-        .groupBy("response_id", "strike")
-        .agg(*measure.totals())
-        .join(snapshots, "response_id")
+        strikes.withColumns({"expiry_date": label, "qualifies": both_sides if two_sided else F.lit(True)})
+        .where("qualifies")
+        .withColumn("place", F.rank().over(Window.partitionBy(*SYMBOL_DAY).orderBy("response_id")))
+        .where(F.col("place") == 1)
+        .transform(with_strike)
         .select(*SYMBOL_DAY, "strike", "expiry_date", measure.puts, measure.calls, measure.ratio().alias("pcr_ratio"))
     )
 
@@ -94,8 +101,20 @@ def front_expiry_ratios(legs: DataFrame, listings: DataFrame) -> DataFrame:
     totals = side_totals(
         front, listings, ["response_id", "front_expiry"], *TRADED_VOLUME.totals(), *SIDE_INTEREST.totals()
     )
+    return _front_rows(keep_first(totals, SYMBOL_DAY, ["response_id"]))
+
+
+def nearest_expiry_ratios(lines: DataFrame, listings: DataFrame, expiry_format: str) -> DataFrame:
+    """Rows like those of `front_expiry_ratios`, from staged lines: the front expiry is the day's earliest."""
+    dated = stock_options(lines).where(F.col("expiry_date").isNotNull())
+    totals = side_totals(dated, listings, ["expiry_date"], *TRADED_VOLUME.totals(), *SIDE_INTEREST.totals())
+    nearest = keep_first(totals, SYMBOL_DAY, ["expiry_date"])
+    return _front_rows(nearest.withColumn("front_expiry", F.date_format("expiry_date", expiry_format)))
+
+
+def _front_rows(totals: DataFrame) -> DataFrame:
     ratio = rounded_ratio(F.col(SIDE_INTEREST.puts), F.col(SIDE_INTEREST.calls), 2, FRONT_ZERO_CALLS)
-    return keep_first(totals, SYMBOL_DAY, ["response_id"]).select(
+    return totals.select(
         *SYMBOL_DAY,
         F.col("front_expiry").alias("expiry_text"),
         F.col(TRADED_VOLUME.puts).alias("put_contracts"),

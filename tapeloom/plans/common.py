@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.models.token_weights import TokenWeightModel
-from tapeloom.operators.bars import closes, stored_bars, traded_returns
+from tapeloom.operators.bars import BAR_COLUMNS, BAR_KEY, closes, stored_bars, traded_returns
 from tapeloom.operators.headlines import stories
 from tapeloom.operators.sentiment import SentimentModel, symbol_sentiment
 from tapeloom.sources.inputs import Inputs
@@ -31,14 +31,18 @@ def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
     return [Inputs(spark, data_dir).checked(name) for name in names]
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history with one row per symbol and date."""
-    return stored_bars(read(spark, data_dir, "bar_history"))
+def clean_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One bar per symbol and date: the raw history, or all that the jobs loaded and corrected in `store_dir`."""
+    if not store_dir:
+        return stored_bars(read(spark, data_dir, "bar_history"))
+    store = open_store(spark, store_dir)
+    loaded, corrected = store.bar_features().read(missing_ok=store.bars().exists()), store.bars().read()
+    return loaded.select(*BAR_COLUMNS).join(corrected, BAR_KEY, "left_anti").unionByName(corrected)
 
 
-def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_returns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The returns between each symbol's priced bars."""
-    return traded_returns(closes(clean_bars(spark, data_dir)))
+    return traded_returns(closes(clean_bars(spark, data_dir, store_dir)))
 
 
 def supplied_model(spark: SparkSession, data_dir: str, model: SentimentModel | None = None) -> SentimentModel:

@@ -1,4 +1,7 @@
-"""Technical indicators of the stored bars, one family at a time."""
+"""Technical indicators of the stored bars, one family at a time.
+
+With a `store_dir`, a query reads the bars that the jobs have loaded there instead of the raw history.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,62 +13,62 @@ from tapeloom.operators.splits import adjust_for_splits
 from tapeloom.plans.common import clean_bars
 
 
-def ema_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def ema_trend(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 20-bar exponential moving average of the close."""
-    return scan(closes(clean_bars(spark, data_dir)), Ema())
+    return scan(closes(clean_bars(spark, data_dir, store_dir)), Ema())
 
 
-def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def macd_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The MACD line, its signal line and their difference (12, 26, 9)."""
-    return scan(closes(clean_bars(spark, data_dir)), Macd()).drop("close_price")
+    return scan(closes(clean_bars(spark, data_dir, store_dir)), Macd()).drop("close_price")
 
 
-def rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_signals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 14-bar relative strength index, with its flag and its BUY, SELL or HOLD label."""
-    return indicators.with_rsi_signals(closes(clean_bars(spark, data_dir))).drop("close_price")
+    return indicators.with_rsi_signals(closes(clean_bars(spark, data_dir, store_dir))).drop("close_price")
 
 
-def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_true_range(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each bar's true range and the 14-bar average of it."""
-    return scan(ranges(clean_bars(spark, data_dir)), Atr()).drop(*HIGH_LOW_CLOSE)
+    return scan(ranges(clean_bars(spark, data_dir, store_dir)), Atr()).drop(*HIGH_LOW_CLOSE)
 
 
-def adx_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def adx_trend(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The 14-bar average directional index, with its change and its five-bar mean."""
-    return scan(ranges(clean_bars(spark, data_dir)), *ADX_TREND).drop(*HIGH_LOW_CLOSE)
+    return scan(ranges(clean_bars(spark, data_dir, store_dir)), *ADX_TREND).drop(*HIGH_LOW_CLOSE)
 
 
-def parabolic_sar(spark: SparkSession, data_dir: str) -> DataFrame:
+def parabolic_sar(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The parabolic stop, the close's distance from it and that distance's five-bar mean."""
-    return scan(ranges(clean_bars(spark, data_dir)), *SAR_TREND).drop(*HIGH_LOW_CLOSE)
+    return scan(ranges(clean_bars(spark, data_dir, store_dir)), *SAR_TREND).drop(*HIGH_LOW_CLOSE)
 
 
-def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def bollinger_bands(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The upper and lower 20-bar Bollinger bands."""
-    return indicators.with_bollinger_bands(closes(clean_bars(spark, data_dir)))
+    return indicators.with_bollinger_bands(closes(clean_bars(spark, data_dir, store_dir)))
 
 
-def price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_levels(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The pivot, Fibonacci and Camarilla support and resistance levels of every bar."""
-    levels = indicators.price_levels()
-    return clean_bars(spark, data_dir).select(*BAR_KEY, *[level.alias(name) for name, level in levels.items()])
+    levels = [level.alias(name) for name, level in indicators.price_levels().items()]
+    return clean_bars(spark, data_dir, store_dir).select(*BAR_KEY, *levels)
 
 
-def returns_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_volatility(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Simple and log returns, with five-bar volatility."""
-    return indicators.with_returns(closes(clean_bars(spark, data_dir))).drop("close_price")
+    return indicators.with_returns(closes(clean_bars(spark, data_dir, store_dir))).drop("close_price")
 
 
-def rolling_close_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_close_stats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The five-bar mean, deviation and momentum of the close, and its lags."""
-    return indicators.with_close_stats(closes(clean_bars(spark, data_dir))).drop("close_price")
+    return indicators.with_close_stats(closes(clean_bars(spark, data_dir, store_dir))).drop("close_price")
 
 
-def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Weekly and monthly bars."""
-    return resample(clean_bars(spark, data_dir))
+    return resample(clean_bars(spark, data_dir, store_dir))
 
 
-def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The bars restated for the share splits that their prices reveal."""
-    return adjust_for_splits(clean_bars(spark, data_dir))
+    return adjust_for_splits(clean_bars(spark, data_dir, store_dir))

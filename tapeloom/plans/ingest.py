@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tapeloom.jobs import backfill, prices
 from tapeloom.operators import audits, headlines, loads, pcr
+from tapeloom.operators.bars import BAR_KEY, stored_bars
 from tapeloom.operators.legs import on_option_list
 from tapeloom.plans.common import DEFAULT_TODAY, open_store, read, read_all, read_checked
 from tapeloom.sources.archives import landed_reports, read_archives
+from tapeloom.sources.bar_files import IMPORTED
 from tapeloom.sources.inputs import Inputs
 from tapeloom.sources.news_feeds import SEARCH_FEED, capped_articles, failed_feeds, feed_articles, parse_feeds
 from tapeloom.sources.option_chains import chain_legs, failed_chains, parse_chains, stage_legs
@@ -24,9 +26,26 @@ def ingest_vendor_bars(spark: SparkSession, data_dir: str, store_dir: str | None
     return store.accepted_downloads().read().union(store.rejected_downloads().read())
 
 
-def bar_fetch_plan(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
-    """The ticker and date range that each listed symbol has to download next."""
-    return loads.fetch_plan(*read_all(spark, data_dir, "bar_history", "listings"), today)
+def import_bar_files(spark: SparkSession, data_dir: str, history_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Import the price files under `history_dir`: one row per bar, and one with the reason for each skipped file."""
+    store = open_store(spark, store_dir)
+    prices.import_files(history_dir, store)
+    bars = stored_bars(store.imported_bars().read()).withColumn("status", F.lit(IMPORTED))
+    return bars.unionByName(store.skipped_bar_files().read().drop("path"), allowMissingColumns=True)
+
+
+def bar_fetch_plan(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, store_dir: str | None = None
+) -> DataFrame:
+    """The ticker and date range that each listed symbol has to download next.
+
+    With a `store_dir`, it goes on from what the price job has loaded there, and from the raw history for the rest.
+    """
+    history, listings = read_all(spark, data_dir, "bar_history", "listings")
+    if store_dir and (store := open_store(spark, store_dir)).bar_features().exists():
+        loaded = loads.last_dates(prices.series_ends(store))
+        history = loads.last_dates(history).join(loaded, "symbol", "left_anti").union(loaded).toDF(*BAR_KEY)
+    return loads.fetch_plan(history, listings, today)
 
 
 def bar_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +115,8 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_option_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where staged lines and chain responses disagree on a day's open interest, which a merge would hide."""
     lines, responses, listings = read_all(spark, data_dir, "option_legs", "option_chains", "listings")
-    staged_days = lines.select(F.col("trade_date").alias("run_date")).distinct()
-    comparable = on_option_list(responses.join(staged_days, "run_date", "left_semi"), listings)
-    legs = materialize(chain_legs(parse_chains(comparable)), "legs")
+    staged_days = lines.agg(F.collect_set("trade_date")).scalar()
+    comparable = parse_chains(responses.where(F.array_contains(staged_days, F.col("run_date"))))
+    legs = materialize(chain_legs(on_option_list(comparable, listings)), "legs")
     overlapping = lines.where(F.col("trade_date") >= legs.agg(F.min("trade_date")).scalar())
     return audits.source_differences(pcr.strike_ratios(overlapping, listings), pcr.snapshot_ratios(legs))

@@ -1,4 +1,7 @@
-"""Market-wide views and risk measures of the stored bars."""
+"""Market-wide views and risk measures of the stored bars.
+
+With a `store_dir`, a query reads the bars that the jobs have loaded there instead of the raw history.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,37 +9,37 @@ from tapeloom.operators import market, peers, sketches
 from tapeloom.plans.common import clean_bars, daily_returns, read
 
 
-def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_breadth(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per day, how many symbols rose, fell, stood above their average or were overbought or oversold."""
-    return market.breadth(clean_bars(spark, data_dir))
+    return market.breadth(clean_bars(spark, data_dir, store_dir))
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The ten biggest gainers and losers of each trading day."""
-    return market.biggest_moves(daily_returns(spark, data_dir))
+    return market.biggest_moves(daily_returns(spark, data_dir, store_dir))
 
 
-def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_index(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """An equal-weight daily index for each sector."""
-    return market.sector_indices(daily_returns(spark, data_dir), read(spark, data_dir, "listings"))
+    return market.sector_indices(daily_returns(spark, data_dir, store_dir), read(spark, data_dir, "listings"))
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each symbol's worst fall from a peak, and when it recovered."""
-    return market.worst_drawdowns(clean_bars(spark, data_dir))
+    return market.worst_drawdowns(clean_bars(spark, data_dir, store_dir))
 
 
-def rolling_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_market_beta(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each symbol's 60-return beta and correlation against the equal-weight market."""
-    return market.market_betas(daily_returns(spark, data_dir))
+    return market.market_betas(daily_returns(spark, data_dir, store_dir))
 
 
-def peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_correlations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each symbol's three most correlated peers in its industry."""
-    return peers.closest_peers(daily_returns(spark, data_dir), read(spark, data_dir, "listings"))
+    return peers.closest_peers(daily_returns(spark, data_dir, store_dir), read(spark, data_dir, "listings"))
 
 
-def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The approximate spread of returns across all symbols on each day."""
-    returns = daily_returns(spark, data_dir)
+    returns = daily_returns(spark, data_dir, store_dir)
     return sketches.percentiles(returns, "trade_date", "daily_return", (5, 25, 50, 75, 95), "return_count")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.jobs import backfill, daily, news, options, prices
-from tapeloom.operators.bars import BAR_KEY
+from tapeloom.operators.bars import BAR_KEY, BAR_VALUES
+from tapeloom.operators.loads import run_log
 from tapeloom.operators.pcr_signals import STRIKE_KEY
 from tapeloom.operators.sentiment import SentimentModel
+from tapeloom.operators.versions import as_known_on
 from tapeloom.plans.common import DEFAULT_TODAY, open_store, read_checked, supplied_model
 from tapeloom.sources.archives import read_archives
-from tapeloom.sources.inputs import Inputs
+from tapeloom.sources.inputs import FRONT_EXPIRY_HISTORY, NEWS_HISTORY, Inputs, read_declared
 
 
 def daily_update_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -26,6 +28,24 @@ def refresh_bar_features(spark: SparkSession, data_dir: str, store_dir: str | No
     return store.bar_features().read().drop("run_date")
 
 
+def run_daily_price_loop(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Plan and load each day's download from the store that the day before left, with each symbol's newest signal."""
+    store = open_store(spark, store_dir)
+    history, downloads, listings = read_checked(spark, data_dir, "bar_history", "vendor_bars", "listings")
+    runs = prices.load_run_by_run(history, downloads, listings, store)
+    return run_log(store.bar_features().read(), listings, runs)
+
+
+def bar_version_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Every version of each bar with the runs in which it was current, or only those current `as_of` a day."""
+    store = open_store(spark, store_dir)
+    prices.record_versions(*read_checked(spark, data_dir, "bar_history", "vendor_bars", "listings"), store)
+    versions = store.bar_versions().read().select(*BAR_KEY, "version_no", "known_from", "known_until", *BAR_VALUES)
+    return as_known_on(versions, as_of) if as_of else versions
+
+
 def upsert_bar_corrections(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Let all downloads correct and complete the bar store, and say what became of each bar."""
     store = open_store(spark, store_dir)
@@ -49,14 +69,28 @@ def refresh_news_sentiment(
     """Merge the three feeds, drop repeated and stale titles, and add the rest to the scored history."""
     store = open_store(spark, store_dir)
     news.refresh_news(*read_checked(spark, data_dir, "news_responses"), supplied_model(spark, data_dir, model), store)
-    return store.news_sentiment().read()
+    return store.news_sentiment().read().drop("origin", "digest")
+
+
+def adopt_news_history(
+    spark: SparkSession,
+    data_dir: str,
+    history_dir: str,
+    store_dir: str | None = None,
+    model: SentimentModel | None = None,
+) -> DataFrame:
+    """Take over the sentiment history in `history_dir` with its own dates and scores, and continue it."""
+    store = open_store(spark, store_dir)
+    news.adopt_titles(read_declared(spark, "of adopted news", history_dir, NEWS_HISTORY), store)
+    news.refresh_news(*read_checked(spark, data_dir, "news_responses"), supplied_model(spark, data_dir, model), store)
+    return store.news_sentiment().read().drop("digest")
 
 
 def refresh_strike_pcr(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the chains' open-interest put/call ratios per strike, with anomaly signals, to their history."""
     store = open_store(spark, store_dir)
     options.refresh_strike_history(*read_checked(spark, data_dir, "option_chains", "listings"), store)
-    return store.strike_pcr().read()
+    return store.strike_pcr().read().drop("origin")
 
 
 def refresh_volume_pcr(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -70,6 +104,16 @@ def refresh_front_expiry_pcr(spark: SparkSession, data_dir: str, store_dir: str
     """Add one front-expiry put/call ratio per symbol and day, with five-day signals and trade labels."""
     store = open_store(spark, store_dir)
     options.refresh_front_expiry(*read_checked(spark, data_dir, "option_chains", "listings"), store)
+    return store.front_expiry_pcr().read().drop("origin")
+
+
+def adopt_front_expiry_history(
+    spark: SparkSession, data_dir: str, history_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Take over the front-expiry history in `history_dir` and continue it, so one failed day locks no symbol out."""
+    store = open_store(spark, store_dir)
+    options.adopt_front_expiry(read_declared(spark, "of adopted ratios", history_dir, FRONT_EXPIRY_HISTORY), store)
+    options.refresh_front_expiry(*read_checked(spark, data_dir, "option_chains", "listings"), store, may_found=False)
     return store.front_expiry_pcr().read()
 
 
@@ -77,12 +121,10 @@ def merge_pcr_snapshots(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Add chain snapshots to a per-strike history founded on the staged lines, and mark each row's origin."""
     store = open_store(spark, store_dir)
     lines, responses, listings = read_checked(spark, data_dir, "option_legs", "option_chains", "listings")
-    if not store.strike_pcr().exists():
-        options.rebuild_strike_history(lines, listings, store)
-    stored = store.strike_pcr().read().withColumn("origin", F.lit("stored"))
-    new = options.refresh_strike_history(responses, listings, store, stage=False).withColumn("origin", F.lit("new"))
+    options.insert_staged_history(lines, listings, store)
+    options.refresh_strike_history(responses, listings, store, stage=False)
     values = ["expiry_date", "put_contracts", "call_contracts", "pcr_ratio", "pcr_5day_avg"]
-    return stored.union(new).select(*STRIKE_KEY, *values, "origin")
+    return store.strike_pcr().read().select(*STRIKE_KEY, *values, "origin")
 
 
 def backfill_expiry_pcr(

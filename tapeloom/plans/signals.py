@@ -14,9 +14,18 @@ from tapeloom.plans.common import DEFAULT_TODAY, clean_bars, company_days, open_
 from tapeloom.plans.options import daily_symbol_pcr
 from tapeloom.sources.vendor_bars import check_downloads
 
+SCREENED_FEATURES = "rsi macd_hist daily_return volatility_5 pcr_ratio headline_count mean_sentiment".split()
 
-def latest_signal_screen(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
-    """The morning screen: symbols overbought or oversold on their newest stored or downloaded bar."""
+
+def latest_signal_screen(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, store_dir: str | None = None
+) -> DataFrame:
+    """The morning screen: symbols overbought or oversold on their newest stored or downloaded bar.
+
+    With a `store_dir`, it reads the features that the price job has stored there and computes none.
+    """
+    if store_dir:
+        return events.latest_signals(open_store(spark, store_dir).bar_features().read(missing_ok=False), today)
     checked = check_downloads(*read_all(spark, data_dir, "vendor_bars", "listings"))
     bars = extend_series(clean_bars(spark, data_dir), downloaded_bars(accepted(checked)))
     return events.latest_signals(with_rsi_signals(ranges(bars), Macd(), Atr(), Adx(), Sar()), today)
@@ -24,47 +33,60 @@ def latest_signal_screen(spark: SparkSession, data_dir: str, today: date = DEFAU
 
 def daily_feature_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A written table of price indicators, put/call ratios and news sentiment per symbol and trading day."""
-    rows = modelling_rows(clean_bars(spark, data_dir), daily_symbol_pcr(spark, data_dir), company_days(spark, data_dir))
-    return open_store(spark, store_dir).modelling_rows().replace(rows)
+    return open_store(spark, store_dir).modelling_rows().replace(_modelling_rows(spark, data_dir))
+
+
+def feature_predictive_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each price, option and news feature ranks the symbols by their next return, day after day."""
+    return backtests.rank_coefficients(_modelling_rows(spark, data_dir), SCREENED_FEATURES)
 
 
-def indicator_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling_rows(clean_bars(spark, data_dir), daily_symbol_pcr(spark, data_dir), company_days(spark, data_dir))
+
+
+def indicator_crossovers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The days on which MACD crosses its signal, or the close crosses its average, its stop or a band."""
-    return events.crossovers(clean_bars(spark, data_dir))
+    return events.crossovers(clean_bars(spark, data_dir, store_dir))
 
 
-def rsi_signal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_signal_episodes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Runs of overbought or oversold bars, with their length and extreme."""
-    return events.signal_episodes(clean_bars(spark, data_dir))
+    return events.signal_episodes(clean_bars(spark, data_dir, store_dir))
 
 
-def rsi_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_round_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each BUY signal paired with the next SELL signal, and the return between them."""
-    return events.round_trips(clean_bars(spark, data_dir))
+    return events.round_trips(clean_bars(spark, data_dir, store_dir))
+
+
+def backtest_signal_portfolio(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The daily value and drawdown of one portfolio that trades all BUY and SELL labels, against the market."""
+    return backtests.signal_portfolio(clean_bars(spark, data_dir, store_dir))
 
 
-def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_forward_returns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """What prices did 1, 3, 5 and 10 bars after each RSI label."""
-    return backtests.returns_after_labels(clean_bars(spark, data_dir))
+    return backtests.returns_after_labels(clean_bars(spark, data_dir, store_dir))
 
 
-def rsi_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def rsi_parameter_sweep(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """RSI lengths and limits compared by the returns that follow their signals."""
-    return backtests.sweep_rsi(clean_bars(spark, data_dir))
+    return backtests.sweep_rsi(clean_bars(spark, data_dir, store_dir))
 
 
-def price_level_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_level_hits(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """How often the next bar reaches each pivot, Fibonacci and Camarilla level."""
-    return backtests.level_hits(clean_bars(spark, data_dir))
+    return backtests.level_hits(clean_bars(spark, data_dir, store_dir))
 
 
-def signal_agreement_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_agreement_returns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Next-bar returns for every combination of price, option and news signals."""
     return backtests.returns_by_agreement(
-        clean_bars(spark, data_dir), daily_symbol_pcr(spark, data_dir), company_days(spark, data_dir)
+        clean_bars(spark, data_dir, store_dir), daily_symbol_pcr(spark, data_dir), company_days(spark, data_dir)
     )
 
 
-def news_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_event_returns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each company's news days, with the price move over the following one and five bars."""
-    return backtests.returns_after_news(company_days(spark, data_dir), clean_bars(spark, data_dir))
+    return backtests.returns_after_news(company_days(spark, data_dir), clean_bars(spark, data_dir, store_dir))

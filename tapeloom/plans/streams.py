@@ -37,7 +37,8 @@ def stream_rsi_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELI
 
 def stream_strike_pcr(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The per-strike put/call history and its signals, kept current as chain responses arrive."""
-    return _replay(Streams.strike_pcr, Inputs(spark, data_dir), ["option_chains"], deliveries).strike_pcr().read()
+    store = _replay(Streams.strike_pcr, Inputs(spark, data_dir), ["option_chains"], deliveries)
+    return store.strike_pcr().read().drop("origin")
 
 
 def stream_running_pcr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +49,13 @@ def stream_running_pcr(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_news_sentiment(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The scored history of titles, kept current as feed responses arrive."""
     store = _replay(Streams.news_sentiment, Inputs(spark, data_dir), ["news_responses"], deliveries)
-    return store.news_sentiment().read()
+    return store.news_sentiment().read().drop("origin", "digest")
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Headline counts and mean sentiment per feed and hour of publication."""
     store = _replay(Streams.hourly_sentiment, Inputs(spark, data_dir), ["headlines"], deliveries)
-    return store.hourly_sentiment().read()
+    return store.hourly_sentiment().read().drop("batch_id")
 
 
 def stream_news_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # The JVM only interprets methods beyond this size, which the generated code for the feature table exceeds.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Spark weighs every file as at least 4 MB, which would give a task only a few dozen small ones.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+
 SETTINGS = {
     **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",

@@ -30,6 +30,11 @@ SCHEMAS = {
     "topic_phrases": "phrase string, topic string",
 }
 
+# The layouts of histories that were kept elsewhere and can be adopted.
+NEWS_HISTORY = "line_no bigint, date_label string, sentiment double, title string"
+FRONT_EXPIRY_HISTORY = """
+    symbol string, trade_date date, expiry_text string, put_contracts bigint, call_contracts bigint, pcr_ratio double"""
+
 
 class InputError(ValueError):
     """An input table is missing or lacks a needed column."""
@@ -55,18 +60,22 @@ class Inputs:
 
         Parquet fills a missing column with nulls. Jobs read this way so that they never store such rows.
         """
-        path = self.path(name)
-        if not matching_paths(self.spark, path):
-            raise InputError(f"The table {name} is missing: nothing at {path}")
-        declared = StructType.fromDDL(SCHEMAS[name])
-        spelling = {column.lower(): column for column in self.spark.read.parquet(path).columns}
-        missing = [column for column in declared.names if column not in spelling]
-        if missing:
-            raise InputError(f"The table {name} at {path} lacks the columns {', '.join(missing)}")
-        as_stored = StructType([StructField(spelling[field.name], field.dataType) for field in declared])
-        return self.spark.read.schema(as_stored).parquet(path).toDF(*declared.names)
+        return read_declared(self.spark, name, self.path(name), SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
         """Follow the files of a table as a stream, with its declared schema."""
         # A file stream accepts a folder or a pattern. The braces make a pattern, so a lone file works too.
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+
+
+def read_declared(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
+    """The columns of `schema` from the Parquet table at `path`, in any letter case. Errors call the table `name`."""
+    if not matching_paths(spark, path):
+        raise InputError(f"The table {name} is missing: nothing at {path}")
+    declared = StructType.fromDDL(schema)
+    spelling = {column.lower(): column for column in spark.read.parquet(path).columns}
+    missing = [column for column in declared.names if column not in spelling]
+    if missing:
+        raise InputError(f"The table {name} at {path} lacks the columns {', '.join(missing)}")
+    as_stored = StructType([StructField(spelling[field.name], field.dataType) for field in declared])
+    return spark.read.schema(as_stored).parquet(path).toDF(*declared.names)

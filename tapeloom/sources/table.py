@@ -1,8 +1,8 @@
 """A Parquet table that grows by whole loads.
 
-Every write goes to a new numbered folder, `load=00000007-append`, and counts only once Spark has put its
-`_SUCCESS` file there. No file is ever rewritten or removed. So a stopped run cannot lose history, symbols
-without news are left untouched, and an update costs as much as its own rows, not as much as the table.
+Every write goes to a new numbered folder, `load=00000007-append`, and counts only once it has a `_SUCCESS` file.
+No finished load is ever rewritten or removed, and a write without rows adds none. So a stopped run cannot lose
+history, symbols without news are left untouched, and an update costs as much as its own rows, not as the table.
 A table has one writer at a time.
 """
 
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.session import WIDE_ROW_SETTINGS, using_defaults
-from tapeloom.sources.folders import matching_paths
+from tapeloom.sources.folders import locate, matching_paths
 
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The table marks a load itself, once it knows that the load is worth keeping.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Table:
@@ -31,7 +32,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return bool(self._live_loads())
+        return any(map(self._is_finished, reversed(self._started_loads())))
 
     def read(self, missing_ok: bool = True) -> DataFrame:
         """The rows as they are now; later loads do not change the result."""
@@ -70,6 +71,10 @@ class Table:
         """Those of `rows` whose key is not stored yet."""
         return rows.join(self.around(rows).select(*self.keys), self.keys, "left_anti")
 
+    def with_columns(self, schema: str) -> "Table":
+        """The same table with further columns. Loads written through it hold them, and other readers ignore them."""
+        return Table(self.spark, self.path, f"{self.schema.toDDL()}, {schema}", self.keys)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new. Like every write, it returns them as stored."""
         return self._write(rows, "append")
@@ -99,10 +104,11 @@ class Table:
 
         It lies hidden within the newest load, so it stops existing with the next write and is never out of date.
         """
-        return Table(self.spark, f"{self._live_loads()[-1]}/_tails", schema, self.keys)
+        newest = next(filter(self._is_finished, reversed(self._started_loads())))
+        return Table(self.spark, f"{newest}/_tails", schema, self.keys)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        started = matching_paths(self.spark, f"{self.path}/load=*")
+        started = self._started_loads()
         number = int(started[-1].rpartition("load=")[2].partition("-")[0]) + 1 if started else 1
         load = f"{self.path}/load={number:08d}-{kind}"
         ordered = rows.selectExpr(*self.schema.names).to(self.schema).sortWithinPartitions(*self.keys)
@@ -110,13 +116,31 @@ class Table:
         measured = [name for name, dtype in ordered.dtypes if dtype == "double" and name not in self.keys]
         plain = {f"parquet.enable.dictionary#{name}": "false" for name in measured}
         with using_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
-            ordered.write.options(**plain, **MARK_SUCCESS).parquet(load)
-        return self.spark.read.schema(self.schema).parquet(load)
+            ordered.write.options(**plain, **UNMARKED).parquet(load)
+        written = self.spark.read.schema(self.schema).parquet(load)
+        file_system, folder = locate(self.spark, load)
+        # Spark writes a single file if there are no rows.
+        if kind != "full" and len(file_system.listStatus(folder)) <= 1 and written.isEmpty():
+            file_system.delete(folder, True)
+            return self.empty()
+        file_system.create(folder.suffix("/_SUCCESS")).close()
+        return written
+
+    def _started_loads(self) -> list[str]:
+        return matching_paths(self.spark, f"{self.path}/load=*")
+
+    def _is_finished(self, load: str) -> bool:
+        file_system, marker = locate(self.spark, f"{load}/_SUCCESS")
+        return file_system.exists(marker)
 
     def _live_loads(self) -> list[str]:
-        finished = [path.rpartition("/")[0] for path in matching_paths(self.spark, f"{self.path}/load=*/_SUCCESS")]
-        last_full = max((index for index, load in enumerate(finished) if load.endswith("-full")), default=0)
-        return finished[last_full:]
+        """The finished loads from the newest full one on. Those before it are never looked into."""
+        live = []
+        for load in filter(self._is_finished, reversed(self._started_loads())):
+            live.append(load)
+            if load.endswith("-full"):
+                break
+        return live[::-1]
 
     def _scan(self, loads: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*loads)

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.functions.signals import pcr_level
-from tapeloom.jobs.options import refresh_strike_history
+from tapeloom.jobs.options import add_strike_snapshots
 from tapeloom.operators.pcr import daily_ratios
 from tapeloom.streaming.store import StreamStore
 
 
 def start_strike_pcr(responses: DataFrame, listings: DataFrame, store: StreamStore) -> StreamingQuery:
     """Extend the per-strike history as whole runs arrive in date order. Each batch is one run of the daily job."""
-    return store.each_batch(
-        "strike_pcr", responses, lambda batch: refresh_strike_history(batch, listings, store, stage=False)
-    )
+    return store.each_batch("strike_pcr", responses, lambda batch: add_strike_snapshots(batch, listings, store, False))
 
 
 def start_running_pcr(lines: DataFrame, listings: DataFrame, store: StreamStore) -> StreamingQuery:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeloom.jobs.prices import extend_features, found_features, series_ends
+from tapeloom.jobs.prices import admit_symbols, extend_features, found_features, series_ends
 from tapeloom.operators.bars import BAR_COLUMNS
 from tapeloom.operators.loads import accepted, judge_run_by_run
 from tapeloom.operators.merge import keep_last
@@ -23,6 +23,8 @@ def start_bar_features(
 
     def load(batch: DataFrame) -> None:
         founded = store.bar_features().exists()
+        if founded:
+            admit_symbols(history, store)
         checked = check_downloads(batch, listings)
         with cached(judge_run_by_run(checked, series_ends(store) if founded else history)) as judged:
             store.download_verdicts().insert_new(judged)

@@ -58,7 +58,7 @@ def test_saved_tails_stand_in_for_the_history_until_another_write_outdates_them(
         prices.refresh_features(history(50), downloads(*days), listings, store)
         return prices.series_ends(store).where("symbol = 'A'").count()
 
-    assert [refresh(50), refresh(51), refresh(52, 53)] == [51, 19, 19]
+    assert [refresh(50), refresh(51), refresh(52, 53)] == [19, 19, 19]
     with stopped_at(store.bar_features(), after_write=True):
         refresh(54)
     assert refresh(54, 55) == 19
@@ -111,7 +111,7 @@ def test_strike_windows_continue_from_stored_rows(inputs, store, job, table, sta
     job(responses.where(F.col("run_date") < date(2025, 4, 25)), listings, store)
     assert not job(responses, listings, store).isEmpty()
     assert job(responses, listings, store).isEmpty()
-    assert_same_rows(getattr(store, table)().read(), stated(statement, inputs.folder))
+    assert_same_rows(getattr(store, table)().read().drop("origin"), stated(statement, inputs.folder))
 
 
 def test_a_new_strike_on_a_stored_day_joins_the_window_and_stored_rows_win(spark, store):

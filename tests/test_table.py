@@ -2,7 +2,7 @@
 
 import pytest
 
-from tapeloom.sources.table import MARK_SUCCESS, Table
+from tapeloom.sources.table import UNMARKED, Table
 from tests.support.build import frame, values
 
 SCHEMA = "symbol string, number int, note string"
@@ -59,8 +59,18 @@ def test_no_write_touches_earlier_files_or_earlier_reads(table, tmp_path):
 
 def test_a_load_that_never_finished_is_not_read(table):
     table.append(rows(table, ("A", 1, "whole")))
-    half_written = rows(table, ("B", 1, "half")).write.options(**dict.fromkeys(MARK_SUCCESS, "false"))
+    half_written = rows(table, ("B", 1, "half")).write.options(**UNMARKED)
     half_written.parquet(f"{table.path}/load=00000002-full")
     assert content(table) == [("A", 1, "whole")]
     table.insert_new(rows(table, ("B", 1, "again")))
     assert content(table) == [("A", 1, "whole"), ("B", 1, "again")]
+
+
+def test_a_write_without_rows_leaves_no_load_unless_it_replaces_the_table(table, tmp_path):
+    assert table.append(rows(table)).isEmpty() and not table.exists()
+    table.append(rows(table, ("A", 1, "only")))
+    table.insert_new(rows(table, ("A", 1, "again")))
+    table.upsert(rows(table))
+    table.replace(rows(table))
+    assert sorted(path.name for path in tmp_path.glob("*/load=*")) == ["load=00000001-append", "load=00000002-full"]
+    assert table.exists() and content(table) == []
