@@ -54,11 +54,12 @@ class SpanClassifier:
         truth = labelers.expected_truth(votes)
         penalties = np.repeat([VOTE_PENALTY, TRAIT_PENALTY], [votes.shape[1], traits.shape[1]])
         weights = _fit_logistic(np.hstack([votes, traits]), truth > 0, counts * np.abs(truth), penalties).tolist()
-        return cls(dict(zip(LABELERS, labelers.accuracies.tolist())), weights[: len(LABELERS)], weights[len(LABELERS) :])
+        reliabilities = dict(zip(LABELERS, labelers.accuracies.tolist()))
+        return cls(reliabilities, weights[: len(LABELERS)], weights[len(LABELERS) :])
 
     def probability(self, candidate: Column) -> Column:
         """How likely the candidate is personal data."""
-        by_trait = F.from_json(F.lit(str(self.trait_weights)), "array<double>")
+        by_trait = F.lit(self.trait_weights)
         of_votes = sum(candidate["votes"][place] * weight for place, weight in enumerate(self.vote_weights))
         return logistic(F.aggregate(candidate["traits"], of_votes, lambda total, trait: total + by_trait[trait]))
 
@@ -87,9 +88,9 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"), candidate_spans(whole_text()).alias("candidates"))
     scanned = materialize(rows, "candidates")
-    in_bytes = F.transform(
-        SpanClassifier.fit(scanned).accepted(F.col("candidates")),
-        lambda span: F.struct(span["byte_start"].alias("start"), span["byte_end"].alias("end"), span["kind"].alias("kind")),
+    accepted = SpanClassifier.fit(scanned).accepted(F.col("candidates"))
+    in_bytes = F.transform(accepted, lambda span: _fields(span, "byte_start", "byte_end", "kind")).cast(
+        "array<struct<start: int, end: int, kind: int>>"
     )
     redacted = replace_spans(
         F.col("row.text").cast("binary"), merged_spans(in_bytes), lambda span: F.printf(F.lit("[%S]"), _kind_name(span))

@@ -83,8 +83,11 @@ def _is_iban(value: Column) -> Column:
     """The check of ISO 13616: with its first four characters moved to the end, the number is 1 modulo 97."""
     moved = F.regexp_replace(F.replace(value, F.lit(" "), F.lit("")), "^(....)(.*)$", "$2$1")
     numbers = F.transform(F.split(moved, ""), lambda character: F.conv(character, 36, 10).cast("int"))
-    rest = F.aggregate(numbers, F.lit(0), lambda rest, number: (rest * F.when(number > 9, 100).otherwise(10) + number) % 97)
-    return rest == 1
+
+    def append(rest: Column, number: Column) -> Column:
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    return F.aggregate(numbers, F.lit(0), append) == 1
 
 
 def _is_not_echo(value: Column) -> Column:

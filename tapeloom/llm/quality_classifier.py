@@ -29,7 +29,8 @@ BYTE_CLASSES[ord("\n")] = LINE_BREAK
 BYTE_CASES = np.array([bytes([byte]).isupper() + 2 * bytes([byte]).isdigit() for byte in range(256)], np.uint64)
 
 # Tabulation hashing: a random number for each lower-cased byte at each of 32 places in a token.
-BYTE_HASHES = np.random.default_rng(0).integers(0, 2**64, (32, 256), np.uint64)[:, list(bytes(range(256)).lower())].ravel()
+LOWER_CASE = list(bytes(range(256)).lower())
+BYTE_HASHES = np.random.default_rng(0).integers(0, 2**64, (32, 256), np.uint64)[:, LOWER_CASE].ravel()
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 

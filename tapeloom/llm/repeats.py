@@ -71,7 +71,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_pieces: i
         lambda batches: _list_seeds(batches, window), "row_key long, seed long, variant int, runs long"
     )
     shared = _shared_seeds(materialize(all_seeds, "seeds"), bucket_pieces)
-    pieces = texts.join(shared, "row_key").mapInArrow(lambda batches: _cut_pieces(batches, window), from_arrow_schema(PIECES))
+    # Which copies of a piece are sent depends on the order of rows, and a repeated task must send the same ones.
+    candidates = texts.join(shared, "row_key").sortWithinPartitions("row_key")
+    pieces = candidates.mapInArrow(lambda batches: _cut_pieces(batches, window), from_arrow_schema(PIECES))
 
     # Of equal pieces, one is sorted. All of them repeat as a whole.
     by_bytes = Window.partitionBy("bucket").orderBy("bytes")
@@ -179,7 +181,8 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
                     known[-1][2] = max(known[-1][2], end)
                 else:
                     known.append([row, start, end])
-            pieces += [(row_keys[row], doc_ids[row], row_keys[row], start, end, 0, 0, 1, None) for row, start, end in known]
+            for row, start, end in known:
+                pieces.append((row_keys[row], doc_ids[row], row_keys[row], start, end, 0, 0, 1, None))
             if pieces:
                 yield pa.record_batch(list(map(list, zip(*pieces))), PIECES)
 

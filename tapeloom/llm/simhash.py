@@ -29,6 +29,9 @@ SHARD_FINGERPRINTS = 1_000_000
 TREE_SAMPLE = 500_000
 SHINGLES_PER_STEP = 60_000
 
+ROUTED = "shard long, guest boolean, fingerprints array<long>"
+FOUND = "fingerprint long, root long, guest boolean"
+
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The SimHash of `text` as a signed long: the majority bits of the XXH64 of its shingles, with A-Z lowered.
@@ -86,13 +89,10 @@ def fingerprint_groups(
     sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(min(64 * shards, TREE_SAMPLE)).toArrow()
     tree = VantageTree.fit(sample["fingerprint"].to_numpy().view(np.uint64), shards.bit_length())
     found = materialize(
-        fingerprints.mapInArrow(
-            lambda batches: (_route(batch, tree, max_distance) for batch in batches),
-            "shard long, guest boolean, fingerprints array<long>",
-        )
+        fingerprints.mapInArrow(lambda batches: (_route(batch, tree, max_distance) for batch in batches), ROUTED)
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "guest")
-        .mapInArrow(lambda batches: _search_shards(batches, max_distance), "fingerprint long, root long, guest boolean"),
+        .mapInArrow(lambda batches: _search_shards(batches, max_distance), FOUND),
         "shard-groups",
     )
     homes = found.where(~F.col("guest")).select("fingerprint", "root")

@@ -35,11 +35,9 @@ class PrefixHashes:
     def common_extension(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
         """How many leading bytes, up to `limit`, each pair of suffixes shares according to the hashes."""
         shared = np.zeros(len(left), np.int64)
-        (left_sum, left_unshift), (right_sum, right_unshift) = ((self.sums[at], self.unshift[at]) for at in (left, right))
         for bit in reversed(range(limit.bit_length())):
             trial = np.minimum(shared + (1 << bit), limit)
-            same = (self.sums[left + trial] - left_sum) * left_unshift == (self.sums[right + trial] - right_sum) * right_unshift
-            shared = np.where(same, trial, shared)
+            shared = np.where(self.of(left, trial) == self.of(right, trial), trial, shared)
         return shared
 
     def in_order(self, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
@@ -56,7 +54,7 @@ def sort_suffixes(
     `suffixes` are offsets with at least `depth` bytes after them, and `bounds` divides them into groups.
     """
     group = owners(bounds)
-    ordered = _mergesort(hashes, suffixes, bounds, group, depth)
+    ordered = _mergesort(hashes, suffixes, np.arange(len(suffixes)) - bounds[group], depth)
     signs = _compare_neighbours(hashes.data, ordered, group, depth)
     collided = np.unique(group[signs > 0])
     for start, end in zip(bounds[collided], bounds[collided + 1]):
@@ -71,10 +69,12 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(powers, out=powers)
 
 
-def _mergesort(hashes: PrefixHashes, suffixes: np.ndarray, bounds: np.ndarray, group: np.ndarray, depth: int) -> np.ndarray:
-    """In each merge, the entries of the right run find their places by bisection and the left run fills the rest."""
-    place, width = np.arange(len(suffixes)) - bounds[group], 1
-    ordered = suffixes.copy()
+def _mergesort(hashes: PrefixHashes, suffixes: np.ndarray, place: np.ndarray, depth: int) -> np.ndarray:
+    """Sort each group, given every suffix's `place` in its group.
+
+    In each merge, the entries of the right run find their places by bisection and the left run fills the rest.
+    """
+    ordered, width = suffixes.copy(), 1
     while len(right := np.flatnonzero(place & width)):
         left_start = right - place[right] % (2 * width)
         smaller = np.zeros(len(right), np.int64)

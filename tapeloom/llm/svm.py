@@ -27,7 +27,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", "label")
     )
-    zeros, ones = (agreed.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1))
+    lot = F.xxhash64("doc_id")
+    zeros, ones = (agreed.where(F.col("label") == label).orderBy(lot).limit(per_class) for label in (0, 1))
     return (
         texts.join(F.broadcast(zeros.union(ones)), "doc_id")
         .withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))

@@ -148,7 +148,8 @@ def _suspect_words(sample: DataFrame) -> pa.Table:
                 vocabulary, codes, bounds, text = Sentences.of(batch["text"][part])
                 text, code = np.divmod(distinct(text[owners(bounds)] << 32 | codes), 1 << 32)
                 toxic = np.bincount(code[batch["label"][part].to_numpy()[text] == 1], minlength=len(vocabulary))
-                yield pa.record_batch({"word": vocabulary.cast(pa.binary()), "toxic": toxic, "texts": np.bincount(code)})
+                texts = np.bincount(code)
+                yield pa.record_batch({"word": vocabulary.cast(pa.binary()), "toxic": toxic, "texts": texts})
 
     counted = sample.mapInArrow(count_words, "word binary, toxic long, texts long")
     words = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))

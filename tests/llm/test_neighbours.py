@@ -40,7 +40,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [*enumerate(unusable, 100), (None, [1.0, 1.0]), (0, [4.0, 5.0]), (2, [1.0, 1.0])]
     embeddings = spark.createDataFrame(rows + [(number, [1.0, 1.0]) for number in range(60, 0, -1)], SCHEMA)
     embeddings = embeddings.withColumns({name: F.lit("extra") for name in ("vector", "shard", "rank", "score")})
-    found = sorted(PermutationIndex.build(embeddings).search(embeddings.where("vec_id in (0, 2) or vec_id > 99")).collect())
+    asked = embeddings.where("vec_id in (0, 2) or vec_id > 99")
+    found = sorted(PermutationIndex.build(embeddings).search(asked).collect())
     assert found[:10] == [(0, rank, vec_id, 5.0) for rank, vec_id in enumerate([1, 2, 2, 3, 4, 5, 6, 7, 8, 9], 1)]
     assert found[10:] == [(2, rank, vec_id, 0.0) for rank, vec_id in enumerate([1, *range(3, 12)], 1)]
 

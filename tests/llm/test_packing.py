@@ -22,7 +22,8 @@ def vocabulary():
 
 def id_bytes(vocabulary: Vocabulary, rows: list[tuple]) -> list[tuple]:
     encode = Tokenizer.from_str(vocabulary.definition).encode
-    return [(key, np.array([*encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()) for key, text in rows]
+    encoded = ((doc_id, encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows)
+    return [(doc_id, np.array([*ids, 0], "<u4").tobytes()) for doc_id, ids in encoded]
 
 
 def sequence_lengths(pieces: list) -> Counter:

@@ -61,7 +61,8 @@ def test_the_classifier_is_right_on_held_out_labels(spark, small_dir):
     scored = queries.quality_scores(spark, small_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_dual_coordinate_descent_finds_the_widest_margin():
