@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.operators.skew import balanced_join
-from tapeloom.workspace import materialize
+from tapeloom.workspace import materialize, materialize_step
 
 STEPS_PER_WRITE = 6
 MOST_STEPS = 300
@@ -43,18 +43,19 @@ def component_labels(links: DataFrame, level: int = 0) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(level), end).alias("lot"), F.col(end).alias("node"))
 
     chosen = F.min(F.least(draw("source"), draw("target")))["node"]
-    merged = materialize(links.groupBy(F.col("source").alias("node")).agg(chosen.alias("label")), "merged")
+    merged = materialize_step(links.groupBy(F.col("source").alias("node")).agg(chosen.alias("label")), "merged")
     from_labels = balanced_join(links, merged.toDF("source", "source_label"), ["source"], "target")
     between = (
         balanced_join(from_labels, merged.toDF("target", "target_label"), ["target"], "source")
         .select(F.col("source_label").alias("source"), F.col("target_label").alias("target"))
         .where(F.col("source") != F.col("target"))
     )
-    remaining = materialize(between.distinct(), "links")
+    remaining = materialize_step(between.distinct(), "links")
     if remaining.isEmpty():
         return merged
     coarser = component_labels(remaining, level + 1).toDF("label", "coarser_label")
-    return merged.join(coarser, "label", "left").select("node", F.coalesce("coarser_label", "label").alias("label"))
+    labelled = balanced_join(merged, coarser, ["label"], "node", "left")
+    return materialize_step(labelled.select("node", F.coalesce("coarser_label", "label").alias("label")), "labels")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:

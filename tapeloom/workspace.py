@@ -36,6 +36,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` for the shrinking tables of an iteration: one wave of tasks, however many partitions are set."""
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of a block. The lineage stays, so lost partitions are recomputed."""
