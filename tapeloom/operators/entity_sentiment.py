@@ -1,11 +1,11 @@
 """A sentiment of its own for each company that a headline names."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.signals import banded
 from tapeloom.functions.text import tokens
-from tapeloom.operators.phrases import company_mentions
+from tapeloom.operators.phrases import company_mentions, tag_companies
 from tapeloom.operators.sentiment import SentimentModel, with_sentiment
 
 # A clause ends at a line break or sentence punctuation, or before a contrasting conjunction. No word is lost.
@@ -52,3 +52,20 @@ def company_sentiment(articles: DataFrame, listings: DataFrame, model: Sentiment
         .withColumn("tone", banded(F.col("sentiment"), 0, 0, ("Positive", "Negative", "Neutral")))
         .select("article_id", "symbol", "role", "tone", "sentiment")
     )
+
+
+def seen_from_company(pairs: DataFrame, listings: DataFrame, key: str) -> DataFrame:
+    """The (`key`, title, symbol) `pairs`, with every word of the title marked as before or after that company.
+
+    A classifier of such titles learns that "loses order to" is bad for the company before it and good for the one
+    after. Pairs whose title does not name the symbol are dropped.
+    """
+
+    def marked(word: Column, place: Column) -> Column:
+        return F.concat(F.when(place < F.col("first_token"), "before").otherwise("after"), word)
+
+    return (
+        pairs.join(tag_companies(pairs.select(key, "title"), listings), [key, "symbol"])
+        .withColumn("title", F.concat_ws(" ", F.transform(tokens(F.col("title")), marked)))
+        .drop("first_token")
+    )

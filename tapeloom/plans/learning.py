@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tapeloom.models import autoregression, clusters, factor, forecasts
 from tapeloom.models.classifier import HeadlineClassifier
 from tapeloom.operators import sentiment
-from tapeloom.operators.entity_sentiment import company_sentiment
+from tapeloom.operators.entity_sentiment import company_sentiment, seen_from_company
 from tapeloom.operators.headlines import distinct_articles
 from tapeloom.operators.sentiment import SentimentModel
 from tapeloom.plans.common import clean_bars, daily_returns, read, read_all, supplied_model
-from tapeloom.workspace import fresh_folder
+from tapeloom.workspace import fresh_folder, materialize
 
 # Where the held-out periods start unless the caller says otherwise.
 LABELS_TEST_FROM = date(2025, 4, 1)
@@ -24,12 +24,25 @@ def train_sentiment_classifier(
 ) -> DataFrame:
     """Train on the earlier hand labels, save the model, and score the later ones with the reloaded model."""
     labels = sentiment.judged(read(spark, data_dir, "headline_labels"))
+    return _held_out_scores(labels, ["label_id"], model_dir, test_from)
+
+
+def train_entity_classifier(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, test_from: date = LABELS_TEST_FROM
+) -> DataFrame:
+    """Learn each named company's own tone from the earlier per-company labels, and score the later ones."""
+    labels, listings = read_all(spark, data_dir, "entity_labels", "listings")
+    examples = materialize(seen_from_company(sentiment.judged(labels), listings, "label_id"), "company-labels")
+    return _held_out_scores(examples, ["label_id", "symbol"], model_dir, test_from)
+
+
+def _held_out_scores(labels: DataFrame, keys: list[str], model_dir: str | None, test_from: date) -> DataFrame:
     held_out = F.col("labelled_on") >= F.lit(test_from)
-    model_dir = model_dir or fresh_folder(spark, "classifier")
+    model_dir = model_dir or fresh_folder(labels.sparkSession, "classifier")
     HeadlineClassifier.train(labels.where(~held_out)).save(model_dir)
     unseen = labels.where(held_out).withColumnRenamed("tone", "given")
     return sentiment.with_sentiment(unseen, HeadlineClassifier.load(model_dir)).select(
-        "label_id", F.col("given").alias("tone"), F.col("tone").alias("predicted_tone"), "probability", "sentiment"
+        *keys, F.col("given").alias("tone"), F.col("tone").alias("predicted_tone"), "probability", "sentiment"
     )
 
 

@@ -26,6 +26,7 @@ SCHEMAS = {
         article_id bigint, provider_rank int, ticker string, title string, published timestamp,
         received_at timestamp, country string, lang string, category string""",
     "headline_labels": "label_id bigint, labelled_on date, title string, tone string",
+    "entity_labels": "label_id bigint, labelled_on date, title string, symbol string, tone string",
     "model_weights": "token string, w_negative double, w_neutral double, w_positive double",
     "topic_phrases": "phrase string, topic string",
 }

@@ -18,6 +18,7 @@ NULLABLE = {
     "news_responses": ["ticker", "http_status", "payload"],
     "headlines": ["ticker", "title", "published", "country"],
     "headline_labels": ["title", "tone"],
+    "entity_labels": ["title", "symbol", "tone"],
 }
 BUSY_COLUMNS = {
     "listings": ["industry"],

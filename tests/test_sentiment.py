@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tapeloom.models.classifier import HeadlineClassifier
 from tapeloom.models.pretrained import PretrainedModel, predict_logits
 from tapeloom.models.token_weights import TokenWeightModel
-from tapeloom.operators.entity_sentiment import company_sentiment
+from tapeloom.operators.entity_sentiment import company_sentiment, seen_from_company
 from tapeloom.operators.phrases import tag_companies
 from tapeloom.operators.sentiment import judged, with_sentiment
 from tapeloom.plans import learning
@@ -72,6 +72,17 @@ def test_winners_and_losers_of_one_story_score_differently(spark, weights):
     ]
 
 
+def test_a_title_reads_differently_from_each_of_its_companies(spark):
+    rows = [(number, None, "Alba sues Nord", symbol) for number, symbol in enumerate(["Alba", "Nord", "Zed"])]
+    seen = seen_from_company(frame(spark, "entity_labels", rows), listings(spark, "Alba", "Nord", "Zed"), "label_id")
+    assert values(seen, "title") == ["afteralba aftersues afternord", "beforealba beforesues afternord"]
+
+
+def test_the_entity_classifier_is_right_on_later_labels(spark, small_dir):
+    tones = values(learning.train_entity_classifier(spark, small_dir), "tone", "predicted_tone")
+    assert len(tones) > 100 and np.mean([given == predicted for given, predicted in tones]) > 0.8
+
+
 def test_every_tagged_company_gets_a_sentiment(spark, small_dir):
     scored = learning.entity_level_sentiment(spark, small_dir).where(F.abs("sentiment") <= 1)
     tags = stated("tag_entities", small_dir).drop_columns("first_token")
