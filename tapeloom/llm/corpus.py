@@ -11,6 +11,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Tokenizing gets cheaper the more words a task has already seen, so its tasks are fairly large.
 SHARD_BYTES = 96 << 20
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `documents`, `labels` or `embeddings` of a corpus folder."""
@@ -24,9 +26,19 @@ def whole_text() -> Column:
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and a `text` that is never null, so that no other column can clash with an operator's own."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, hand texts to Python a few megabytes at a time.
+
+    Spark's default of ten thousand rows suits narrow ones. Of documents, both sides would hold several large copies.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def shard_count(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:
     """How many shards hold at most about `shard_bytes` of text each, rounded up to whole waves of tasks."""
     cores = docs.sparkSession.sparkContext.defaultParallelism

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import distinct, list_array, run_starts
-from tapeloom.llm.corpus import whole_text
+from tapeloom.llm.corpus import limit_batches, whole_text
 from tapeloom.llm.vantage_tree import HammingIndex, VantageTree
 from tapeloom.operators.graphs import component_labels
 from tapeloom.operators.skew import salted_join
@@ -112,6 +112,7 @@ def _row_key() -> Column:
 
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Per row: its `row_key`, its `fingerprint`, and the least row key of its group as `keeper`."""
+    limit_batches(docs.sparkSession)
     hashed = docs.select(_row_key().alias("row_key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     rows = materialize(hashed, "fingerprints")
     firsts = materialize(rows.groupBy("fingerprint").agg(F.min("row_key").alias("first")), "distinct-fingerprints")

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tapeloom.llm.batches import binary_array, bounds_of, flat_bytes
 
 BLOCK_BYTES = 6 << 20
-CACHED_PIECES = 900_000
+CACHED_PIECES = 700_000
 CACHED_BYTES = 32 << 20
 PIECES_PER_CALL = 1000
 
