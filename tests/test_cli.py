@@ -49,7 +49,7 @@ def test_a_query_takes_its_options_and_writes_its_result(spark, tiny_dir, tmp_pa
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["top_movers", "--store", "x"], "takes no --store"), (["score_headlines_pretrained"], "needs --model-dir")],
+    [(["feed_overlap", "--store", "x"], "takes no --store"), (["score_headlines_pretrained"], "needs --model-dir")],
 )
 def test_flags_must_fit_the_query(arguments, complaint, capsys):
     with pytest.raises(SystemExit):

@@ -73,7 +73,8 @@ def test_saved_tails_stand_in_for_the_history_until_another_write_outdates_them(
 
 def test_each_symbol_lies_in_one_file_in_date_order(inputs, store):
     prices.refresh_features(*map(inputs.read, ["bar_history", "vendor_bars", "listings"]), store)
-    files = [pd.read_parquet(path, columns=BAR_KEY) for path in Path(store.bar_features().path).rglob("*.parquet")]
+    paths = Path(store.bar_features().path).glob("load=*/*.parquet")
+    files = [pd.read_parquet(path, columns=BAR_KEY) for path in paths]
     assert all(file.equals(file.sort_values(BAR_KEY)) for file in files)
     assert sum(file["symbol"].nunique() for file in files) == pd.concat(files)["symbol"].nunique() > 1
 

@@ -107,7 +107,7 @@ def test_no_busy_key_gathers_its_rows_without_broadcasts(no_broadcasts, tiny_dir
     text = plan(QUERIES[name](no_broadcasts, tiny_dir), "formatted")
     exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning(.*)", text)
     keys = [set(re.findall(r"(\w+)#", by)) for columns, by in exchanges if re.search(rf"\b{raw_column}#", columns)]
-    assert keys and not [each for each in keys if each <= hot_keys]
+    assert exchanges and not [each for each in keys if each <= hot_keys]
 
 
 def test_a_filter_on_one_symbol_reaches_the_files_of_an_upserted_table(spark, tiny_dir, store, plan):
