@@ -19,7 +19,7 @@ BYTE_CLASSES[list(b".!?")] = STOP
 
 
 class Sentences(NamedTuple):
-    """The distinct words, the code of each word in turn, the offsets between sentences, and each sentence's text."""
+    """The distinct words, the codes of each sentence's words, the offsets between sentences, and their texts."""
 
     vocabulary: pa.Array
     codes: np.ndarray
@@ -32,7 +32,8 @@ class Sentences(NamedTuple):
 
         Words are lower-cased and lose their ASCII punctuation, and single letters in a row are joined, so that
         "F.o.o" and "f o o" both read "foo". A sentence ends at a line break or at a word's closing . ! or ?. Overlong
-        words and sentences are cut into several, and nothing is left out.
+        words and sentences are cut into several, and nothing is left out. A sentence holds each of its words once,
+        so that repeating a harmless word adds up to nothing.
         """
         data, text_bounds = flat_bytes(pc.utf8_lower(texts))
         classes = BYTE_CLASSES[data]
@@ -54,7 +55,8 @@ class Sentences(NamedTuple):
         breaks = np.searchsorted(word_bounds, np.append(letters_before[stops], text_bounds))
         bounds = _subdivided(distinct(breaks), SENTENCE_WORDS)
         text = owners(np.searchsorted(word_bounds[bounds], text_bounds))
-        return cls(coded.dictionary, coded.indices.to_numpy(), bounds, text)
+        entries = distinct(owners(bounds) << 32 | coded.indices.to_numpy())
+        return cls(coded.dictionary, entries & 0xFFFFFFFF, np.searchsorted(entries, np.arange(len(bounds)) << 32), text)
 
     def reduce(self, combine: np.ufunc, word_values: np.ndarray) -> np.ndarray:
         """The sum, maximum or the like over each sentence, given a value for each distinct word."""

@@ -184,7 +184,8 @@ def _worst_sentences(texts: DataFrame, rate: Callable[[Sentences], np.ndarray],
                 chosen = order[(place < SENTENCES_PER_TEXT) & (ratings[order] > highest - slack)]
                 yield pa.record_batch({"words": sentences.words(chosen)})
 
-    return sorted(set(map(tuple, texts.mapInArrow(choose, "words array<binary>").toArrow()["words"].to_pylist())))
+    sentences = texts.mapInArrow(choose, "words array<binary>").toArrow()["words"].to_pylist()
+    return sorted({tuple(sorted(words)) for words in sentences})
 
 
 def _disguises(marks: dict[bytes, int]) -> list[bytes]:

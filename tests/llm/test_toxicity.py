@@ -62,8 +62,8 @@ def test_sentences_see_through_punctuation_and_spacing():
         [b"end", b"x"],
         [b"y"],
         [b"z" * 32, b"z" * 8],
-        [b"ab"] * 48,
-        [b"ab"] * 2,
+        [b"ab"],
+        [b"ab"],
     ]
 
 
