@@ -26,6 +26,7 @@ from tapeloom.llm.arrays import merged_spans, replace_spans
 from tapeloom.llm.batches import bounds_of, chunks, flat_bytes, owners, ranges, run_starts
 from tapeloom.llm.corpus import ids_and_texts
 from tapeloom.llm.suffix_sort import PrefixHashes, sort_suffixes
+from tapeloom.session import using_defaults
 from tapeloom.workspace import materialize
 
 WINDOW_BYTES = 200
@@ -34,6 +35,8 @@ WINDOWS_PER_STEP = 1 << 15
 REMEMBERED_PIECES = 150_000
 SORTED_BYTES = 1 << 18
 SEED_SALTS = 64
+# Otherwise the shuffles of the seeds would stay on disk beside those of the texts and pieces.
+FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # `seed_at` counts from the start of the piece. A row without `bytes` is a span that is already known to repeat.
 PIECES = pa.schema(
@@ -70,7 +73,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_pieces: i
     all_seeds = texts.select("row_key", "text").mapInArrow(
         lambda batches: _list_seeds(batches, window), "row_key long, seed long, variant int, runs long"
     )
-    shared = _shared_seeds(materialize(all_seeds, "seeds"), bucket_pieces)
+    with using_defaults(docs.sparkSession, FREE_SHUFFLES_AT_ONCE):
+        shared = materialize(_shared_seeds(materialize(all_seeds, "seeds"), bucket_pieces), "shared-seeds")
     # Which copies of a piece are sent depends on the order of rows, and a repeated task must send the same ones.
     candidates = texts.join(shared, "row_key").sortWithinPartitions("row_key")
     pieces = candidates.mapInArrow(lambda batches: _cut_pieces(batches, window), from_arrow_schema(PIECES))
