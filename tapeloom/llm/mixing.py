@@ -3,6 +3,7 @@
 Every document draws a lot from a hash. A source is taken whole as often as its target allows, and once more up to a
 threshold on the lots. A histogram of words by leading bits of the lot finds the bucket in which the target is
 reached, and only that bucket is refined by the next bits. Applying the thresholds is a filter: no document is sorted.
+However large a source is, its histogram has 128 rows. Only the targets are worked out in one task, on a row per source.
 
 Lots do not depend on the budget, so the mix of a smaller budget lies within that of every larger one.
 """
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tapeloom.llm.corpus import WORD, whole_text
 from tapeloom.operators.skew import BROADCAST_BYTES, fits_broadcast, salted_join
-from tapeloom.workspace import materialize
+from tapeloom.workspace import materialize, materialize_step
 
 LOT_BITS = 42
-BUCKET_BITS = 14
+BUCKET_BITS = 7
 PLAN_COLUMNS = ("origin", "budget", "source_size", "target", "epochs")
 
 
@@ -82,13 +83,14 @@ def plan_mix(
     few_sources = fits_broadcast(state, broadcast_bytes)
 
     def attach(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-        if few_sources:
-            return rows.join(F.broadcast(per_source), "origin")
-        return salted_join(rows, per_source, ["origin"], "lot")
-
-    for shift in range(LOT_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
-        boundary = attach(sizes, state).where(F.shiftright("lot", shift + BUCKET_BITS) == F.col("bucket"))
-        state = materialize(_refine(boundary, shift), "thresholds")
+        keys = [name for name in ("origin", "budget") if name in rows.columns]
+        return rows.join(F.broadcast(per_source), keys) if few_sources else salted_join(rows, per_source, keys, "lot")
+
+    boundary = attach(sizes, state)
+    for shift in range(LOT_BITS - BUCKET_BITS, 0, -BUCKET_BITS):
+        narrowed = attach(boundary.select("origin", "budget", "lot", "size"), _refine(boundary, shift))
+        boundary = materialize_step(narrowed.where(F.shiftright("lot", shift) == F.col("bucket")), "boundary")
+    state = materialize_step(_refine(boundary, 0), "thresholds")
     # The last bucket is a single lot. It is taken if that leaves the source nearer to its target.
     threshold = F.col("bucket") + (2 * F.col("wanted") > F.col("words")).cast("long")
     whole_epochs = F.col("target") == F.col("epochs") * F.col("source_size")
