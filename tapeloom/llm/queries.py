@@ -108,6 +108,23 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        personal_data,
+        orc_token_files,
+        quality_votes,
+        quality_scores,
+        repeated_passages,
+        packed_sequences,
+        source_mix,
+        toxicity_scores,
+        nearest_neighbours,
+        simhash_groups,
+    )
+}
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """`docs` packed with the production settings, with the ids of each piece and their checksum."""
     pieces = packing.pack_documents(docs, Vocabulary.from_file(PACKING_TOKENIZER), PACKING_END_ID)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tapeloom.llm.__main__ import main
 from tapeloom.workspace import materialize
 from tests.llm.samples import documents, odd_rows, prose
 
@@ -56,3 +57,9 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABEL_SCHEMA).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_one_query_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, prose(1, 50))]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["quality_votes", "--input", str(tmp_path), "--output", f"{tmp_path}/votes"])
+    assert spark.read.parquet(f"{tmp_path}/votes").select("n_words", "kept").collect() == [(50, True)]
