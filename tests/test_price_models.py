@@ -110,6 +110,7 @@ def test_clusters_are_tight_and_repeatable(spark, small_dir, priced):
     within = scores - scores.groupby(symbols["cluster_id"]).transform("mean")
     assert set(symbols["cluster_id"]) == set(range(5))
     assert (within**2).sum().sum() <= 0.6 * (scores**2).sum().sum()
+    assert clustered.select(F.spark_partition_id()).distinct().count() > 1
     assert_same_rows(with_clusters(clustered.drop("cluster_id").repartition(5)), clustered)
 
 

@@ -149,6 +149,28 @@ def test_each_kind_of_faulty_bar_is_counted(spark):
     assert report.collect() == [("A", 4, 1, 1, 1, 1, 1, 2, day(0), day(5))]
 
 
+def test_coverage_shows_symbols_that_only_one_table_knows(spark):
+    history = frame(spark, "bar_history", history_rows("A", [1.0, 1.0]) * 2 + [(9, "UNDATED")])
+    lines = frame(spark, "option_legs", legs(("A", 0, "PE", 1, 1), ("A", 0, "CE", 1, 1)))
+    archive = frame(spark, "headlines", [(1, 1, "NEWS.NS"), (1, 1, "NEWS.NS"), (2, 0, None)])
+    assert sorted(audits.coverage(build.listings(spark, "A", "IDLE"), history, lines, archive).collect()) == [
+        ("A", True, True, 2, 1, 0),
+        ("IDLE", True, True, 0, 0, 0),
+        ("NEWS", False, False, 0, 0, 1),
+        ("UNDATED", False, False, 0, 0, 0),
+    ]
+
+
+def test_the_news_funnel_counts_a_title_as_added_in_its_first_recent_run(spark):
+    items = [(1, "x", moment(0)), (1, "x", moment(1)), (1, "y", moment(0, seconds=-1))]
+    items += [(2, "x", moment(2)), (2, "y", moment(2))]
+    schema = "response_id long, item_no int, run_at timestamp, provider_rank int, title string, published timestamp"
+    articles = frame(spark, schema, [(run, n, moment(run), 0, *item) for n, (run, *item) in enumerate(items)])
+    responses = frame(spark, "news_responses", [(run, moment(run)) for run in (1, 1, 2, 3)])
+    funnel = [row[1:] for row in sorted(headlines.run_funnel(responses, articles).collect())]
+    assert funnel == [(1, 3, 2, 1, 1, 1), (1, 2, 2, 2, 1, 2), (1, 0, 0, 0, 0, 2)]
+
+
 def test_a_line_is_crossed_from_the_last_bar_that_was_off_it(spark):
     crossed = events.crossovers(bars(spark, A=[100.0] * 20 + [90.0, 150.0])).where("indicator_name != 'sar'")
     # On day 19 the close lies on the average and both bands, so day 20 crosses nothing.
