@@ -1,9 +1,9 @@
 """Groups of near duplicates by SimHash (Charikar, 2002), with all links found exactly by vantage-point trees.
 
-Equal fingerprints are merged first, so copies cost nothing. A tree fitted on a sample then gives each fingerprint a
-home shard, and sends it as a guest to every other shard whose boundary is within reach. The sample only balances the
-shards; no link depends on it. Each shard searches its own tree and reports groups, never pairs. The guests tie the
-groups of different shards together.
+A tree fitted on a sample gives each fingerprint a home shard, and sends it as a guest to every other shard whose
+boundary is within reach. The sample only balances the shards; no link depends on it. Equal fingerprints are merged
+before and after the shuffle, so copies cost nothing. Each shard searches its own tree and reports groups, never pairs.
+The guests tie the groups of different shards together.
 """
 
 from collections.abc import Iterator
@@ -20,13 +20,13 @@ from tapeloom.llm.batches import distinct, list_array, run_starts
 from tapeloom.llm.corpus import limit_batches, whole_text
 from tapeloom.llm.vantage_tree import HammingIndex, VantageTree
 from tapeloom.operators.graphs import component_labels
-from tapeloom.operators.skew import salted_join
+from tapeloom.operators.skew import balanced_join
 from tapeloom.session import shuffle_partitions
-from tapeloom.workspace import materialize
+from tapeloom.workspace import materialize, materialize_step
 
 HASH_SEED = 42
 SHARD_FINGERPRINTS = 1_000_000
-TREE_SAMPLE = 500_000
+SAMPLE_PER_SHARD, LARGEST_SAMPLE = 64, 500_000
 SHINGLES_PER_STEP = 60_000
 
 ROUTED = "shard long, guest boolean, fingerprints array<long>"
@@ -62,21 +62,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints link if they differ in at most `max_distance` bits. Null, empty and blank texts form one group.
     Repeated rows each get a row. Null ids take part, but name a component only if it has no other id.
     """
-    return _with_keepers(docs, shingle_words, max_distance).select(
+    rows = _grouped_rows(docs, shingle_words, max_distance)
+    keepers = rows.groupBy("group").agg(F.min("row_key").alias("keeper"))
+    return balanced_join(rows, keepers, ["group"], "row_key").select(
         "row_key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the least id, and then the least text hash."""
-    keepers = _with_keepers(docs, shingle_words, max_distance).select(F.col("keeper").alias("row_key")).distinct()
+    keepers = _grouped_rows(docs, shingle_words, max_distance).groupBy("group").agg(F.min("row_key").alias("row_key"))
     same_row = Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
         docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
         # Spark applies this limit before the shuffle as well, so a much repeated row overloads no task.
         .withColumn("copy", F.row_number().over(same_row))
         .where(F.col("copy") == 1)
-        .join(keepers, "row_key", "left_semi")
+        # Unlike a semi join, an inner one stays above the window and shares its shuffle.
+        .join(keepers, "row_key")
         .select("row.*")
     )
 
@@ -84,11 +87,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def fingerprint_groups(
     fingerprints: DataFrame, max_distance: int, shard_fingerprints: int = SHARD_FINGERPRINTS
 ) -> DataFrame:
-    """A `group` for each of the distinct values in the column `fingerprint`; linked values share theirs."""
-    shards = max(shuffle_partitions(fingerprints.sparkSession), fingerprints.count() // shard_fingerprints)
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(min(64 * shards, TREE_SAMPLE)).toArrow()
+    """(fingerprint, group) for each value in the column `fingerprint` that links to another; a group is one of them."""
+    count = fingerprints.count()
+    shards = max(shuffle_partitions(fingerprints.sparkSession), count // shard_fingerprints)
+    # Drawn by value, a much repeated fingerprint is no likelier to be in the sample than any other.
+    drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(max(count // (SAMPLE_PER_SHARD * shards), 1))) == 0
+    sample = fingerprints.where(drawn).distinct().orderBy(F.xxhash64("fingerprint")).limit(LARGEST_SAMPLE).toArrow()
     tree = VantageTree.fit(sample["fingerprint"].to_numpy().view(np.uint64), shards.bit_length())
-    found = materialize(
+    found = materialize_step(
         fingerprints.mapInArrow(lambda batches: (_route(batch, tree, max_distance) for batch in batches), ROUTED)
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "guest")
@@ -96,12 +102,13 @@ def fingerprint_groups(
         "shard-groups",
     )
     homes = found.where(~F.col("guest")).select("fingerprint", "root")
-    visits = found.where("guest").select("fingerprint", F.col("root").alias("host")).join(homes, "fingerprint")
-    links = visits.select(F.stack(F.lit(2), "root", "host", "host", "root").alias("source", "target")).distinct()
-    labels = component_labels(materialize(links, "links")).toDF("root", "label")
-    return salted_join(homes, labels, ["root"], "fingerprint", "left").select(
-        "fingerprint", F.coalesce("label", "root").alias("group")
-    )
+    visits = found.where("guest").select("fingerprint", F.col("root").alias("host")).join(homes, "fingerprint", "left")
+    root = F.coalesce("root", "fingerprint")
+    links = visits.select(F.stack(F.lit(2), root, "host", "host", root).alias("source", "target")).distinct()
+    labels = component_labels(materialize_step(links, "links")).toDF("root", "label")
+    members = homes.union(labels.select("root", "root")).distinct()
+    groups = balanced_join(members, labels, ["root"], "fingerprint", "left")
+    return materialize_step(groups.select("fingerprint", F.coalesce("label", "root").alias("group")), "groups")
 
 
 def _row_key() -> Column:
@@ -110,22 +117,19 @@ def _row_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Per row: its `row_key`, its `fingerprint`, and the least row key of its group as `keeper`."""
+def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row: its `row_key`, its `fingerprint` and its `group`."""
     limit_batches(docs.sparkSession)
     hashed = docs.select(_row_key().alias("row_key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     rows = materialize(hashed, "fingerprints")
-    firsts = materialize(rows.groupBy("fingerprint").agg(F.min("row_key").alias("first")), "distinct-fingerprints")
-    groups = fingerprint_groups(firsts.select("fingerprint"), max_distance)
-    members = materialize(firsts.join(groups, "fingerprint"), "members")
-    keepers = members.groupBy("group").agg(F.min("first").alias("keeper"))
-    by_fingerprint = salted_join(members, keepers, ["group"], "fingerprint").select("fingerprint", "keeper")
-    return salted_join(rows, by_fingerprint, ["fingerprint"], "row_key")
+    groups = fingerprint_groups(rows.select("fingerprint"), max_distance)
+    grouped = balanced_join(rows, groups, ["fingerprint"], "row_key", "left")
+    return materialize(grouped.withColumn("group", F.coalesce("group", "fingerprint")), "grouped-rows")
 
 
 def _route(batch: pa.RecordBatch, tree: VantageTree, max_distance: int) -> pa.RecordBatch:
     """One list of fingerprints per shard and role."""
-    points = batch["fingerprint"].to_numpy().view(np.uint64)
+    points = distinct(batch["fingerprint"].to_numpy().view(np.uint64))
     point, shard = tree.reach(points, max_distance)
     home = tree.homes(points)[point]
     # A link between two shards need only be found in one of them.
@@ -139,7 +143,7 @@ def _route(batch: pa.RecordBatch, tree: VantageTree, max_distance: int) -> pa.Re
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """The root of each fingerprint's group at home, and the roots that each guest links to. Guests are streamed."""
+    """The root of each fingerprint with a link at home, and the roots that each guest links to. Guests are streamed."""
     lists = (
         (shard.as_py(), guest.as_py(), values.values.to_numpy().view(np.uint64))
         for batch in batches
@@ -153,12 +157,13 @@ def _search_shards(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iter
     indexed_shard = None
     for (shard, guest), rows in groupby(lists, itemgetter(0, 1)):
         if not guest:
-            indexed_shard, index = shard, HammingIndex(np.concatenate([points for _, _, points in rows]))
+            indexed_shard, index = shard, HammingIndex(distinct(np.concatenate([points for _, _, points in rows])))
             roots = np.arange(len(index.points))
             for left, right in index.matches(index.points, max_distance):
                 _unite(roots, left, right)
             roots = _find(roots, np.arange(len(roots)))
-            yield report(index.points, index.points[roots], False)
+            linked = np.bincount(roots)[roots] > 1
+            yield report(index.points[linked], index.points[roots[linked]], False)
         elif shard == indexed_shard:
             for _, _, guests in rows:
                 for visitor, point in index.matches(guests, max_distance):

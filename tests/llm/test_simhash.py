@@ -66,7 +66,7 @@ def test_chains_are_followed_across_shards(spark):
     groups = {}
     for row in fingerprint_groups(values, 2, shard_fingerprints=200).collect():
         groups.setdefault(row.group, set()).add(row.fingerprint % 2**64)
-    assert set(map(frozenset, groups.values())) == plain_groups(walks(1))
+    assert set(map(frozenset, groups.values())) == {group for group in plain_groups(walks(1)) if len(group) > 1}
 
 
 def test_the_query_groups_the_sample(spark, tiny_dir):
