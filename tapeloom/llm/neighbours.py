@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.llm.batches import bounds_of, list_array, ranges
+from tapeloom.llm.batches import list_array
 from tapeloom.workspace import materialize
 
 VECTORS_PER_STEP = 1024
@@ -67,20 +67,24 @@ class Pivots:
 
 
 class InvertedFiles:
-    """For each pivot, the vectors of one shard that list it, and its place in their lists."""
+    """For each pivot, the vectors of one shard that list it, and how far from the end of their lists."""
 
     def __init__(self, permutations: np.ndarray, pivots: int):
         self.count, self.prefix = permutations.shape
-        self.vector, self.place = np.divmod(np.argsort(permutations.ravel(), kind="stable"), self.prefix)
-        self.sizes = np.bincount(permutations.ravel(), minlength=pivots)
-        self.starts = bounds_of(self.sizes)
+        vectors, places = np.divmod(np.argsort(permutations.ravel(), kind="stable"), self.prefix)
+        ends = np.cumsum(np.bincount(permutations.ravel(), minlength=pivots))
+        self.files = list(zip(np.split(vectors, ends), np.split((self.prefix - places).astype(np.int32), ends)))
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """The summed differences in place between a query's list and each vector's. Unlisted pivots come last."""
-        postings = ranges(self.starts[permutation], self.sizes[permutation])
-        later = np.maximum(self.place[postings], np.repeat(np.arange(self.prefix), self.sizes[permutation]))
-        saved = np.bincount(self.vector[postings], 2 * (self.prefix - later), self.count).astype(np.int64)
-        return self.prefix * (self.prefix + 1) - saved
+        """The summed differences in place between a query's list and each vector's. Unlisted pivots come last.
+
+        Lists without a common pivot are furthest apart. A common one saves twice its lesser distance from the end.
+        """
+        saved = np.zeros(self.count, np.int32)
+        for place, pivot in enumerate(permutation.tolist()):
+            vectors, from_end = self.files[pivot]
+            np.add.at(saved, vectors, np.minimum(from_end, self.prefix - place))
+        return self.prefix * (self.prefix + 1) - 2 * saved.astype(np.int64)
 
     def ranking(self, permutation: np.ndarray) -> np.ndarray:
         """The vectors by footrule distance, the earlier one first on a tie."""
