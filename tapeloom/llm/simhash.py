@@ -113,8 +113,9 @@ def fingerprint_groups(
 
 def _row_key() -> Column:
     """Tells rows apart even without a unique id, and sorts by id with nulls last."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(whole_text()))
+    # With nullable fields, as it has when read back from a file, the key joins without a cast and a further shuffle.
+    return key.cast("struct<no_id: boolean, doc_id: long, text_hash: long>")
 
 
 def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
