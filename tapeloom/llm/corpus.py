@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.llm.batches import ROW_OVERHEAD
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -39,8 +41,17 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
-def shard_count(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:
-    """How many shards hold at most about `shard_bytes` of text each, rounded up to whole waves of tasks."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    return cores * math.ceil(total / shard_bytes / cores)
+def row_bytes() -> Column:
+    """What a row weighs in a shard. Even an empty text weighs something."""
+    return F.octet_length("text").cast("long") + ROW_OVERHEAD
+
+
+def shard_count(spark: SparkSession, total_bytes: int | None, shard_bytes: int = SHARD_BYTES) -> int:
+    """How many shards hold at most about `shard_bytes` each, rounded up to whole waves of tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil((total_bytes or 1) / shard_bytes / cores)
+
+
+def copy_salt() -> Column:
+    """Tells equal rows apart by the partition that they are read from. A repeated task gives each the same salt."""
+    return F.spark_partition_id()

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import binary_array, blocks, bounds_of
-from tapeloom.llm.corpus import SHARD_BYTES, ids_and_texts, shard_count
+from tapeloom.llm.corpus import SHARD_BYTES, copy_salt, ids_and_texts, row_bytes, shard_count
 from tapeloom.llm.tokens import BLOCK_BYTES, Encoder, Vocabulary
 
 PIECE_SCHEMA = """
@@ -33,6 +33,8 @@ PIECE_SCHEMA = """
 
 # Ids of sequences and steps hold their shard above this many bits, and count up within it.
 SHARD_SHIFT = 32
+# The copies of one row are split into portions, of which this many would fill a shard.
+PORTIONS_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ def pack_documents(
     trains on in `step_id`.
 
     A null or empty text is the end id alone. Every row is packed, also with a null id, and `copy` numbers the rows
-    that are equal in id and text from 0. No documents give no pieces.
+    that are equal in id and text from 0. If they are so many that several shards share them, some numbers are
+    skipped. No documents give no pieces.
     """
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,16 +106,32 @@ def pack_documents(
             sequences_before += len(contexts)
             steps_before += steps.max() + 1
 
-    texts = ids_and_texts(docs)
-    same_row = Window.partitionBy("lot", "doc_id").orderBy("lot")
+    return _deal(ids_and_texts(docs), shard_bytes).mapInArrow(pack_shard, PIECE_SCHEMA)
+
+
+def _deal(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """(shard, doc_id, copy, text), with one partition per shard. A much repeated row is spread over several."""
+    spark, drawn = texts.sparkSession, texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+    needed = F.ceil(F.col("bytes") * PORTIONS_PER_SHARD / shard_bytes).cast("int")
+    total_bytes, crowds = (
+        drawn.groupBy("lot")
+        .agg(F.sum(row_bytes()).alias("bytes"))
+        .agg(F.sum("bytes"), F.map_from_entries(F.collect_list(F.when(needed > 1, F.struct("lot", needed)))))
+        .first()
+    )
+    # Each crowd outweighs a portion, so there are fewer than PORTIONS_PER_SHARD of them for each shard.
+    split = pa.table({"lot": pa.array(crowds.keys(), pa.int64()), "portions": pa.array(crowds.values(), pa.int32())})
+    same_row = Window.partitionBy("lot", "portion", "doc_id").orderBy("lot")
     return (
-        texts.withColumn("lot", F.xxhash64("doc_id", "text"))
-        .repartition(shard_count(texts, shard_bytes), "lot")
-        .withColumn("copy", F.row_number().over(same_row) - 1)
+        drawn.withColumn("salt", copy_salt())
+        .join(F.broadcast(spark.createDataFrame(split)), "lot", "left")
+        .fillna({"portions": 1})
+        .withColumn("portion", F.col("salt") % F.col("portions"))
+        .repartition(shard_count(spark, total_bytes, shard_bytes), "lot", "portion")
+        .withColumn("copy", (F.row_number().over(same_row) - 1) * F.col("portions") + F.col("portion"))
         # Copies sort far apart, which keeps them out of one sequence.
         .sortWithinPartitions("copy", "lot", "doc_id")
         .select(F.spark_partition_id().alias("shard"), "doc_id", "copy", "text")
-        .mapInArrow(pack_shard, PIECE_SCHEMA)
     )
 
 

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tapeloom.llm.batches import blocks, list_array
-from tapeloom.llm.corpus import SHARD_BYTES, ids_and_texts, shard_count
+from tapeloom.llm.corpus import SHARD_BYTES, copy_salt, ids_and_texts, row_bytes, shard_count
 from tapeloom.llm.tokens import BLOCK_BYTES, Encoder, Vocabulary
 
 SHARD_SCHEMA = "shard int, doc_id long, shard_offset long, n_tokens long, token_ids array<int>"
 MANIFEST_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, shard_start long"
 
+# Spark samples the sort keys to find the ranges, so a key holds only this much of a text, and then its hash.
+OPENING_CHARS = 32
+
 
 @dataclass(frozen=True)
 class OrcLayout:
@@ -55,8 +58,9 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, append `end_id`, and write the ids to `folder`, which must be new.
 
-    A null or empty text is the end id alone. Every row is a document: null ids come last, and rows that share an
-    id follow each other in the order of their texts. No documents give files without rows.
+    A null or empty text is the end id alone. Every row is a document, and null ids come last. Rows that share an id
+    are ordered by the opening of their texts and then by a hash, and span several files if they are many. No
+    documents give files without rows.
     """
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,11 +79,14 @@ def write_token_files(
             written += bounds[-1]
 
     texts = ids_and_texts(docs)
-    by_id = F.col("doc_id").asc_nulls_last()
+    files = shard_count(docs.sparkSession, texts.agg(F.sum(row_bytes())).first()[0], layout.shard_bytes)
+    ties = {"opening": F.substring("text", 1, OPENING_CHARS), "text_hash": F.xxhash64("text"), "salt": copy_salt()}
+    order = [F.col("doc_id").asc_nulls_last(), *ties]
     shards = (
-        texts.repartitionByRange(shard_count(texts, layout.shard_bytes), by_id)
-        .sortWithinPartitions(by_id, "text")
-        .withColumn("shard", F.spark_partition_id())
+        texts.withColumns(ties)
+        .repartitionByRange(files, *order)
+        .sortWithinPartitions(*order)
+        .select(F.spark_partition_id().alias("shard"), "doc_id", "text")
     )
     shards.mapInArrow(encode_shard, SHARD_SCHEMA).write.options(**layout.options()).orc(f"{folder}/shards")
     # The manifest comes last, so a folder that has one is complete.

@@ -54,6 +54,12 @@ def documents(spark: SparkSession, rows: list[tuple], clashing: bool = False) ->
     return frame.withColumns({name: F.lit("extra") for name in CLASHING_NAMES}) if clashing else frame
 
 
+def crowded_documents(spark: SparkSession, doc_id: int | None, text: str, copies: int) -> DataFrame:
+    """`copies` of one row among twice as many others of the same text, over many partitions."""
+    ids = F.when(F.col("id") % 3 == 0, F.lit(doc_id)).otherwise(F.col("id"))
+    return spark.range(3 * copies, numPartitions=12).select(ids.alias("doc_id"), F.lit(text).alias("text"))
+
+
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table, read without Spark."""
     return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))

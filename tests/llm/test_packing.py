@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tapeloom.llm import packing, queries
 from tapeloom.llm.packing import Schedule, balance_steps, pack_documents, place_pieces
 from tapeloom.llm.tokens import Vocabulary
-from tests.llm.samples import documents, odd_rows, stored_rows
+from tests.llm.samples import crowded_documents, documents, odd_rows, prose, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +82,18 @@ def test_odd_rows_can_be_put_together_again(spark, vocabulary, monkeypatch):
     assert Counter((key[0], ids) for key, ids in rebuilt.items()) == Counter(id_bytes(vocabulary, odd_rows()))
 
 
+def test_a_much_repeated_row_is_packed_whole_by_several_shards(spark, vocabulary):
+    text = prose(1, 100)
+    pieces = pack_documents(crowded_documents(spark, 0, text, 300), vocabulary, 0, shard_bytes=80_000).collect()
+    sequence_lengths(pieces)
+    rebuilt = defaultdict(bytes)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        rebuilt[piece.doc_id, piece.copy] += piece.token_ids
+    assert Counter(rebuilt.values()) == {id_bytes(vocabulary, [(0, text)])[0][1]: 900}
+    shards = Counter(piece.sequence_id >> packing.SHARD_SHIFT for piece in pieces if piece.doc_id == piece.start == 0)
+    assert shards.total() == 300 and max(shards.values()) <= 150
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary, 0).isEmpty()
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tapeloom.llm import queries, tokens
 from tapeloom.llm.token_files import OrcLayout, read_token_files, write_token_files
 from tapeloom.llm.tokens import Encoder, Vocabulary
-from tests.llm.samples import documents, odd_rows, prose, stored_rows
+from tests.llm.samples import crowded_documents, documents, odd_rows, prose, stored_rows
 
 FRAGMENTS = [*tokens.PROBE_PARTS, "<|endoftext|>", "'s", "'ll", "\r", "\x85", "\u2003", "×", "İ", "ß", "😀", "_", "a"]
 
@@ -68,6 +68,16 @@ def test_odd_rows_come_back_in_order(spark, vocabulary, tmp_path):
     assert read_token_files(spark, str(tmp_path)).orderBy("start").collect() == list(expected)
 
 
+@pytest.mark.parametrize("doc_id", [450, None])
+def test_a_much_repeated_id_spans_several_files_and_keeps_its_place(spark, vocabulary, tmp_path, doc_id):
+    docs = crowded_documents(spark, doc_id, prose(1, 100), 300)
+    write_token_files(docs, str(tmp_path), vocabulary, 1, OrcLayout(shard_bytes=80_000))
+    rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    ids = sorted((row.doc_id for row in docs.collect()), key=lambda each: (each is None, each))
+    assert [(row.doc_id, row.start) for row in rows] == [(each, at * rows[0].n_tokens) for at, each in enumerate(ids)]
+    assert max(orc.ORCFile(path).nrows for path in (tmp_path / "shards").glob("*.orc")) <= 150
+
+
 def test_no_documents_give_no_rows(spark, vocabulary, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary, 1)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
