@@ -2,23 +2,31 @@
 
 The library handles about a megabyte a second, and spends most of it on words that it has seen before. So texts are
 cut where the tokenizer itself would cut them, and only pieces that are new to the task are sent to the library.
+Known pieces are found by a hash in a table of fixed size and then compared byte by byte, so a collision changes no id.
 """
 
 import os
+from array import array
+from bisect import bisect_right
 from dataclasses import dataclass, field
 from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tapeloom.llm.batches import binary_array, bounds_of, flat_bytes
+from tapeloom.llm.batches import binary_array, bounds_of, chunks, flat_bytes, ranges
 
 BLOCK_BYTES = 6 << 20
 CACHED_PIECES = 700_000
 CACHED_BYTES = 32 << 20
 PIECES_PER_CALL = 1000
+SLOT_BITS = 22
+
+# Multilinear hashing: a random factor for each place in a piece.
+PLACE_FACTORS = np.random.default_rng(0).integers(0, 2**64, 64, np.uint64)
 
 # Bytes that begin an ASCII letter or a character from U+00C0 to U+07FF. None of these is white space.
 OPENS_WORD = np.array([chr(byte).isalpha() and byte < 128 or 0xC3 <= byte <= 0xDF for byte in range(256)])
@@ -60,13 +68,19 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.end_id = end_id
-        self.pieces = self.piece_ids = pa.array([], pa.large_binary())
+        self.pieces, self.piece_ids, self.entries = _Shelf(), _Shelf(), np.zeros(1 << SLOT_BITS, np.int32)
         self.by_pieces = self._cuts_change_nothing()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all `texts` end to end, and the n + 1 offsets that divide them."""
-        ids, bounds = self._from_cache(texts) if self.by_pieces else self._from_library(texts)
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        closed, lengths = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+        for part in chunks(texts):
+            ids, bounds = self._from_cache(texts[part]) if self.by_pieces else self._from_library(texts[part])
+            closed.append(np.insert(ids, bounds[1:], self.end_id))
+            lengths.append(np.diff(bounds) + 1)
+        # Arrow would keep its freed pages for as long as the worker lives, which is far beyond this task.
+        pa.default_memory_pool().release_unused()
+        return np.concatenate(closed), bounds_of(np.concatenate(lengths))
 
     def _cuts_change_nothing(self) -> bool:
         """False for a tokenizer that merges across the cuts or marks the start of a text. It gets whole texts."""
@@ -85,17 +99,63 @@ class Encoder:
     def _from_cache(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
         cuts = _cuts(data, text_bounds)
-        known = len(self.pieces)
-        # Dictionary codes follow first appearance, so known pieces keep theirs and new ones come after them.
-        coded = pa.concat_arrays([self.pieces, binary_array(data, cuts)]).dictionary_encode()
-        fresh = binary_array(*self._from_library(coded.dictionary[known:].cast(pa.large_string())))
-        piece_ids = pa.concat_arrays([self.piece_ids, fresh])
-        ids, byte_bounds = flat_bytes(piece_ids.take(coded.indices[known:]))
-        # Frequent words appear early, so a full cache keeps its oldest entries.
-        kept = min(CACHED_PIECES, np.searchsorted(flat_bytes(coded.dictionary)[1][1:], CACHED_BYTES))
-        self.pieces, self.piece_ids = coded.dictionary[:kept], piece_ids[:kept]
+        coded = binary_array(data, cuts).dictionary_encode()
+        ids, byte_bounds = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return ids.view("<u4"), byte_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of the distinct `pieces`. New ones are remembered if their slot is vacant."""
+        slots, known = _slots(pieces), len(self.pieces)
+        entries = self.entries[slots]
+        entries[entries >= known] = 0
+        differs = pc.not_equal(self.pieces.take(entries), pieces).to_numpy(zero_copy_only=False)
+        vacant, displaced = np.flatnonzero(entries == 0), np.flatnonzero(differs & (entries > 0))
+        new = np.concatenate([vacant, displaced])
+        self.pieces.extend(pieces.take(vacant))
+        self.piece_ids.extend(binary_array(*self._from_library(pieces.take(new).cast(pa.large_string()))))
+        entries[new] = known + np.arange(len(new))
+        ids = self.piece_ids.take(entries)
+
+        # Frequent words appear early, so a full cache keeps its oldest entries.
+        kept = min(CACHED_PIECES, self.pieces.within(CACHED_BYTES), self.piece_ids.within(CACHED_BYTES))
+        remembered = vacant[entries[vacant] < kept]
+        self.entries[slots[remembered]] = entries[remembered]
+        self.pieces.truncate(kept)
+        self.piece_ids.truncate(kept)
+        return ids
+
+
+class _Shelf:
+    """Numbered byte strings in buffers that grow in place. Number 0 is the empty string, and stands for none."""
+
+    def __init__(self):
+        self.data, self.bounds = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return binary_array(np.frombuffer(self.data, np.uint8), np.frombuffer(self.bounds, np.int64)).take(numbers)
+
+    def extend(self, strings: pa.Array) -> None:
+        data, bounds = flat_bytes(strings)
+        self.bounds.frombytes((len(self.data) + bounds[1:]).tobytes())
+        self.data.extend(data.data)
+
+    def within(self, size: int) -> int:
+        """How many of the first strings fit into `size` bytes."""
+        return bisect_right(self.bounds, size) - 1
+
+    def truncate(self, count: int) -> None:
+        del self.data[self.bounds[count] :], self.bounds[count + 1 :]
+
+
+def _slots(pieces: pa.Array) -> np.ndarray:
+    """The slot of each of `pieces`, none of which is empty."""
+    data, bounds = flat_bytes(pieces)
+    places = ranges(np.zeros(len(pieces), np.int64), np.diff(bounds)) % len(PLACE_FACTORS)
+    return np.add.reduceat(PLACE_FACTORS[places] * data, bounds[:-1]) >> (64 - SLOT_BITS)
+
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Offsets between texts, before the blank or around the line break that leads a word, and before its . or ,"""

@@ -52,6 +52,19 @@ def test_a_full_cache_changes_no_id(encoder, monkeypatch):
         assert len(encoder.pieces) == 20
 
 
+def test_pieces_that_share_a_slot_keep_their_own_ids(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "SLOT_BITS", 3)
+    crowded = Encoder(vocabulary, end_id=1)
+    assert crowded.by_pieces
+    for seed in (0, 1, 0):
+        assert encoded(crowded, [prose(seed, 200)]) == plain_ids(crowded.tokenizer, [prose(seed, 200)])
+
+
+def test_a_block_of_several_chunks_keeps_its_order(encoder):
+    texts = [prose(0, 90_000), "", prose(1, 90_000), prose(2, 10)]
+    assert encoded(encoder, texts) == plain_ids(encoder.tokenizer, texts)
+
+
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts():
     tokenizer = Tokenizer.from_str(Vocabulary.from_file(queries.PACKING_TOKENIZER).definition)
     tokenizer.pre_tokenizer.add_prefix_space = True
