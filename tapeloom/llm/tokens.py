@@ -24,6 +24,7 @@ CACHED_PIECES = 700_000
 CACHED_BYTES = 32 << 20
 PIECES_PER_CALL = 1000
 SLOT_BITS = 22
+PLAIN_WORD, WORDS_PER_LINE = "^ [A-Za-zÀ-ÖØ-öø-ÿА-я]+$", 100
 
 # Multilinear hashing: a random factor for each place in a piece.
 PLACE_FACTORS = np.random.default_rng(0).integers(0, 2**64, 64, np.uint64)
@@ -68,6 +69,9 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.end_id = end_id
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        numbered = self.tokenizer.get_vocab().items() if suffix else ()
+        self.word_ends = np.array([number for token, number in numbered if token.endswith(suffix)], "<u4")
         self.pieces, self.piece_ids, self.entries = _Shelf(), _Shelf(), np.zeros(1 << SLOT_BITS, np.int32)
         self.by_pieces = self._cuts_change_nothing()
 
@@ -103,6 +107,21 @@ class Encoder:
         ids, byte_bounds = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return ids.view("<u4"), byte_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
+    def _new_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. If tokens show where words end, plain words are encoded in lines, at half the cost."""
+        if len(self.word_ends):
+            plain = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False)
+            data, bounds = flat_bytes(pieces.filter(plain))
+            lines = binary_array(data, np.append(bounds[:-1:WORDS_PER_LINE], bounds[-1]))
+            ids, _ = self._from_library(lines.cast(pa.large_string()))
+            ends = 1 + np.flatnonzero(np.isin(ids, self.word_ends))
+            # Every word has an end, so if the counts agree, none has two.
+            if len(ends) == plain.sum():
+                others = binary_array(*self._from_library(pieces.filter(~plain)))
+                places = np.where(plain, np.cumsum(plain), len(ends) + np.cumsum(~plain)) - 1
+                return pa.concat_arrays([binary_array(ids, np.append(0, ends)), others]).take(places)
+        return binary_array(*self._from_library(pieces))
+
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of each of the distinct `pieces`. New ones are remembered if their slot is vacant."""
         slots, known = _slots(pieces), len(self.pieces)
@@ -112,7 +131,7 @@ class Encoder:
         vacant, displaced = np.flatnonzero(entries == 0), np.flatnonzero(differs & (entries > 0))
         new = np.concatenate([vacant, displaced])
         self.pieces.extend(pieces.take(vacant))
-        self.piece_ids.extend(binary_array(*self._from_library(pieces.take(new).cast(pa.large_string()))))
+        self.piece_ids.extend(self._new_ids(pieces.take(new).cast(pa.large_string())))
         entries[new] = known + np.arange(len(new))
         ids = self.piece_ids.take(entries)
 
