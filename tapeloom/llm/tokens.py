@@ -179,6 +179,8 @@ def _slots(pieces: pa.Array) -> np.ndarray:
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Offsets between texts, before the blank or around the line break that leads a word, and before its . or ,"""
     letter, line_break = OPENS_WORD[data], data == ord("\n")
+    # The first letter of a text must not cut the white space that ends the text before it.
+    letter[text_bounds[text_bounds < len(data)]] = False
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = (line_break | (data == ord(" ")))[:-1] & letter[1:]
     cut[1:-1] |= line_break[:-1] & letter[1:]

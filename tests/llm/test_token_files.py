@@ -6,7 +6,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
@@ -39,6 +39,7 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 
 
 @settings(max_examples=300, deadline=None)
+@example(texts=["\n\n", "word"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1, max_size=4))
 def test_cached_pieces_give_the_ids_of_whole_texts(encoder, texts):
     assert encoder.by_pieces
