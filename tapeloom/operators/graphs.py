@@ -10,8 +10,9 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.operators.skew import balanced_join
-from tapeloom.workspace import materialize, materialize_step
+from tapeloom.operators.heavy_hitters import HeavyHitters
+from tapeloom.operators.skew import balanced_join, hot_keys
+from tapeloom.workspace import materialize, materialize_counted
 
 STEPS_PER_WRITE = 6
 MOST_STEPS = 300
@@ -43,19 +44,19 @@ def component_labels(links: DataFrame, level: int = 0) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(level), end).alias("lot"), F.col(end).alias("node"))
 
     chosen = F.min(F.least(draw("source"), draw("target")))["node"]
-    merged = materialize_step(links.groupBy(F.col("source").alias("node")).agg(chosen.alias("label")), "merged")
+    merged = materialize(links.groupBy(F.col("source").alias("node")).agg(chosen.alias("label")), "merged")
     from_labels = balanced_join(links, merged.toDF("source", "source_label"), ["source"], "target")
     between = (
         balanced_join(from_labels, merged.toDF("target", "target_label"), ["target"], "source")
         .select(F.col("source_label").alias("source"), F.col("target_label").alias("target"))
         .where(F.col("source") != F.col("target"))
     )
-    remaining = materialize_step(between.distinct(), "links")
-    if remaining.isEmpty():
+    remaining, count = materialize_counted(between.distinct(), "links")
+    if not count:
         return merged
     coarser = component_labels(remaining, level + 1).toDF("label", "coarser_label")
     labelled = balanced_join(merged, coarser, ["label"], "node", "left")
-    return materialize_step(labelled.select("node", F.coalesce("coarser_label", "label").alias("label")), "labels")
+    return materialize(labelled.select("node", F.coalesce("coarser_label", "label").alias("label")), "labels")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -79,8 +80,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 
 
 def _converge(routes: DataFrame, scores: DataFrame, damping: float, largest_residual: float) -> DataFrame:
+    hubs = hot_keys(routes, ["source"])
     for step, boost in enumerate(islice(_chebyshev_boosts(damping), MOST_STEPS), 1):
-        scores = _rank_step(routes, scores, damping, boost)
+        scores = _rank_step(routes, hubs, scores, damping, boost)
         if step % STEPS_PER_WRITE == 0:
             scores = materialize(scores, "scores")
             if scores.where(F.col("residual") > largest_residual).isEmpty():
@@ -88,11 +90,11 @@ def _converge(routes: DataFrame, scores: DataFrame, damping: float, largest_resi
     raise ValueError(f"PageRank did not converge in {MOST_STEPS} steps; are the links given in both directions?")
 
 
-def _rank_step(routes: DataFrame, scores: DataFrame, damping: float, boost: float) -> DataFrame:
+def _rank_step(routes: DataFrame, hubs: HeavyHitters, scores: DataFrame, damping: float, boost: float) -> DataFrame:
     """The next `score`, the current one as `previous`, and the `residual` of that one. Scores average 1."""
     own = F.col("source") == F.col("target")
     gathered = (
-        balanced_join(routes, scores, ["source"], "target")
+        balanced_join(routes, scores, ["source"], "target", hot=hubs)
         .groupBy("target")
         .agg(
             (1 - damping + damping * F.sum(F.col("share") * F.col("score"))).alias("plain"),

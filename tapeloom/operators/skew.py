@@ -1,19 +1,27 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.operators.heavy_hitters import HeavyHitters
 from tapeloom.session import shuffle_partitions
 
 BROADCAST_BYTES = 8 << 20
-SALTS_PER_PARTITION = 4
+# A key is hot if it has more rows than one such slice of an average task, and it is dealt into slices of that size.
+SLICES_PER_PARTITION, LEAST_SLICE_ROWS = 4, 8
 SALT = "_salt"
 
 
 def balanced_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    hot: HeavyHitters | None = None,
 ) -> DataFrame:
     """`salted_join`, unless Spark estimates a side to be within its broadcast limit, when no task can be overloaded.
 
@@ -21,28 +29,67 @@ def balanced_join(
     """
     if _is_small(table) or _is_small(rows):
         return rows.join(table, list(keys), how)
-    return salted_join(rows, table, keys, spread_by, how)
+    return salted_join(rows, table, keys, spread_by, how, hot)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    hot: HeavyHitters | None = None,
 ) -> DataFrame:
-    """`rows.join(table, keys, how)`, with the rows of each key dealt over all tasks by `spread_by`.
+    """`rows.join(table, keys, how)`, with the rows of each hot key dealt over several tasks by `spread_by`.
 
-    A row of `table` is copied only to the salts that its key really has, so rare keys cost no copies. Finding
-    those salts reads the keys of `rows` a second time. `how` is inner, left, left_semi or left_anti.
+    All other keys join plainly, and only the hot keys' rows of `table` are copied. Unless the `hot_keys` are given,
+    they are found now: a stored table has its keys read for that, and anything costlier is computed once, into a
+    written table, so that nested joins repeat no work. `how` is inner, left, left_semi or left_anti.
     """
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(*keys, SALT).distinct().join(table, list(keys))
+    if hot is None and _is_stored(rows):
+        hot = hot_keys(rows, keys)
+    elif hot is None:
+        rows, hot = HeavyHitters.while_writing(rows, keys, _slice_share(rows))
+    slice_rows = max(_slice_share(rows) * hot.total, LEAST_SLICE_ROWS)
+    slices = {key_hash: math.ceil(count / slice_rows) for key_hash, count in hot.counts.items() if count > slice_rows}
+    if not slices:
+        return rows.join(table, list(keys), how)
+    ways = _ways(slices, {key: rows.schema[key].dataType.simpleString() for key in keys})
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), ways).cast("int"))
+    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyHitters:
+    """The keys that would overload a task of a join. Find them once for `rows` that are joined again and again."""
+    return HeavyHitters.of(rows, keys, _slice_share(rows))
+
+
 def fits_broadcast(table: DataFrame, most_bytes: int = BROADCAST_BYTES) -> bool:
     """Whether all rows of `table`, measured as JSON, take at most `most_bytes`. This runs a job."""
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= most_bytes
 
 
+def _ways(slices: dict[int, int], key_types: dict[str, str]) -> Column:
+    """Into how many slices a row's key is dealt. Both sides hash it as the same type, and so agree."""
+    key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {kind})' for key, kind in key_types.items())})"
+    hashes, counts = (", ".join(values) for values in ([f"{each}L" for each in slices], map(str, slices.values())))
+    # Spark searches a map from its start, so a set keeps the many cold rows away from it.
+    return F.expr(f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)")
+
+
+def _slice_share(rows: DataFrame) -> float:
+    return 1 / (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+
+
 def _is_small(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether `rows` are no more than a selection from one table."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tapeloom.session import partition_defaults, runs_locally, using_defaults
 
@@ -36,6 +39,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(rows: DataFrame, purpose: str, *aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the named `aggregates` over the rows, which the write itself reports."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *aggregates), purpose), observation.get
+
+
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows. An iteration thus learns that it is done without a further job."""
+    written, observed = materialize_observed(rows, purpose, F.count("*").alias("rows"))
+    return written, observed["rows"]
+
+
 def materialize_step(rows: DataFrame, purpose: str) -> DataFrame:
     """`materialize` for the shrinking tables of an iteration: one wave of tasks, however many partitions are set."""
     return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), purpose)
@@ -51,3 +66,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def alongside(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run `actions` while the block runs, so that small side outputs use the cores that its own jobs leave idle.
+
+    The block ends only when all have, and fails if any of them does. They must not write what the block reads.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield
+        for action in started:
+            action.result()
