@@ -1,46 +1,58 @@
 """Finding phrases in titles: company names for tagging, and search phrases for topics.
 
-A phrase matches where its tokens occur in a row, so case, punctuation and spacing do not matter. Matching is
-done by equi-joins that spread common words over the tasks, and the phrase list may therefore be of any size.
+A phrase matches where its tokens occur in a row, so case, punctuation and spacing do not matter. A Bloom filter of
+bounded size discards nearly all other words where the titles are read, and an equi-join decides on the rest. The
+phrase list may therefore be of any size: a longer one only lets more words through to the join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.text import tokens
+from tapeloom.operators.bloom import BloomLayout
 from tapeloom.operators.headlines import distinct_articles
 from tapeloom.operators.skew import balanced_join
 
 # The attributes of domestic English business news.
 HOME_BUSINESS_NEWS = {"country": "in", "lang": "en", "category": "business"}
 
+# The filter has one 64-bit word per phrase, but at least 8 kB and at most 16 MB.
+FILTER_WORDS = (1 << 10, 1 << 21)
 
-def match_phrases(titled: DataFrame, phrases: DataFrame) -> DataFrame:
+
+def match_phrases(titled: DataFrame, phrases: DataFrame, filter_words: tuple[int, int] = FILTER_WORDS) -> DataFrame:
     """One row per occurrence of a `phrase` in a `title`, with the other columns of both sides.
 
     The result has the `position` of the occurrence in tokens, and the phrase as its tokens joined by spaces.
-    A first join finds the words that start a phrase, and the lengths worth trying there. Only those runs of
-    words are spelt out for the second join, so many phrases with the same first word cost nothing extra.
     """
-    words = F.col("_words")
-    patterns = (
-        phrases.withColumn("_words", tokens(F.col("phrase")))
-        .withColumns({"phrase": F.concat_ws(" ", words), "_first": F.get(words, 0), "_length": F.size(words)})
-        .where(F.col("_first").isNotNull())
-    )
-    longest = patterns.agg(F.max("_length")).scalar()
+    runs = candidate_runs(titled, phrases, filter_words)
+    known = phrases.withColumn("phrase", F.concat_ws(" ", tokens(F.col("phrase")))).distinct()
+    return balanced_join(runs, known, ["phrase"], F.struct(*runs.columns))
+
+
+def candidate_runs(titled: DataFrame, phrases: DataFrame, filter_words: tuple[int, int] = FILTER_WORDS) -> DataFrame:
+    """The runs of a title's tokens that may be a phrase, as `position` and `phrase`, found without a shuffle.
+
+    The filter holds the first word of each phrase and the phrase itself. Runs are spelt out only from the words that
+    pass it, in each length that a phrase has, and must then pass it too. No occurrence is ever lost.
+    """
+    words, position, length = F.col("_words"), F.col("position"), F.col("_length")
+    patterns = phrases.select(tokens(F.col("phrase")).alias("_words")).where(F.size(words) > 0)
+    count, lengths = patterns.agg(F.count("*"), F.sort_array(F.collect_set(F.size(words)))).first()
+    layout = BloomLayout(F.lit(min(max(count, filter_words[0]), filter_words[1])))
+    # A trailing space tells a first word from a phrase of one word.
+    entries = F.explode(F.array(F.concat(words[0], F.lit(" ")), F.concat_ws(" ", words)))
+    bits = layout.build(patterns.select(entries.alias("entry")), F.col("entry")).scalar()
     carried = [name for name in titled.columns if name != "title"]
-    place = F.struct(*carried, "position")
-    starts = (
+    return (
         titled.select(*carried, tokens(F.col("title")).alias("_words"))
         .select("*", F.posexplode_outer(words).alias("position", "_first"))
-        .withColumn("_words", F.slice(words, F.col("position") + 1, longest))
-    )
-    runs = balanced_join(starts, patterns.select("_first", "_length").distinct(), ["_first"], place).select(
-        *carried, "position", "_length", F.concat_ws(" ", F.slice(words, 1, F.col("_length"))).alias("phrase")
+        .where(layout.might_contain(bits, F.concat("_first", F.lit(" "))))
+        .withColumn("_length", F.explode_outer(F.lit(lengths).cast("array<int>")))
+        .where(position + length <= F.size(words))
+        .select(*carried, "position", F.concat_ws(" ", F.slice(words, position + 1, length)).alias("phrase"))
+        .where(layout.might_contain(bits, F.col("phrase")))
     )
-    known = patterns.select(*phrases.columns, "_length").distinct()
-    return balanced_join(runs, known, ["phrase", "_length"], place).drop("_length")
 
 
 def company_mentions(titled: DataFrame, listings: DataFrame) -> DataFrame:
