@@ -17,7 +17,7 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 <<
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `documents`, `labels` or `embeddings` of a corpus folder."""
+    """The table `documents`, `labels`, `embeddings` or `conversations` of a corpus folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

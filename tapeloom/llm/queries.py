@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.llm import mixing, packing, simhash, token_files
+from tapeloom.llm.conversations import repair_conversations
 from tapeloom.llm.corpus import read_table
+from tapeloom.llm.licences import labels_of, scan_licences
 from tapeloom.llm.neighbours import PermutationIndex
 from tapeloom.llm.pii import find_personal_data
 from tapeloom.llm.pii_kinds import KINDS
 from tapeloom.llm.quality_classifier import QualityClassifier
 from tapeloom.llm.quality_rules import judge_quality
 from tapeloom.llm.repeats import remove_repeats
+from tapeloom.llm.spelling import group_variants, word_occurrences
 from tapeloom.llm.tokens import Vocabulary
 from tapeloom.llm.toxicity import ToxicityClassifier
 from tapeloom.workspace import fresh_folder
@@ -108,6 +111,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def conversation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation: its faults, and the cheapest edits that make it a sound one."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).report()
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it names a licence family, the labels of all licences in it, and their best coverage."""
+    scanned = scan_licences(read_table(spark, data_dir, "documents"))
+    return scanned.withColumn("names", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start_word").alias("first_word"),
+        F.array_max("names.start_word").alias("last_word"),
+        F.array_join(labels_of(F.col("names")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recurring long word with its near words, its far commoner form if it has one, and the root of its group."""
+    return group_variants(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -121,6 +149,9 @@ QUERIES = {
         toxicity_scores,
         nearest_neighbours,
         simhash_groups,
+        conversation_audit,
+        licence_scan,
+        spelling_groups,
     )
 }
 
