@@ -1,21 +1,18 @@
 """Texts as sentences of normalised words, for models that must see through simple disguises."""
 
+import unicodedata
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tapeloom.llm.batches import binary_array, bounds_of, distinct, flat_bytes, list_array, owners, ranges
-
-WORD_BYTES = 32
-SENTENCE_WORDS = 48
+from tapeloom.llm.batches import binary_array, bounds_of, distinct, flat_bytes, list_array, owners, ranges, run_starts
 
 BLANK, MARK, STOP, LETTER = range(4)
-BYTE_CLASSES = np.full(256, MARK, np.uint8)
-BYTE_CLASSES[[byte for byte in range(256) if byte > 127 or chr(byte).isalnum()]] = LETTER
-BYTE_CLASSES[list(b" \t\n\r\v\f")] = BLANK
-BYTE_CLASSES[list(b".!?")] = STOP
+SENTENCE_STOPS = ".!?…。！？"
 
 
 class Sentences(NamedTuple):
@@ -26,38 +23,6 @@ class Sentences(NamedTuple):
     bounds: np.ndarray
     text: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
-        """Split whole `texts`.
-
-        Words are lower-cased and lose their ASCII punctuation, and single letters in a row are joined, so that
-        "F.o.o" and "f o o" both read "foo". A sentence ends at a line break or at a word's closing . ! or ?. Overlong
-        words and sentences are cut into several, and nothing is left out. A sentence holds each of its words once,
-        so that repeating a harmless word adds up to nothing.
-        """
-        data, text_bounds = flat_bytes(pc.utf8_lower(texts))
-        classes = BYTE_CLASSES[data]
-        edge = np.ones(len(data) + 1, bool)
-        edge[1:-1] = (classes[1:] == BLANK) != (classes[:-1] == BLANK)
-        edge[text_bounds] = True
-        starts = np.flatnonzero(edge[:-1] & (classes != BLANK))
-        stops = np.flatnonzero(edge[1:] & (classes == STOP) | (data == ord("\n")))
-
-        # From here on, offsets count letters alone.
-        letters_before = np.concatenate([np.zeros(1, np.int32), np.cumsum(classes == LETTER, dtype=np.int32)])
-        text_bounds = letters_before[text_bounds]
-        word_bounds = distinct(np.append(letters_before[starts], text_bounds[-1]))
-        single = np.diff(word_bounds) == 1
-        word_bounds = np.delete(word_bounds, 1 + np.flatnonzero(single[:-1] & single[1:]))
-        word_bounds = _subdivided(distinct(np.append(word_bounds, text_bounds)), WORD_BYTES)
-        coded = binary_array(data[classes == LETTER], word_bounds).dictionary_encode()
-
-        breaks = np.searchsorted(word_bounds, np.append(letters_before[stops], text_bounds))
-        bounds = _subdivided(distinct(breaks), SENTENCE_WORDS)
-        text = owners(np.searchsorted(word_bounds[bounds], text_bounds))
-        entries = distinct(owners(bounds) << 32 | coded.indices.to_numpy())
-        return cls(coded.dictionary, entries & 0xFFFFFFFF, np.searchsorted(entries, np.arange(len(bounds)) << 32), text)
-
     def reduce(self, combine: np.ufunc, word_values: np.ndarray) -> np.ndarray:
         """The sum, maximum or the like over each sentence, given a value for each distinct word."""
         return combine.reduceat(word_values[self.codes], self.bounds[:-1])
@@ -69,9 +34,112 @@ class Sentences(NamedTuple):
         return list_array(words.cast(pa.binary()), bounds_of(lengths))
 
 
-def _subdivided(bounds: np.ndarray, longest: int) -> np.ndarray:
-    """Ascending `bounds`, with further ones wherever two lie more than `longest` apart."""
-    overlong = np.flatnonzero(np.diff(bounds) > longest)
-    extra = (bounds[overlong + 1] - bounds[overlong] - 1) // longest
-    cuts = np.repeat(bounds[overlong], extra) + longest * ranges(np.ones_like(extra), extra)
-    return np.insert(bounds, np.repeat(overlong + 1, extra), cuts)
+@dataclass(frozen=True)
+class Reader:
+    """Splits whole texts into sentences, each with its words in all their readings.
+
+    Every lower-cased run of Unicode letters and digits is a word. Runs are also read joined where only punctuation
+    divides them ("f.o.o"), where they are single letters ("f o o"), and where together they spell one of the `known`
+    words ("fo o"), unless they are one of the `innocent` pairs, given with a space between.
+
+    A sentence ends at a line break or at a stop that closes a word, and holds each word once, so that repeating a
+    harmless word adds up to nothing. Words beyond `word_bytes` and sentences beyond `sentence_words` are read in
+    windows that overlap by half, so nothing is left out and nothing shorter than half a window is cut.
+    """
+
+    word_bytes: int = 32
+    sentence_words: int = 48
+    known: Collection[bytes] = ()
+    innocent: Collection[bytes] = ()
+
+    def read(self, texts: pa.Array) -> Sentences:
+        data, text_bounds = flat_bytes(pc.utf8_lower(texts))
+        classes = _byte_classes(data)
+        is_letter, edge = classes == LETTER, np.ones(len(data) + 1, bool)
+        edge[1:-1] = is_letter[1:] != is_letter[:-1]
+        edge[text_bounds] = True
+        starts, ends = np.flatnonzero(edge[:-1] & is_letter), np.flatnonzero(edge[1:] & is_letter) + 1
+        # From here on, offsets count letters alone, so that joined runs lie end to end.
+        letters, offsets, text = data[is_letter], bounds_of(ends - starts), owners(np.searchsorted(starts, text_bounds))
+
+        before_blank = np.append(classes == BLANK, True)
+        before_blank[text_bounds] = True
+        stops = np.flatnonzero((classes == STOP) & before_blank[1:] | (data == ord("\n")))
+        sentence_bounds = distinct(np.searchsorted(starts, np.append(stops, text_bounds)))
+        tokens = np.cumsum(before_blank, dtype=np.int32)[starts]
+        single = ends - starts == _widths(data[starts])
+        spelling = np.cumsum(~(single & np.roll(single, 1)))
+        joined = [_several(run_starts(text, group), len(starts)) for group in (tokens, spelling)]
+        runs = np.arange(len(starts))
+        first, stop = map(np.concatenate, zip((runs, runs + 1), *joined, *self._spelt_known(letters, offsets, text)))
+
+        word, at, size = _windows(offsets[stop] - offsets[first], self.word_bytes)
+        first = first[word]
+        coded = _gather(letters, offsets[first] + at, size).dictionary_encode()
+        sentence, half = owners(sentence_bounds)[first], self.sentence_words // 2
+        window_of = _windows(np.diff(sentence_bounds), self.sentence_words)[0]
+        window_bounds = np.searchsorted(window_of, np.arange(len(sentence_bounds)))
+        later = window_bounds[sentence] + (first - sentence_bounds[sentence]) // half
+        codes, twice = coded.indices.to_numpy(), later > window_bounds[sentence]
+        own, earlier = np.minimum(later, window_bounds[sentence + 1] - 1), later[twice] - 1
+        entries = distinct(np.concatenate([own << 32 | codes, earlier << 32 | codes[twice]]))
+        bounds = np.searchsorted(entries, np.arange(len(window_of) + 1) << 32)
+        return Sentences(coded.dictionary, entries & 0xFFFFFFFF, bounds, text[sentence_bounds[window_of]])
+
+    def _spelt_known(self, letters: np.ndarray, offsets: np.ndarray, text: np.ndarray) -> Iterator[tuple]:
+        """The (first, stop) of neighbouring runs that spell a known word. They grow for as long as they begin one."""
+        beginnings = {word[:size] for word in self.known for size in range(1, len(word))}
+        runs = binary_array(letters, offsets)
+        first, count = np.flatnonzero(_among(runs, beginnings)), 1
+        while len(first := first[first + count < len(text)]):
+            first, count = first[text[first + count] == text[first]], count + 1
+            spelt = _gather(letters, offsets[first], offsets[first + count] - offsets[first])
+            found, first = first[_among(spelt, self.known)], first[_among(spelt, beginnings)]
+            if count == 2:
+                pairs = pc.binary_join_element_wise(runs.take(found), runs.take(found + 1), pa.scalar(b" ", runs.type))
+                found = found[~_among(pairs, self.innocent)]
+            yield found, found + count
+
+
+def _byte_classes(data: np.ndarray) -> np.ndarray:
+    """The class of the character that each byte belongs to. Each different wide character is looked up once."""
+    classes = np.array([*(_class_of(chr(byte)) for byte in range(128)), *[LETTER] * 128], np.uint8)[data]
+    leads = np.flatnonzero(data >= 0xC0)
+    widths = _widths(data[leads])
+    coded = _gather(data, leads, widths).dictionary_encode()
+    wide = np.array([_class_of(each.decode()) for each in coded.dictionary.to_pylist()], np.uint8)[coded.indices]
+    other = wide != LETTER
+    classes[ranges(leads[other], widths[other])] = np.repeat(wide[other], widths[other])
+    return classes
+
+
+def _class_of(character: str) -> int:
+    if unicodedata.category(character)[0] in "LMN":
+        return LETTER
+    return BLANK if character.isspace() else STOP if character in SENTENCE_STOPS else MARK
+
+
+def _widths(leads: np.ndarray) -> np.ndarray:
+    """The number of bytes of the characters that begin with these."""
+    return 1 + (leads >= 0xC0).astype(np.int64) + (leads >= 0xE0) + (leads >= 0xF0)
+
+
+def _several(firsts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (first, stop) of the groups that have more than one member."""
+    stops = np.append(firsts, total)[1:]
+    return firsts[stops - firsts > 1], stops[stops - firsts > 1]
+
+
+def _windows(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(owner, offset, size) of the windows that cover things of these `lengths`, each half a `width` after the last."""
+    counts = 1 + np.maximum(lengths - width + width // 2 - 1, 0) // (width // 2)
+    owner, offset = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts) * (width // 2)
+    return owner, offset, np.minimum(lengths[owner] - offset, width)
+
+
+def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return binary_array(data[ranges(starts, sizes)], bounds_of(sizes))
+
+
+def _among(words: pa.Array, chosen: Collection[bytes]) -> np.ndarray:
+    return pc.is_in(words, pa.array(list(chosen), words.type)).to_numpy(zero_copy_only=False)

@@ -5,10 +5,10 @@ its worst sentence. Labels may be on single sentences or on whole documents. Fro
 are drawn as in multiple-instance learning (Andrews et al., 2002):
 
 1. Spark counts in how many toxic and clean documents each word and each of its fragments occurs, which tells how
-   suspect the word is.
+   suspect the word is. This table has all words, and is joined with the sentences.
 2. The positive examples are the sentences with each toxic document's most suspect words, and those words become the
    landmarks. Words that merely keep them company are thus left out. The recurring ones are also learned with
-   characters slipped in.
+   characters slipped in, and are read whole where gaps have been put into them.
 3. Any sentence of a clean document is a negative example. Each round adds those that the model finds most toxic, and
    makes their most misleading words landmarks too.
 
@@ -17,28 +17,27 @@ Scoring is one pass over the texts without a shuffle, and evaluates the kernel o
 
 import random
 from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.batches import bounds_of, chunks, distinct, owners, ranges, run_starts
-from tapeloom.llm.sentences import Sentences
+from tapeloom.llm.sentences import Reader, Sentences
 from tapeloom.llm.string_kernel import Landmarks, SubsequenceKernel
 from tapeloom.llm.svm import fit_hinge, labelled_sample, margin_score
+from tapeloom.operators.merge import top_rows
+from tapeloom.operators.skew import balanced_join
 from tapeloom.workspace import materialize
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 FRAGMENT_BYTES = 4
 # A share of toxic documents is estimated as if this many further documents had been seen.
 DOUBT = 3
-SUSPECTS = 4096
-SENTENCES_PER_TEXT = 3
 # A further sentence of a toxic text is a positive example if its log odds are within this of the text's worst.
 SLACK = 1.5
 # A word that marks this many sentences is learned in disguise: twice for each, up to a limit.
@@ -49,21 +48,33 @@ LONG_WORD = 7
 
 @dataclass(frozen=True)
 class Training:
-    """The bound on labelled texts of each class, the numbers of landmarks of each origin, and the hinge's cost."""
+    """All bounds of a fit, which concern the labelled examples and the model's size, never what is scored.
+
+    Up to `per_class` labelled texts of each class are drawn, and each gives up to `sentences_per_text` examples at a
+    time. A toxic sentence needs a word whose log odds exceed `least_odds`, so a wrong label teaches nothing. The
+    landmarks are the commonest toxic words, disguises of them, and misleading clean words from each of the `rounds`.
+    `cost` is the hinge's. Two words that spell a toxic one are not read as it if mere chance would put them side by
+    side at more than `chance_rate` of the places in clean texts.
+    """
 
     per_class: int = 2500
+    sentences_per_text: int = 3
+    least_odds: float = 0.0
     toxic_landmarks: int = 256
     disguised_landmarks: int = 128
     rounds: int = 2
     landmarks_per_round: int = 64
     cost: float = 3.0
+    chance_rate: float = 1e-8
     kernel: SubsequenceKernel = SubsequenceKernel()
+    reader: Reader = Reader()
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
     """The margin of a sentence is the bias plus the kernel to each landmark times its coefficient."""
 
+    reader: Reader
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
@@ -71,33 +82,27 @@ class ToxicityClassifier:
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> "ToxicityClassifier":
         """Fit on a bounded sample of whole texts; see `labelled_sample`. Without a toxic word, nothing is toxic."""
-        distinct_texts = labelled_sample(docs, labels, training.per_class).select("text", "label").distinct()
-        sample = materialize(distinct_texts, "labelled-texts")
-        suspects = _suspect_words(sample)
-        log_odds = dict(zip(*suspects.to_pydict().values()))
-
-        def suspicion(sentences: Sentences) -> np.ndarray:
-            by_word = suspects["log_odds"].take(pc.index_in(sentences.vocabulary, suspects["word"]))
-            return sentences.reduce(np.maximum, by_word.fill_null(-np.inf).to_numpy())
-
-        toxic, clean = _worst_sentences(sample.where("label = 1"), suspicion, SLACK), []
-        marks = Counter(max(sentence, key=lambda word: log_odds.get(word, -np.inf)) for sentence in toxic)
-        marks = dict(marks.most_common(training.toxic_landmarks))
+        distinct_texts = labelled_sample(docs, labels, training.per_class).groupBy("text", "label")
+        sample = materialize(distinct_texts.agg(F.min("doc_id").alias("doc_id")), "labelled-texts")
+        counts = materialize(_word_counts(sample, training.reader), "word-counts")
+        marked = _suspect_sentences(sample.where("label = 1"), _log_odds(counts), training)
+        marks = dict(Counter(marked.values()).most_common(training.toxic_landmarks))
+        reader = replace(training.reader, known=list(marks), innocent=_innocent_pairs(marks, counts, training))
         disguises = _disguises(marks)
-        toxic += [(word,) for word in disguises]
+        toxic, clean = [*marked, *((word,) for word in disguises)], []
         words = [*marks, *disguises[: training.disguised_landmarks]]
-        model = cls(Landmarks(training.kernel, words), np.ones(len(words)), -1.0)
+        model = cls(reader, Landmarks(training.kernel, words), np.ones(len(words)), -1.0)
         for _ in range(training.rounds if toxic else 0):
-            clean = sorted({*clean, *_worst_sentences(sample.where("label = 0"), model.margins, np.inf)})
+            clean = sorted({*clean, *model._worst_sentences(sample.where("label = 0"), training.sentences_per_text)})
             words = words + model._most_toxic({word for each in clean for word in each} - set(words), training)
-            model = cls.fit_sentences(toxic, clean, Landmarks(training.kernel, words), training.cost)
+            model = cls.fit_sentences(toxic, clean, reader, Landmarks(training.kernel, words), training.cost)
         return model
 
     @classmethod
     def fit_sentences(
-        cls, toxic: list[tuple[bytes, ...]], clean: list[tuple[bytes, ...]], landmarks: Landmarks, cost: float
+        cls, toxic: list[tuple], clean: list[tuple], reader: Reader, landmarks: Landmarks, cost: float
     ) -> "ToxicityClassifier":
-        """Fit a linear machine on the Nyström features of labelled sentences."""
+        """Fit a linear machine on the Nyström features of labelled sentences, each a tuple of words."""
         sentences, whitening = toxic + clean, landmarks.whitening()
         sentence, done = owners(bounds_of([len(each) for each in sentences])), 0
         kernel_values = np.zeros((len(sentences), len(landmarks.words)), np.float32)
@@ -107,22 +112,26 @@ class ToxicityClassifier:
             done += len(rows)
         features = [(slice(None), row) for row in kernel_values @ whitening.astype(np.float32)]
         weights, bias = fit_hinge(features, np.arange(len(sentences)) < len(toxic), whitening.shape[1], cost)
-        return cls(landmarks, whitening @ weights, bias)
+        return cls(reader, landmarks, whitening @ weights, bias)
 
     def score(self, text: Column) -> Column:
-        """From 0 to 1, higher for more toxic texts. A text without words, or null, scores 0."""
+        """From 0 to 1, higher for more toxic texts. A text without words, or null, scores 0.
 
-        def of_block(texts: pa.Array) -> np.ndarray:
-            sentences, worst = Sentences.of(texts), np.full(len(texts), -np.inf)
-            np.maximum.at(worst, sentences.text, self.margins(sentences))
-            return margin_score(worst)
+        A text is read whole and nothing else is, so repeated rows score alike and other columns do not matter.
+        """
 
         @F.arrow_udf("double")
         def toxicity_score(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([of_block(texts[part]) for part in chunks(texts, BLOCK_BYTES)]))
+            return pa.array(np.concatenate([self.score_block(texts[part]) for part in chunks(texts, BLOCK_BYTES)]))
 
         return toxicity_score(text)
 
+    def score_block(self, texts: pa.Array) -> np.ndarray:
+        """The `score` of some texts at hand."""
+        sentences, worst = self.reader.read(texts), np.full(len(texts), -np.inf)
+        np.maximum.at(worst, sentences.text, self.margins(sentences))
+        return margin_score(worst)
+
     def margins(self, sentences: Sentences) -> np.ndarray:
         """The signed distance of each sentence from the boundary."""
         return sentences.reduce(np.add, self._contributions(sentences.vocabulary)) + self.bias
@@ -135,57 +144,89 @@ class ToxicityClassifier:
         listed = pa.array(sorted(words), pa.binary())
         return listed.take(np.argsort(-self._contributions(listed))[: training.landmarks_per_round]).to_pylist()
 
+    def _worst_sentences(self, texts: DataFrame, per_text: int) -> list[tuple]:
+        """The few sentences of each text with the highest margins."""
 
-def _suspect_words(sample: DataFrame) -> pa.Table:
-    """Each most suspect `word`, with the `log_odds` that a text which holds it is toxic.
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, sentences in _read_blocks(batches, self.reader):
+                order, sizes = np.lexsort((-self.margins(sentences), sentences.text)), np.bincount(sentences.text)
+                yield pa.record_batch({"words": sentences.words(order[ranges(0 * sizes, sizes) < per_text])})
+
+        chosen = texts.mapInArrow(choose, "words array<binary>").toArrow()["words"].to_pylist()
+        return [tuple(sorted(words)) for words in chosen]
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch], reader: Reader) -> Iterator[tuple[pa.RecordBatch, Sentences]]:
+    for batch in batches:
+        yield from ((batch[part], reader.read(batch["text"][part])) for part in chunks(batch["text"], BLOCK_BYTES))
 
-    A rare word says little itself, so its share is drawn towards that of its most telling fragment.
-    """
+
+def _word_counts(sample: DataFrame, reader: Reader) -> DataFrame:
+    """Per `word`: the `texts` and the `toxic` texts that hold it, and the sentences of clean ones as `clean_uses`."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"], BLOCK_BYTES):
-                vocabulary, codes, bounds, text = Sentences.of(batch["text"][part])
-                text, code = np.divmod(distinct(text[owners(bounds)] << 32 | codes), 1 << 32)
-                toxic = np.bincount(code[batch["label"][part].to_numpy()[text] == 1], minlength=len(vocabulary))
-                texts = np.bincount(code)
-                yield pa.record_batch({"word": vocabulary.cast(pa.binary()), "toxic": toxic, "texts": texts})
-
-    counted = sample.mapInArrow(count_words, "word binary, toxic long, texts long")
-    words = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
+        for rows, (vocabulary, codes, bounds, text) in _read_blocks(batches, reader):
+            is_toxic, text = rows["label"].to_numpy() == 1, text[owners(bounds)]
+            holder, held = np.divmod(distinct(text << 32 | codes), 1 << 32)
+            found = (held, held[is_toxic[holder]], codes[~is_toxic[text]])
+            tallies = [np.bincount(each, minlength=len(vocabulary)) for each in found]
+            yield pa.record_batch([vocabulary.cast(pa.binary()), *tallies], names=["word", *names])
+
+    names = ("texts", "toxic", "clean_uses")
+    counted = sample.mapInArrow(count_words, "word binary, texts long, toxic long, clean_uses long")
+    return counted.groupBy("word").agg(*[F.sum(name).alias(name) for name in names])
+
+
+def _log_odds(counts: DataFrame) -> DataFrame:
+    """Every `word` of a toxic text, with the `log_odds` that a text which holds it is toxic.
+
+    A rare word says little itself, so its share is drawn towards that of its most telling fragment.
+    """
     padded = F.concat(F.lit(b" "), "word", F.lit(b" "))
     starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - FRAGMENT_BYTES + 1, F.lit(1)))
     fragments = F.array_distinct(F.transform(starts, lambda start: F.substring(padded, start, FRAGMENT_BYTES)))
-    parts = words.withColumn("fragment", F.explode(fragments))
+    parts = counts.withColumn("fragment", F.explode(fragments))
     shares = parts.groupBy("fragment").agg((F.sum("toxic") / (F.sum("texts") + DOUBT)).alias("share"))
     share = (F.col("toxic") + DOUBT * F.max("share")) / (F.col("texts") + DOUBT)
     return (
         parts.where("toxic > 0")
         .join(shares, "fragment")
-        .groupBy(*words.columns)
+        .groupBy(*counts.columns)
         .agg(F.log(share / (1 - share)).alias("log_odds"))
         .select("word", "log_odds")
-        .orderBy(F.desc("log_odds"), "word")
-        .limit(SUSPECTS)
-        .toArrow()
     )
 
 
-def _worst_sentences(texts: DataFrame, rate: Callable[[Sentences], np.ndarray], slack: float) -> list[tuple]:
-    """The few highest-rated sentences of each text, as far as they are within `slack` of its highest."""
+def _suspect_sentences(texts: DataFrame, log_odds: DataFrame, training: Training) -> dict[tuple, bytes]:
+    """The most suspect sentences of the toxic `texts`, each with the word that makes it so."""
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"], BLOCK_BYTES):
-                sentences = Sentences.of(batch["text"][part])
-                ratings, per_text = rate(sentences), np.bincount(sentences.text)
-                order, place = np.lexsort((-ratings, sentences.text)), ranges(np.zeros_like(per_text), per_text)
-                highest = ratings[order[np.arange(len(order)) - place]]
-                chosen = order[(place < SENTENCES_PER_TEXT) & (ratings[order] > highest - slack)]
-                yield pa.record_batch({"words": sentences.words(chosen)})
+    def list_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sentences in _read_blocks(batches, training.reader):
+            sizes, words = np.bincount(sentences.text), sentences.words(np.arange(len(sentences.text)))
+            yield pa.record_batch([rows["doc_id"].take(sentences.text), ranges(0 * sizes, sizes), words], [*key, "words"])
 
-    sentences = texts.mapInArrow(choose, "words array<binary>").toArrow()["words"].to_pylist()
-    return sorted({tuple(sorted(words)) for words in sentences})
+    key = ["doc_id", "number"]
+    sentences = materialize(texts.mapInArrow(list_sentences, "doc_id long, number long, words array<binary>"), "lines")
+    rated = balanced_join(sentences.select(*key, F.explode("words").alias("word")), log_odds, ["word"], F.struct(*key))
+    marked = rated.groupBy(*key).agg(F.max(F.struct("log_odds", "word")).alias("mark")).select(*key, "mark.*")
+    chosen = (
+        top_rows(marked, ["doc_id"], [F.desc("log_odds"), "number"], training.sentences_per_text)
+        .withColumn("worst", F.max("log_odds").over(Window.partitionBy("doc_id")))
+        .where(F.col("log_odds") > F.greatest(F.col("worst") - SLACK, F.lit(training.least_odds)))
+        .join(sentences, key)
+    )
+    words, marks = chosen.select(F.sort_array("words").alias("words"), "word").toArrow().to_pydict().values()
+    return dict(sorted(zip(map(tuple, words), marks)))
+
+
+def _innocent_pairs(marks: Collection[bytes], counts: DataFrame, training: Training) -> list[bytes]:
+    """The ways to cut one of the `marks` into two words that clean texts use so often that they meet by chance."""
+    halves = [(word[:cut], word[cut:]) for word in marks for cut in range(1, len(word))]
+    asked = pa.table({"word": pa.array(sorted({half for pair in halves for half in pair}), pa.binary())})
+    share = F.try_divide("clean_uses", counts.agg(F.sum("clean_uses")).scalar())
+    used = counts.where("clean_uses > 0").join(counts.sparkSession.createDataFrame(asked), "word", "left_semi")
+    shares = Counter(dict(zip(*used.select("word", share).toArrow().to_pydict().values())))
+    return [left + b" " + right for left, right in halves if shares[left] * shares[right] > training.chance_rate]
 
 
 def _disguises(marks: dict[bytes, int]) -> list[bytes]:

@@ -1,6 +1,9 @@
 """The string kernel against its definition, and the classifier on disguised insults. All texts are made up."""
 
+import math
+import re
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeloom.llm import queries
-from tapeloom.llm.sentences import Sentences
+from tapeloom.llm.sentences import Reader
 from tapeloom.llm.string_kernel import Landmarks, SubsequenceKernel
 from tapeloom.llm.toxicity import ToxicityClassifier
 from tests.llm.samples import documents, odd_rows, prose, stored_rows
@@ -18,14 +21,16 @@ INSULTS = ("nincompoop", "dimwit", "blockhead")
 LABEL_SCHEMA = "doc_id long, label int"
 
 
-def plain_kernel(first: bytes, second: bytes) -> float:
-    def vector(word: bytes) -> Counter:
-        padded, weights = b" " + word + b" ", Counter()
-        for picks in combinations(range(len(padded)), 4):
-            if (skipped := picks[-1] - picks[0] - 3) <= 2:
-                weights[bytes(padded[pick] for pick in picks)] += 0.7**skipped
-        return weights
+@cache
+def vector(word: bytes) -> Counter:
+    padded, weights = b" " + word + b" ", Counter()
+    for picks in combinations(range(len(padded)), 4):
+        if (skipped := picks[-1] - picks[0] - 3) <= 2:
+            weights[bytes(padded[pick] for pick in picks)] += 0.7**skipped
+    return weights
+
 
+def plain_kernel(first: bytes, second: bytes) -> float:
     def product(left: bytes, right: bytes) -> float:
         return sum(weight * vector(right)[part] for part, weight in vector(left).items())
 
@@ -53,18 +58,58 @@ def test_the_kernel_and_its_nystroem_features_follow_the_definition():
     assert similarities == pytest.approx(expected) and features @ features.T == pytest.approx(expected)
 
 
-def test_sentences_see_through_punctuation_and_spacing():
-    sentences = Sentences.of(pa.array(["You F.o.o! Él b a r\nend x", None, "y", "...", "z" * 40, "ab " * 50]))
-    assert sentences.text.tolist() == [0, 0, 0, 2, 4, 5, 5]
-    assert sentences.words(np.arange(7)).to_pylist() == [
-        [b"you", b"foo"],
-        ["él".encode(), b"bar"],
-        [b"end", b"x"],
-        [b"y"],
-        [b"z" * 32, b"z" * 8],
-        [b"ab"],
-        [b"ab"],
+def read(reader: Reader, *texts: str | None) -> list[tuple[int, set[str]]]:
+    sentences = reader.read(pa.array(texts, pa.string()))
+    words = sentences.words(np.arange(len(sentences.text))).to_pylist()
+    return list(zip(sentences.text.tolist(), [{word.decode() for word in each} for each in words]))
+
+
+def test_sentences_have_the_split_and_the_joined_reading():
+    texts = ["You F.o.o! Él b a r\nend x", None, "y", "...", "“ab”,cd\u00a0e\u200bf… gh"]
+    assert read(Reader(), *texts) == [
+        (0, {"you", "f", "o", "foo"}),
+        (0, {"él", "b", "a", "r", "bar"}),
+        (0, {"end", "x"}),
+        (2, {"y"}),
+        (4, {"ab", "cd", "abcd", "e", "f", "ef"}),
+        (4, {"gh"}),
     ]
+    assert read(Reader(), None, "") == []
+
+
+def test_known_words_are_joined_within_a_text_unless_the_pair_is_innocent():
+    reader = Reader(known=[b"dimwit"], innocent=[b"dim wit"])
+    found = read(reader, "a di mw it", "u r a d i m w i t", "dim wit", "dimw", "it")
+    assert ["dimwit" in words for _, words in found] == [True, True, False, False, False]
+
+
+def test_long_words_and_sentences_are_read_in_overlapping_windows():
+    assert read(Reader(word_bytes=4, sentence_words=4), "abcdefg", "aa bb cc dd ee ff gg") == [
+        (0, {"abcd", "cdef", "efg"}),
+        (1, {"aa", "bb", "cc", "dd"}),
+        (1, {"cc", "dd", "ee", "ff"}),
+        (1, {"ee", "ff", "gg"}),
+    ]
+
+
+def test_a_score_is_that_of_the_worst_plain_sum_of_kernels(spark, model):
+    def margin(sentence: str) -> float:
+        words = {word.encode() for word in sentence.lower().split() if len(word) > 1}
+        terms = zip(model.landmarks.words, model.coefficients)
+        return model.bias + sum(weight * plain_kernel(word, landmark) for landmark, weight in terms for word in words)
+
+    texts = [re.sub(r"\b[Aa]\b", "an", with_word(n, word, 30)) for n, word in enumerate(["", "dimwit", "blokhead"])]
+    scores = documents(spark, list(enumerate(texts))).select(model.score(F.col("text"))).collect()
+    expected = [1 / (1 + math.exp(-3 * max(map(margin, text.split(".")[:-1])))) for text in texts]
+    assert [score for (score,) in scores] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("insult", INSULTS)
+def test_neither_punctuation_nor_gaps_hide_an_insult(model, insult):
+    forms = [f"Well,{insult},leave now.", f"“{insult}”", f"you-are-a-{insult}", f"u r a {' '.join(insult)}"]
+    forms += [f"{insult[:cut]} {insult[cut:]}" for cut in range(1, len(insult))] + [f"{insult[:3]}x{insult[3:]}"]
+    forms += [f"{'and so ' * 23}on {insult[:3]} {insult[3:]} for ever"]
+    assert [form for form, score in zip(forms, model.score_block(pa.array(forms))) if score < 0.5] == []
 
 
 def test_disguised_insults_are_found_anywhere_in_a_text(spark, model):
