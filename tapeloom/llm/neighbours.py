@@ -1,199 +1,266 @@
 """Approximate nearest neighbours by a permutation index (Amato and Savino, 2008).
 
 Vectors that are near each other see a set of pivots in much the same order. Each vector is represented by its nearest
-pivots in order, and posted in the inverted file of each. A query reads the files of its own nearest pivots, ranks
-the vectors by Spearman's footrule between the two orders, and measures the true distance to the best of them.
+pivots in order, and posted in the inverted files of the first few. A query is sent only to the files of its own nearest
+pivots. There it ranks the postings by Spearman's footrule against its own order, and measures the true distance to the
+best of them. The number of pivots grows with the root of the table, so a query reads an ever smaller share of it.
 
-The index is dealt into shards of bounded size by a hash of the id, so neither a popular pivot nor a much repeated
-vector overloads a task. Queries visit the shards in blocks, and each shard returns only its best few.
+A file is a shard of its own, or several if its pivot is popular, and its queries visit it in blocks of bounded size.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.llm.batches import list_array
+from tapeloom.llm.batches import bounds_of, list_array, ranges
+from tapeloom.operators.merge import top_rows
 from tapeloom.workspace import materialize
 
-VECTORS_PER_STEP = 1024
-PROBES = 200
+VALUES_PER_STEP = 1 << 21
+MOST_PIVOTS = np.iinfo(np.int16).max
+# In the footrule, all pivots beyond this place in a query's order count as being at it.
+HORIZON = 256
+FILE = ["length", "pivot"]
+FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """How an index is built.
 
-    A shard, a block of queries and the sample that the index is fitted on each hold about `shard_values` numbers.
-    The sample gives up to `pivots` pivots, of which each vector lists the nearest `prefix_share`. It also shows how
-    many candidates must be reranked for `target_recall` of the `neighbours` nearest.
+    Of n vectors, `pivots_per_root` times the root of n are drawn as pivots, as far as all pivots together hold no more
+    than `pivot_values` numbers. A vector lists its nearest `prefix` pivots and is posted at the first `homes` of them.
+    Shards and blocks have about `shard_rows` at most. So many `trial_queries` are answered by brute force, to learn how
+    many files must be read and which footrule must be reranked for `target_recall` of the `neighbours` nearest.
     """
 
-    pivots: int = 1024
-    prefix_share: float = 0.25
-    shard_values: int = 1 << 19
+    pivots_per_root: float = 16
+    pivot_values: int = 1 << 21
+    prefix: int = 24
+    homes: int = 6
+    shard_rows: int = 2048
     neighbours: int = 10
+    trial_queries: int = 200
     target_recall: float = 0.98
 
 
 @dataclass(frozen=True)
-class Pivots:
-    """The pivot vectors, and how many of them each vector lists."""
+class Space:
+    """The `pivots` of the vectors of one length. A query reads `probes` files and reranks the postings within `radius`.
 
-    vectors: np.ndarray
-    prefix: int
-
-    def permutations(self, vectors: np.ndarray) -> np.ndarray:
-        """The numbers of the nearest pivots of each vector, nearest first."""
-        centre = self.vectors.mean(axis=0)
-        pivots, nearest = self.vectors - centre, np.empty((len(vectors), self.prefix), np.int16)
-        for start in range(0, len(vectors), VECTORS_PER_STEP):
-            part = slice(start, start + VECTORS_PER_STEP)
-            distances = (pivots**2).sum(axis=1) - 2 * (vectors[part] - centre) @ pivots.T
-            nearest[part] = np.argsort(distances, axis=1)[:, : self.prefix]
-        return nearest
-
-    def column(self, vector: str) -> Column:
-        """`permutations` as a column."""
-
-        @F.arrow_udf("array<short>")
-        def permutation(vectors: pa.Array) -> pa.Array:
-            return list_array(self.permutations(_matrix(vectors)).ravel(), np.arange(len(vectors) + 1) * self.prefix)
-
-        return permutation(vector)
-
-
-class InvertedFiles:
-    """For each pivot, the vectors of one shard that list it, and how far from the end of their lists."""
-
-    def __init__(self, permutations: np.ndarray, pivots: int):
-        self.count, self.prefix = permutations.shape
-        vectors, places = np.divmod(np.argsort(permutations.ravel(), kind="stable"), self.prefix)
-        ends = np.cumsum(np.bincount(permutations.ravel(), minlength=pivots))
-        self.files = list(zip(np.split(vectors, ends), np.split((self.prefix - places).astype(np.int32), ends)))
-
-    def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """The summed differences in place between a query's list and each vector's. Unlisted pivots come last.
+    A length with too few vectors for pivots has a single file, all of which is reranked.
+    """
 
-        Lists without a common pivot are furthest apart. A common one saves twice its lesser distance from the end.
-        """
-        saved = np.zeros(self.count, np.int32)
-        for place, pivot in enumerate(permutation.tolist()):
-            vectors, from_end = self.files[pivot]
-            np.add.at(saved, vectors, np.minimum(from_end, self.prefix - place))
-        return self.prefix * (self.prefix + 1) - 2 * saved.astype(np.int64)
+    pivots: np.ndarray | None = None
+    probes: int = 1
+    radius: float = math.inf
+    trial_recall: float = 1.0
 
-    def ranking(self, permutation: np.ndarray) -> np.ndarray:
-        """The vectors by footrule distance, the earlier one first on a tie."""
-        return np.sort(self.footrule(permutation) << 32 | np.arange(self.count)) & 0xFFFFFFFF
+    def orders(self, vectors: np.ndarray, count: int = MOST_PIVOTS) -> np.ndarray:
+        """The numbers of the `count` nearest pivots of each vector, nearest first."""
+        if self.pivots is None:
+            return np.zeros((len(vectors), 1), np.int16)
+        return _nearest(vectors, self.pivots, count).astype(np.int16)
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """`entries` holds each vector with its shard and permutation. `sample_recall` is measured by brute force."""
+    """`entries` holds each vector with its permutation, and `file_sizes` the postings of each (length, pivot)."""
 
     entries: DataFrame
-    pivots: Pivots
-    shards: int
-    shard_rows: int
-    neighbours: int
-    candidates: int
-    sample_recall: float
+    spaces: Mapping[int, Space]
+    file_sizes: pa.Table
+    settings: IndexSettings
 
     @classmethod
     def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> "PermutationIndex":
-        """Index every usable row of (vec_id, embedding).
+        """Index every usable row of (vec_id, embedding). The vectors of each length are indexed on their own.
 
-        A row takes no part if its id is null, or if its vector is null, zero, holds a null or non-finite number, or
-        has another length than most vectors do.
+        A row takes no part if its id is null, or if its vector is null, zero or holds a null or non-finite number.
         """
-        usable = _usable(embeddings)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = usable.where(F.size("vector") == length)
-        shard_rows = max(settings.shard_values // length, settings.pivots)
-        shards = max(math.ceil(count / shard_rows), 1)
-
-        drawn = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(shard_rows).toArrow()["vector"]
-        sample = _matrix(drawn.combine_chunks()) if count else np.zeros((1, length))
-        different = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-        chosen = different[: settings.pivots]
-        pivots = Pivots(chosen, math.ceil(len(chosen) * settings.prefix_share))
-        candidates, recall = _calibrate(sample, different[-PROBES:], pivots, settings)
-
-        shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-        entries = vectors.withColumns({"shard": shard, "permutation": pivots.column("vector")})
-        return cls(materialize(entries, "index"), pivots, shards, shard_rows, settings.neighbours, candidates, recall)
+        vectors = _usable(embeddings)
+        counts = dict(vectors.groupBy("length").count().collect())
+        values = sum(length * count for length, count in counts.items())
+        spaces, trials = dict.fromkeys(counts, Space()), {}
+        for length, count in counts.items():
+            bounds = settings.pivots_per_root * count**0.5, count / 2, settings.pivot_values * count / values
+            if (pivots := int(min(*bounds, MOST_PIVOTS))) > 2 * settings.prefix:
+                drawn = vectors.where(F.col("length") == length).orderBy(F.xxhash64("vec_id", "vector"))
+                drawn = drawn.limit(pivots + settings.trial_queries).toArrow()
+                spaces[length] = Space(np.unique(_matrix(drawn["vector"][:pivots]), axis=0))
+                trials[length] = drawn["vec_id"][pivots:].to_numpy(), _matrix(drawn["vector"][pivots:])
+
+        def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for length, rows in _by_length(batches, spaces):
+                orders = spaces[length].orders(_matrix(rows["vector"]), settings.prefix)
+                yield rows.append_column("permutation", _lists(orders, np.full(len(rows), orders.shape[1])))
+
+        entries = materialize(vectors.mapInArrow(permute, f"{vectors.schema.toDDL()}, permutation array<short>"), "index")
+        file_sizes = _postings(entries, settings).groupBy(*FILE).agg(F.count("*").alias("postings")).toArrow()
+        return cls(entries, spaces | _calibrated(entries, spaces, trials, settings), file_sizes, settings)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """(query_id, rank, vec_id, score): each query's nearest vectors by Euclidean distance, ties to the smaller id.
 
-        `queries` are (vec_id, embedding), and unusable ones get no rows. A query never finds its own id. A repeated
-        query id is asked once, with its least vector, and repeated rows of the index are each a neighbour.
+        `queries` are (vec_id, embedding), and unusable ones get no rows. A query meets the vectors of its own length,
+        and never its own id. It gets all its neighbours, or all candidates if there are fewer. A repeated query id is
+        asked once, with its least vector, and repeated rows of the index are each a neighbour.
         """
-        pivots, neighbours, candidates = len(self.pivots.vectors), self.neighbours, self.candidates
+        settings, visits = self.settings, self.visits(queries)
+        radii = {length: space.radius for length, space in self.spaces.items()}
+
+        def parts(rows: str) -> Column:
+            return F.ceil(F.col(rows) / settings.shard_rows).cast("int")
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            placed = rows.join(F.broadcast(files), FILE).withColumn(own, F.pmod(F.hash("vec_id"), f"{own}s"))
+            copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+            return placed.select(*rows.columns, own, copies.alias(other))
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            if len(shard) and len(block):
-                ids, vectors, permutations = _arrays(shard.sort_by("vec_id"))
-                files = InvertedFiles(permutations, pivots)
-                for query_id, query, permutation in zip(*_arrays(block)):
-                    ranking = files.ranking(permutation)
-                    shortlist = ranking[ids[ranking] != query_id][:candidates]
-                    distances = _distances(vectors[shortlist], query)
-                    best = np.lexsort((shortlist, distances))[:neighbours]
-                    found.append((np.full(len(best), query_id), ids[shortlist[best]], distances[best]))
-            return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
-
-        asked = _usable(queries).where(F.size("vector") == self.pivots.vectors.shape[1])
-        asked = asked.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        blocks = max(math.ceil(asked.count() / self.shard_rows), 1)
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-        visits = asked.withColumns({"block": block, "permutation": self.pivots.column("vector")})
-        visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
-        hosts = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return (
-            hosts.groupBy("shard", "block")
-            .cogroup(visits.groupBy("shard", "block"))
-            .applyInArrow(search_shard, "query_id long, vec_id long, score double")
-            .select("query_id", rank.alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= neighbours)
-        )
+            found = _search_shard(shard, block, radii, settings) if len(shard) and len(block) else []
+            return pa.Table.from_batches(found, FOUND)
+
+        # There is one row per pivot at most, which bounds the broadcast.
+        files = visits.groupBy(*FILE).count().join(queries.sparkSession.createDataFrame(self.file_sizes), FILE)
+        files = materialize(files.select(*FILE, parts("postings").alias("ways"), parts("count").alias("blocks")), "files")
+        shards = dealt(_postings(self.entries, settings), "way", "block").groupBy(*FILE, "way", "block")
+        found = shards.cogroup(dealt(visits, "block", "way").groupBy(*FILE, "way", "block"))
+        found = found.applyInArrow(search_shard, "query_id long, vec_id long, score double")
+        nearest = top_rows(found, ["query_id"], ["score", "vec_id"], settings.neighbours)
+        return nearest.select("query_id", "rank", "vec_id", "score")
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """One row per query and file that it reads, with the query's `order` of the pivots and the file's `place` in it.
+
+        Its first files are `needed` until they are sure to hold enough candidates, and are read in any case.
+        """
+        spaces, settings, added = self.spaces, self.settings, ("needed", "probes", "order")
+        lengths, pivots, postings = (self.file_sizes[name].to_numpy() for name in (*FILE, "postings"))
+
+        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for length, rows in _by_length(batches, spaces):
+                orders = spaces[length].orders(_matrix(rows["vector"]))
+                sizes = np.bincount(pivots[lengths == length], postings[lengths == length], orders.shape[1])
+                enough = settings.homes * (settings.neighbours + rows["own_rows"].to_numpy())
+                needed = 1 + (sizes[orders].cumsum(axis=1)[:, :-1] < enough[:, None]).sum(axis=1, dtype=np.int32)
+                probes = np.maximum(needed, spaces[length].probes)
+                order = _lists(orders, np.maximum(probes, min(HORIZON, orders.shape[1])))
+                yield pa.record_batch([*rows.columns, needed, probes, order], [*rows.column_names, *added])
+
+        asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        own_rows = self.entries.groupBy("vec_id").agg(F.count("*").alias("own_rows"))
+        asked = asked.join(own_rows, "vec_id", "left").fillna(0, ["own_rows"]).withColumn("length", F.size("vector"))
+        planned = asked.mapInArrow(plan, f"{asked.schema.toDDL()}, needed int, probes int, order array<short>")
+        probed = F.posexplode(F.slice("order", 1, F.col("probes"))).alias("place", "pivot")
+        return materialize(planned, "queries").select("vec_id", "vector", "length", "needed", "order", probed)
+
+
+def places(orders: pa.Array, pivot_count: int) -> np.ndarray:
+    """The place of every pivot in each of the `orders`; the largest possible where it is not listed."""
+    lengths = pc.list_value_length(orders).to_numpy()
+    table = np.full((len(orders), pivot_count), MOST_PIVOTS, np.int16)
+    table[np.repeat(np.arange(len(orders)), lengths), pc.list_flatten(orders)] = ranges(0 * lengths, lengths)
+    return table
+
+
+def footrule(query_places: np.ndarray) -> np.ndarray:
+    """The summed differences in place, given along the last axis the query's place of each pivot that a vector lists."""
+    own_places = np.arange(query_places.shape[-1], dtype=np.int16)
+    return np.abs(np.minimum(query_places, HORIZON) - own_places).sum(axis=-1, dtype=np.int32)
+
+
+def _search_shard(
+    shard: pa.Table, block: pa.Table, radii: Mapping[int, float], settings: IndexSettings
+) -> Iterator[pa.RecordBatch]:
+    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
+    permutations, wanted = _matrix(shard["permutation"], np.int16), min(settings.neighbours, len(shard))
+    pivot_count = 1 + max(int(permutations.max()), pc.max(pc.list_flatten(block["order"])).as_py())
+    for asking in block.to_batches(max(VALUES_PER_STEP // max(vectors.size, permutations.size, pivot_count), 1)):
+        query_ids, place, needed = (asking[name].to_numpy()[:, None] for name in ("vec_id", "place", "needed"))
+        listed = places(asking["order"], pivot_count)[:, permutations]
+        # A vector is posted in several files, and counts only in the one that the query reads first.
+        counts = (listed[:, :, : settings.homes].min(axis=2) == place) & (ids != query_ids)
+        rules = np.where(counts, footrule(listed), np.inf)
+        best_few = np.where(place < needed, np.partition(rules, wanted - 1)[:, [wanted - 1]], 0)
+        query, posting = np.nonzero(counts & (rules <= np.maximum(best_few, radii[vectors.shape[1]])))
+        distances = np.linalg.norm(vectors[posting] - _matrix(asking["vector"])[query], axis=1)
+        reranked = np.lexsort((ids[posting], distances, query))
+        best = reranked[np.arange(len(query)) - np.searchsorted(query, query) < wanted]
+        yield pa.record_batch([query_ids[query[best], 0], ids[posting[best]], distances[best]], FOUND)
+
+
+def _calibrated(entries: DataFrame, spaces: Mapping[int, Space], trials: dict, settings: IndexSettings) -> dict:
+    """The spaces of the `trials`, with the reach that finds enough of their true neighbours among all `entries`."""
+
+    def locate_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_places = {length: np.argsort(spaces[length].orders(asked)) for length, (_, asked) in trials.items()}
+        for length, rows in _by_length(batches, dict.fromkeys(trials, Space())):
+            (trial_ids, asked), vectors = trials[length], _matrix(rows["vector"])
+            nearest = _nearest(asked, vectors, settings.neighbours + 1)
+            trial, rank = np.nonzero(rows["vec_id"].to_numpy()[nearest] != trial_ids[:, None])
+            row = nearest[trial, rank]
+            listed = query_places[length][trial[:, None], _matrix(rows["permutation"], np.int16)[row]]
+            distances, depths = np.linalg.norm(vectors[row] - asked[trial], axis=1), listed[:, : settings.homes].min(1)
+            yield pa.record_batch([0 * trial + length, trial, distances, depths, footrule(listed)], names=list(columns))
+
+    columns = {"length": "long", "trial": "long", "distance": "double", "depth": "long", "rule": "int"}
+    located = entries.mapInArrow(locate_neighbours, ", ".join(map(" ".join, columns.items())))
+    found = top_rows(located, ["length", "trial"], list(columns)[2:], settings.neighbours).toArrow() if trials else None
+    calibrated, allowed = {}, 1 - settings.target_recall
+    for length in trials:
+        depths, rules = (found.filter(pc.field("length") == length)[name].to_numpy() for name in ("depth", "rule"))
+        if len(depths):
+            # Reading a file costs more than reranking, so most of the allowed misses go to the files.
+            probes, radius = int(np.quantile(depths, 1 - 0.8 * allowed)) + 1, np.quantile(rules, 1 - 0.2 * allowed)
+            recall = np.mean((depths < probes) & (rules <= radius))
+            calibrated[length] = replace(spaces[length], probes=probes, radius=radius, trial_recall=recall)
+    return calibrated
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    """Single-precision vectors stay so, which halves the index. Distances are computed in double precision."""
+    kind = "array<float>" if dict(embeddings.dtypes).get("embedding") == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     # Spark orders NaN above infinity, so one comparison rules out both.
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
+    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
+    return usable.withColumn("length", F.size("vector"))
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _postings(entries: DataFrame, settings: IndexSettings) -> DataFrame:
+    return entries.withColumn("pivot", F.explode(F.slice("permutation", 1, settings.homes)))
 
 
-def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), *(_matrix(rows[name].combine_chunks()) for name in ("vector", "permutation"))
+def _by_length(batches: Iterator[pa.RecordBatch], spaces: Mapping[int, Space]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each length that has a space, so few at a time that their distances to its pivots take little room."""
+    for batch in batches:
+        for length in sorted(spaces.keys() & set(batch["length"].unique().to_pylist())):
+            rows, pivots = batch.filter(pc.equal(batch["length"], length)), spaces[length].pivots
+            step = max(VALUES_PER_STEP // (length if pivots is None else len(pivots)), 1)
+            yield from ((length, rows[start : start + step]) for start in range(0, len(rows), step))
 
 
-def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.sqrt(((vectors - query) ** 2).sum(axis=1))
+def _nearest(vectors: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+    """For each of `vectors`, the positions of the `count` nearest `others`, nearest first."""
+    centre = others.mean(axis=0)
+    distances = ((others - centre) ** 2).sum(axis=1) - 2 * (vectors - centre) @ (others - centre).T
+    if count >= len(others):
+        return np.argsort(distances, axis=1, kind="stable")
+    chosen = np.sort(np.argpartition(distances, count, axis=1)[:, :count])
+    return np.take_along_axis(chosen, np.argsort(np.take_along_axis(distances, chosen, 1), kind="stable"), 1)
 
 
-def _calibrate(sample: np.ndarray, probes: np.ndarray, pivots: Pivots, settings: IndexSettings) -> tuple[int, float]:
-    """How many candidates of a shard reach the target recall against brute force, and the recall that they reach.
+def _matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists), dtype).reshape(len(lists), -1)
 
-    The sample is as large as a shard. Neighbours in the whole index are nearer than in one shard, and easier to find.
-    """
-    files, depths = InvertedFiles(pivots.permutations(sample), len(pivots.vectors)), []
-    for probe, permutation in zip(probes, pivots.permutations(probes)):
-        ranked = _distances(sample[files.ranking(permutation)], probe)
-        depths.extend(np.argsort(ranked, kind="stable")[1 : settings.neighbours + 1].tolist())
-    depths = np.array(depths or [1])
-    candidates = max(math.ceil(np.quantile(depths, settings.target_recall)), 2 * settings.neighbours)
-    return candidates, float((depths <= candidates).mean())
+
+def _lists(matrix: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The first `lengths` values of each row."""
+    return list_array(matrix[np.arange(matrix.shape[1]) < lengths[:, None]], bounds_of(lengths))

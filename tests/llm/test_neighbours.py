@@ -1,11 +1,13 @@
 """The permutation index against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tapeloom.llm import queries
-from tapeloom.llm.neighbours import IndexSettings, InvertedFiles, PermutationIndex
+from tapeloom.llm.neighbours import FILE, IndexSettings, PermutationIndex, footrule, places
 from tests.llm.samples import stored_rows
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -20,21 +22,41 @@ def recall(found: list, vectors: np.ndarray) -> float:
     return hits / len(found)
 
 
-def test_inverted_files_give_the_footrule():
-    lists = np.array([np.random.default_rng(seed).permutation(9)[:4] for seed in range(30)])
-    places = np.array([[[*row, pivot].index(pivot) for pivot in range(9)] for row in lists])
-    assert InvertedFiles(lists, 9).footrule(lists[0]).tolist() == np.abs(places - places[0]).sum(axis=1).tolist()
+def postings_per_query(spark, index: PermutationIndex, asked) -> float:
+    read = index.visits(asked).join(spark.createDataFrame(index.file_sizes), FILE)
+    return read.agg(F.sum("postings")).first()[0] / asked.count()
 
 
-def test_few_candidates_give_high_recall_over_several_shards_and_blocks(spark):
-    vectors = np.random.default_rng(0).normal(size=(3000, 16))
-    embeddings = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    index = PermutationIndex.build(embeddings, IndexSettings(pivots=256, shard_values=16_000))
-    found = index.search(embeddings.where("vec_id % 2 = 0")).collect()
-    assert index.shards == 3 and index.candidates < 150 and index.sample_recall >= 0.97
+def test_the_footrule_sums_the_differences_in_place():
+    orders = np.array([np.random.default_rng(seed).permutation(9) for seed in range(30)])
+    expected = [sum(abs(orders[0].tolist().index(pivot) - at) for at, pivot in enumerate(row[:4])) for row in orders]
+    assert footrule(places(pa.array([orders[0]]), 9)[0, orders[:, :4]]).tolist() == expected
+
+
+def test_few_files_give_high_recall_and_their_share_shrinks_as_the_table_grows(spark):
+    vectors, read = np.random.default_rng(0).normal(size=(3000, 16)), []
+    for count in (600, 3000):
+        embeddings = spark.createDataFrame(list(enumerate(vectors[:count].tolist())), SCHEMA)
+        index = PermutationIndex.build(embeddings, IndexSettings(shard_rows=100))
+        read.append(postings_per_query(spark, index, embeddings.where("vec_id % 2 = 0")))
+    found, space = index.search(embeddings.where("vec_id % 2 = 0")).collect(), index.spaces[16]
+    assert read[1] < 3.5 * read[0] and space.probes < len(space.pivots) / 20 and space.trial_recall >= 0.97
     assert len(found) == 15_000 and recall(found, vectors) >= 0.95
 
 
+def test_each_length_is_searched_on_its_own_and_a_crowd_of_copies_is_split(spark):
+    draw = np.random.default_rng(1)
+    vectors = [*draw.normal(size=(300, 4)).tolist(), *draw.normal(size=(200, 6)).tolist(), [1.0], [3.0]]
+    embeddings = spark.createDataFrame(list(enumerate(vectors + [[9.0] * 4] * 300)), SCHEMA)
+    index = PermutationIndex.build(embeddings, IndexSettings(shard_rows=50))
+    found = sorted(index.search(embeddings.where("vec_id % 10 = 0")).collect())
+    for first, stop in ((0, 300), (300, 500)):
+        own = [Row(query_id=q - first, vec_id=v - first, score=score) for q, _, v, score in found if first <= q < stop]
+        assert len(own) == stop - first and recall(own, np.array(vectors[first:stop])) >= 0.9
+    assert [row for row in found if row.query_id == 500] == [(500, 1, 501, 2.0)]
+    assert [row.vec_id for row in found if row.query_id == 800] == list(range(502, 512))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
     rows = [*enumerate(unusable, 100), (None, [1.0, 1.0]), (0, [4.0, 5.0]), (2, [1.0, 1.0])]
