@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tapeloom.llm.corpus import WORD, whole_text
 from tapeloom.operators.skew import BROADCAST_BYTES, fits_broadcast, salted_join
-from tapeloom.workspace import materialize, materialize_step
+from tapeloom.workspace import materialize, materialize_counted
 
-LOT_BITS = 42
+# A lot begins with bits drawn from the id and text. Its last bits tell equal rows apart by where they are read.
+CONTENT_BITS, COPY_BITS = 42, 21
+LOT_BITS = CONTENT_BITS + COPY_BITS
 BUCKET_BITS = 7
 PLAN_COLUMNS = ("origin", "budget", "source_size", "target", "epochs")
 
@@ -74,12 +76,13 @@ def plan_mix(
     others. Documents are taken whole, so a source misses its target by half a document at most.
 
     A null text has no words, the null source is a source, and a source without words or weight gives nothing. Rows
-    that are equal in id and text all count, and are taken or left together. No documents give an empty mix.
+    that are equal in id and text all count, and as many of them are taken as are needed, to within a document or a
+    millionth of their number. Which of them those are makes no difference, so reruns agree. No documents give no mix.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     sizes = materialize(docs.select("doc_id", *_origin_and_lot(seed), size.alias("size")), "sizes")
     sources = sizes.groupBy("origin.source").agg(F.sum("size").alias("source_size")).withColumn("weight", weight)
-    state = materialize(_targets(sources, budgets, max_epochs), "targets")
+    state, plans = materialize_counted(_targets(sources, budgets, max_epochs), "targets")
     few_sources = fits_broadcast(state, broadcast_bytes)
 
     def attach(rows: DataFrame, per_source: DataFrame) -> DataFrame:
@@ -89,8 +92,11 @@ def plan_mix(
     boundary = attach(sizes, state)
     for shift in range(LOT_BITS - BUCKET_BITS, 0, -BUCKET_BITS):
         narrowed = attach(boundary.select("origin", "budget", "lot", "size"), _refine(boundary, shift))
-        boundary = materialize_step(narrowed.where(F.shiftright("lot", shift) == F.col("bucket")), "boundary")
-    state = materialize_step(_refine(boundary, 0), "thresholds")
+        narrowed = narrowed.where(F.shiftright("lot", shift) == F.col("bucket")).hint("rebalance")
+        boundary, undecided = materialize_counted(narrowed, "boundary")
+        if undecided <= plans:
+            break
+    state = materialize(_refine(boundary, 0), "thresholds")
     # The last bucket is a single lot. It is taken if that leaves the source nearer to its target.
     threshold = F.col("bucket") + (2 * F.col("wanted") > F.col("words")).cast("long")
     whole_epochs = F.col("target") == F.col("epochs") * F.col("source_size")
@@ -99,9 +105,10 @@ def plan_mix(
 
 
 def _origin_and_lot(seed: int) -> list[Column]:
+    content = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 64 - CONTENT_BITS)
+    copy = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - COPY_BITS)
     # Inside a struct, the null source joins like any other.
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 64 - LOT_BITS)
-    return [F.struct("source").alias("origin"), lot.alias("lot")]
+    return [F.struct("source").alias("origin"), (F.shiftleft(content, COPY_BITS) + copy).alias("lot")]
 
 
 def _copies() -> Column:
