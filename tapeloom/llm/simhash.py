@@ -4,6 +4,8 @@ A tree fitted on a sample gives each fingerprint a home shard, and sends it as a
 boundary is within reach. The sample only balances the shards; no link depends on it. Equal fingerprints are merged
 before and after the shuffle, so copies cost nothing. Each shard searches its own tree and reports groups, never pairs.
 The guests tie the groups of different shards together.
+
+The sample has 64 fingerprints per shard, and never more than 500,000.
 """
 
 from collections.abc import Iterator
@@ -22,7 +24,7 @@ from tapeloom.llm.vantage_tree import HammingIndex, VantageTree
 from tapeloom.operators.graphs import component_labels
 from tapeloom.operators.skew import balanced_join
 from tapeloom.session import shuffle_partitions
-from tapeloom.workspace import materialize, materialize_step
+from tapeloom.workspace import materialize
 
 HASH_SEED = 42
 SHARD_FINGERPRINTS = 1_000_000
@@ -94,7 +96,7 @@ def fingerprint_groups(
     drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(max(count // (SAMPLE_PER_SHARD * shards), 1))) == 0
     sample = fingerprints.where(drawn).distinct().orderBy(F.xxhash64("fingerprint")).limit(LARGEST_SAMPLE).toArrow()
     tree = VantageTree.fit(sample["fingerprint"].to_numpy().view(np.uint64), shards.bit_length())
-    found = materialize_step(
+    found = materialize(
         fingerprints.mapInArrow(lambda batches: (_route(batch, tree, max_distance) for batch in batches), ROUTED)
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "guest")
@@ -105,10 +107,10 @@ def fingerprint_groups(
     visits = found.where("guest").select("fingerprint", F.col("root").alias("host")).join(homes, "fingerprint", "left")
     root = F.coalesce("root", "fingerprint")
     links = visits.select(F.stack(F.lit(2), root, "host", "host", root).alias("source", "target")).distinct()
-    labels = component_labels(materialize_step(links, "links")).toDF("root", "label")
+    labels = component_labels(materialize(links, "links")).toDF("root", "label")
     members = homes.union(labels.select("root", "root")).distinct()
     groups = balanced_join(members, labels, ["root"], "fingerprint", "left")
-    return materialize_step(groups.select("fingerprint", F.coalesce("label", "root").alias("group")), "groups")
+    return materialize(groups.select("fingerprint", F.coalesce("label", "root").alias("group")), "groups")
 
 
 def _row_key() -> Column:
