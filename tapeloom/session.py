@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -28,6 +30,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks, in any thread, rely on each default that `using_defaults` has applied to a session.
+_default_users, _defaults_lock = Counter(), threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
@@ -55,12 +60,17 @@ def partition_defaults(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For a block, apply those of `settings` that the session leaves unset. A stream started in it keeps them."""
-    applied = _apply_unset(spark, settings)
+    with _defaults_lock:
+        held = {*(name for name in settings if _default_users[id(spark), name]), *_apply_unset(spark, settings)}
+        _default_users.update((id(spark), name) for name in held)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            _default_users.subtract((id(spark), name) for name in held)
+            for name in (name for name in held if not _default_users[id(spark), name]):
+                del _default_users[id(spark), name]
+                spark.conf.unset(name)
 
 
 def _apply_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

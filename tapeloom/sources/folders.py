@@ -1,32 +1,106 @@
-"""Listing folders and reading small files, on whatever file system a path names."""
+"""Listing folders, and reading and writing small files, on whatever file system a path names."""
 
+import json
+import re
+import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How Hadoop describes a file or folder.
+STATUS = re.compile(r"path=(.*); isDirectory=(\w+)(?:; length=(\d+))?.*?; modification_time=(\d+)", re.DOTALL)
+# The names that Spark's readers pass over, and those among them that are mere marks of a finished write.
+HIDDEN = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
+MARKER = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+
+
+class Entry(NamedTuple):
+    """A file or folder by its full URI. It was `modified` so many milliseconds after 1970."""
+
+    path: str
+    is_folder: bool
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def is_hidden(self) -> bool:
+        return bool(HIDDEN.fullmatch(self.name))
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full URIs of the paths that match a Hadoop glob pattern, sorted."""
-    file_system, path = locate(spark, pattern)
-    matches = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
-    # One call fetches all names. A call for each would take a second for a few thousand.
-    return sorted(_as_sequence(spark, matches).mkString("\0").split("\0")) if matches else []
+    return [entry.path for entry in matching_entries(spark, pattern)]
 
 
-def read_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def matching_entries(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The files and folders that match a Hadoop glob pattern, sorted."""
+    file_system, path = locate(spark, pattern)
+    matches = file_system.globStatus(path)
+    # One call fetches all descriptions. A call for each would take a second for a few thousand.
+    described = _as_sequence(spark, matches).mkString("\0").split("\0") if matches else []
+    fields = (STATUS.search(text).groups(0) for text in described)
+    return sorted(Entry(uri, is_folder == "true", int(size), int(time)) for uri, is_folder, size, time in fields)
+
+
+def files_under(spark: SparkSession, path: str, recursive: bool = True) -> list[Entry]:
+    """The file at `path`, or the files in that folder, hidden ones too. Hidden folders are not entered."""
+    entries, files, enter = matching_entries(spark, path), [], True
+    while entries:
+        files += [entry for entry in entries if not entry.is_folder]
+        folders, path, enter = {entry.path for entry in entries if entry.is_folder and enter}, f"{path}/*", recursive
+        inside = matching_entries(spark, path) if folders else []
+        entries = [each for each in inside if each.path.rpartition("/")[0] in folders]
+        entries = [each for each in entries if not (each.is_folder and each.is_hidden)]
+    return files
+
+
+def read_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """Every file of `folder` as (path, content, version). The version changes when a file is replaced.
 
-    `options` are those of Spark's file sources. The content is read only if a query uses it.
+    Spark's reader passes over files of length zero and those with hidden names, so these few are fetched apart.
     """
-    files = spark.read.format("binaryFile").options(**options).load(folder)
-    filled = files.select("path", "content", F.xxhash64("modificationTime", "length").alias("version"))
-    # Spark gives no row for a file of length zero, but has it in its listing, which is used where it lies in the JVM.
-    listing = _as_sequence(spark, files._jdf.inputFiles())
-    uris = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    listed = DataFrame(uris, spark).select(percent_decoded(F.regexp_replace("value", ":///", ":/")).alias("path"))
-    return filled.union(listed.join(filled, "path", "left_anti").select("path", F.lit(b""), F.lit(0)))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(folder)
+    rows = files.select("path", "content", F.xxhash64("modificationTime", "length").alias("version"))
+    listed = (file for file in files_under(spark, folder, recursive) if not MARKER.fullmatch(file.name))
+    passed_over = [file._asdict() for file in listed if file.is_hidden or not file.size]
+    if not passed_over:
+        return rows
+    named = spark.createDataFrame(pa.Table.from_pylist(passed_over))
+    if not any(file["size"] for file in passed_over):
+        return rows.union(named.select("path", F.lit(b""), "modified").coalesce(1))
+    return rows.union(named.mapInArrow(_fetch, "path string, content binary, version long"))
+
+
+def read_json(spark: SparkSession, path: str) -> object:
+    """The value in a small JSON file; None if the file is empty."""
+    file_system, located = locate(spark, path)
+    stream = file_system.open(located)
+    try:
+        return json.loads(bytes(stream.readAllBytes()) or "null")
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Put `value` in the new file `path`, which appears whole or not at all."""
+    file_system, located = locate(spark, path)
+    draft = located.suffix(f"-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, located):
+        raise OSError(f"Could not write {path}; is another job writing there?")
 
 
 def percent_decoded(text: Column) -> Column:
@@ -42,15 +116,21 @@ def is_local(spark: SparkSession, path: str) -> bool:
 def read_file(uri: str) -> bytes:
     """The content of one file. It needs no session, so tasks can call it."""
     file_system, path = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-    with file_system.open_input_stream(path) as stream:
+    with file_system.open_input_stream(path, compression=None) as stream:
         return stream.read()
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds `path`, and the path as Hadoop's object."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        content = read_file(file["path"]) if file["size"] else b""
+        yield pa.record_batch({"path": [file["path"]], "content": [content], "version": [file["modified"]]})
+
+
 def _as_sequence(spark: SparkSession, java_array):
-    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array)
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)

@@ -1,71 +1,98 @@
 """A Parquet table that grows by whole loads.
 
-Every write goes to a new numbered folder, `load=00000007-append`, and counts only once it has a `_SUCCESS` file.
-No finished load is ever rewritten or removed, and a write without rows adds none. So a stopped run cannot lose
-history, symbols without news are left untouched, and an update costs as much as its own rows, not as the table.
-A table has one writer at a time.
+Every write goes to a new numbered folder, `load=00000007-append`, and counts only once it has a `_SUCCESS` file. That
+file is the manifest: it lists all live files of the table with the ranges of their keys. No finished load is ever
+rewritten or removed, and a write without rows adds none. So a stopped run cannot lose history, symbols without news
+are left untouched, and an update costs as much as its own rows, not as the table.
+
+A read applies the last few upserts itself. After that they are merged into just the files that they outdate, and small
+files are gathered, so reads do not slow down as loads add up. A table has one writer at a time.
 """
 
+import copy
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.session import WIDE_ROW_SETTINGS, using_defaults
-from tapeloom.sources.folders import locate, matching_paths
+from tapeloom.sources.folders import locate, matching_entries, matching_paths, read_json, write_json
+from tapeloom.sources.manifest import LiveFile, Ranges, by_load, key_ranges, overlapped, shortest_paths
 
 # The table marks a load itself, once it knows that the load is worth keeping.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+@dataclass(frozen=True)
+class Upkeep:
+    """A table is merged once it has so many unmerged `upserts`, or small files from so many `loads`.
+
+    Merged files have about `file_bytes`, and a file under a quarter of that is small.
+    """
+
+    upserts: int = 5
+    loads: float = 16
+    file_bytes: int = 128 << 20
+
+
 class Table:
     """The table at `path`, with the declared `schema` and rows identified by the non-null `keys`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], upkeep: Upkeep = Upkeep()):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
+        self.upkeep = upkeep
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return any(map(self._is_finished, reversed(self._started_loads())))
+        return self._newest_load() is not None
+
+    def files(self) -> list[LiveFile]:
+        """The files that hold the current rows, oldest first."""
+        newest = self._newest_load()
+        listed = read_json(self.spark, f"{newest}/_SUCCESS") if newest else []
+        return self._files_without_manifest() if listed is None else [LiveFile(**file) for file in listed]
 
     def read(self, missing_ok: bool = True) -> DataFrame:
         """The rows as they are now; later loads do not change the result."""
-        loads = self._live_loads()
-        if not loads:
-            if not missing_ok:
-                raise FileNotFoundError(f"No table has been written at {self.path}")
-            return self.empty()
-        rows = self._scan(loads)
-        upserts = [load for load in loads[1:] if load.endswith("-upsert")]
-        if upserts:
-            newest = self._scan(upserts).groupBy(*self.keys).agg(F.max("load").alias("newest_load"))
-            same_key = [rows[key] == newest[key] for key in self.keys]
-            rows = rows.join(newest, [*same_key, F.col("load") < F.col("newest_load")], "left_anti")
-        return rows.drop("load")
+        files = self.files()
+        if not files and not missing_ok and not self.exists():
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return self._current(files, files).drop("load")
+
+    def scan(self, files: Sequence[LiveFile]) -> DataFrame:
+        """All rows of some `files` with the name of their `load`, even those that an upsert has outdated."""
+        if not files:
+            return self.empty().withColumn("load", F.lit(""))
+        paths = [f"{self.path}/{path}" for path in shortest_paths(files)]
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
 
     def empty(self) -> DataFrame:
         """No rows, with the table's schema. Catalyst prunes every join and union with them."""
         return self.spark.range(0).to(self.schema).limit(0)
 
     def read_symbol(self, symbol: str) -> DataFrame:
-        """One symbol's rows. Files are sorted by key, so the row groups of other symbols are skipped."""
-        return self.read().where(F.col("symbol") == symbol)
+        """One symbol's rows. Files are sorted by key, so the files and row groups of other symbols are skipped."""
+        ranges = [[symbol, symbol] if key == "symbol" else [None, None] for key in self.keys]
+        return self._within(self.files(), ranges).where(F.col("symbol") == symbol)
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows within the key ranges of `rows`, which is evaluated to find them.
 
-        New rows have recent dates or ids, so the file statistics rule out nearly all of a long history.
+        New rows have recent dates or ids, so the manifest rules out nearly all of a long history.
         """
-        if not self.exists():
+        if not (files := self.files()):
             return self.empty()
-        ranges = rows.agg(*[F.array(F.min(key), F.max(key)) for key in self.keys]).first()
-        return self.read().where(reduce(and_, [F.col(key).between(*ends) for key, ends in zip(self.keys, ranges)]))
+        ranges, *ends = rows.agg(self._key_ranges(), *[F.array(F.min(key), F.max(key)) for key in self.keys]).first()
+        inside = reduce(and_, [F.col(key).between(*pair) for key, pair in zip(self.keys, ends)])
+        return self._within(files, list(ranges)).where(inside)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored yet."""
@@ -73,7 +100,9 @@ class Table:
 
     def with_columns(self, schema: str) -> "Table":
         """The same table with further columns. Loads written through it hold them, and other readers ignore them."""
-        return Table(self.spark, self.path, f"{self.schema.toDDL()}, {schema}", self.keys)
+        wider = copy.copy(self)
+        wider.schema = StructType([*self.schema, *StructType.fromDDL(schema)])
+        return wider
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new. Like every write, it returns them as stored."""
@@ -95,52 +124,133 @@ class Table:
         """Make `rows` the whole table. Earlier loads are no longer read and may be archived."""
         return self._write(rows, "full")
 
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """`replace` with about as many `rows` as there are, clustered by key. They are evaluated twice for that."""
+        return self._commit(self._clustered(rows, self.files()), "full", [], clustered=True)[0]
+
     def compact(self) -> DataFrame:
         """Fold all loads into one, clustered by key."""
-        return self.replace(self.read(missing_ok=False).repartitionByRange(*self.keys))
+        return self.rewrite(self.read(missing_ok=False))
+
+    def merge(self) -> None:
+        """Fold the upserts into the files that hold a row which they outdate, and gather the small files.
+
+        All other files stay as they are. Recent rows are kept apart from those of the large old files, so that the
+        next corrections, which are recent too, need not touch these again.
+        """
+        files = self.files()
+        recent = [file for file in files if file.replaces or self._is_small(file)]
+        outdated = self._outdated([each for each in overlapped(files) if not (each.replaces or self._is_small(each))])
+        if not outdated and len(by_load(recent)) <= 1 and not any(file.replaces for file in recent):
+            return
+        parts = [self._clustered(self._current(part, files), part) for part in (outdated, recent) if part]
+        folded = {file[:2] for file in (*outdated, *recent)}
+        kept = [file for file in files if file[:2] not in folded]
+        self._commit(reduce(DataFrame.union, parts), "merge", kept, clustered=True)
 
     def tails(self, schema: str) -> "Table":
         """A table for the last rows of each series, from which a job can continue without reading this one.
 
         It lies hidden within the newest load, so it stops existing with the next write and is never out of date.
         """
-        newest = next(filter(self._is_finished, reversed(self._started_loads())))
-        return Table(self.spark, f"{newest}/_tails", schema, self.keys)
+        return Table(self.spark, f"{self._newest_load() or self.path}/_tails", schema, self.keys)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        written, files = self._commit(rows, kind, [] if kind == "full" else self.files())
+        upserts, small = by_load([each for each in files if each.replaces]), by_load([*filter(self._is_small, files)])
+        if len(upserts) >= self.upkeep.upserts or len(small) >= self.upkeep.loads:
+            self.merge()
+        return written
+
+    def _commit(
+        self, rows: DataFrame, kind: str, kept: list[LiveFile], clustered: bool = False
+    ) -> tuple[DataFrame, list[LiveFile]]:
+        """Write a load beside the `kept` files, and return its rows and the live files."""
         started = self._started_loads()
         number = int(started[-1].rpartition("load=")[2].partition("-")[0]) + 1 if started else 1
-        load = f"{self.path}/load={number:08d}-{kind}"
-        ordered = rows.selectExpr(*self.schema.names).to(self.schema).sortWithinPartitions(*self.keys)
+        load = f"{number:08d}-{kind}"
+        count, ranges = self._write_files(rows, self._folder(load))
+        if not count and kind != "full":
+            file_system, folder = locate(self.spark, self._folder(load))
+            file_system.delete(folder, True)
+            return self.empty(), kept
+        replaces = kind == "upsert" and any(file.overlaps(ranges) for file in kept)
+        files = self._files_of(load, ranges, replaces, count)
+        written = self.scan(files)
+        if clustered and len(files) > 1:
+            own = dict(written.groupBy("_metadata.file_name").agg(self._key_ranges()).collect())
+            files = [file._replace(ranges=list(own.get(file.name, ranges))) for file in files]
+        write_json(self.spark, f"{self._folder(load)}/_SUCCESS", [file._asdict() for file in kept + files])
+        return written.drop("load"), kept + files
+
+    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, Ranges]:
+        """The write itself reports the number of rows and the ranges of their keys, so nothing is read back."""
+        observation = Observation()
+        observed = rows.selectExpr(*self.schema.names).to(self.schema)
+        observed = observed.observe(observation, F.count("*").alias("rows"), self._key_ranges().alias("ranges"))
         # Computed doubles hardly repeat, and trying a dictionary on them doubles the time of a wide write.
-        measured = [name for name, dtype in ordered.dtypes if dtype == "double" and name not in self.keys]
+        measured = [name for name, dtype in observed.dtypes if dtype == "double" and name not in self.keys]
         plain = {f"parquet.enable.dictionary#{name}": "false" for name in measured}
         with using_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
-            ordered.write.options(**plain, **UNMARKED).parquet(load)
-        written = self.spark.read.schema(self.schema).parquet(load)
-        file_system, folder = locate(self.spark, load)
-        # Spark writes a single file if there are no rows.
-        if kind != "full" and len(file_system.listStatus(folder)) <= 1 and written.isEmpty():
-            file_system.delete(folder, True)
-            return self.empty()
-        file_system.create(folder.suffix("/_SUCCESS")).close()
-        return written
+            observed.sortWithinPartitions(*self.keys).write.options(**plain, **UNMARKED).parquet(folder)
+        reported = observation.get
+        return reported["rows"], list(reported["ranges"])
+
+    def _files_of(self, load: str, ranges: Ranges, replaces: bool, rows: int | None) -> list[LiveFile]:
+        entries = matching_entries(self.spark, f"{self._folder(load)}/*.parquet")
+        return [LiveFile(load, entry.name, entry.size, ranges, replaces, len(entries), rows) for entry in entries]
+
+    def _files_without_manifest(self) -> list[LiveFile]:
+        """If the newest mark is empty, the live files are those of the finished loads from the last full one on."""
+        files = []
+        for load in filter(self._is_finished, reversed(self._started_loads())):
+            files[:0] = self._files_of(load.rpartition("load=")[2], None, load.endswith("-upsert"), None)
+            if load.endswith("-full"):
+                break
+        return files
+
+    def _within(self, files: list[LiveFile], ranges: Ranges) -> DataFrame:
+        touched = [file for file in files if file.overlaps(ranges)]
+        return self._current(touched, touched).drop("load")
+
+    def _current(self, part: list[LiveFile], files: list[LiveFile]) -> DataFrame:
+        """The rows of a `part` of the `files` that no upsert among those has outdated."""
+        upserts = [file for file in files if file.replaces]
+        return self._join_upserts(self.scan(part), upserts, "left_anti") if upserts else self.scan(part)
+
+    def _outdated(self, suspects: list[LiveFile]) -> list[LiveFile]:
+        """Those of `suspects` that really hold an outdated row. Only their keys are read."""
+        if not suspects:
+            return []
+        keys = self.scan(suspects).select(*self.keys, "load", F.col("_metadata.file_name").alias("_file"))
+        outdated = self._join_upserts(keys, [file for file in self.files() if file.replaces], "left_semi")
+        names = set(map(tuple, outdated.select("load", "_file").distinct().collect()))
+        return [file for file in suspects if file[:2] in names]
+
+    def _join_upserts(self, rows: DataFrame, upserts: list[LiveFile], how: str) -> DataFrame:
+        newest = self.scan(upserts).groupBy(*self.keys).agg(F.max("load").alias("newest_load"))
+        return rows.join(newest, [*(rows[key] == newest[key] for key in self.keys), rows.load < newest.newest_load], how)
+
+    def _clustered(self, rows: DataFrame, origin: list[LiveFile]) -> DataFrame:
+        """`rows` in as many key ranges as the files of their `origin` fill. A busy key may span several."""
+        count = max(math.ceil(sum(file.size for file in origin) / self.upkeep.file_bytes), 1)
+        return rows.select(*self.schema.names).repartitionByRange(count, *self.keys, F.xxhash64(*self.schema.names))
+
+    def _key_ranges(self) -> Column:
+        return key_ranges([self.schema[key] for key in self.keys])
+
+    def _is_small(self, file: LiveFile) -> bool:
+        return file.size < self.upkeep.file_bytes / 4
+
+    def _folder(self, load: str) -> str:
+        return f"{self.path}/load={load}"
 
     def _started_loads(self) -> list[str]:
         return matching_paths(self.spark, f"{self.path}/load=*")
 
+    def _newest_load(self) -> str | None:
+        return next(filter(self._is_finished, reversed(self._started_loads())), None)
+
     def _is_finished(self, load: str) -> bool:
         file_system, marker = locate(self.spark, f"{load}/_SUCCESS")
         return file_system.exists(marker)
-
-    def _live_loads(self) -> list[str]:
-        """The finished loads from the newest full one on. Those before it are never looked into."""
-        live = []
-        for load in filter(self._is_finished, reversed(self._started_loads())):
-            live.append(load)
-            if load.endswith("-full"):
-                break
-        return live[::-1]
-
-    def _scan(self, loads: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*loads)

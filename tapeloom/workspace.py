@@ -51,14 +51,12 @@ def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return written, observed["rows"]
 
 
-def materialize_step(rows: DataFrame, purpose: str) -> DataFrame:
-    """`materialize` for the shrinking tables of an iteration: one wave of tasks, however many partitions are set."""
-    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), purpose)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of a block. The lineage stays, so lost partitions are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     # By default, Spark does not coalesce the partitions of a cached result.
     with using_defaults(rows.sparkSession, partition_defaults(rows.sparkSession)):
         rows.persist()

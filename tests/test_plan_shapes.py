@@ -104,6 +104,8 @@ def test_payloads_are_parsed_before_their_only_shuffle(spark, tiny_dir, plan, pa
     ],
 )
 def test_no_busy_key_gathers_its_rows_without_broadcasts(no_broadcasts, tiny_dir, plan, name, hot_keys, raw_column):
+    # Only with many tasks does the busiest day of a symbol have more than its share of the sample.
+    no_broadcasts.conf.set("spark.sql.shuffle.partitions", "200")
     text = plan(QUERIES[name](no_broadcasts, tiny_dir), "formatted")
     exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning(.*)", text)
     keys = [set(re.findall(r"(\w+)#", by)) for columns, by in exchanges if re.search(rf"\b{raw_column}#", columns)]
@@ -112,8 +114,9 @@ def test_no_busy_key_gathers_its_rows_without_broadcasts(no_broadcasts, tiny_dir
 
 def test_a_filter_on_one_symbol_reaches_the_files_of_an_upserted_table(spark, tiny_dir, store, plan):
     apply_corrections(*read_all(spark, tiny_dir, "bar_history", "vendor_bars", "listings"), store)
-    text = plan(store.bars().read_symbol("A"), "formatted")
-    assert text.count("EqualTo(symbol,A)") == text.count("ReadSchema") == 2
+    symbol = store.bar_changes().read().where("outcome = 'inserted'").first().symbol
+    text = plan(store.bars().read_symbol(symbol), "formatted")
+    assert text.count(f"EqualTo(symbol,{symbol})") == text.count("ReadSchema") == 2
 
 
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_it():

@@ -1,9 +1,13 @@
 """Tables that grow by loads."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from tapeloom.sources.table import UNMARKED, Table
+from tapeloom.sources.table import UNMARKED, Table, Upkeep
 from tests.support.build import frame, values
+from tests.support.meters import metered
 
 SCHEMA = "symbol string, number int, note string"
 
@@ -74,3 +78,59 @@ def test_a_write_without_rows_leaves_no_load_unless_it_replaces_the_table(table,
     table.replace(rows(table))
     assert sorted(path.name for path in tmp_path.glob("*/load=*")) == ["load=00000001-append", "load=00000002-full"]
     assert table.exists() and content(table) == []
+
+
+def test_a_write_learns_its_row_count_and_key_ranges_in_its_one_job(spark, table):
+    with metered(spark) as work:
+        table.append(spark.range(900, numPartitions=3).selectExpr("'S' || id AS symbol", "int(id) AS number", "'' AS note"))
+        table.append(spark.range(9).where("id > 9").selectExpr("'' AS symbol", "0 AS number", "'' AS note"))
+    assert work.jobs == 2
+    assert [(file.load_rows, file.ranges) for file in table.files()] == [(900, [["S0", "S99"], [0, 899]])] * 3
+
+
+def test_the_manifest_keeps_files_of_other_keys_out_of_the_plan(table):
+    for number, symbol in enumerate("ABC"):
+        table.upsert(rows(table, (symbol, number, "apart")).coalesce(1))
+    assert not any(file.replaces for file in table.files())
+    assert len(table.read_symbol("B").inputFiles()) == len(table.around(rows(table, ("C", 2, ""))).inputFiles()) == 1
+
+
+def test_a_merge_rewrites_only_the_large_files_that_hold_an_outdated_row(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, ["symbol", "number"], Upkeep(upserts=2, file_bytes=40_000))
+    many = spark.range(8000).selectExpr("'S' || id % 40 AS symbol", "int(id) AS number", "md5(string(id)) AS note")
+    table.append(many.repartition(4, "symbol"))
+    before = table.files()
+    table.upsert(rows(table, ("S1", 1, "first"), ("S1", 9000, "first")))
+    table.upsert(rows(table, ("S1", 1, "second"), ("S1", 41, "second")))
+    assert len([file for file in before if file in table.files()]) == 3
+    assert not any(file.replaces for file in table.files()) and table.read().count() == 8001
+    changed = values(table.read().where(F.length("note") < 32), "number", "note")
+    assert changed == [(1, "second"), (41, "second"), (9000, "first")]
+
+
+def test_a_read_after_many_upserts_costs_what_it_did_after_a_few(spark, table):
+    dice, expected, costs = random.Random(0), {}, []
+    for load in range(31):
+        changes = {("A", number): str(load) for number in (dice.sample(range(30), 9) if load else range(30))}
+        table.upsert(rows(table, *[(*key, note) for key, note in changes.items()]).coalesce(1))
+        expected |= changes
+        assert len(table.files()) <= Upkeep().upserts
+        if load in (5, 30):
+            with metered(spark) as work:
+                assert {row[:2]: row.note for row in table.read().collect()} == expected
+            costs.append((len(table.files()), work))
+    assert costs[0] == costs[1]
+
+
+def test_small_appends_are_gathered(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, ["symbol", "number"], Upkeep(loads=3))
+    for number in range(5):
+        assert values(table.append(rows(table, ("A", number, ""))), "number") == [number]
+    assert len(table.files()) == 1 and values(table.read(), "number") == list(range(5))
+
+
+def test_loads_that_were_marked_without_a_manifest_are_read_and_continued(table):
+    for load, note in (("1-append", "gone"), ("2-full", "old"), ("3-upsert", "new")):
+        rows(table, ("A", 1, note), (note, 1, note)).write.parquet(f"{table.path}/load=0000000{load}")
+    table.insert_new(rows(table, ("A", 1, "late"), ("B", 1, "late")))
+    assert content(table) == [("A", 1, "new"), ("B", 1, "late"), ("new", 1, "new"), ("old", 1, "old")]
