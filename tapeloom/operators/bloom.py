@@ -52,10 +52,9 @@ class BloomLayout:
         one, marks = F.lit(1).cast("long"), []
         for probe in range(self.probes):
             drawn = F.xxhash64(F.lit(probe), key)
-            # A shift of a long reads only the lowest six bits of its distance.
-            places = [F.shiftrightunsigned(drawn, PLACE_BITS * place) for place in range(BITS_PER_PROBE + 1)]
-            mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places[:-1]])
-            marks.append(((places[-1] % self.words).cast("int"), mask))
+            *places, rest = (F.shiftrightunsigned(drawn, PLACE_BITS * place) for place in range(BITS_PER_PROBE + 1))
+            bits = [F.call_function("shiftleft", one, place.bitwiseAND(WORD_BITS - 1)) for place in places]
+            marks.append(((rest % self.words).cast("int"), reduce(Column.bitwiseOR, bits)))
         return marks
 
 

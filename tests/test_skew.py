@@ -1,10 +1,14 @@
-"""Salted joins against plain ones."""
+"""Heavy hitters against exact counts, and salted joins against plain ones."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from tapeloom.operators.heavy_hitters import HeavyHitters, frequent_keys
 from tapeloom.operators.skew import balanced_join, fits_broadcast
-from tests.support.compare import assert_same_rows
+from tapeloom.plans.catalog import QUERIES
+from tapeloom.sources.inputs import Inputs
+from tests.support.compare import assert_same_rows, stated
+from tests.support.meters import metered
 
 
 def busy_rows(spark):
@@ -27,3 +31,44 @@ def test_a_busy_key_is_dealt_over_the_tasks(no_broadcasts):
 
 def test_the_size_check_measures_the_rows(spark):
     assert fits_broadcast(spark.range(10), 80) and not fits_broadcast(spark.range(11), 80)
+
+
+def test_the_sketch_finds_every_heavy_key_among_many_rare_ones(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN NULL WHEN id > 289000 THEN -2 ELSE id END AS key"
+    rows = spark.range(300_000, numPartitions=7).selectExpr(key)
+    exact = dict(rows.groupBy("key").count().where("count > 6000").collect())
+    heavy = HeavyHitters.of(rows, ["key"], 0.02)
+    assert heavy.total == 300_000 and len(heavy.counts) == len(exact) == 3
+    assert all(0 <= found - true < 3000 for found, true in zip(heavy.counts.values(), sorted(exact.values())[::-1]))
+    assert dict(frequent_keys(rows, ["key"], 0.02).drop("row_share").collect()) == exact
+
+
+def test_only_the_hot_key_has_its_match_copied_even_if_the_types_differ(no_broadcasts):
+    table = no_broadcasts.range(400).selectExpr("int(id) AS key")
+    joined = balanced_join(busy_rows(no_broadcasts), table, ["key"], "id", "left_semi")
+    with metered(no_broadcasts) as work:
+        matched = len(joined.collect())
+    assert matched == busy_rows(no_broadcasts).dropna().count()
+    assert 0 < work.rows_shuffled - matched - 400 < 8
+
+
+@pytest.mark.parametrize(
+    ("name", "large"),
+    [("pcr_by_strike", "option_legs"), ("score_headlines", "headlines"), ("tag_entities", "headlines")],
+)
+def test_without_broadcasts_the_large_table_is_read_twice_at_most(no_broadcasts, tiny_dir, monkeypatch, name, large):
+    read, passed = Inputs.read, no_broadcasts.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    def read_counting(inputs: Inputs, table: str):
+        rows = read(inputs, table)
+        return rows.mapInArrow(count_rows, rows.schema) if table == large else rows
+
+    size = Inputs(no_broadcasts, tiny_dir).read(large).count()
+    monkeypatch.setattr(Inputs, "read", read_counting)
+    assert_same_rows(QUERIES[name](no_broadcasts, tiny_dir), stated(name, tiny_dir))
+    assert size <= passed.value <= 2 * size
