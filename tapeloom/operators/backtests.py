@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.levels import is_resistance
@@ -14,8 +14,11 @@ from tapeloom.functions.windows import before, market_days, so_far, symbol_days
 from tapeloom.operators.bars import BAR_KEY, closes, priced, with_traded_return
 from tapeloom.operators.days import asof_join
 from tapeloom.operators.indicators import price_levels, with_rsi_signals
+from tapeloom.operators.long_series import with_running_totals
 from tapeloom.operators.recurrences import Rsi
 from tapeloom.operators.scan import scan
+from tapeloom.operators.skew import balanced_join
+from tapeloom.workspace import materialize
 
 
 def forward_return(horizon: int) -> Column:
@@ -155,19 +158,16 @@ def rank_coefficients(rows: DataFrame, features: Sequence[str], decimals: int =
     Values are rounded first, so that floating-point noise breaks no tie. A day needs `least_symbols` and some
     variation on both sides.
     """
-
-    def mean_rank(name: str) -> Column:
-        ordered = Window.partitionBy("feature", "trade_date").orderBy(name)
-        return (F.rank().over(ordered) + F.count("*").over(ordered)) / 2
-
     rounded = F.array(*[F.round(F.col(name).cast("double"), decimals) for name in features])
+    paired = rows.withColumn("outcome", F.round(forward_return(1), decimals))
+    paired = paired.select(*BAR_KEY, "outcome", F.posexplode(rounded).alias("feature", "value")).dropna()
+    ranked = pairs = materialize(paired, "pairs")
+    for name in ("value", "outcome"):
+        ranked = balanced_join(ranked, _mean_ranks(pairs, name), ["feature", "trade_date", name], "symbol")
+        ranked = ranked.drop(name).withColumnRenamed("rank", name)
     spearman = F.try_divide(F.covar_pop("value", "outcome"), F.stddev_pop("value") * F.stddev_pop("outcome"))
     summary = (
-        rows.withColumn("outcome", F.round(forward_return(1), decimals))
-        .select("trade_date", "outcome", F.posexplode(rounded).alias("feature", "value"))
-        .dropna()
-        .withColumns({name: mean_rank(name) for name in ("value", "outcome")})
-        .groupBy("feature", "trade_date")
+        ranked.groupBy("feature", "trade_date")
         .agg(F.count("*").alias("pairs"), spearman.alias("coefficient"))
         .where((F.col("pairs") >= least_symbols) & F.col("coefficient").isNotNull())
         .groupBy("feature")
@@ -185,3 +185,10 @@ def rank_coefficients(rows: DataFrame, features: Sequence[str], decimals: int =
         .fillna(0, ["day_count", "pair_count"])
         .withColumn("feature", F.lit(list(features))[F.col("feature")])
     )
+
+
+def _mean_ranks(pairs: DataFrame, name: str) -> DataFrame:
+    """Each value's `rank` within its feature and day, from running counts over slabs, so no task sorts a whole day."""
+    day = ["feature", "trade_date"]
+    ties = with_running_totals(pairs.groupBy(*day, name).agg(F.count("*").alias("ties")), day, [name], ["ties"])
+    return ties.select(*day, name, (F.col("ties_so_far") - (F.col("ties") - 1) / 2).alias("rank"))
