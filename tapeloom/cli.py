@@ -16,6 +16,7 @@ from tapeloom.models.pretrained import PretrainedModel
 from tapeloom.plans.catalog import QUERIES
 from tapeloom.plans.common import open_store
 from tapeloom.session import build_session
+from tapeloom.sources.bar_files import IMPORTED, ISO_DATES
 from tapeloom.sources.inputs import InputError, Inputs
 from tapeloom.streaming.catalog import STREAM_NAMES, Streams
 from tapeloom.streaming.news import keep_publishing_sessions
@@ -49,6 +50,8 @@ QUERY_FLAGS = {
     "as_of": "--as-of",
     "today": "--today",
     "test_from": "--test-from",
+    "founding_day": "--founding-day",
+    "date_formats": "--date-formats",
 }
 
 
@@ -123,10 +126,13 @@ def _query_mistake(options: argparse.Namespace) -> str | None:
 
 def _import_bars(spark: SparkSession, options: argparse.Namespace) -> int:
     scratch = open_store(spark)
-    import_files(options.folder, scratch)
+    import_files(options.folder, scratch, options.date_formats)
     scratch.imported_bars().read().write.parquet(Inputs(spark, options.input).path("bar_history"))
     for file in scratch.skipped_bar_files().read().toLocalIterator():
         print(f"skipped {file.path}: {file.status}")
+    incomplete = scratch.bar_file_accounts().read().where(f"status = '{IMPORTED}' AND rejected_lines > 0")
+    for file in incomplete.toLocalIterator():
+        print(f"rejected {file.rejected_lines} of {file.line_count} lines of {file.path}")
     return 0
 
 
@@ -171,11 +177,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--as-of", type=date.fromisoformat, help="show the bars as they stood on this day")
     query.add_argument("--today", type=date.fromisoformat, help="the day to take as today; by default the UTC date")
     query.add_argument("--test-from", type=date.fromisoformat, help="the first held-out day, for learned models")
+    query.add_argument("--founding-day", type=date.fromisoformat, help="fix the front-expiry history's first day")
+    query.add_argument("--date-formats", nargs="+", help="the date patterns of price files, as in dd-MM-yyyy")
     query.set_defaults(run=_query)
 
     imported = commands.add_parser("import-bars", help="turn one CSV file per symbol into the table bar_history")
     imported.add_argument("folder", help="the folder of CSV files")
     imported.add_argument("--input", required=True, help="the folder of input tables, which has no bar_history yet")
+    imported.add_argument("--date-formats", nargs="+", default=ISO_DATES, help="date patterns, as in dd-MM-yyyy")
     imported.set_defaults(run=_import_bars)
 
     compact = commands.add_parser("compact", help="fold a table's loads into one")

@@ -38,16 +38,16 @@ def run_daily(
 
     Without a `model`, titles are scored with the token weights among the inputs.
     """
-    read = inputs.checked
+    read, landing = inputs.checked, inputs.landing
 
     def news() -> None:
-        refresh_news(read("news_responses"), model or TokenWeightModel(read("model_weights")), store)
+        refresh_news(landing("news_responses"), model or TokenWeightModel(read("model_weights")), store)
 
     def bars() -> None:
-        refresh_features(read("bar_history"), read("vendor_bars"), read("listings"), store)
+        refresh_features(landing("bar_history"), landing("vendor_bars"), read("listings"), store)
 
     def pcr() -> None:
-        refresh_strike_history(read("option_chains"), read("listings"), store)
+        refresh_strike_history(landing("option_chains"), read("listings"), store)
 
     steps = {
         "news": Step(news, store.news_sentiment(), "news_date"),

@@ -1,48 +1,108 @@
-"""Remembering which landed input a job has finished, so that its next run parses only what is new."""
+"""Remembering which landed input a job has finished, so that its next run reads and parses only what is new."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.sources.folders import matching_paths, read_json, write_json
+from tapeloom.sources.inputs import Landed, Landing, rows_of
 from tapeloom.sources.table import Table
 
-SCHEMA = "day date, row_count bigint, checksum decimal(38,0)"
+# The name of the day of rows that have none.
+NO_DAY = ""
+
+
+class Record:
+    """A small fact that the job which keeps `table` has to remember. Each version is a new JSON file."""
+
+    def __init__(self, table: Table, name: str):
+        self._spark, self._folder = table.spark, f"{table.path}/_{name}"
+
+    def read(self) -> dict:
+        """The newest version; empty if there is none."""
+        versions = self._versions()
+        return read_json(self._spark, versions[-1]) if versions else {}
+
+    def write(self, content: dict) -> None:
+        """Add a version, which appears whole or not at all."""
+        versions = self._versions()
+        number = int(versions[-1].rpartition("/")[2].removesuffix(".json")) + 1 if versions else 1
+        write_json(self._spark, f"{self._folder}/{number:08d}.json", content)
+
+    def _versions(self) -> list[str]:
+        return matching_paths(self._spark, f"{self._folder}/*.json")
 
 
 class Ledger:
     """The days of `landed` that the job which keeps `table` has yet to load.
 
-    A day is known by the number of its rows and a checksum of their `identity`, so the ledger grows with the calendar
-    alone and no payload is read to consult it. A late or replaced row changes its day, which is then pending as a
-    whole. Jobs are safe to repeat, and a day's rows decide together which of them count.
+    A day is known by the number of its rows and a checksum of their `identity`, so no payload is read to consult the
+    ledger. Both are sums: of a `Landing`, only the files that are new since the last run are read to update them. A
+    late or replaced row changes its day, which is then pending as a whole. Jobs are safe to repeat, and a day's rows
+    decide together which of them count.
     """
 
-    def __init__(self, table: Table, landed: DataFrame, day: Column, *identity: Column | str):
-        self._entries, self._landed, self._day = _entries(table), landed, day
-        checksum = F.sum(F.xxhash64(*identity).cast("decimal(28,0)")).alias("checksum")
-        self._found = landed.groupBy(day.alias("day")).agg(F.count("*").alias("row_count"), checksum).toArrow()
-        finished = set(map(tuple, self._entries.read().collect())) if self._entries.exists() else set()
-        found = list(zip(*self._found.to_pydict().values()))
-        self.landed_days: list[date | None] = [entry[0] for entry in found]
-        self.pending_days: list[date | None] = [entry[0] for entry in found if entry not in finished]
+    def __init__(self, table: Table, landed: Landed, day: Column, *identity: Column | str):
+        self._record, self._landed, self.day, self._identity = Record(table, "ledger"), landed, day, identity
+        self._finished = {"days": {}, "files": [], "terms": {}} | self._record.read()
+        self._files = sorted(landed.files) if isinstance(landed, Landing) else []
+        self._terms = dict(self._finished["terms"])
+        self._days = self._tally()
+        self.landed_days: list[date | None] = [_named_day(name) for name in self._days]
+        changed = (name for name, sums in self._days.items() if self._finished["days"].get(name) != sums)
+        self.pending_days: list[date | None] = [_named_day(name) for name in changed]
 
     def pending(self) -> DataFrame:
         """The landed rows of the pending days. Rows without a day count as a day of their own."""
-        dated = self._day.isin([day for day in self.pending_days if day])
-        return self._landed.where(dated | self._day.isNull() if None in self.pending_days else dated)
+        return self.rows_of(self.pending_days)
+
+    def rows_of(self, days: list[date | None]) -> DataFrame:
+        """The landed rows of some `days`. If none of them had landed before, no older file is opened."""
+        all_new = self._added is not None and not {*map(_named_day, self._finished["days"])} & {*days}
+        dated = self.day.isin([day for day in days if day])
+        return (self._added if all_new else rows_of(self._landed)).where(dated | (self.day.isNull() & (None in days)))
+
+    def has_changed(self, term: str, version: str) -> bool:
+        """Whether something else that the job depends on has another `version` than when it last finished."""
+        self._terms[term] = version
+        return self._finished["terms"].get(term) != version
 
     def finish(self) -> None:
         """Record the pending days as loaded. Call it after the data is written, so that a stop loses nothing."""
-        if self.pending_days:
-            self._entries.replace(self._entries.spark.createDataFrame(self._found).coalesce(1))
+        state = {"days": self._days, "files": self._files, "terms": self._terms}
+        if state != self._finished:
+            self._record.write(state)
+
+    @cached_property
+    def _added(self) -> DataFrame | None:
+        """The rows of the new files, if all that were there before are known and unchanged."""
+        known = set(self._finished["files"])
+        return self._landed.read(set(self._files) - known) if known and known <= set(self._files) else None
+
+    def _tally(self) -> dict[str, list[int]]:
+        days, rows = ({}, rows_of(self._landed)) if self._added is None else (dict(self._finished["days"]), self._added)
+        for day, *sums in rows.groupBy(self.day).agg(*_sums(*self._identity)).collect():
+            name = day.isoformat() if day else NO_DAY
+            days[name] = [before + int(added) for before, added in zip(days.get(name, (0, 0)), sums)]
+        return days
+
+
+def version_of(rows: DataFrame) -> str:
+    """A text that changes with the `rows`, but not with their order."""
+    return "{}:{}".format(*rows.agg(*_sums(*rows.columns)).first())
 
 
 def reopen_days(table: Table) -> None:
     """Make all days pending again for the job that keeps `table`."""
-    if _entries(table).exists():
-        _entries(table).replace(_entries(table).empty())
+    if (record := Record(table, "ledger")).read():
+        record.write({})
+
+
+def _sums(*identity: Column | str) -> list[Column]:
+    return [F.count("*"), F.sum(F.xxhash64(*identity).cast("decimal(28,0)"))]
 
 
-def _entries(table: Table) -> Table:
-    return Table(table.spark, f"{table.path}/_ledger", SCHEMA, ["day"])
+def _named_day(name: str) -> date | None:
+    return None if name == NO_DAY else date.fromisoformat(name)

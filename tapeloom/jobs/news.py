@@ -1,4 +1,4 @@
-"""The news job: from feed responses to the scored history of titles."""
+"""The news jobs: from feed responses to the scored history of titles, and scoring that history again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,31 +10,39 @@ from tapeloom.jobs.store import Store
 from tapeloom.operators.headlines import first_recent_titles
 from tapeloom.operators.merge import keep_first
 from tapeloom.operators.sentiment import SentimentModel, with_sentiment
+from tapeloom.sources.inputs import Landed
 from tapeloom.sources.news_feeds import failed_feeds, feed_articles, parse_feeds
-from tapeloom.workspace import cached
+from tapeloom.workspace import alongside, cached, materialize_observed
 
+# The columns of the history that its readers know.
+NEWS_COLUMNS = ["title", "run_at", "news_date", "date_label", "sentiment"]
 
-def refresh_news(responses: DataFrame, model: SentimentModel, store: Store) -> None:
-    """Add the titles of the runs that are not finished yet, and report how many each landed run added."""
+
+def refresh_news(responses: Landed, model: SentimentModel, store: Store) -> None:
+    """Add the titles of the runs that are not finished yet, and report how many each of those added."""
     ledger = Ledger(store.news_sentiment(), responses, utc_day(F.col("run_at")), "response_id")
-    written = store.news_sentiment().empty()
-    if ledger.pending_days:
+    runs, written = ledger.pending(), store.news_sentiment().empty()
+    if any(ledger.pending_days):
         # A bound on the bare column reaches the files' statistics, which a condition on its day does not.
-        recent = F.col("run_at") >= day_start(F.lit(min(ledger.pending_days)))
-        written = add_titles(ledger.pending().where(recent), model, store)
-    added = written.groupBy("run_at").agg(F.count("*").alias("added_titles"))
-    store.titles_added().replace(responses.select("run_at").distinct().join(added, "run_at", "left").fillna(0))
+        runs = runs.where(F.col("run_at") >= day_start(F.lit(min(filter(None, ledger.pending_days)))))
+        written = add_titles(runs, model, store)
+    with alongside(store.spark, store.news_index().catch_up):
+        added = written.groupBy("run_at").agg(F.count("*").alias("added_titles"))
+        store.titles_added().replace(runs.select("run_at").distinct().join(added, "run_at", "left").fillna(0))
     ledger.finish()
 
 
 def add_titles(responses: DataFrame, model: SentimentModel, store: Store) -> DataFrame:
     """Append the recent titles that were never stored, and return them. The model runs last, on those alone."""
-    with cached(parse_feeds(responses)) as feeds:
-        store.failed_responses().insert_strays(failed_feeds(feeds))
-        with cached(_unseen_titles(first_recent_titles(feed_articles(feeds)), store)) as new:
-            day = utc_day(F.col("published"))
-            details = {"news_date": day, "date_label": day_label(day), "origin": F.lit("added")}
-            return store.news_sentiment().append(with_sentiment(new, model).withColumns(details))
+    with (
+        cached(parse_feeds(responses)) as feeds,
+        alongside(store.spark, lambda: store.failed_responses().insert_strays(failed_feeds(feeds))),
+        cached(_with_digest(first_recent_titles(feed_articles(feeds)))) as titles,
+        cached(store.news_index().unseen(titles)) as new,
+    ):
+        day = utc_day(F.col("published"))
+        dated = with_sentiment(new, model).withColumns({"news_date": day, "date_label": day_label(day)})
+        return _append(dated, "added", store)
 
 
 def adopt_titles(lines: DataFrame, store: Store) -> DataFrame:
@@ -43,14 +51,41 @@ def adopt_titles(lines: DataFrame, store: Store) -> DataFrame:
     The first line wins a repeated title, and stored rows win over all. Returns the rows that were new.
     """
     titled = lines.select("line_no", "date_label", "sentiment", or_empty(F.col("title")).alias("title"))
-    new = _unseen_titles(keep_first(titled, ["title"], ["line_no", "date_label", "sentiment"]), store)
-    details = {"news_date": labelled_day(F.col("date_label")), "run_at": F.lit(None), "origin": F.lit("adopted")}
-    return store.news_sentiment().append(new.withColumns(details))
+    with cached(_with_digest(keep_first(titled, ["title"], ["line_no", "date_label", "sentiment"]))) as titles:
+        details = {"news_date": labelled_day(F.col("date_label")), "run_at": F.lit(None)}
+        written = _append(store.news_index().unseen(titles).withColumns(details), "adopted", store)
+    store.news_index().catch_up()
+    return written
+
+
+def rescore_titles(model: SentimentModel, store: Store) -> int:
+    """Score every stored title with `model`, keep its former score beside the new one, and return how many differ.
+
+    The history is replaced in one load, so after a stop it has either all old scores or all new ones. If no score
+    differs, nothing is written, and the former scores of the last real change stay.
+    """
+    history = store.news_sentiment()
+    stored = history.read().drop("previous_sentiment").withColumnRenamed("sentiment", "previous_sentiment")
+    differing = F.count_if(~F.col("sentiment").eqNullSafe(F.col("previous_sentiment"))).alias("differing")
+    scored, counts = materialize_observed(with_sentiment(stored, model).to(history.schema), "rescored", differing)
+    if counts["differing"]:
+        history.rewrite(scored)
+    store.news_index().catch_up()
+    return counts["differing"]
+
+
+def score_changes(store: Store) -> DataFrame:
+    """The history with each title's former score and its `outcome`: 'unchanged', 'flipped' in sign or 'changed'."""
+    before, now = F.col("previous_sentiment"), F.col("sentiment")
+    outcome = F.when(before.eqNullSafe(now), "unchanged").when(F.sign(before) * F.sign(now) < 0, "flipped")
+    columns = [*NEWS_COLUMNS[:-1], "origin", before, now, outcome.otherwise("changed").alias("outcome")]
+    return store.news_sentiment().read().select(*columns)
+
+
+def _with_digest(titles: DataFrame) -> DataFrame:
+    return titles.withColumn("digest", title_digest(F.col("title")))
 
 
-def _unseen_titles(titles: DataFrame, store: Store) -> DataFrame:
-    """Those of `titles` that are not stored, with their `digest`. No stored title is read, only the digests."""
-    keyed = titles.withColumn("digest", title_digest(F.col("title")))
-    # Looked up this way round, titles that are few enough to broadcast spare the long history a shuffle.
-    known = store.news_sentiment().read().select("digest").join(keyed, "digest", "left_semi")
-    return keyed.join(known, "digest", "left_anti")
+def _append(scored: DataFrame, origin: str, store: Store) -> DataFrame:
+    details = {"origin": F.lit(origin), "previous_sentiment": F.col("sentiment")}
+    return store.news_sentiment().append(scored.withColumns(details))

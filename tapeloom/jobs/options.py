@@ -1,35 +1,32 @@
 """Option jobs on chain responses: put/call histories per strike and for the front expiry."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.windows import so_far, symbol_days
-from tapeloom.jobs.ledger import Ledger, reopen_days
+from tapeloom.jobs.backlog import Backlog
+from tapeloom.jobs.front_expiry import FRONT_VALUES, Founding, admit_ratios, insert_ratios
+from tapeloom.jobs.ledger import Ledger, reopen_days, version_of
 from tapeloom.jobs.store import Store
-from tapeloom.operators.audits import last_stored_day
-from tapeloom.operators.legs import SYMBOL_DAY, TRADED_VOLUME, on_option_list
-from tapeloom.operators.merge import keep_first, tail_rows
+from tapeloom.operators.legs import SYMBOL_DAY, TRADED_VOLUME, on_option_list, option_list
+from tapeloom.operators.loads import last_dates
+from tapeloom.operators.merge import keep_first
 from tapeloom.operators.pcr import front_expiry_ratios, snapshot_ratios, strike_ratios, with_first_expiry
-from tapeloom.operators.pcr_signals import (
-    WINDOW,
-    continue_strike_signals,
-    strike_tails,
-    with_front_signals,
-    with_strike_signals,
-)
+from tapeloom.operators.pcr_signals import continue_strike_signals, strike_tails, with_strike_signals
+from tapeloom.sources.inputs import Landed
 from tapeloom.sources.option_chains import chain_legs, failed_chains, parse_chains, stage_legs
 from tapeloom.sources.table import Table
-from tapeloom.workspace import cached
+from tapeloom.workspace import alongside, cached
 
 STRIKE_TAILS = "symbol string, trade_date date, strike double, pcr_ratio double"
-FRONT_VALUES = ["expiry_text", "put_contracts", "call_contracts", "pcr_ratio"]
 
 
-def refresh_strike_history(responses: DataFrame, listings: DataFrame, store: Store, stage: bool = True) -> DataFrame:
-    """`add_strike_snapshots` for the runs among all landed `responses` that are not finished yet."""
-    return _load_pending(store.strike_pcr(), responses, lambda runs: add_strike_snapshots(runs, listings, store, stage))
+def refresh_strike_history(responses: Landed, listings: DataFrame, store: Store, stage: bool = True) -> DataFrame:
+    """`add_strike_snapshots` for the unfinished runs among all landed `responses`, and for newly listed symbols."""
+    history = store.strike_pcr()
+    return _load_due(history, responses, listings, lambda runs: add_strike_snapshots(runs, listings, store, stage))
 
 
 def add_strike_snapshots(responses: DataFrame, listings: DataFrame, store: Store, stage: bool) -> DataFrame:
@@ -37,14 +34,16 @@ def add_strike_snapshots(responses: DataFrame, listings: DataFrame, store: Store
 
     With `stage`, the legs also go through a CSV folder that stays in the store for other tools to read.
     """
-    with cached(parse_chains(responses)) as chains:
-        store.failed_responses().insert_strays(failed_chains(chains))
+    with (
+        cached(parse_chains(responses)) as chains,
+        alongside(store.spark, lambda: store.failed_responses().insert_strays(failed_chains(chains))),
+    ):
         legs = stage_legs(chain_legs(chains), store.staging_folder()) if stage else chain_legs(chains)
         ratios = on_option_list(snapshot_ratios(legs), listings)
         return insert_strike_ratios(store.strike_pcr(), ratios.withColumn("origin", F.lit("new")))
 
 
-def refresh_volume_history(responses: DataFrame, listings: DataFrame, store: Store) -> DataFrame:
+def refresh_volume_history(responses: Landed, listings: DataFrame, store: Store) -> DataFrame:
     """Add traded-volume ratios per strike, from responses with both calls and puts, and return the added rows."""
 
     def load(runs: DataFrame) -> DataFrame:
@@ -52,33 +51,40 @@ def refresh_volume_history(responses: DataFrame, listings: DataFrame, store: Sto
         ratios = snapshot_ratios(chain_legs(chains), TRADED_VOLUME, two_sided=True)
         return insert_strike_ratios(store.volume_pcr(), ratios)
 
-    return _load_pending(store.volume_pcr(), responses, load)
+    return _load_due(store.volume_pcr(), responses, listings, load)
 
 
 def insert_strike_ratios(history: Table, ratios: DataFrame) -> DataFrame:
     """Insert the unseen per-strike `ratios`, their windows reaching back into `history`. Stored rows win."""
     with cached(ratios):
-        new = history.unseen(ratios)
-        stored = _window_context(history, new) if history.exists() else history.empty()
+        stored, new = _context_and_unseen(history, ratios)
         written = history.append(continue_strike_signals(stored, new))
     if history.exists() and not history.tails(STRIKE_TAILS).exists():
         history.tails(STRIKE_TAILS).replace(strike_tails(stored.union(written.select(*stored.columns))))
     return written
 
 
-def _load_pending(history: Table, responses: DataFrame, load: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _load_due(history: Table, responses: Landed, listings: DataFrame, load: Callable) -> DataFrame:
     ledger = Ledger(history, responses, F.col("run_date"), "response_id")
-    written = load(ledger.pending()) if ledger.pending_days else history.empty()
+    backlog, symbol = Backlog(history, ledger, option_list(listings)), F.col("symbol")
+    with alongside(history.spark, lambda: backlog.hold_pending(symbol)):
+        written = load(backlog.rows_to_load(symbol)) if backlog.has_work() else history.empty()
+    backlog.release()
     ledger.finish()
     return written
 
 
-def _window_context(history: Table, new: DataFrame) -> DataFrame:
-    """The tails that the run before has saved if all `new` rows follow them, and otherwise the whole history."""
+def _context_and_unseen(history: Table, ratios: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that the windows may reach, and the `ratios` that are not stored.
+
+    If each symbol's ratios follow the tail that the run before has saved for it, the history is not read at all.
+    """
     tails = history.tails(STRIKE_TAILS)
-    if tails.exists() and new.where(F.col("trade_date") <= last_stored_day(tails.read())).isEmpty():
-        return tails.read()
-    return history.read().select(*tails.schema.names)
+    if tails.exists():
+        starts = ratios.groupBy("symbol").agg(F.min("trade_date").alias("first_date"))
+        if starts.join(last_dates(tails.read()), "symbol").where("first_date <= last_date").isEmpty():
+            return tails.read(), ratios
+    return history.read().select(*tails.schema.names), history.unseen(ratios)
 
 
 def insert_staged_history(lines: DataFrame, listings: DataFrame, store: Store) -> None:
@@ -87,49 +93,37 @@ def insert_staged_history(lines: DataFrame, listings: DataFrame, store: Store) -
     store.strike_pcr().insert_new(rows.withColumn("origin", F.lit("stored")))
 
 
-def refresh_front_expiry(responses: DataFrame, listings: DataFrame, store: Store, may_found: bool = True) -> None:
-    """Add one front-expiry ratio per symbol and unseen day, for symbols that already have a history.
+def refresh_front_expiry(
+    responses: Landed, listings: DataFrame, store: Store, may_found: bool = True, founding_day: date | None = None
+) -> None:
+    """Add one front-expiry ratio per symbol and unseen day, for listed symbols that already have a history.
 
-    With `may_found`, a store without any such history is founded by the earliest run among the `responses`. A run
-    that yields no rows changes nothing.
+    With `may_found`, a store without any such history is founded by the earliest run, even one that yields no rows.
+    Should a still earlier run land, it founds the store instead, and symbols without a ratio in it go back to waiting.
+    Naming a `founding_day` fixes it for good.
     """
-    history = store.front_expiry_pcr()
-
-    def load(runs: DataFrame) -> DataFrame:
-        with cached(front_expiry_ratios(chain_legs(parse_chains(runs)), listings)) as ratios:
-            founders = ratios.where(F.col("trade_date") == runs.agg(F.min("run_date")).scalar())
-            known = (founders if may_found and not history.exists() else history.read()).select("symbol").distinct()
-            skipped = ratios.join(known, "symbol", "left_anti")
-            store.skipped_symbols().replace(skipped.groupBy("symbol").agg(F.count("*").alias("skipped_days")))
-            return _insert_front_ratios(history, history.unseen(ratios).join(known, "symbol", "left_semi"), "added")
-
-    _load_pending(history, responses, load)
+    history, waiting = store.front_expiry_pcr(), store.waiting_front_ratios()
+    ledger = Ledger(history, responses, F.col("run_date"), "response_id")
+    founding = Founding(history, ledger.landed_days if may_found else (), founding_day)
+    terms = f"{founding.day} {version_of(option_list(listings))}"
+    review = ledger.has_changed("admission", terms) or founding.day in ledger.pending_days
+    if ledger.pending_days:
+        with cached(front_expiry_ratios(chain_legs(parse_chains(ledger.pending())))) as ratios:
+            admit_ratios(ratios, listings, founding, review, store)
+    elif founding.has_moved or (review and waiting.exists()):
+        admit_ratios(waiting.empty(), listings, founding, review, store)
+    founding.save()
+    ledger.finish()
 
 
 def adopt_front_expiry(ratios: DataFrame, store: Store) -> None:
     """Take over front-expiry `ratios` that were kept elsewhere. Stored rows win, and rows without a key are dropped.
 
-    This is how a symbol joins after the founding day. The runs that skipped it are loaded again by the next refresh.
+    This is how a symbol joins after the founding day. The next refresh adds the ratios that were waiting for that.
     """
     history = store.front_expiry_pcr()
     keyed = ratios.select(*SYMBOL_DAY, *FRONT_VALUES).dropna(subset=SYMBOL_DAY)
     with cached(history.unseen(keep_first(keyed, SYMBOL_DAY, FRONT_VALUES))) as new:
         if not new.isEmpty():
             reopen_days(history)
-            _insert_front_ratios(history, new, "adopted")
-
-
-def _insert_front_ratios(history: Table, new: DataFrame, origin: str) -> DataFrame:
-    columns = [*SYMBOL_DAY, *FRONT_VALUES[:-1], F.col("pcr_ratio").try_cast("decimal(32,2)"), "origin"]
-    merged = new.withColumn("origin", F.lit(origin)).select(*columns, F.lit(True).alias("is_new"))
-    if not history.exists():
-        return history.append(with_front_signals(merged))
-    stored = history.read().select(*columns, F.lit(False).alias("is_new"))
-    earlier = F.col("trade_date") < new.agg(F.min("trade_date")).scalar()
-    merged = merged.union(stored.where(~earlier)).union(
-        tail_rows(stored.where(earlier), ["symbol"], ["trade_date"], WINDOW - 1)
-    )
-    # A day that arrives late also shifts the windows of the stored days after it.
-    marked = with_front_signals(merged).withColumn("changed", F.bool_or("is_new").over(so_far(symbol_days())))
-    with cached(marked.where("changed")) as changed:
-        return (history.append if changed.where(~F.col("is_new")).isEmpty() else history.upsert)(changed)
+            insert_ratios(history, new, "adopted")

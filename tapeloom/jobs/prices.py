@@ -1,26 +1,39 @@
 """Price jobs: importing files, ingesting downloads, the daily feature refresh and vendor corrections."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.functions.tickers import symbol_of
+from tapeloom.jobs.backlog import Backlog
+from tapeloom.jobs.ledger import Ledger
 from tapeloom.jobs.store import Store
 from tapeloom.operators.bars import BAR_COLUMNS, downloaded_bars, stored_bars
 from tapeloom.operators.indicators import finish_features, scan_newest, with_all_features, with_features_and_tails
 from tapeloom.operators.loads import accepted, bar_changes, extend_series, fetch_plan, patch_series, rejected
 from tapeloom.operators.versions import first_versions, later_versions
 from tapeloom.session import SMALL_FILE_SETTINGS, using_defaults
-from tapeloom.sources.bar_files import IMPORTED, read_bar_files
+from tapeloom.sources.bar_files import IMPORTED, ISO_DATES, file_accounts, file_lines, judge_bar_files
+from tapeloom.sources.inputs import Landed, Landing, rows_of
 from tapeloom.sources.vendor_bars import check_downloads
-from tapeloom.workspace import cached
+from tapeloom.workspace import alongside, cached, materialize
 
 
-def import_files(folder: str, store: Store) -> None:
-    """Store the lines of the price files under `folder`, and quarantine the files that cannot be used."""
-    with using_defaults(store.spark, SMALL_FILE_SETTINGS), cached(read_bar_files(store.spark, folder)) as lines:
-        store.skipped_bar_files().replace(lines.where(F.col("status") != IMPORTED).hint("rebalance"))
-        store.imported_bars().replace(lines.where(F.col("status") == IMPORTED))
+def import_files(folder: str, store: Store, date_formats: Sequence[str] = ISO_DATES) -> None:
+    """Store the dated lines of the price files under `folder`, and account for every file and line that is left out."""
+    with using_defaults(store.spark, SMALL_FILE_SETTINGS):
+        files = materialize(judge_bar_files(store.spark, folder, date_formats), "bar-files")
+    is_imported, is_dated = F.col("status") == IMPORTED, F.col("trade_date").isNotNull()
+    lines = file_lines(files.where(is_imported))
+    with alongside(
+        store.spark,
+        lambda: store.skipped_bar_files().replace(files.where(~is_imported).hint("rebalance")),
+        lambda: store.rejected_bar_lines().replace(lines.where(~is_dated).hint("rebalance")),
+        lambda: store.bar_file_accounts().replace(file_accounts(files).hint("rebalance")),
+    ):
+        store.imported_bars().replace(lines.where(is_dated))
 
 
 def ingest_downloads(downloads: DataFrame, listings: DataFrame, store: Store) -> None:
@@ -30,21 +43,29 @@ def ingest_downloads(downloads: DataFrame, listings: DataFrame, store: Store) ->
     store.rejected_downloads().insert_new(rejected(checked))
 
 
-def refresh_features(history: DataFrame, downloads: DataFrame, listings: DataFrame, store: Store) -> None:
+def refresh_features(history: Landed, downloads: Landed, listings: DataFrame, store: Store) -> None:
     """Add each symbol's downloaded bars after its last stored date, with all indicators and signals.
 
-    The raw `history` supplies the stored bars of every symbol that the feature table lacks. All other symbols
-    continue from the table itself.
+    Only the runs that are not finished yet are checked, and the earlier downloads of newly listed symbols. The raw
+    `history` supplies the stored bars of every symbol that the feature table lacks; as a `Landing`, it is looked
+    through again only when its files have changed. All other symbols continue from the table itself.
     """
-    with cached(check_downloads(downloads, listings)) as checked:
-        store.rejected_downloads().insert_new(rejected(checked))
-        downloaded = downloaded_bars(accepted(checked))
-        if store.bar_features().exists():
-            admit_symbols(history, store)
-            written = extend_features(downloaded, store)
+    features, symbol = store.bar_features(), symbol_of(F.col("ticker"))
+    ledger = Ledger(features, downloads, F.col("run_date"), "row_id")
+    backlog = Backlog(features, ledger, listings)
+    history_is_new = not isinstance(history, Landing) or ledger.has_changed("history", history.version())
+    checked = check_downloads(backlog.rows_to_load(symbol), listings)
+    downloaded, quarantine = downloaded_bars(accepted(checked)), store.rejected_downloads()
+    with alongside(store.spark, lambda: quarantine.insert_new(rejected(checked)), lambda: backlog.hold_pending(symbol)):
+        if not features.exists():
+            written = found_features(rows_of(history), downloaded, store)
         else:
-            written = found_features(history, downloaded, store)
-    store.bars_added().replace(written.groupBy("symbol").agg(F.count("run_date").alias("added_bars")))
+            if history_is_new:
+                admit_symbols(rows_of(history), store)
+            written = extend_features(downloaded, store) if backlog.has_work() else features.empty()
+        store.bars_added().replace(written.groupBy("symbol").agg(F.count("run_date").alias("added_bars")))
+    backlog.release()
+    ledger.finish()
 
 
 def load_run_by_run(history: DataFrame, downloads: DataFrame, listings: DataFrame, store: Store) -> list[date]:
@@ -69,18 +90,20 @@ def load_run_by_run(history: DataFrame, downloads: DataFrame, listings: DataFram
 
 def found_features(history: DataFrame, downloaded: DataFrame, store: Store) -> DataFrame:
     """Write the first load of the feature table: the raw `history` and the `downloaded` bars that follow it."""
-    _quarantine_undated(history, store)
     features = with_features_and_tails(extend_series(stored_bars(history), downloaded))
+    with alongside(store.spark, lambda: _quarantine_undated(history, store)):
+        written = store.bar_features().with_columns("is_tail boolean, memory array<double>").replace(features)
     # The tails are read back from the load, so a whole history is neither cached nor scanned twice.
-    written = store.bar_features().with_columns("is_tail boolean, memory array<double>").replace(features)
     store.feature_tails().replace(written.where("is_tail"))
     return written
 
 
 def admit_symbols(history: DataFrame, store: Store) -> None:
     """Add the raw `history` of the symbols that the feature table lacks."""
-    if newcomers := _history_beyond(series_ends(store), history):
+    newcomers = _history_beyond(series_ends(store), history)
+    if newcomers or not store.undated_bars().exists():
         _quarantine_undated(history, store)
+    if newcomers:
         extend_features(newcomers.withColumn("run_date", F.lit(None).cast("date")), store)
 
 

@@ -1,5 +1,6 @@
 """The tables of a store folder."""
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +11,8 @@ from tapeloom.operators.bars import BAR_KEY
 from tapeloom.operators.indicators import FEATURE_SCHEMA
 from tapeloom.operators.legs import SYMBOL_DAY
 from tapeloom.operators.pcr_signals import STRIKE_KEY
-from tapeloom.sources.table import Table
+from tapeloom.sources.key_index import KeyIndex
+from tapeloom.sources.table import Table, Upkeep
 
 BARS = """
     symbol string, trade_date date,
@@ -22,6 +24,8 @@ STRIKES = "symbol string, trade_date date, strike double, expiry_date date"
 
 EXPIRY_TOTALS = "symbol string, trade_date date, expiry_date date, put_contracts bigint, call_contracts double"
 
+FRONT_TOTALS = "symbol string, trade_date date, expiry_text string, put_contracts bigint, call_contracts bigint"
+
 STRIKE_SIGNALS = """
     pcr_ratio double, pcr_5day_avg double, pcr_deviation double, pcr_zscore double,
     pcr_spike_dip_signal string, pcr_flag string"""
@@ -55,6 +59,13 @@ class Store:
         """The lines of the latest import of price files. The price jobs accept them as their history."""
         return self._table("imported_bars", f"bar_id bigint, {BARS}", ["symbol", "bar_id"])
 
+    def bar_file_accounts(self) -> Table:
+        """Every file of the latest import, and what became of its lines."""
+        schema = """
+            path string, symbol string, status string, date_format string, line_count bigint, bar_count bigint,
+            superseded_lines bigint, rejected_lines bigint, first_date date, last_date date, last_close double"""
+        return self._table("reports/bar_files", schema, ["path"])
+
     def bar_features(self) -> Table:
         """Bars with all indicators, and the `run_date` of the download that brought them."""
         return self._table("bar_features", f"{FEATURE_SCHEMA}, run_date date", BAR_KEY)
@@ -90,7 +101,7 @@ class Store:
         return self._table("expiry_pcr", f"{EXPIRY_TOTALS}, {TRADE_SIGNALS}", [*SYMBOL_DAY, "expiry_date"])
 
     def reported_ratios(self) -> Table:
-        """The exact per-expiry ratios of each day's reports, which spare the backfill unpacking them again."""
+        """The exact per-expiry ratios of all symbols in each day's reports, so that none is unpacked twice."""
         return self._table("reported_ratios", f"{EXPIRY_TOTALS}, pcr_ratio decimal(32,4)", ["trade_date"])
 
     def report_series(self) -> Table:
@@ -104,17 +115,29 @@ class Store:
 
     def front_expiry_pcr(self) -> Table:
         """The front expiry's put/call ratio and signals per day. `origin` is 'adopted' or 'added'."""
-        totals = "symbol string, trade_date date, expiry_text string, put_contracts bigint, call_contracts bigint"
-        return self._table("front_expiry_pcr", f"{totals}, {TRADE_SIGNALS}, origin string", SYMBOL_DAY)
+        return self._table("front_expiry_pcr", f"{FRONT_TOTALS}, {TRADE_SIGNALS}, origin string", SYMBOL_DAY)
+
+    def waiting_front_ratios(self) -> Table:
+        """The front-expiry ratios of symbols that have no history or are not on the option list."""
+        return self._table("waiting_front_ratios", f"{FRONT_TOTALS}, pcr_ratio decimal(32,2)", SYMBOL_DAY)
 
     def skipped_symbols(self) -> Table:
         """The symbols that the latest front-expiry run skipped for lack of history."""
         return self._table("reports/skipped_symbols", "symbol string, skipped_days bigint", ["symbol"])
 
     def news_sentiment(self) -> Table:
-        """Every title once, with its sentiment and its `origin`, 'adopted' or 'added'. It is looked up by `digest`."""
-        schema = "title string, run_at timestamp, news_date date, date_label string, sentiment double"
-        return self._table("news_sentiment", f"{schema}, origin string, digest binary", ["digest"])
+        """Every title once, with its sentiment, that before the last rescoring, and its `origin`, 'adopted' or 'added'.
+
+        Its loads are not merged unasked, because a load is the least that a repeated title makes a run read.
+        """
+        schema = """
+            title string, run_at timestamp, news_date date, date_label string, sentiment double, origin string,
+            digest binary, previous_sentiment double"""
+        return self._table("news_sentiment", schema, ["digest"], Upkeep(loads=math.inf))
+
+    def news_index(self) -> KeyIndex:
+        """Which digests of titles are stored."""
+        return KeyIndex(self.news_sentiment())
 
     def symbol_sentiment(self) -> Table:
         """Story counts and mean sentiment per company and day."""
@@ -132,7 +155,7 @@ class Store:
         return self._table("modelling_rows", schema, BAR_KEY)
 
     def titles_added(self) -> Table:
-        """How many titles the latest news job added from each run it was given."""
+        """How many titles the latest news job added from each run that it loaded."""
         return self._table("reports/titles_added", "run_at timestamp, added_titles bigint", ["run_at"])
 
     def rejected_downloads(self) -> Table:
@@ -157,9 +180,13 @@ class Store:
         """The price files that the latest import could not use; `status` is the reason."""
         return self._table("quarantine/bar_files", "path string, symbol string, status string", ["path"])
 
+    def rejected_bar_lines(self) -> Table:
+        """The lines of the latest import whose date could not be read, in files that have other dates."""
+        return self._table("quarantine/bar_lines", f"path string, bar_id bigint, date_text string, {BARS}", ["bar_id"])
+
     def staging_folder(self) -> str:
         """A new folder for one run's staged files."""
         return f"{self.folder}/staging/{uuid.uuid4().hex}"
 
-    def _table(self, name: str, schema: str, keys: Sequence[str]) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(self, name: str, schema: str, keys: Sequence[str], upkeep: Upkeep = Upkeep()) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, keys, upkeep)

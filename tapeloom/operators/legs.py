@@ -74,16 +74,18 @@ def on_option_list(rows: DataFrame, listings: DataFrame) -> DataFrame:
     Apply it after aggregating. Catalyst moves it below the aggregate if the list is small enough to
     broadcast, and otherwise the join shuffles totals, not the legs of a busy symbol.
     """
-    return rows.join(_option_list(listings), "symbol", "left_semi")
+    return rows.join(option_list(listings), "symbol", "left_semi")
 
 
-def side_totals(legs: DataFrame, listings: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`aggregates` per symbol, day and further `keys`, for the symbols on the option list."""
+def side_totals(legs: DataFrame, listings: DataFrame | None, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`aggregates` per symbol, day and further `keys`, for the symbols on the option list, or for all without one."""
     totals = legs.groupBy(*SYMBOL_DAY, *keys).agg(*aggregates)
+    if listings is None:
+        return totals
     if "strike" not in keys:
         return on_option_list(totals, listings)
     # Unlike its days and expiries, a symbol's strikes have no bound.
-    return balanced_join(totals, _option_list(listings), ["symbol"], "strike", "left_semi")
+    return balanced_join(totals, option_list(listings), ["symbol"], "strike", "left_semi")
 
 
 def join_days(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
@@ -91,5 +93,6 @@ def join_days(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame
     return balanced_join(rows, days, SYMBOL_DAY, "strike", how)
 
 
-def _option_list(listings: DataFrame) -> DataFrame:
+def option_list(listings: DataFrame) -> DataFrame:
+    """The symbols that are listed with options."""
     return listings.where("has_options").select("symbol")

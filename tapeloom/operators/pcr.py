@@ -73,7 +73,7 @@ def snapshot_ratios(legs: DataFrame, measure: Measure = OPEN_INTEREST, two_sided
     )
 
 
-def expiry_ratios(legs: DataFrame, listings: DataFrame) -> DataFrame:
+def expiry_ratios(legs: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """The traded-volume ratio of every expiry that has both sides, as an exact decimal with four places."""
     totals = side_totals(
         legs.where(F.col("expiry_date").isNotNull()),
@@ -92,7 +92,7 @@ def expiry_ratios(legs: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def front_expiry_ratios(legs: DataFrame, listings: DataFrame) -> DataFrame:
+def front_expiry_ratios(legs: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """One row per symbol and day of chain legs, for the front expiry of the day's first response.
 
     The ratio, an exact decimal with two places, is of open interest. The contract columns are traded volume.

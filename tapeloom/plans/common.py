@@ -8,7 +8,7 @@ from tapeloom.models.token_weights import TokenWeightModel
 from tapeloom.operators.bars import BAR_COLUMNS, BAR_KEY, closes, stored_bars, traded_returns
 from tapeloom.operators.headlines import stories
 from tapeloom.operators.sentiment import SentimentModel, symbol_sentiment
-from tapeloom.sources.inputs import Inputs
+from tapeloom.sources.inputs import Inputs, Landed
 from tapeloom.streaming.store import StreamStore
 from tapeloom.workspace import fresh_folder
 
@@ -31,6 +31,12 @@ def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
     return [Inputs(spark, data_dir).checked(name) for name in names]
 
 
+def read_landed(spark: SparkSession, data_dir: str, *names: str) -> list[Landed]:
+    """`read_checked` for a job with a ledger: all tables but the listings come with their files."""
+    inputs = Inputs(spark, data_dir)
+    return [inputs.checked(name) if name == "listings" else inputs.landing(name) for name in names]
+
+
 def clean_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One bar per symbol and date: the raw history, or all that the jobs loaded and corrected in `store_dir`."""
     if not store_dir:

@@ -1,17 +1,21 @@
 """Turning landed downloads, responses and archives into tables, and accounting for what was left out."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.functions.text import tokens
 from tapeloom.jobs import backfill, prices
 from tapeloom.operators import audits, headlines, loads, pcr
 from tapeloom.operators.bars import BAR_KEY, stored_bars
+from tapeloom.operators.heavy_hitters import frequent_keys
 from tapeloom.operators.legs import on_option_list
 from tapeloom.plans.common import DEFAULT_TODAY, open_store, read, read_all, read_checked
 from tapeloom.sources.archives import landed_reports, read_archives
-from tapeloom.sources.bar_files import IMPORTED
+from tapeloom.sources.bar_files import IMPORTED, ISO_DATES
 from tapeloom.sources.inputs import Inputs
 from tapeloom.sources.news_feeds import SEARCH_FEED, capped_articles, failed_feeds, feed_articles, parse_feeds
 from tapeloom.sources.option_chains import chain_legs, failed_chains, parse_chains, stage_legs
@@ -26,14 +30,33 @@ def ingest_vendor_bars(spark: SparkSession, data_dir: str, store_dir: str | None
     return store.accepted_downloads().read().union(store.rejected_downloads().read())
 
 
-def import_bar_files(spark: SparkSession, data_dir: str, history_dir: str, store_dir: str | None = None) -> DataFrame:
+def import_bar_files(
+    spark: SparkSession,
+    data_dir: str,
+    history_dir: str,
+    store_dir: str | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
+) -> DataFrame:
     """Import the price files under `history_dir`: one row per bar, and one with the reason for each skipped file."""
     store = open_store(spark, store_dir)
-    prices.import_files(history_dir, store)
+    prices.import_files(history_dir, store, date_formats)
     bars = stored_bars(store.imported_bars().read()).withColumn("status", F.lit(IMPORTED))
     return bars.unionByName(store.skipped_bar_files().read().drop("path"), allowMissingColumns=True)
 
 
+def audit_bar_import(
+    spark: SparkSession,
+    data_dir: str,
+    history_dir: str,
+    store_dir: str | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
+) -> DataFrame:
+    """Import the price files under `history_dir`, and account for every file and each of its lines."""
+    store = open_store(spark, store_dir)
+    prices.import_files(history_dir, store, date_formats)
+    return store.bar_file_accounts().read().drop("path", "date_format")
+
+
 def bar_fetch_plan(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY, store_dir: str | None = None
 ) -> DataFrame:
@@ -67,6 +90,14 @@ def ingest_eod_archives(
     return backfill.ingest_archives(read_archives(Inputs(spark, data_dir), archive_dir), open_store(spark, store_dir))
 
 
+def archive_load_report(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Account for every end-of-day file and each of its lines: what feeds the put/call history, and why not the rest."""
+    inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
+    return backfill.account_for_archives(read_archives(inputs, archive_dir), inputs.checked("listings"), store)
+
+
 def missing_archive_days(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Per report series, the weekdays since the last staged option line whose report has not landed."""
     archives, lines = read_all(spark, data_dir, "eod_archives", "option_legs")
@@ -112,6 +143,19 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.coverage(*read_all(spark, data_dir, "listings", "bar_history", "option_legs", "headlines"))
 
 
+def busiest_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """The symbols, tickers, titles and words with more than a `share` of their table, which can overload a task."""
+    lines, articles = read_all(spark, data_dir, "option_legs", "headlines")
+    keys = {
+        "option_symbol": lines.select("symbol"),
+        "news_ticker": articles.select("ticker"),
+        "title": articles.select("title"),
+        "title_word": articles.select(F.explode(tokens(F.col("title")))),
+    }
+    found = [frequent_keys(rows.toDF("value"), ["value"], share).select(F.lit(kind), "*") for kind, rows in keys.items()]
+    return reduce(DataFrame.union, found).toDF("kind", "value", "row_count", "row_share")
+
+
 def reconcile_option_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where staged lines and chain responses disagree on a day's open interest, which a merge would hide."""
     lines, responses, listings = read_all(spark, data_dir, "option_legs", "option_chains", "listings")

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.jobs import backfill, daily, news, options, prices
+from tapeloom.jobs import backfill, daily, front_expiry, news, option_list, options, prices
+from tapeloom.jobs.store import Store
 from tapeloom.operators.bars import BAR_KEY, BAR_VALUES
 from tapeloom.operators.loads import run_log
 from tapeloom.operators.pcr_signals import STRIKE_KEY
 from tapeloom.operators.sentiment import SentimentModel
 from tapeloom.operators.versions import as_known_on
-from tapeloom.plans.common import DEFAULT_TODAY, open_store, read_checked, supplied_model
+from tapeloom.plans.common import DEFAULT_TODAY, open_store, read_checked, read_landed, supplied_model
 from tapeloom.sources.archives import read_archives
 from tapeloom.sources.inputs import FRONT_EXPIRY_HISTORY, NEWS_HISTORY, Inputs, read_declared
 
@@ -24,7 +25,7 @@ def daily_update_run(spark: SparkSession, data_dir: str, store_dir: str | None =
 def refresh_bar_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add newly downloaded bars to each symbol's history, with all 51 indicator and signal columns."""
     store = open_store(spark, store_dir)
-    prices.refresh_features(*read_checked(spark, data_dir, "bar_history", "vendor_bars", "listings"), store)
+    prices.refresh_features(*read_landed(spark, data_dir, "bar_history", "vendor_bars", "listings"), store)
     return store.bar_features().read().drop("run_date")
 
 
@@ -68,8 +69,8 @@ def refresh_news_sentiment(
 ) -> DataFrame:
     """Merge the three feeds, drop repeated and stale titles, and add the rest to the scored history."""
     store = open_store(spark, store_dir)
-    news.refresh_news(*read_checked(spark, data_dir, "news_responses"), supplied_model(spark, data_dir, model), store)
-    return store.news_sentiment().read().drop("origin", "digest")
+    news.refresh_news(*read_landed(spark, data_dir, "news_responses"), supplied_model(spark, data_dir, model), store)
+    return store.news_sentiment().read().select(*news.NEWS_COLUMNS)
 
 
 def adopt_news_history(
@@ -82,38 +83,58 @@ def adopt_news_history(
     """Take over the sentiment history in `history_dir` with its own dates and scores, and continue it."""
     store = open_store(spark, store_dir)
     news.adopt_titles(read_declared(spark, "of adopted news", history_dir, NEWS_HISTORY), store)
-    news.refresh_news(*read_checked(spark, data_dir, "news_responses"), supplied_model(spark, data_dir, model), store)
-    return store.news_sentiment().read().drop("digest")
+    news.refresh_news(*read_landed(spark, data_dir, "news_responses"), supplied_model(spark, data_dir, model), store)
+    return store.news_sentiment().read().select(*news.NEWS_COLUMNS, "origin")
+
+
+def rescore_news_history(
+    spark: SparkSession, data_dir: str, store_dir: str, model: SentimentModel | None = None
+) -> DataFrame:
+    """Score the stored news history again after a change of the model or its label order, and show what changed."""
+    store = open_store(spark, store_dir)
+    news.rescore_titles(supplied_model(spark, data_dir, model), store)
+    return news.score_changes(store)
 
 
 def refresh_strike_pcr(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the chains' open-interest put/call ratios per strike, with anomaly signals, to their history."""
     store = open_store(spark, store_dir)
-    options.refresh_strike_history(*read_checked(spark, data_dir, "option_chains", "listings"), store)
+    options.refresh_strike_history(*read_landed(spark, data_dir, "option_chains", "listings"), store)
     return store.strike_pcr().read().drop("origin")
 
 
 def refresh_volume_pcr(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the chains' traded-volume put/call ratios per strike, with anomaly signals, to their history."""
     store = open_store(spark, store_dir)
-    options.refresh_volume_history(*read_checked(spark, data_dir, "option_chains", "listings"), store)
+    options.refresh_volume_history(*read_landed(spark, data_dir, "option_chains", "listings"), store)
     return store.volume_pcr().read()
 
 
-def refresh_front_expiry_pcr(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def refresh_front_expiry_pcr(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, founding_day: date | None = None
+) -> DataFrame:
     """Add one front-expiry put/call ratio per symbol and day, with five-day signals and trade labels."""
     store = open_store(spark, store_dir)
-    options.refresh_front_expiry(*read_checked(spark, data_dir, "option_chains", "listings"), store)
+    responses, listings = read_landed(spark, data_dir, "option_chains", "listings")
+    options.refresh_front_expiry(responses, listings, store, founding_day=founding_day)
     return store.front_expiry_pcr().read().drop("origin")
 
 
+def front_expiry_admissions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run the front-expiry job, and say per symbol whether it is in the history or why its ratios are waiting."""
+    store = open_store(spark, store_dir)
+    responses, listings = read_landed(spark, data_dir, "option_chains", "listings")
+    options.refresh_front_expiry(responses, listings, store)
+    return front_expiry.admissions(listings, store)
+
+
 def adopt_front_expiry_history(
     spark: SparkSession, data_dir: str, history_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Take over the front-expiry history in `history_dir` and continue it, so one failed day locks no symbol out."""
     store = open_store(spark, store_dir)
     options.adopt_front_expiry(read_declared(spark, "of adopted ratios", history_dir, FRONT_EXPIRY_HISTORY), store)
-    options.refresh_front_expiry(*read_checked(spark, data_dir, "option_chains", "listings"), store, may_found=False)
+    options.refresh_front_expiry(*read_landed(spark, data_dir, "option_chains", "listings"), store, may_found=False)
     return store.front_expiry_pcr().read()
 
 
@@ -153,3 +174,35 @@ def upsert_expiry_pcr(spark: SparkSession, data_dir: str, store_dir: str | None
     outcomes = final.join(before, history.keys, "left").withColumn("outcome", outcome)
     ratios = history.read().select(*history.keys, "put_contracts", "call_contracts", "pcr_ratio")
     return ratios.join(outcomes, history.keys, "left").fillna("kept", ["outcome"])
+
+
+def apply_option_list_change(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    archive_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+) -> DataFrame:
+    """Give newly listed symbols all their landed days in the put/call histories, and describe each stored day."""
+    return option_list.history_days(_follow_option_list(spark, data_dir, store_dir, archive_dir, today))
+
+
+def option_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    archive_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+) -> DataFrame:
+    """Update the put/call histories, and list the symbols whose data lands although they are not on the option list."""
+    return option_list.waiting_symbols(_follow_option_list(spark, data_dir, store_dir, archive_dir, today))
+
+
+def _follow_option_list(
+    spark: SparkSession, data_dir: str, store_dir: str | None, archive_dir: str | None, today: date
+) -> Store:
+    store = open_store(spark, store_dir)
+    responses, listings = read_landed(spark, data_dir, "option_chains", "listings")
+    archives = read_archives(Inputs(spark, data_dir), archive_dir)
+    option_list.follow_option_list(responses, archives, listings, store, today)
+    return store

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tapeloom.jobs.news import NEWS_COLUMNS
 from tapeloom.plans.common import open_store
 from tapeloom.sources.inputs import Inputs
 from tapeloom.streaming import news
@@ -49,7 +50,7 @@ def stream_running_pcr(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_news_sentiment(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The scored history of titles, kept current as feed responses arrive."""
     store = _replay(Streams.news_sentiment, Inputs(spark, data_dir), ["news_responses"], deliveries)
-    return store.news_sentiment().read().drop("origin", "digest")
+    return store.news_sentiment().read().select(*NEWS_COLUMNS)
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

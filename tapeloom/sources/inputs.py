@@ -1,11 +1,13 @@
 """The input tables of a data folder, each at `<folder>/<name>.parquet`, and their declared schemas."""
 
+import hashlib
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tapeloom.sources.folders import matching_paths
+from tapeloom.sources.folders import files_under, matching_paths
 
 SCHEMAS = {
     "listings": "symbol string, aliases array<string>, has_options boolean, sector string, industry string",
@@ -41,6 +43,38 @@ class InputError(ValueError):
     """An input table is missing or lacks a needed column."""
 
 
+@dataclass(frozen=True)
+class Landing:
+    """An input table at `path` that grows by files: all its `rows`, and its `files` by their stamps.
+
+    A stamp changes when its file is replaced. A job that is given this, and not just the rows, can leave the files
+    that it has finished unopened.
+    """
+
+    path: str
+    files: Mapping[str, str]
+    rows: DataFrame
+
+    def read(self, stamps: Collection[str]) -> DataFrame:
+        """The rows of some of the files."""
+        if not stamps:
+            return self.rows.limit(0)
+        reader = self.rows.sparkSession.read.schema(self.rows.schema).option("basePath", self.path)
+        return reader.parquet(*sorted(self.files[stamp] for stamp in stamps))
+
+    def version(self) -> str:
+        """A text that changes whenever a file comes, goes or is replaced."""
+        return _stamp(sorted(self.files))
+
+
+Landed = DataFrame | Landing
+
+
+def rows_of(landed: Landed) -> DataFrame:
+    """All rows of an input."""
+    return landed.rows if isinstance(landed, Landing) else landed
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The input tables under `folder`."""
@@ -63,6 +97,11 @@ class Inputs:
         """
         return read_declared(self.spark, name, self.path(name), SCHEMAS[name])
 
+    def landing(self, name: str) -> Landing:
+        """Like `checked`, with the files. They are listed first, so none counts as read that the rows lack."""
+        files = {_stamp(file): file.path for file in files_under(self.spark, self.path(name)) if not file.is_hidden}
+        return Landing(self.path(name), files, self.checked(name))
+
     def stream(self, name: str) -> DataFrame:
         """Follow the files of a table as a stream, with its declared schema."""
         # A file stream accepts a folder or a pattern. The braces make a pattern, so a lone file works too.
@@ -80,3 +119,7 @@ def read_declared(spark: SparkSession, name: str, path: str, schema: str) -> Dat
         raise InputError(f"The table {name} at {path} lacks the columns {', '.join(missing)}")
     as_stored = StructType([StructField(spelling[field.name], field.dataType) for field in declared])
     return spark.read.schema(as_stored).parquet(path).toDF(*declared.names)
+
+
+def _stamp(parts: Collection) -> str:
+    return hashlib.blake2b(repr(tuple(parts)).encode(), digest_size=8).hexdigest()

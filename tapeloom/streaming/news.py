@@ -10,7 +10,7 @@ from tapeloom.functions.tones import tone_counts
 from tapeloom.jobs.news import add_titles
 from tapeloom.operators.sentiment import SentimentModel, with_sentiment
 from tapeloom.streaming.store import SESSIONS, StreamStore
-from tapeloom.workspace import cached
+from tapeloom.workspace import alongside, cached
 
 # An article counts until the end of the day after it was published, so it is always less than 48 hours late.
 ARTICLE_LATENESS = "49 hours"
@@ -24,9 +24,15 @@ MATCHES = "article_id bigint, row_id bigint, ticker string, trade_date date, pub
 def start_news_sentiment(responses: DataFrame, model: SentimentModel, store: StreamStore) -> StreamingQuery:
     """Extend the scored history as whole runs arrive in order.
 
-    Titles are checked against the table itself. Stream state would have to forget them or grow without end.
+    Titles are checked against the table through its index, since stream state would have to forget them or grow
+    without end. Each batch is indexed while the next one is loaded.
     """
-    return store.each_batch("news_sentiment", responses, lambda batch: add_titles(batch, model, store))
+
+    def load(batch: DataFrame) -> None:
+        with alongside(store.spark, store.news_index().next_filters()):
+            add_titles(batch, model, store)
+
+    return store.each_batch("news_sentiment", responses, load)
 
 
 def live_articles(headlines: DataFrame, *columns: str) -> DataFrame:

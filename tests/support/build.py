@@ -84,6 +84,12 @@ def chain(amounts: dict, expiry: str = "30-Jan-2025") -> str:
     return json.dumps({"records": {"expiryDates": [expiry], "data": items}})
 
 
+def chains(spark: SparkSession, *snapshots: tuple[int, str, int, int]) -> DataFrame:
+    """Responses from (response_id, symbol, day, puts), each with ten calls."""
+    rows = [(number, day(on), symbol, 200, chain({1: (puts, 10)})) for number, symbol, on, puts in snapshots]
+    return frame(spark, "option_chains", rows)
+
+
 def company_feed(*articles: tuple[str, datetime]) -> str:
     """A payload of the company feed from (title, published) pairs."""
     return json.dumps([{"headline": title, "datetime": int(time.timestamp())} for title, time in articles])

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from datetime import date, datetime
+from functools import cache
 from pathlib import Path
 
 import pandas as pd
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from tests.support.build import REPORT_HEADER, arrow_rows
 
 LINES = "file_name string, trade_date date, symbol string, option_type string, expiry_date date, volume bigint"
+FAULTS = "file_name string, fault string"
 
 
 def named_archives(data_dir: str) -> list[tuple]:
@@ -23,18 +25,25 @@ def named_archives(data_dir: str) -> list[tuple]:
 
 def report_lines(data_dir: str) -> pa.Table:
     """The lines of all usable archives."""
-    lines = []
+    return unpacked(data_dir)["report_lines"]
+
+
+@cache
+def unpacked(data_dir: str) -> dict[str, pa.Table]:
+    """The tables `report_lines`, and `report_faults` of the archives that give none."""
+    lines, faults = [], []
     for name, day, content in named_archives(data_dir):
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
             members = [pd.read_csv(archive.open(member), dtype=str, na_filter=False) for member in archive.namelist()]
             fields = pd.concat(member[REPORT_HEADER.split(",")] for member in members)
-        except (zipfile.BadZipFile, KeyError):
+        except (zipfile.BadZipFile, KeyError) as error:
+            faults.append((name, "missing_column" if isinstance(error, KeyError) else "unreadable"))
             continue
         for symbol, side, expiry, volume in fields.itertuples(index=False):
             amount = int(volume) if volume.isdigit() else None
             lines.append((name, day, symbol or None, side or None, _date(expiry, "%Y-%m-%d"), amount))
-    return arrow_rows(LINES, lines)
+    return {"report_lines": arrow_rows(LINES, lines), "report_faults": arrow_rows(FAULTS, faults)}
 
 
 def _date(text: str, pattern: str) -> date | None:

@@ -11,7 +11,7 @@ from tapeloom.plans.catalog import QUERIES
 from tapeloom.sources.archives import read_archive_folder
 from tapeloom.sources.inputs import FRONT_EXPIRY_HISTORY, NEWS_HISTORY
 from tests.support import build
-from tests.support.build import REPORT_HEADER, archive_name, chain, day, download, frame, land, moment, values, zipped
+from tests.support.build import REPORT_HEADER, archive_name, chains, day, download, frame, land, moment, values, zipped
 from tests.support.compare import assert_same_rows, stated
 from tests.support.stops import stopped_at
 
@@ -22,12 +22,6 @@ def data_folders(store) -> set[Path]:
     return {path for path in found if "reports" not in path.parts}
 
 
-def chains(spark, *snapshots: tuple[int, str, int, int]):
-    """Responses from (response_id, symbol, day, puts), each with ten calls."""
-    rows = [(number, day(on), symbol, 200, chain({1: (puts, 10)})) for number, symbol, on, puts in snapshots]
-    return frame(spark, "option_chains", rows)
-
-
 def report(puts: int) -> bytes:
     return zipped(f"{REPORT_HEADER}\nA,PE,2025-01-30,{puts}\nA,CE,2025-01-30,10")
 
