@@ -83,7 +83,7 @@ class LicenceScanner:
         return len(words), [self._span(chain, offsets[chain.start][0], offsets[chain.end - 1][1]) for chain in chains]
 
     def _matches(self, words: list[bytes]) -> tuple[list[Chain], dict[int, tuple[int, int]]]:
-        """The templates that stand whole, and by its start the (end, state) of each long run that cannot be extended."""
+        """The templates that stand whole, and by its start the (end, state) of each maximal long run."""
         wholes, runs = [], {}
         for end, length, state in self.automaton.matching_statistics(words, self.shortest):
             for template in self.automaton.wholes[state]:
@@ -110,7 +110,7 @@ class LicenceScanner:
                     yield best
 
     def _best_apart(self, chains: Iterable[Chain], word_count: int) -> Iterator[Chain]:
-        """Licences share much wording, so each word goes to the chain that covers the most, and most of its template."""
+        """Licences share much wording, so a word goes to the chain with the most covered words times coverage."""
         taken = bytearray(word_count)
         for chain in sorted(chains, key=lambda each: (-each.covered * self._coverage(each), each)):
             if taken.find(1, chain.start, chain.end) < 0:

@@ -101,7 +101,8 @@ class PermutationIndex:
                 orders = spaces[length].orders(_matrix(rows["vector"]), settings.prefix)
                 yield rows.append_column("permutation", _lists(orders, np.full(len(rows), orders.shape[1])))
 
-        entries = materialize(vectors.mapInArrow(permute, f"{vectors.schema.toDDL()}, permutation array<short>"), "index")
+        permuted = vectors.mapInArrow(permute, f"{vectors.schema.toDDL()}, permutation array<short>")
+        entries = materialize(permuted, "index")
         file_sizes = _postings(entries, settings).groupBy(*FILE).agg(F.count("*").alias("postings")).toArrow()
         return cls(entries, spaces | _calibrated(entries, spaces, trials, settings), file_sizes, settings)
 
@@ -129,7 +130,7 @@ class PermutationIndex:
 
         # There is one row per pivot at most, which bounds the broadcast.
         files = visits.groupBy(*FILE).count().join(queries.sparkSession.createDataFrame(self.file_sizes), FILE)
-        files = materialize(files.select(*FILE, parts("postings").alias("ways"), parts("count").alias("blocks")), "files")
+        files = materialize(files.withColumns({"ways": parts("postings"), "blocks": parts("count")}), "files")
         shards = dealt(_postings(self.entries, settings), "way", "block").groupBy(*FILE, "way", "block")
         found = shards.cogroup(dealt(visits, "block", "way").groupBy(*FILE, "way", "block"))
         found = found.applyInArrow(search_shard, "query_id long, vec_id long, score double")
@@ -137,7 +138,7 @@ class PermutationIndex:
         return nearest.select("query_id", "rank", "vec_id", "score")
 
     def visits(self, queries: DataFrame) -> DataFrame:
-        """One row per query and file that it reads, with the query's `order` of the pivots and the file's `place` in it.
+        """One row per query and file that it reads, with its `order` of the pivots and the file's `place` in that.
 
         Its first files are `needed` until they are sure to hold enough candidates, and are read in any case.
         """
@@ -171,7 +172,7 @@ def places(orders: pa.Array, pivot_count: int) -> np.ndarray:
 
 
 def footrule(query_places: np.ndarray) -> np.ndarray:
-    """The summed differences in place, given along the last axis the query's place of each pivot that a vector lists."""
+    """The summed differences in place, given along the last axis the query's place of each of a vector's pivots."""
     own_places = np.arange(query_places.shape[-1], dtype=np.int16)
     return np.abs(np.minimum(query_places, HORIZON) - own_places).sum(axis=-1, dtype=np.int32)
 
@@ -239,7 +240,7 @@ def _postings(entries: DataFrame, settings: IndexSettings) -> DataFrame:
 
 
 def _by_length(batches: Iterator[pa.RecordBatch], spaces: Mapping[int, Space]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of each length that has a space, so few at a time that their distances to its pivots take little room."""
+    """The rows of each length that has a space, in portions whose distances to all pivots take little room."""
     for batch in batches:
         for length in sorted(spaces.keys() & set(batch["length"].unique().to_pylist())):
             rows, pivots = batch.filter(pc.equal(batch["length"], length)), spaces[length].pivots

@@ -64,7 +64,10 @@ class QualityClassifier:
         return cls(ratios, weights.astype(np.float32), bias)
 
     def score(self, text: Column) -> Column:
-        """From 0 to 1, higher for better texts. A null or empty text has no n-grams and scores by the bias alone."""
+        """From 0 to 1, higher for better texts. A null or empty text has no n-grams and scores by the bias alone.
+
+        A text is read whole and nothing else is, so repeated rows score alike and other columns do not matter.
+        """
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:

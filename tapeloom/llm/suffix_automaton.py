@@ -59,7 +59,7 @@ class SuffixAutomaton:
         return new
 
     def _split(self, state: int, word: Hashable) -> int:
-        """The state whose longest run is that of `state` and then `word`. It is split off from a deeper one if need be."""
+        """The state whose longest run is that of `state` and then `word`, split off from a deeper one if need be."""
         target = self.moves[state][word]
         if self.depths[target] == self.depths[state] + 1:
             return target

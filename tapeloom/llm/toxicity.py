@@ -203,7 +203,8 @@ def _suspect_sentences(texts: DataFrame, log_odds: DataFrame, training: Training
     def list_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sentences in _read_blocks(batches, training.reader):
             sizes, words = np.bincount(sentences.text), sentences.words(np.arange(len(sentences.text)))
-            yield pa.record_batch([rows["doc_id"].take(sentences.text), ranges(0 * sizes, sizes), words], [*key, "words"])
+            doc_ids = rows["doc_id"].take(sentences.text)
+            yield pa.record_batch({"doc_id": doc_ids, "number": ranges(0 * sizes, sizes), "words": words})
 
     key = ["doc_id", "number"]
     sentences = materialize(texts.mapInArrow(list_sentences, "doc_id long, number long, words array<binary>"), "lines")

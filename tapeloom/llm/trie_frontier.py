@@ -58,10 +58,11 @@ def _edges(frontier: DataFrame) -> DataFrame:
     least, greatest, is_leaf = F.col("least"), F.col("greatest"), F.col("least") == F.col("greatest")
     differing = F.zip_with(F.split(least, ""), F.split(greatest, ""), lambda one, other: one != other)
     fork = F.left(least, F.array_position(differing, True).cast("int") - 1)
+    child = F.when(is_leaf, least).otherwise(fork)
     return (
         own_walks.groupBy(*NODE, F.substring("word", F.col("position") + 1, 1))
         .agg(F.min("word").alias("least"), F.max("word").alias("greatest"), F.max("n").alias("n"))
-        .select(*NODE, F.when(is_leaf, least).otherwise(fork).alias("child"), F.when(is_leaf, F.col("n")).alias("near_n"))
+        .select(*NODE, child.alias("child"), F.when(is_leaf, F.col("n")).alias("near_n"))
     )
 
 

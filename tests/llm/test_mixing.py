@@ -71,7 +71,7 @@ def test_no_documents_give_an_empty_mix(spark):
 def test_as_many_equal_rows_are_taken_as_are_needed(spark):
     results = []
     for partitions in (1, 7):
-        docs = spark.range(1000, numPartitions=partitions).selectExpr("1L doc_id", "repeat('w ', 10) text", "'s' source")
+        docs = spark.range(0, 1000, 1, partitions).selectExpr("1L doc_id", "repeat('w ', 10) text", "'s' source")
         mix = queries.production_mix(docs)
         results.append(Counter(row.copies for row in mix.allotments().collect()))
     assert results == [{1: 500, 2: 500}] * 2 and mix.apply(docs, 1.5).count() == 1500

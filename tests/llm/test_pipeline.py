@@ -53,6 +53,20 @@ def test_every_copy_of_the_mix_is_packed(stages):
     assert packed == Counter(row.doc_id for row in stages["source_mixing"])
 
 
+def test_each_stage_on_its_own_gives_odd_rows_their_stated_result(spark, tmp_path):
+    spark.createDataFrame([], LABEL_SCHEMA).write.parquet(f"{tmp_path}/labels.parquet")
+    docs, given = documents(spark, odd_rows(), clashing=True), Counter(odd_rows())
+    *filters, packed = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    assert all(result.columns == docs.columns for result in filters)
+    good, distinct, redacted, mixed = (Counter(row[:2] for row in result.collect()) for result in filters)
+    assert good == redacted == given
+    wordless = {row for row in given if not (row[1] or "").strip()}
+    assert distinct == Counter(set(given) - wordless | {(1, None)})
+    assert all(count <= mixed[row] <= 2 * count for row, count in given.items())
+    first_pieces = packed.where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in first_pieces) == Counter(doc_id for doc_id, _ in odd_rows())
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], LABEL_SCHEMA).write.parquet(f"{tmp_path}/labels.parquet")

@@ -1,6 +1,7 @@
 """Quality rules against plain counting, and both quality filters against labels that they never saw."""
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -83,6 +84,40 @@ def test_ngrams_do_not_depend_on_neighbouring_texts():
         assert np.array_equal(together, ngram_sets(texts[place : place + 1])[0])
 
 
+def plain_ngrams(text: str) -> set[tuple]:
+    """The unhashed n-grams of the tokens of an ASCII text, and of their shapes."""
+    spelt = re.findall(r"[A-Za-z0-9]+|\n+|[^A-Za-z0-9\s]+", text)
+    tokens = [token.lower() for token in spelt]
+
+    def shape(token: str, echoes: bool) -> tuple | str:
+        ends = [(end.isupper(), end.isdigit()) for end in (token[0], token[-1])]
+        return (*ends, echoes, len(token) <= 3) if token.isalnum() else token
+
+    shapes = [shape(token, token.lower() == before) for token, before in zip(spelt, [None, *tokens])]
+    orders = [(tokens, 1), (tokens, 2), (shapes, 1), (shapes, 2), (shapes, 3)]
+    return {tuple(symbols[at : at + size]) for symbols, size in orders for at in range(len(symbols) - size + 1)}
+
+
+def test_scores_equal_those_of_a_plain_naive_bayes_machine(spark):
+    texts = [prose(seed, 25).replace(" ", " #1 " if seed % 3 == 0 else " ", 1 + seed % 5) for seed in range(36)]
+    labels, sets = np.array([seed % 3 > 0 for seed in range(24)]), list(map(plain_ngrams, texts))
+    ngrams = list(set().union(*sets))
+    present = np.array([[ngram in each for ngram in ngrams] for each in sets])
+    good, bad = (present[:24][labels == label].mean(axis=0) + 4 / 24 for label in (True, False))
+    scaled = present * np.log(good / bad)
+    features = np.c_[scaled / np.sqrt(1 + (scaled**2).sum(axis=1, keepdims=True)), np.ones(len(texts))]
+    signed, duals = features[:24] * np.where(labels, 1, -1)[:, None], np.zeros(24)
+    gram = signed @ signed.T
+    for _ in range(20_000):
+        duals = (duals - (gram @ duals - 1) / np.trace(gram)).clip(0, 10)
+    expected = 1 / (1 + np.exp(-3 * features @ (duals @ signed)))
+
+    docs = documents(spark, list(enumerate(texts)))
+    model = QualityClassifier.fit(docs, spark.createDataFrame(list(enumerate(map(int, labels))), LABEL_SCHEMA))
+    scores = docs.select("doc_id", model.score(F.col("text"))).collect()
+    assert [score for _, score in sorted(scores)] == pytest.approx(expected, abs=0.03)
+
+
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, odd_rows() + [(number, "text") for number in range(10, 20)])
     rows = [(4, 1), (4, 1), (6, 0), (6, 1), (7, None), (None, 1), (99, 1), (2, 5)] + [(n, 0) for n in range(10, 20)]

@@ -36,7 +36,8 @@ def test_each_pair_of_a_crowded_vocabulary_is_found_once(no_broadcasts):
 
 def test_forms_need_ten_times_the_count_break_ties_by_code_point_and_lead_to_a_root(spark):
     chain = {"abcdefgh": 2000, "abcdefg": 200, "abcdxfg": 20, "abcdxfgg": 2}
-    counts = chain | {"qrstuvw": 2, "qrstuvé": 20, "qrstuvz": 20, "mmmmmmm": 2, "mmmmmmmm": 19, "mmmmmmn": 1, "short": 9}
+    tie = {"qrstuvw": 2, "qrstuvé": 20, "qrstuvz": 20}
+    counts = chain | tie | {"mmmmmmm": 2, "mmmmmmmm": 19, "mmmmmmn": 1, "short": 9}
     text = " ".join(f"{word.capitalize()}1" for word, count in counts.items() for _ in range(count))
     assert sorted(group_variants(word_occurrences(documents(spark, [(1, text)]))).collect()) == [
         ("abcdefg", "abcdefgh", "abcdefgh", 200, 2, 2000),
