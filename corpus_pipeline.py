@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder, and works on all that the stage before it
-kept. All but the last return the columns that they were given. Null and empty texts, null ids, repeated rows and
-empty tables are treated as each stage's operator describes.
+kept. All but the last return the columns that they were given, whatever their names. All read texts of any length
+whole, treat null ids like any other, and give no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +16,43 @@ from tapeloom.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the quality classifier on the folder's labels, and drop the documents that it rejects."""
+    """Fit the quality classifier on the folder's labels, and drop the documents that it rejects.
+
+    Null and empty texts all go or all stay, and so do repeated rows. Without labels, everything stays.
+    """
     return docs.where(queries.quality_model(docs, sf_dir).score(F.col("text")) >= queries.DECISION_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each SimHash group of near duplicates."""
+    """Keep the document with the least id in each SimHash group of near duplicates.
+
+    Texts without words are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring `n_chars` up to date if there is such a column."""
+    """Replace personal data by tags, and bring `n_chars` up to date if there is such a column.
+
+    Every row stays, repeated ones too. Null and empty texts remain as they are.
+    """
     redacted = redact_personal_data(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its target weight. A document that is taken twice appears in two equal rows."""
+    """Give each source its target weight. A document that is taken twice appears in two equal rows.
+
+    The null source is a source, a null or empty text weighs nothing, and repeated rows all count.
+    """
     return queries.production_mix(docs).apply(docs, queries.MIX_BUDGET)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into training sequences, and return the pieces with their token ids."""
+    """Pack every row into training sequences, and return the pieces with their token ids.
+
+    A null or empty text is just its end token, and each of several equal rows is packed as a `copy` of its own.
+    """
     return queries.packed_pieces(docs)
 
 

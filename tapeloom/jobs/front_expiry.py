@@ -88,7 +88,7 @@ def insert_ratios(history: Table, new: DataFrame, origin: str) -> DataFrame:
 
 
 def admissions(listings: DataFrame, store: Store) -> DataFrame:
-    """Per symbol with any ratio: its stored and waiting days, and its `status`: 'member', 'no_history' or 'unlisted'."""
+    """Per symbol with a ratio: its stored and waiting days and its `status`, 'member', 'no_history' or 'unlisted'."""
     history = store.front_expiry_pcr()
     stored, waiting = (
         table.read().select(*SYMBOL_DAY, F.lit(table is history).alias("is_stored"))

@@ -93,7 +93,7 @@ def ingest_eod_archives(
 def archive_load_report(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
-    """Account for every end-of-day file and each of its lines: what feeds the put/call history, and why not the rest."""
+    """Account for every end-of-day file and line: what feeds the put/call history, and why the rest does not."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
     return backfill.account_for_archives(read_archives(inputs, archive_dir), inputs.checked("listings"), store)
 
@@ -152,7 +152,7 @@ def busiest_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> Dat
         "title": articles.select("title"),
         "title_word": articles.select(F.explode(tokens(F.col("title")))),
     }
-    found = [frequent_keys(rows.toDF("value"), ["value"], share).select(F.lit(kind), "*") for kind, rows in keys.items()]
+    found = [frequent_keys(rows, rows.columns, share).select(F.lit(kind), "*") for kind, rows in keys.items()]
     return reduce(DataFrame.union, found).toDF("kind", "value", "row_count", "row_share")
 
 

@@ -59,9 +59,9 @@ class KeyIndex:
         if not indexed:
             return lacking
         shard_counts = sorted({_shards_and_words(own)[0] for own in by_load(indexed).values()})
-        probes = rows.select(self.key, F.explode(F.lit(shard_counts)).alias("shards")).withColumn("shard", self._shard())
+        probes = rows.select(self.key, F.explode(F.lit(shard_counts)).alias("shards"))
         filters = self.filters.read().where(F.col("covers") >= indexed[0].load)
-        admitted = balanced_join(probes, filters, ["shards", "shard"], self.key)
+        admitted = balanced_join(probes.withColumn("shard", self._shard()), filters, ["shards", "shard"], self.key)
         admitted = admitted.where(_layout().might_contain(F.col("bits"), F.col(self.key))).select("covers", self.key)
         ranges = [(number, file.load, *file.ranges[0]) for number, file in enumerate(indexed)]
         files = rows.sparkSession.createDataFrame(pa.table(list(zip(*ranges)), ["number", "covers", "low", "high"]))

@@ -22,7 +22,7 @@ ORDINALS = {
 
 
 class LiveFile(NamedTuple):
-    """One of the `load_files` of a `load` of `load_rows`. If it `replaces`, older files may hold rows that it outdates."""
+    """One of the `load_files` of a `load` of `load_rows`. If it `replaces`, it may outdate rows of older files."""
 
     load: str
     name: str

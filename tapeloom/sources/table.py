@@ -229,7 +229,8 @@ class Table:
 
     def _join_upserts(self, rows: DataFrame, upserts: list[LiveFile], how: str) -> DataFrame:
         newest = self.scan(upserts).groupBy(*self.keys).agg(F.max("load").alias("newest_load"))
-        return rows.join(newest, [*(rows[key] == newest[key] for key in self.keys), rows.load < newest.newest_load], how)
+        same_key = [rows[key] == newest[key] for key in self.keys]
+        return rows.join(newest, [*same_key, F.col("load") < F.col("newest_load")], how)
 
     def _clustered(self, rows: DataFrame, origin: list[LiveFile]) -> DataFrame:
         """`rows` in as many key ranges as the files of their `origin` fill. A busy key may span several."""

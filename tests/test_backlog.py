@@ -17,7 +17,11 @@ from tests.support.compare import assert_same_rows, stated
 from tests.support.reports import report_lines
 from tests.support.stops import stopped_at
 
-HISTORIES = {"refresh_strike_pcr": "strike_pcr", "refresh_volume_pcr": "volume_pcr", "backfill_expiry_pcr": "expiry_pcr"}
+HISTORIES = {
+    "refresh_strike_pcr": "strike_pcr",
+    "refresh_volume_pcr": "volume_pcr",
+    "backfill_expiry_pcr": "expiry_pcr",
+}
 
 # A is there from day 0, B's answer of that day comes apart from the others, and C begins on day 1.
 FIRST, STRAGGLER, SECOND = [(1, "A", 0, 1)], [(2, "B", 0, 2)], [(3, "A", 1, 3), (4, "B", 1, 4), (5, "C", 1, 5)]

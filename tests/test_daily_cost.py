@@ -17,7 +17,7 @@ from tests.support.stops import stopped_at
 
 
 def digests(spark, *bounds: int):
-    return spark.range(*bounds, numPartitions=2).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("key"), "id")
+    return spark.range(*bounds, numPartitions=2).selectExpr("unhex(sha2(string(id), 256)) AS key", "id")
 
 
 def test_the_ledger_opens_only_new_files_and_notices_replaced_ones(spark, store, tmp_path):
@@ -62,7 +62,7 @@ def test_a_news_run_reads_as_much_after_40000_titles_as_after_400(spark, tmp_pat
     def rows_read(titles: int) -> int:
         folder = tmp_path / str(titles)
         inputs, store = Inputs(spark, str(folder)), Store(spark, str(folder / "store"))
-        old = spark.range(titles).selectExpr("id AS line_no", "'' AS date_label", "0d AS sentiment", "'old' || id AS title")
+        old = spark.range(titles).selectExpr("id line_no", "'' date_label", "0d sentiment", "'old' || id title")
         news.adopt_titles(old, store)
         for on in (0, 1):
             feed = build.company_feed(*[(f"new {number}", moment(on)) for number in range(50 * on, 50 * on + 100)])

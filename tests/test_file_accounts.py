@@ -84,7 +84,8 @@ def test_each_file_takes_the_format_that_reads_all_its_dates(store, tmp_path):
 
 
 def test_every_archive_and_line_is_accounted_for(spark, store, tmp_path):
-    lines = ["A,PE,2025-01-30,7", "A,PE,2025-01-30,-", "A,CE,2025-02-27,1", "A,CE,,1", "A,,2025-01-30,1", ",CE,,", "X,CE"]
+    lines = ["A,PE,2025-01-30,7", "A,PE,2025-01-30,-", "A,CE,2025-02-27,1"]
+    lines += ["A,CE,,1", "A,,2025-01-30,1", ",CE,,", "X,CE"]
     sound, swallowing = "\n".join([REPORT_HEADER, *lines]), f'{REPORT_HEADER}\nA,PE,2025-02-27,"1\nA,CE,2025-01-30,5\n'
     files = {
         archive_name(0, "a"): zipped(sound),

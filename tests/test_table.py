@@ -81,9 +81,10 @@ def test_a_write_without_rows_leaves_no_load_unless_it_replaces_the_table(table,
 
 
 def test_a_write_learns_its_row_count_and_key_ranges_in_its_one_job(spark, table):
+    many = spark.range(900, numPartitions=3).selectExpr("'S' || id AS symbol", "int(id) AS number", "'' AS note")
     with metered(spark) as work:
-        table.append(spark.range(900, numPartitions=3).selectExpr("'S' || id AS symbol", "int(id) AS number", "'' AS note"))
-        table.append(spark.range(9).where("id > 9").selectExpr("'' AS symbol", "0 AS number", "'' AS note"))
+        table.append(many)
+        table.append(many.where("number < 0"))
     assert work.jobs == 2
     assert [(file.load_rows, file.ranges) for file in table.files()] == [(900, [["S0", "S99"], [0, 899]])] * 3
 
