@@ -14,8 +14,6 @@ SMALL_DATA_SETTINGS = {
     "spark.sql.codegen.wholeStage": "false",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
-    # Spark forgets skipped stages first, and the tests that meter a job look all of its stages up.
-    "spark.ui.retainedStages": "100000",
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "3000",

@@ -27,9 +27,11 @@ def metered(spark: SparkSession) -> Iterator[Work]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = context.statusTracker().getJobIdsForGroup(group)
+    tracker = context.statusTracker()
+    jobs = tracker.getJobIdsForGroup(group)
     work.jobs = len(jobs)
-    for stage in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
+    # Spark soon forgets the stages that it has skipped, which did no work.
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}):
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.rows_read += metrics.inputRecords()
         work.rows_shuffled += metrics.shuffleWriteRecords()
