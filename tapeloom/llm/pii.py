@@ -150,11 +150,13 @@ def _judged(match: Column) -> Column:
 
     checked = by_kind({kind: kind.check(value) for kind in KINDS})
     cued = by_kind({kind: follows(kind.cues, 2) for kind in KINDS})
+    known = by_kind({kind: value.rlike(kind.gazetteer) for kind in KINDS if kind.gazetteer})
+    doubtful = by_kind({kind: F.lit(kind.needs_cue) for kind in KINDS}) & (~known | checked.eqNullSafe(False))
     votes = {
         "format": vote(yes=checked, no=~checked),
-        "gazetteer": vote(yes=by_kind({kind: value.rlike(kind.gazetteer) for kind in KINDS if kind.gazetteer})),
+        "gazetteer": vote(yes=known),
         "placeholder": vote(no=value.rlike(PLACEHOLDER)),
-        "cue": vote(yes=cued, no=by_kind({kind: F.lit(kind.needs_cue) for kind in KINDS}) & ~cued),
+        "cue": vote(yes=cued, no=doubtful & ~cued),
         "counter_cue": vote(no=follows(COUNTER_CUES, 1)),
         "glued": vote(no=before.rlike(r"[\p{L}0-9]-?\z") | after.rlike(r"^-?[\p{L}0-9]")),
     }

@@ -24,10 +24,18 @@ ACCESS_KEY_PREFIXES = "AIza|AKIA|ASIA|gho_|ghp_|sk_live_|xoxb-|xoxp-"
 STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Road|Rd|Street|St"
 
 # Words that come before a span.
-TITLES = "Attn|Contact|Dear|Dr|Frau|Herr|Madame|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora"
+HONORIFICS = "Dr|Frau|Herr|Madame|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora"
+TITLES = f"Attn|Contact|Dear|{HONORIFICS}"
 PHONE_CUES = "call|fax|mobile|phone|tel|telefon|telephone|teléfono|téléphone"
 SECRET_CUES = "key|passwd|password|pwd|secret|token"
-COUNTER_CUES = "build|chapter|doi|invoice|isbn|order|part|release|section|serial|sku|version"
+COUNTER_CUES = (
+    "build|chapter|doi|invoice|isbn|order|part|release|section|serial|sku|version|(?:a|one|the) (?:key|secret|token)"
+)
+
+# Words that headings and greetings capitalise, and that are no part of a name.
+COMMON_WORDS = "All|And|Customer|For|Form|Here|Me|Now|Our|Please|Sales|Support|Team|The|This|Today|Us|We|You|Your"
+# What follows the capital of a surname such as Smith, O'Neill, McKay or Lloyd-Jones.
+SURNAME = rf"(?:(?:['’]|a?c)\p{{Lu}})?+\p{{Ll}}{{1,20}}+(?:-\p{{Lu}}\p{{Ll}}{{1,20}}+)?+(?<!{TITLES}|{COMMON_WORDS})"
 
 # Values that stand in for real ones.
 PLACEHOLDER = r"(?i)changeme|redacted|x{5}|\*{4}|^<.*>$|^[0\W]+$"
@@ -39,7 +47,8 @@ class Kind:
 
     `pattern` proposes spans, and runs only on texts that have the `clue`. `check` is true, false or null (no opinion)
     for a proposed value, `gazetteer` matches the values that are known, and `cues` are words that announce one. A
-    kind that `needs_cue` is doubtful without. The spans of a `base` kind that pass the check always count.
+    kind that `needs_cue` is doubtful without, unless the value is known and does not fail the check. The spans of a
+    `base` kind that pass the check always count.
     """
 
     name: str
@@ -177,7 +186,9 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,20}}+(?=\x20\p{{Lu}})(?<!{TITLES})(?:\x20\p{{Lu}}\p{{Ll}}{{1,20}}+){{1,2}}",
+        # Two or three names in a row, or one after an honorific.
+        rf"\p{{Lu}}(?<!\p{{L}}.)(?:\p{{Ll}}{{1,20}}+(?=\x20\p{{Lu}})(?<!{TITLES}|{COMMON_WORDS})"
+        rf"(?:\x20\p{{Lu}}{SURNAME}){{1,2}}|(?<=(?<!\p{{L}})(?:{HONORIFICS})\.?\x20.){SURNAME})",
         clue=None,
         check=_is_not_echo,
         cues=f"{TITLES}|name|signed",
