@@ -123,7 +123,7 @@ def _front_rows(totals: DataFrame) -> DataFrame:
     )
 
 
-def daily_ratios(lines: DataFrame, listings: DataFrame) -> DataFrame:
+def daily_ratios(lines: DataFrame, listings: DataFrame | None) -> DataFrame:
     """The open-interest ratio per symbol and day, over all strikes and expiries. Works on streams too."""
     totals = side_totals(stock_options(lines), listings, [], F.count("*").alias("leg_count"), *OPEN_INTEREST.totals())
     return totals.withColumn("pcr_ratio", OPEN_INTEREST.ratio())

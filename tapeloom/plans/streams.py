@@ -13,9 +13,10 @@ from tapeloom.jobs.news import NEWS_COLUMNS
 from tapeloom.plans.common import open_store
 from tapeloom.sources.inputs import Inputs
 from tapeloom.streaming import news
+from tapeloom.streaming.backlog import held_symbols
 from tapeloom.streaming.catalog import Streams
 from tapeloom.streaming.replay import DELIVERIES, replay
-from tapeloom.streaming.store import StreamStore
+from tapeloom.streaming.store import HELD_ROWS, StreamStore
 
 Start = Callable[[Streams], StreamingQuery]
 
@@ -47,6 +48,15 @@ def stream_running_pcr(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow(Streams.running_pcr, Inputs(spark, data_dir)).running_pcr().read()
 
 
+def stream_backlog(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The unlisted symbols whose rows the streams hold. A given store is only read, so its streams may be running."""
+    inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
+    if not store_dir:
+        for query in [getattr(Streams(inputs, inputs, store), name)() for name in HELD_ROWS]:
+            query.awaitTermination()
+    return held_symbols(store)
+
+
 def stream_news_sentiment(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The scored history of titles, kept current as feed responses arrive."""
     store = _replay(Streams.news_sentiment, Inputs(spark, data_dir), ["news_responses"], deliveries)

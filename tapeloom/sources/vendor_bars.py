@@ -3,27 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.functions.tickers import ticker_of
+from tapeloom.functions.tickers import symbol_of, ticker_of
 from tapeloom.functions.times import parse_date
 from tapeloom.operators.bars import BAR_COLUMNS, with_finite_prices
 from tapeloom.operators.loads import ACCEPTED
 
+UNKNOWN_TICKER = "unknown_ticker"
 
-def check_downloads(downloads: DataFrame, listings: DataFrame) -> DataFrame:
+
+def check_downloads(downloads: DataFrame, listings: DataFrame | None) -> DataFrame:
     """Give each downloaded row its symbol, its date and a status: 'accepted' or why it is not.
 
-    Odd prices never reject a row, and rows delivered twice stay. Works on streams too.
+    Without `listings`, every ticker of the home exchange is known. Odd prices never reject a row, and rows delivered
+    twice stay. Works on streams too.
     """
-    tickers = listings.select("symbol", ticker_of(F.col("symbol")).alias("ticker"))
+    dated = with_finite_prices(downloads).withColumn("trade_date", parse_date(F.col("date_text")))
+    if listings is None:
+        named = dated.withColumn("symbol", symbol_of(F.col("ticker")))
+    else:
+        named = dated.join(listings.select("symbol", ticker_of(F.col("symbol")).alias("ticker")), "ticker", "left")
     status = (
-        F.when(F.col("symbol").isNull(), "unknown_ticker")
+        F.when(F.col("symbol").isNull(), UNKNOWN_TICKER)
         .when(F.col("trade_date").isNull(), "bad_date")
         .when(F.col("trade_date") > F.col("run_date"), "future_date")
         .otherwise(ACCEPTED)
     )
-    return (
-        with_finite_prices(downloads)
-        .withColumn("trade_date", parse_date(F.col("date_text")))
-        .join(tickers, "ticker", "left")
-        .select("row_id", "run_date", *BAR_COLUMNS, status.alias("status"))
-    )
+    return named.select("row_id", "run_date", *BAR_COLUMNS, status.alias("status"))

@@ -6,16 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.functions.signals import pcr_level
 from tapeloom.jobs.options import add_strike_snapshots
+from tapeloom.operators.legs import on_option_list, option_list
 from tapeloom.operators.pcr import daily_ratios
+from tapeloom.streaming.backlog import start_with_backlog
 from tapeloom.streaming.store import StreamStore
 
 
 def start_strike_pcr(responses: DataFrame, listings: DataFrame, store: StreamStore) -> StreamingQuery:
     """Extend the per-strike history as whole runs arrive in date order. Each batch is one run of the daily job."""
-    return store.each_batch("strike_pcr", responses, lambda batch: add_strike_snapshots(batch, listings, store, False))
+
+    def load(batch: DataFrame) -> None:
+        add_strike_snapshots(batch, listings, store, stage=False)
+
+    return start_with_backlog("strike_pcr", responses, option_list(listings), store, load)
 
 
 def start_running_pcr(lines: DataFrame, listings: DataFrame, store: StreamStore) -> StreamingQuery:
     """Keep each symbol's daily totals current. No line is too late, so the state holds every symbol and day."""
-    totals = daily_ratios(lines, listings).withColumn("pcr_flag", pcr_level(F.col("pcr_ratio")))
-    return store.each_batch("running_pcr", totals, store.running_pcr().upsert)
+
+    def load(batch: DataFrame) -> None:
+        store.running_pcr().upsert(on_option_list(batch, listings))
+
+    totals = daily_ratios(lines, None).withColumn("pcr_flag", pcr_level(F.col("pcr_ratio")))
+    return start_with_backlog("running_pcr", totals, option_list(listings), store, load)

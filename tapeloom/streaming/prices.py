@@ -1,13 +1,16 @@
 """Streams over price downloads."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapeloom.functions.tickers import symbol_of
 from tapeloom.jobs.prices import admit_symbols, extend_features, found_features, series_ends
 from tapeloom.operators.bars import BAR_COLUMNS
 from tapeloom.operators.loads import accepted, judge_run_by_run
 from tapeloom.operators.merge import keep_last
-from tapeloom.sources.vendor_bars import check_downloads
+from tapeloom.sources.vendor_bars import UNKNOWN_TICKER, check_downloads
+from tapeloom.streaming.backlog import start_with_backlog
 from tapeloom.streaming.store import StreamStore
 from tapeloom.workspace import cached
 
@@ -18,27 +21,33 @@ def start_bar_features(
     """Extend the feature table as whole runs arrive in date order. Late bars are set aside, even revisions.
 
     Each row's verdict is recorded before its bar is stored. A repeated batch then finds its bars late and
-    adds nothing, while the first verdicts stand.
+    adds nothing, while the first verdicts stand. Only an unknown ticker is judged again, once it is listed.
     """
 
     def load(batch: DataFrame) -> None:
         founded = store.bar_features().exists()
         if founded:
             admit_symbols(history, store)
-        checked = check_downloads(batch, listings)
+        checked = check_downloads(batch.drop("symbol"), listings)
         with cached(judge_run_by_run(checked, series_ends(store) if founded else history)) as judged:
-            store.download_verdicts().insert_new(judged)
+            standing = store.download_verdicts().around(judged).where(F.col("status") != UNKNOWN_TICKER)
+            store.download_verdicts().upsert(judged.join(standing, "row_id", "left_anti"))
             bars = accepted(judged).select(*BAR_COLUMNS, "run_date")
             if founded:
                 extend_features(bars, store)
             else:
                 found_features(history, bars, store)
 
-    return store.each_batch("bar_features", downloads, load)
+    named = downloads.withColumn("symbol", symbol_of(F.col("ticker")))
+    return start_with_backlog("bar_features", named, listings, store, load)
 
 
 def start_latest_bars(downloads: DataFrame, listings: DataFrame, store: StreamStore) -> StreamingQuery:
     """Keep each symbol's newest bar, in whatever order downloads arrive. The state is one row per symbol."""
-    bars = accepted(check_downloads(downloads, listings)).drop("status")
+
+    def load(batch: DataFrame) -> None:
+        store.latest_bars().upsert(batch.join(listings, "symbol", "left_semi"))
+
+    bars = accepted(check_downloads(downloads, None)).drop("status")
     newest = keep_last(bars, ["symbol"], ["trade_date", "run_date", "row_id"])
-    return store.each_batch("latest_bars", newest, store.latest_bars().upsert)
+    return start_with_backlog("latest_bars", newest, listings, store, load)

@@ -10,10 +10,23 @@ from tapeloom.jobs.store import BARS, Store
 from tapeloom.operators.legs import SYMBOL_DAY
 from tapeloom.session import partition_defaults, using_defaults
 from tapeloom.sources.folders import is_local
+from tapeloom.sources.inputs import SCHEMAS
 from tapeloom.sources.table import Table
 
 SESSIONS = """
     ticker string, first_published timestamp, last_published timestamp, headline_count bigint, feed_count bigint"""
+LATEST_BARS = f"{BARS}, run_date date, row_id bigint"
+RUNNING_TOTALS = """
+    symbol string, trade_date date, leg_count bigint, put_contracts bigint, call_contracts bigint,
+    pcr_ratio double, pcr_flag string"""
+
+# The columns and the keys of what each stream that goes by a list holds for the other symbols.
+HELD_ROWS = {
+    "bar_features": (f"symbol string, {SCHEMAS['vendor_bars']}", ["symbol", "run_date", "row_id"]),
+    "latest_bars": (LATEST_BARS, ["symbol"]),
+    "strike_pcr": (SCHEMAS["option_chains"], ["symbol", "run_date", "response_id"]),
+    "running_pcr": (RUNNING_TOTALS, SYMBOL_DAY),
+}
 
 STREAM_DEFAULTS = {
     # State grows with the market, so it is kept off the heap and checkpointed by its changes.
@@ -44,7 +57,7 @@ class StreamStore(Store):
 
     def latest_bars(self) -> Table:
         """Each symbol's newest bar."""
-        return self._table("latest_bars", f"{BARS}, run_date date, row_id bigint", ["symbol"])
+        return self._table("latest_bars", LATEST_BARS, ["symbol"])
 
     def rsi_alerts(self) -> Table:
         """The bars on which a symbol's RSI label changed."""
@@ -58,10 +71,12 @@ class StreamStore(Store):
 
     def running_pcr(self) -> Table:
         """Put and call totals per symbol and day."""
-        schema = """
-            symbol string, trade_date date, leg_count bigint, put_contracts bigint, call_contracts bigint,
-            pcr_ratio double, pcr_flag string"""
-        return self._table("running_pcr", schema, SYMBOL_DAY)
+        return self._table("running_pcr", RUNNING_TOTALS, SYMBOL_DAY)
+
+    def held_rows(self, name: str) -> Table:
+        """What the stream `name` has received for unlisted symbols, and whether it has been `replayed` since."""
+        schema, keys = HELD_ROWS[name]
+        return self._table(f"backlog/{name}", f"{schema}, replayed boolean", keys)
 
     def hourly_sentiment(self) -> Table:
         """Headline counts and mean sentiment per feed and hour of publication, and the last batch in them."""
