@@ -5,53 +5,59 @@ hash (a minimizer; Schleimer et al., 2003). Equal windows have the same seed at
 bucket of the suffix array. Neighbouring windows mostly share their seed, and travel together as one piece of text.
 
 1. Seeds alone are counted over the corpus. The windows of a seed that occurs once cannot repeat, and most do not.
-2. The other pieces are sent to the bucket of their seed. A seed with many different pieces is dealt over several
-   buckets by the hash of each window, and equal pieces are merged before and after the shuffle.
+2. The other pieces are sent to the bucket of their seed, unless that would crowd it. Then they are cut into narrower
+   pieces, which go by the longer core that their windows share, and those of a crowded core into single windows.
 3. Each bucket's suffixes are sorted and verified by `suffix_sort`. Those that equal a neighbour are repeats.
+4. What still crowds a bucket are copies of one window. They need no order, and a partial aggregate confirms them.
 
 Hashes only decide where suffixes meet. Whether they are equal is always decided on the bytes.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapeloom.llm.arrays import merged_spans, replace_spans
 from tapeloom.llm.batches import bounds_of, chunks, flat_bytes, owners, ranges, run_starts
-from tapeloom.llm.corpus import ids_and_texts
+from tapeloom.llm.corpus import copy_salt, ids_and_texts
 from tapeloom.llm.suffix_sort import PrefixHashes, sort_suffixes
+from tapeloom.operators.heavy_hitters import HeavyHitters
+from tapeloom.operators.skew import balanced_join, hot_keys
 from tapeloom.session import using_defaults
-from tapeloom.workspace import materialize
+from tapeloom.workspace import materialize, materialize_counted
 
 WINDOW_BYTES = 200
 BUCKET_PIECES = 2048
 WINDOWS_PER_STEP = 1 << 15
+PIECES_PER_BATCH = 2048
 REMEMBERED_PIECES = 150_000
 SORTED_BYTES = 1 << 18
 SEED_SALTS = 64
 # Otherwise the shuffles of the seeds would stay on disk beside those of the texts and pieces.
 FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# `seed_at` counts from the start of the piece. A row without `bytes` is a span that is already known to repeat.
+# `seed_at` counts from the start of the piece. A row with only the span columns is already known to repeat.
 PIECES = pa.schema(
-    dict.fromkeys(("row_key", "doc_id", "bucket"), pa.int64())
-    | dict.fromkeys(("start", "end", "seed_at", "way", "ways"), pa.int32())
-    | {"bytes": pa.binary()}
+    dict.fromkeys(("row_key", "doc_id"), pa.int64())
+    | dict.fromkeys(("start", "end", "seed_at"), pa.int32())
+    | {"bucket": pa.int64(), "bytes": pa.binary()}
 )
 SPAN_COLUMNS = ["row_key", "doc_id", "start", "end"]
 
 
 class Runs(NamedTuple):
-    """Runs of windows that share a seed. `first` and `seed_at` count from `offset`, where `hashes` begins."""
+    """Parallel arrays, with one entry per run of windows that share a seed. `first` and `seed_at` are offsets."""
 
-    offset: int
-    hashes: PrefixHashes
     row: np.ndarray
     first: np.ndarray
     windows: np.ndarray
@@ -63,64 +69,114 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_pieces: i
     """Per row: `doc_id`, `n_bytes`, the maximal `removed` spans (start, end) of its UTF-8 bytes, and the bytes `kept`.
 
     A byte goes if it lies in a string of `window` bytes that also starts anywhere else, in any text. All occurrences
-    go, so repeated rows remove each other. A cut may fall inside a character, which is why `kept` is binary.
+    go, so repeated rows remove each other. A cut may fall inside a character, which is why `kept` is binary. However
+    many texts share a passage, a bucket has about `bucket_pieces` pieces at most; the result does not depend on that.
 
     Null, empty and short texts lose nothing. Null ids are treated like any other, and no documents give no rows.
     """
     texts = ids_and_texts(docs).select(
         F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.col("text").cast("binary").alias("text")
     )
-    all_seeds = texts.select("row_key", "text").mapInArrow(
-        lambda batches: _list_seeds(batches, window), "row_key long, seed long, variant int, runs long"
-    )
-    with using_defaults(docs.sparkSession, FREE_SHUFFLES_AT_ONCE):
-        shared = materialize(_shared_seeds(materialize(all_seeds, "seeds"), bucket_pieces), "shared-seeds")
-    # Which copies of a piece are sent depends on the order of rows, and a repeated task must send the same ones.
-    candidates = texts.join(shared, "row_key").sortWithinPartitions("row_key")
-    pieces = candidates.mapInArrow(lambda batches: _cut_pieces(batches, window), from_arrow_schema(PIECES))
+    hot = _much_repeated_rows(texts)
 
-    # Of equal pieces, one is sorted. All of them repeat as a whole.
-    by_bytes = Window.partitionBy("bucket").orderBy("bytes")
-    is_first = ~F.lag("bytes").over(by_bytes).eqNullSafe(F.col("bytes"))
-    has_twin = F.lead("bytes").over(by_bytes).eqNullSafe(F.col("bytes"))
-    buckets = pieces.withColumns({"bytes": F.when(is_first, F.col("bytes")), "whole": ~is_first | has_twin})
-    spans = buckets.sortWithinPartitions("bucket").mapInArrow(
-        lambda batches: _repeated_spans(batches, window), "row_key long, doc_id long, start int, end int"
-    )
+    def cut(seeds: DataFrame) -> DataFrame:
+        # Which copies of a piece are sent depends on the order of rows, and a repeated task must send the same ones.
+        ordered = balanced_join(texts, seeds, ["row_key"], copy_salt(), hot=hot).sortWithinPartitions("row_key")
+        return ordered.mapInArrow(lambda batches: _send(_cut_pieces(batches, window)), from_arrow_schema(PIECES))
+
+    with using_defaults(docs.sparkSession, FREE_SHUFFLES_AT_ONCE):
+        fitting, crowded = _shared_seeds(texts, window, bucket_pieces)
+        crowded, crowded_rows = materialize_counted(crowded, "crowded-seeds")
+        narrowed, known = _thin_out(cut(crowded), window, bucket_pieces) if crowded_rows else ([], [])
+    spans = reduce(DataFrame.union, known, _sorted_spans(reduce(DataFrame.union, narrowed, cut(fitting)), window))
 
     by_row = spans.groupBy("row_key").agg(F.collect_set(F.struct("start", "end", "doc_id")).alias("spans"))
     own = F.filter(F.coalesce("spans", F.array()), lambda span: span["doc_id"].eqNullSafe(F.col("doc_id")))
     removed = merged_spans(F.transform(own, lambda span: span.dropFields("doc_id")))
     kept = replace_spans(F.col("text"), F.col("removed"), lambda span: F.lit("")).cast("binary")
     return (
-        texts.join(by_row, "row_key", "left")
+        balanced_join(texts, by_row, ["row_key"], copy_salt(), "left", hot)
         .withColumn("removed", removed)
         .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "removed", kept.alias("kept"))
     )
 
 
-def _shared_seeds(seeds: DataFrame, bucket_pieces: int) -> DataFrame:
-    """Per `row_key`, its `seeds` that occur more than once, each with the number of `ways` to deal its windows."""
-    salted = seeds.withColumn("salt", F.pmod("row_key", F.lit(SEED_SALTS)).cast("int"))
-    # The estimate only balances the buckets, so a coarse one will do.
-    ways = F.floor(F.approx_count_distinct("variant", 0.3) / bucket_pieces).cast("int") + 1
+def _much_repeated_rows(texts: DataFrame) -> HeavyHitters:
+    """A row can be much repeated only if its id is, so as a rule no text is read for this."""
+    ids = hot_keys(texts, ["doc_id"])
+    return hot_keys(texts, ["row_key"]) if ids.counts else ids
+
+
+def _shared_seeds(texts: DataFrame, window: int, bucket_pieces: int) -> list[DataFrame]:
+    """Per `row_key`, its `seeds` that occur more than once: a table of those that fit a bucket, and one of the rest."""
+    listed = texts.select("row_key", "text").mapInArrow(
+        lambda batches: _list_seeds(batches, window), "row_key long, seed long, runs long"
+    )
+    drawn = F.pmod(F.hash("row_key", copy_salt()), F.lit(SEED_SALTS))
+    salted = materialize(listed.withColumn("salt", drawn), "seeds")
     in_use = F.filter(F.sequence(F.lit(0), F.lit(SEED_SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
     shared = (
         salted.groupBy("seed")
-        .agg(F.sum("runs").alias("runs"), ways.alias("ways"), F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
+        .agg(F.sum("runs").alias("runs"), F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
         .where(F.col("runs") > 1)
-        .select("seed", "ways", F.explode(in_use).alias("salt"))
+        .select("seed", (F.col("runs") <= bucket_pieces).alias("fits"), F.explode(in_use).alias("salt"))
+    )
+    kinds = {"fitting": F.col("fits"), "crowded": ~F.col("fits")}
+    sets = [F.collect_set(F.when(holds, F.col("seed"))).alias(kind) for kind, holds in kinds.items()]
+    by_row = materialize(salted.join(shared, ["seed", "salt"]).groupBy("row_key").agg(*sets), "shared-seeds")
+    return [by_row.where(F.size(kind) > 0).select("row_key", F.col(kind).alias("seeds")) for kind in kinds]
+
+
+def _thin_out(crowded: DataFrame, window: int, bucket_pieces: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The windows of `crowded` pieces, as tables of pieces that fit their buckets and tables of spans that repeat."""
+    fitting, known = [], []
+
+    def stored(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows, "pieces")
+        known.append(rows.where(F.isnull("bucket")).select(SPAN_COLUMNS))
+        return rows.where(F.isnotnull("bucket"))
+
+    def narrowed(rows: DataFrame, width: int) -> DataFrame:
+        return rows.mapInArrow(lambda batches: _send(_narrow_pieces(batches, window, width)), from_arrow_schema(PIECES))
+
+    crowded = stored(crowded)
+    for width in (math.isqrt(window), 1):
+        pieces = stored(narrowed(crowded, width))
+        sizes = pieces.groupBy("bucket").count()
+        crowds, count = materialize_counted(sizes.where(F.col("count") > bucket_pieces), "crowds")
+        if not count:
+            return [*fitting, pieces], known
+        fits, crowded = (
+            balanced_join(pieces, crowds, ["bucket"], "row_key", how).select(PIECES.names)
+            for how in ("left_anti", "left_semi")
+        )
+        fitting.append(fits)
+    return fitting, [*known, _copied_windows(crowded)]
+
+
+def _copied_windows(windows: DataFrame) -> DataFrame:
+    """The spans of all single `windows` but those whose bytes occur once, which only a collision puts among them."""
+    counted = windows.groupBy("bytes").agg(F.count("*").alias("copies"), *[F.min(name) for name in SPAN_COLUMNS])
+    return windows.select(SPAN_COLUMNS).subtract(counted.where(F.col("copies") == 1).drop("bytes", "copies"))
+
+
+def _sorted_spans(pieces: DataFrame, window: int) -> DataFrame:
+    """The repeated spans among `pieces`. Of equal pieces, one is sorted, and all of them repeat as a whole."""
+    spread = pieces.withColumn("bucket", F.coalesce("bucket", F.xxhash64("row_key", copy_salt())))
+    by_bytes = Window.partitionBy("bucket").orderBy("bytes")
+    is_first = ~F.lag("bytes").over(by_bytes).eqNullSafe(F.col("bytes"))
+    has_twin = F.lead("bytes").over(by_bytes).eqNullSafe(F.col("bytes"))
+    buckets = spread.withColumns({"bytes": F.when(is_first, F.col("bytes")), "whole": ~is_first | has_twin})
+    return buckets.sortWithinPartitions("bucket").mapInArrow(
+        lambda batches: _repeated_spans(batches, window), "row_key long, doc_id long, start int, end int"
     )
-    found = salted.join(shared, ["seed", "salt"])
-    return found.groupBy("row_key").agg(F.collect_set(F.struct("seed", "ways")).alias("seeds"))
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[Runs]:
     """The runs of all windows that lie within one text, a bounded stretch of `data` at a time."""
     seed_bytes = max(window // 3, 1)
     for offset in range(0, len(data) - window + 1, WINDOWS_PER_STEP):
-        hashes = PrefixHashes(data[offset : offset + WINDOWS_PER_STEP + window - 1])
-        seeds = hashes.sliding(seed_bytes)
+        seeds = PrefixHashes(data[offset : offset + WINDOWS_PER_STEP + window - 1]).sliding(seed_bytes)
         seed_at = _sliding_argmin(seeds, window - seed_bytes + 1)
 
         rows = np.arange(np.searchsorted(bounds, offset, "right") - 1, np.searchsorted(bounds, offset + len(seed_at)))
@@ -131,7 +187,7 @@ def _runs(data: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[Runs]:
         inside = edges[:-1] < closes[row]
         first = edges[:-1][inside]
         seed = seeds[seed_at[first]].view(np.int64)
-        yield Runs(offset, hashes, rows[row[inside]], first, np.diff(edges)[inside], seed_at[first], seed)
+        yield Runs(rows[row[inside]], offset + first, np.diff(edges)[inside], offset + seed_at[first], seed)
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -144,67 +200,65 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _list_seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The seed of each run, with a short hash of its piece as `variant`. Equal runs in a row are counted as one row."""
+    """The seed of each run. Neighbouring runs with the same seed are counted in one row."""
     for batch in batches:
         for part in chunks(batch["text"]):
-            found = [
-                (runs.row, runs.seed, runs.hashes.of(runs.first, runs.windows + window - 1) >> 33)
-                for runs in _runs(*flat_bytes(batch["text"][part]), window)
-            ]
-            if found:
-                row, seed, variant = map(np.concatenate, zip(*found))
-                firsts = run_starts(row, seed, variant)
+            if found := [(runs.row, runs.seed) for runs in _runs(*flat_bytes(batch["text"][part]), window)]:
+                row, seed = map(np.concatenate, zip(*found))
+                firsts = run_starts(row, seed)
                 yield pa.record_batch(
                     {
                         "row_key": batch["row_key"][part].take(row[firsts]),
                         "seed": seed[firsts],
-                        "variant": variant[firsts].astype(np.int32),
                         "runs": np.diff(firsts, append=len(row)),
                     }
                 )
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The pieces of shared seeds. A task sends a piece twice at most; further copies are repeats in any case."""
-    sent = Counter()
+def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
+    """The piece of each run whose seed is among the `seeds` of the texts."""
     for block in (batch[part] for batch in batches for part in chunks(batch["text"])):
         data, bounds = flat_bytes(block["text"])
-        ways_of = dict(zip(*(column.to_numpy().tolist() for column in block["seeds"].flatten().flatten())))
+        text, wanted = data.tobytes(), set(block["seeds"].flatten().to_numpy().tolist())
         row_keys, doc_ids, origins = block["row_key"].to_pylist(), block["doc_id"].to_pylist(), bounds.tolist()
         for runs in _runs(data, bounds, window):
-            if len(sent) > REMEMBERED_PIECES:
-                sent.clear()
-            stretch, pieces, known = runs.hashes.data.tobytes(), [], []
-            for row, first, last, seed_at, bucket, way, ways in _deal_windows(runs, ways_of, window):
-                piece, start = stretch[first : last + window], runs.offset + first - origins[row]
-                end = start + len(piece)
-                sent[piece] += 1
-                if sent[piece] <= 2:
-                    pieces.append((row_keys[row], doc_ids[row], bucket, start, end, seed_at - first, way, ways, piece))
-                elif known and known[-1][0] == row and known[-1][1] <= start <= known[-1][2]:
-                    known[-1][2] = max(known[-1][2], end)
-                else:
-                    known.append([row, start, end])
-            for row, start, end in known:
-                pieces.append((row_keys[row], doc_ids[row], row_keys[row], start, end, 0, 0, 1, None))
-            if pieces:
-                yield pa.record_batch(list(map(list, zip(*pieces))), PIECES)
-
-
-def _deal_windows(runs: Runs, ways_of: dict[int, int], window: int) -> Iterator[tuple]:
-    """(row, first, last, seed_at, bucket, way, ways): the windows that each run of a shared seed has in each way."""
-    for row, first, windows, seed_at, seed in zip(*(column.tolist() for column in runs[2:])):
-        ways = ways_of.get(seed)
-        if ways == 1:
-            yield row, first, first + windows - 1, seed_at, seed, 0, 1
-        elif ways:
-            dealt = _way(runs.hashes, np.arange(first, first + windows), window, ways).tolist()
-            for way, last in {way: at for at, way in enumerate(dealt)}.items():
-                yield row, first + dealt.index(way), first + last, seed_at, seed ^ way, way, ways
-
-
-def _way(hashes: PrefixHashes, starts: np.ndarray, window: int, ways: np.ndarray | int) -> np.ndarray:
-    return (hashes.of(starts, window) >> 32).astype(np.int64) % ways
+            for row, first, windows, seed_at, seed in zip(*(column.tolist() for column in runs)):
+                if seed in wanted:
+                    piece, start = text[first : first + windows + window - 1], first - origins[row]
+                    yield row_keys[row], doc_ids[row], start, start + len(piece), seed_at - first, seed, piece
+
+
+def _narrow_pieces(batches: Iterator[pa.RecordBatch], window: int, width: int) -> Iterator[tuple]:
+    """Pieces of up to `width` windows, each in the bucket of the core that all those windows contain.
+
+    The cuts are measured from the seed, so a window's own bytes decide its core, and equal windows still meet.
+    """
+    for batch in batches:
+        for row_key, doc_id, start, _, seed_at, _, piece in zip(*(batch[name].to_pylist() for name in PIECES.names)):
+            for core_at in range(seed_at % width, len(piece) - window + width, width):
+                first = max(core_at - width + 1, 0)
+                part, core = piece[first : core_at + window], piece[core_at : core_at + window - width + 1]
+                bucket = xxhash.xxh64_intdigest(core) >> 1
+                yield row_key, doc_id, start + first, start + first + len(part), seed_at - first, bucket, part
+
+
+def _send(pieces: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """A task sends a piece twice at most. Further copies are repeats in any case, and go as spans."""
+    sent = Counter()
+    while batch := list(islice(pieces, PIECES_PER_BATCH)):
+        if len(sent) > REMEMBERED_PIECES:
+            sent.clear()
+        rows, known = [], []
+        for row in batch:
+            row_key, doc_id, start, end, _, _, piece = row
+            sent[piece] += 1
+            if sent[piece] <= 2:
+                rows.append(row)
+            elif known and known[-1][:2] == [row_key, doc_id] and known[-1][2] <= start <= known[-1][3]:
+                known[-1][3] = max(known[-1][3], end)
+            else:
+                known.append([row_key, doc_id, start, end, None, None, None])
+        yield pa.record_batch(list(map(list, zip(*rows, *known))), PIECES)
 
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -227,13 +281,11 @@ def _sort_buckets(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatc
         return
     data, bounds = flat_bytes(pieces["bytes"])
     hashes = PrefixHashes(data)
-    start, seed_at, way, ways = (pieces[name].to_numpy() for name in ("start", "seed_at", "way", "ways"))
+    start, seed_at = pieces["start"].to_numpy(), pieces["seed_at"].to_numpy()
     bucket = owners(np.append(run_starts(pieces["bucket"].to_numpy()), len(pieces)))
 
     windows = np.where(np.bincount(bucket)[bucket] > 1, np.diff(bounds) - window + 1, 0)
     suffixes, piece = ranges(bounds[:-1], windows), owners(bounds_of(windows))
-    dealt_here = _way(hashes, suffixes, window, ways[piece]) == way[piece]
-    suffixes, piece = suffixes[dealt_here], piece[dealt_here]
     group = (bucket * window + bounds[:-1] + seed_at)[piece] - suffixes
     group, suffixes = np.divmod(np.sort(group << 32 | suffixes), 1 << 32)
     ordered, equals_next = sort_suffixes(hashes, suffixes, np.append(run_starts(group), len(group)), window)

@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapeloom.llm import queries
+from tapeloom.llm import queries, repeats
 from tapeloom.llm.repeats import remove_repeats
 from tapeloom.llm.suffix_sort import BASE, PrefixHashes, sort_suffixes
-from tests.llm.samples import documents, odd_rows, prose, stored_rows
+from tests.llm.samples import crowded_documents, documents, odd_rows, prose, stored_rows
 
 
 def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
@@ -69,6 +69,38 @@ def test_odd_rows_and_passages_at_the_limit(spark):
     assert removal(documents(spark, rows, clashing=True)) == Counter(expected)
 
 
+def test_no_bucket_is_crowded_by_copies_near_copies_or_a_common_passage(no_broadcasts, monkeypatch):
+    original, passage = prose(30, 80), prose(31, 60)
+    texts = [original] * 100 + [f"{original[:at]}#{original[at + 1 :]}" for at in range(0, 400, 4)]
+    texts += [f"{prose(100 + number, 30)} {passage} {prose(300 + number, 30)}" for number in range(100)]
+    rows, sorted_spans, sizes = list(enumerate(texts)), repeats._sorted_spans, []
+
+    def measured(pieces, window):
+        sizes.extend(count for _, count in pieces.dropna(subset="bucket").groupBy("bucket").count().collect())
+        return sorted_spans(pieces, window)
+
+    monkeypatch.setattr(repeats, "_sorted_spans", measured)
+    assert removal(documents(no_broadcasts, rows), bucket_pieces=8) == Counter(plain_removal(rows, 200))
+    assert 1 < max(sizes) <= 8
+
+
+def test_windows_that_fit_no_bucket_are_still_removed(spark):
+    draw = random.Random(1)
+    rows = [(number or None, "".join(draw.choices("ab", k=60))) for number in range(40)]
+    assert removal(documents(spark, rows), window=14, bucket_pieces=1) == Counter(plain_removal(rows, 14))
+
+
+def test_a_window_that_only_collides_with_a_crowd_stays(spark):
+    rows = [(key, None, 0, 3, piece) for key, piece in enumerate([b"abc", b"abc", b"xyz"])]
+    windows = spark.createDataFrame(rows, "row_key long, doc_id long, start int, end int, bytes binary")
+    assert sorted(row.row_key for row in repeats._copied_windows(windows).collect()) == [0, 1]
+
+
+def test_a_row_that_is_a_third_of_the_table(no_broadcasts):
+    docs = crowded_documents(no_broadcasts, None, prose(32, 50), 100)
+    assert removal(docs) == Counter(plain_removal(docs.collect(), 200))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
