@@ -6,7 +6,8 @@ WITH unlisted_downloads AS (
 ), option_days AS (
     SELECT 'strike_pcr' AS stream, symbol, run_date AS held_day FROM option_chains
     UNION ALL
-    SELECT 'running_pcr', symbol, trade_date FROM option_legs WHERE instrument = 'OPTSTK' AND option_type IN ('CE', 'PE')
+    SELECT 'running_pcr', symbol, trade_date FROM option_legs
+    WHERE instrument = 'OPTSTK' AND option_type IN ('CE', 'PE')
 )
 SELECT stream, symbol, count(DISTINCT held_day) AS waiting_days, min(held_day) AS first_date, max(held_day) AS last_date
 FROM (
