@@ -9,6 +9,7 @@ from tapeloom.functions.times import HOUR_SECONDS, day_start, is_recent, parse_d
 from tapeloom.functions.tones import tone_counts
 from tapeloom.jobs.news import add_titles
 from tapeloom.operators.sentiment import SentimentModel, with_sentiment
+from tapeloom.streaming.copies import once_each
 from tapeloom.streaming.store import SESSIONS, StreamStore
 from tapeloom.workspace import alongside, cached
 
@@ -38,8 +39,7 @@ def start_news_sentiment(responses: DataFrame, model: SentimentModel, store: Str
 def live_articles(headlines: DataFrame, *columns: str) -> DataFrame:
     """Each article once, if it was recent when received, with a watermark on `published` that loses none."""
     recent = headlines.where(is_recent(F.col("published"), F.col("received_at")))
-    watermarked = recent.select("article_id", "published", *columns).withWatermark("published", ARTICLE_LATENESS)
-    return watermarked.dropDuplicates(["article_id", "published"])
+    return once_each(recent.select("article_id", "published", *columns), "article_id", "published", ARTICLE_LATENESS)
 
 
 def start_hourly_sentiment(headlines: DataFrame, model: SentimentModel, store: StreamStore) -> StreamingQuery:
@@ -134,8 +134,7 @@ def start_news_bar_join(
             day_start(F.col("run_date")).alias("day_start"),
             price_move(F.col("open_price"), F.col("close_price")).alias("day_move"),
         )
-        .withWatermark("day_start", RUN_LATENESS)
-        .dropDuplicates(["row_id", "day_start"])
+        .transform(once_each, "row_id", "day_start", RUN_LATENESS)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     # Equal dates imply this. Stated on the watermarked columns, it tells Spark when a row can leave the state.

@@ -26,6 +26,12 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         yield work
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    vars(work).update(vars(work_of(spark, group)))
+
+
+def work_of(spark: SparkSession, group: str) -> Work:
+    """The work of a group of jobs. Those of a stream are grouped by its run id."""
+    context, work = spark.sparkContext, Work()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = tracker.getJobIdsForGroup(group)
@@ -35,3 +41,4 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.rows_read += metrics.inputRecords()
         work.rows_shuffled += metrics.shuffleWriteRecords()
+    return work

@@ -6,10 +6,12 @@ from tapeloom.plans.catalog import QUERIES
 from tapeloom.sources.inputs import Inputs
 from tapeloom.streaming import news
 from tapeloom.streaming.catalog import Streams
+from tapeloom.streaming.copies import thin_copies
 from tapeloom.streaming.replay import replay
 from tapeloom.streaming.store import STREAM_DEFAULTS, StreamStore
-from tests.support.build import day, download, history_rows, land, moment, values
+from tests.support.build import day, download, frame, history_rows, land, moment, values
 from tests.support.compare import assert_same_rows, stated
+from tests.support.meters import work_of
 from tests.support.stops import stopped_at
 
 
@@ -33,6 +35,23 @@ def test_more_deliveries_give_the_same_result(spark, tiny_dir, name):
     assert_same_rows(QUERIES[name](spark, tiny_dir, deliveries=4), stated(name, tiny_dir))
 
 
+def test_a_flood_of_one_article_counts_once_and_is_not_shuffled(spark, streams, store, tmp_path, record_property):
+    flood = [headline(1, moment(0, 1), moment(0, 2))] * 60_000
+    land(tmp_path, "headlines", [*flood, headline(2, moment(0, 1), moment(0, 2))])
+    query = streams.hourly_sentiment()
+    query.awaitTermination()
+    shuffled = work_of(spark, str(query.runId)).rows_shuffled
+    record_property("rows shuffled for 60000 copies", shuffled)
+    assert values(store.hourly_sentiment().read(), "headline_count") == [2]
+    assert 0 < shuffled < 50
+
+
+def test_thinning_keeps_a_row_of_every_key_nulls_included(spark):
+    rows = frame(spark, "id long, on int, note string", [(1, 1, "a"), (1, 2, "b"), (None, 1, "c"), (1, None, None)] * 3)
+    assert values(thin_copies(rows.coalesce(1), ["id", "on"]), "note") == [None, "a", "b", "c"]
+    assert thin_copies(rows.limit(0), ["id", "on"]).isEmpty()
+
+
 def test_a_replay_lands_whole_days_in_order(spark, tiny_dir):
     archive = Inputs(spark, tiny_dir)
     runs = values(archive.read("vendor_bars"), "run_date")
