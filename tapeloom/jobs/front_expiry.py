@@ -4,6 +4,9 @@ The founding day is recorded on its own, so it holds even if that day gave no ro
 stored, because its symbol has no history or is not on the option list, waits in a second table. Whenever a symbol may
 have become eligible, the waiting ratios are offered again. So the same responses leave the same history, however they
 were divided into runs and in whatever order those came.
+
+Each run saves every symbol's last ratios. They name the members and fill the windows of the next day, so the history
+itself is read only when a day arrives late.
 """
 
 from collections.abc import Sequence
@@ -14,14 +17,16 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.windows import so_far, symbol_days
 from tapeloom.jobs.ledger import Record
-from tapeloom.jobs.store import Store
+from tapeloom.jobs.store import FRONT_TOTALS, Store
 from tapeloom.operators.legs import SYMBOL_DAY, on_option_list, option_list
+from tapeloom.operators.loads import all_follow
 from tapeloom.operators.merge import tail_rows
 from tapeloom.operators.pcr_signals import WINDOW, with_front_signals
 from tapeloom.sources.table import Table
-from tapeloom.workspace import alongside, cached
+from tapeloom.workspace import alongside
 
 FRONT_VALUES = ["expiry_text", "put_contracts", "call_contracts", "pcr_ratio"]
+FRONT_TAILS = f"{FRONT_TOTALS}, pcr_ratio decimal(32,2), origin string"
 
 
 class Founding:
@@ -60,7 +65,7 @@ def admit_ratios(ratios: DataFrame, listings: DataFrame, founding: Founding, rev
     if review := review and waiting.exists():
         ratios = waiting.read().unionByName(waiting.unseen(ratios))
     offered = history.unseen(ratios)
-    members = history.read().select("symbol").union(offered.where(founds).select("symbol")).distinct()
+    members = _series_ends(history).select("symbol").union(offered.where(founds).select("symbol")).distinct()
     eligible = on_option_list(members, listings)
     held = offered.join(eligible, "symbol", "left_anti")
     skipped = on_option_list(held, listings).groupBy("symbol").agg(F.count("*").alias("skipped_days"))
@@ -72,19 +77,16 @@ def admit_ratios(ratios: DataFrame, listings: DataFrame, founding: Founding, rev
 
 def insert_ratios(history: Table, new: DataFrame, origin: str) -> DataFrame:
     """Add the `new` ratios with their signals, whose windows reach back into the `history`."""
-    columns = [*SYMBOL_DAY, *FRONT_VALUES[:-1], F.col("pcr_ratio").try_cast("decimal(32,2)"), "origin"]
-    merged = new.withColumn("origin", F.lit(origin)).select(*columns, F.lit(True).alias("is_new"))
-    if not history.exists():
-        return history.append(with_front_signals(merged))
-    stored = history.read().select(*columns, F.lit(False).alias("is_new"))
-    earlier = F.col("trade_date") < new.agg(F.min("trade_date")).scalar()
-    merged = merged.union(stored.where(~earlier)).union(
-        tail_rows(stored.where(earlier), ["symbol"], ["trade_date"], WINDOW - 1)
-    )
-    # A day that arrives late also shifts the windows of the stored days after it.
-    marked = with_front_signals(merged).withColumn("changed", F.bool_or("is_new").over(so_far(symbol_days())))
-    with cached(marked.where("changed")) as changed:
-        return (history.append if changed.where(~F.col("is_new")).isEmpty() else history.upsert)(changed)
+    new, ends = _bare_ratios(new.withColumn("origin", F.lit(origin)), is_new=True), _series_ends(history)
+    if not history.exists() or all_follow(new, ends):
+        written = history.append(with_front_signals(new.union(ends)).where("is_new"))
+        latest = ends.union(_bare_ratios(written))
+    else:
+        written = history.upsert(_shifted_by(new, _bare_ratios(history.read())))
+        latest = ends.union(_bare_ratios(written)).distinct()
+    if history.exists() and not history.tails(FRONT_TAILS).exists():
+        history.tails(FRONT_TAILS).replace(_tails(latest))
+    return written
 
 
 def admissions(listings: DataFrame, store: Store) -> DataFrame:
@@ -109,6 +111,28 @@ def admissions(listings: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def _series_ends(history: Table) -> DataFrame:
+    """Each member's last ratios. After a stop, withdrawal or compaction none are saved, and one run reads all."""
+    saved = history.tails(FRONT_TAILS)
+    return _bare_ratios(saved.read()) if saved.exists() else _tails(_bare_ratios(history.read()))
+
+
+def _tails(ratios: DataFrame) -> DataFrame:
+    return tail_rows(ratios, ["symbol"], ["trade_date"], WINDOW - 1)
+
+
+def _bare_ratios(rows: DataFrame, is_new: bool = False) -> DataFrame:
+    exact = F.col("pcr_ratio").try_cast("decimal(32,2)").alias("pcr_ratio")
+    return rows.select(*SYMBOL_DAY, *FRONT_VALUES[:-1], exact, "origin", F.lit(is_new).alias("is_new"))
+
+
+def _shifted_by(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `new` ratios with their signals, and the `stored` days after them, whose windows a late day shifts."""
+    earlier = F.col("trade_date") < new.agg(F.min("trade_date")).scalar()
+    merged = with_front_signals(new.union(stored.where(~earlier)).union(_tails(stored.where(earlier))))
+    return merged.withColumn("changed", F.bool_or("is_new").over(so_far(symbol_days()))).where("changed")
+
+
 def _withdraw_all_but(founders: DataFrame, store: Store) -> None:
     """Move the rows of the symbols that only the former founding day had admitted to the waiting ones."""
     history = store.front_expiry_pcr()

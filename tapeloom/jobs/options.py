@@ -11,7 +11,7 @@ from tapeloom.jobs.front_expiry import FRONT_VALUES, Founding, admit_ratios, ins
 from tapeloom.jobs.ledger import Ledger, reopen_days, version_of
 from tapeloom.jobs.store import Store
 from tapeloom.operators.legs import SYMBOL_DAY, TRADED_VOLUME, on_option_list, option_list
-from tapeloom.operators.loads import last_dates
+from tapeloom.operators.loads import all_follow
 from tapeloom.operators.merge import keep_first
 from tapeloom.operators.pcr import front_expiry_ratios, snapshot_ratios, strike_ratios, with_first_expiry
 from tapeloom.operators.pcr_signals import continue_strike_signals, strike_tails, with_strike_signals
@@ -80,10 +80,8 @@ def _context_and_unseen(history: Table, ratios: DataFrame) -> tuple[DataFrame, D
     If each symbol's ratios follow the tail that the run before has saved for it, the history is not read at all.
     """
     tails = history.tails(STRIKE_TAILS)
-    if tails.exists():
-        starts = ratios.groupBy("symbol").agg(F.min("trade_date").alias("first_date"))
-        if starts.join(last_dates(tails.read()), "symbol").where("first_date <= last_date").isEmpty():
-            return tails.read(), ratios
+    if tails.exists() and all_follow(ratios, tails.read()):
+        return tails.read(), ratios
     return history.read().select(*tails.schema.names), history.unseen(ratios)
 
 

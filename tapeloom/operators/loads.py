@@ -30,6 +30,12 @@ def last_dates(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(F.max("trade_date").alias("last_date"))
 
 
+def all_follow(new: DataFrame, stored: DataFrame) -> bool:
+    """Whether each of the `new` rows is dated after all `stored` rows of its symbol."""
+    starts = new.groupBy("symbol").agg(F.min("trade_date").alias("first_date"))
+    return starts.join(last_dates(stored), "symbol").where("first_date <= last_date").isEmpty()
+
+
 def fetch_plan(history: DataFrame, listings: DataFrame, today: date) -> DataFrame:
     """The ticker and the range of days that each listed symbol has to download to be current."""
     fetch_from = F.date_add("last_date", 1)

@@ -99,6 +99,26 @@ def test_any_division_into_runs_gives_the_same_front_expiry_history(spark, store
     assert values(store.waiting_front_ratios().read(), "symbol") == ["C"]
 
 
+def test_front_expiry_windows_are_right_after_late_days_and_stops(spark, store):
+    history, listings = store.front_expiry_pcr(), build.listings(spark, "A", "B")
+
+    def run(symbols: str, *days: int) -> None:
+        landed = [(2 * on + (symbol == "B"), symbol, on, on * on + 1) for on in days for symbol in symbols]
+        options.refresh_front_expiry(chains(spark, *landed), listings, store)
+
+    run("AB", 0, 1, 2, 3, 5)
+    run("A", 4)
+    run("B", 4, 6)
+    with stopped_at(history, after_write=True):
+        run("A", 6)
+    run("A", 6, 7)
+    run("B", 7)
+    means = [sum(each * each + 1 for each in range(on - 4, on + 1)) / 50 for on in range(4, 8)]
+    expected = list(zip(map(day, range(8)), [None] * 4 + list(map(pytest.approx, means))))
+    for symbol in "AB":
+        assert values(history.read_symbol(symbol), "trade_date", "pcr_5day_avg") == expected
+
+
 def test_a_pinned_founding_day_stays_and_a_newly_listed_founder_needs_no_parsing(spark, store, monkeypatch):
     responses = chains(spark, *FIRST, *SECOND)
     options.refresh_front_expiry(responses, build.listings(spark, "A"), store, founding_day=day(1))
