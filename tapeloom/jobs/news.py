@@ -42,7 +42,7 @@ def add_titles(responses: DataFrame, model: SentimentModel, store: Store) -> Dat
     ):
         day = utc_day(F.col("published"))
         dated = with_sentiment(new, model).withColumns({"news_date": day, "date_label": day_label(day)})
-        return _append(dated, "added", store)
+        return store.news_sentiment().append(_with_origin(dated, "added"))
 
 
 def adopt_titles(lines: DataFrame, store: Store) -> DataFrame:
@@ -53,7 +53,8 @@ def adopt_titles(lines: DataFrame, store: Store) -> DataFrame:
     titled = lines.select("line_no", "date_label", "sentiment", or_empty(F.col("title")).alias("title"))
     with cached(_with_digest(keep_first(titled, ["title"], ["line_no", "date_label", "sentiment"]))) as titles:
         details = {"news_date": labelled_day(F.col("date_label")), "run_at": F.lit(None)}
-        written = _append(store.news_index().unseen(titles).withColumns(details), "adopted", store)
+        new = store.news_index().unseen(titles).withColumns(details)
+        written = store.news_sentiment().append_clustered(_with_origin(new, "adopted"))
     store.news_index().catch_up()
     return written
 
@@ -86,6 +87,5 @@ def _with_digest(titles: DataFrame) -> DataFrame:
     return titles.withColumn("digest", title_digest(F.col("title")))
 
 
-def _append(scored: DataFrame, origin: str, store: Store) -> DataFrame:
-    details = {"origin": F.lit(origin), "previous_sentiment": F.col("sentiment")}
-    return store.news_sentiment().append(scored.withColumns(details))
+def _with_origin(scored: DataFrame, origin: str) -> DataFrame:
+    return scored.withColumns({"origin": F.lit(origin), "previous_sentiment": F.col("sentiment")})

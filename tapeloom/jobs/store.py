@@ -128,12 +128,13 @@ class Store:
     def news_sentiment(self) -> Table:
         """Every title once, with its sentiment, that before the last rescoring, and its `origin`, 'adopted' or 'added'.
 
-        Its loads are not merged unasked, because a load is the least that a repeated title makes a run read.
+        Its loads are not merged unasked, because many repeated titles make a run read their whole load. Its pages are
+        short, because a few make it read a page each.
         """
         schema = """
             title string, run_at timestamp, news_date date, date_label string, sentiment double, origin string,
             digest binary, previous_sentiment double"""
-        return self._table("news_sentiment", schema, ["digest"], Upkeep(loads=math.inf))
+        return self._table("news_sentiment", schema, ["digest"], Upkeep(loads=math.inf, page_rows=1000))
 
     def news_index(self) -> KeyIndex:
         """Which digests of titles are stored."""

@@ -3,11 +3,16 @@
 Each load has a Bloom filter of six bytes per key, stored in shards of bounded size. New keys are joined with the
 shards, and only the files that may hold one of them are read, for the exact check. The index is derived from loads that
 never change, so it may lag behind or be lost: a load without a filter is simply read.
+
+A few keys recur in every batch, such as standing titles, and lie in the oldest and largest loads. Files are sorted by
+key, so these are looked up by a filter that reaches the Parquet page index, and cost a page each instead of a load.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,11 +22,22 @@ from tapeloom.operators.bloom import WORD_BITS, BloomLayout
 from tapeloom.operators.skew import balanced_join
 from tapeloom.sources.manifest import LiveFile, by_load, ordinal
 from tapeloom.sources.table import Table
+from tapeloom.workspace import cached
 
 # A single false alarm costs the reading of a load, so there must be next to none even in a large batch.
 BITS_PER_KEY, PROBES = 48, 4
 SHARD_KEYS = 1 << 14
 FILTERS = "covers string, shards int, words int, shard int, bits array<long>"
+# So many keys at most are collected into a filter. The loads that would need more are read whole.
+MOST_LOOKUPS = 256
+
+
+class Checks(NamedTuple):
+    """The files to read `whole`, and those in which only some `keys` are to be `looked_up`."""
+
+    whole: list[LiveFile]
+    looked_up: list[LiveFile]
+    keys: list
 
 
 class KeyIndex:
@@ -47,17 +63,51 @@ class KeyIndex:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Exactly those of `rows` whose key is not stored. They are evaluated several times, so cache them."""
-        if not (files := self.files_to_check(rows)):
+        whole, looked_up, keys = self._checks(rows)
+        if not whole and not looked_up:
             return rows
-        stored = self.table.scan(files).select(self.key)
+        stored = self.table.scan(whole).select(self.key)
+        if looked_up:
+            stored = stored.union(self.table.scan(looked_up).select(self.key).where(_is_among(F.col(self.key), keys)))
         # Looked up this way round, rows that are few enough to broadcast spare the stored keys a shuffle.
         return rows.join(stored.join(rows, self.key, "left_semi"), self.key, "left_anti")
 
     def files_to_check(self, rows: DataFrame) -> list[LiveFile]:
         """The files whose load's filter and whose own range admit a key of `rows`, and those without a filter."""
+        checks = self._checks(rows)
+        return [*checks.looked_up, *checks.whole]
+
+    def _checks(self, rows: DataFrame) -> Checks:
         indexed, lacking = self._split_files()
         if not indexed:
-            return lacking
+            return Checks(lacking, [], [])
+        with cached(self._admitted(rows, indexed)) as admitted:
+            hits = dict(admitted.groupBy("number").count().collect())
+            sparse = self._sparse_files(hits, indexed)
+            wanted = admitted.where(F.col("number").isin(sparse)).select(self.key).distinct()
+            keys = [key for (key,) in wanted.collect()] if sparse else []
+        whole = [indexed[number] for number in sorted(hits.keys() - set(sparse))]
+        return Checks([*whole, *lacking], [indexed[number] for number in sparse], keys)
+
+    def _sparse_files(self, hits: dict[int, int], indexed: list[LiveFile]) -> list[int]:
+        """The numbers of the files with fewer `hits` than pages. The loads that ask for the fewest keys come first."""
+        loads, sparse, allowed = defaultdict(list), [], MOST_LOOKUPS
+        for number, count in sorted(hits.items()):
+            file = indexed[number]
+            if count * self.table.upkeep.page_rows < file.load_rows / file.load_files:
+                loads[file.load].append(number)
+
+        def asked(numbers: list[int]) -> int:
+            # Files of a load that share their range are asked for the same keys.
+            return sum({tuple(indexed[number].ranges[0]): hits[number] for number in numbers}.values())
+
+        for numbers in sorted(loads.values(), key=asked):
+            if (allowed := allowed - asked(numbers)) >= 0:
+                sparse += numbers
+        return sparse
+
+    def _admitted(self, rows: DataFrame, indexed: list[LiveFile]) -> DataFrame:
+        """Each key of `rows` with the `number` of every file among the `indexed` that may hold it."""
         shard_counts = sorted({_shards_and_words(own)[0] for own in by_load(indexed).values()})
         probes = rows.select(self.key, F.explode(F.lit(shard_counts)).alias("shards"))
         filters = self.filters.read().where(F.col("covers") >= indexed[0].load)
@@ -66,8 +116,7 @@ class KeyIndex:
         ranges = [(number, file.load, *file.ranges[0]) for number, file in enumerate(indexed)]
         files = rows.sparkSession.createDataFrame(pa.table(list(zip(*ranges)), ["number", "covers", "low", "high"]))
         inside = ordinal(self.table.schema[self.key], F.col(self.key)).between(F.col("low"), F.col("high"))
-        numbers = admitted.join(files, "covers").where(inside).select("number").distinct().collect()
-        return [*(indexed[number] for (number,) in sorted(numbers)), *lacking]
+        return admitted.join(files, "covers").where(inside).select("number", self.key)
 
     def _build(self, files: list[LiveFile]) -> None:
         if not files:
@@ -90,6 +139,12 @@ class KeyIndex:
         return F.pmod(F.xxhash64(self.key), "shards").cast("int")
 
 
+def _is_among(key: Column, values: list) -> Column:
+    """Parquet skips pages for each of several equalities, but for a long `isin` only outside its extremes."""
+    half = len(values) // 2
+    return _is_among(key, values[:half]) | _is_among(key, values[half:]) if half else key == F.lit(values[0])
+
+
 def _layout() -> BloomLayout:
     return BloomLayout(F.col("words"), PROBES)
 

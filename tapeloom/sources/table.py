@@ -32,12 +32,14 @@ UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 class Upkeep:
     """A table is merged once it has so many unmerged `upserts`, or small files from so many `loads`.
 
-    Merged files have about `file_bytes`, and a file under a quarter of that is small.
+    Merged files have about `file_bytes`, and a file under a quarter of that is small. A filter on the keys can skip
+    within a file by pages of `page_rows`.
     """
 
     upserts: int = 5
     loads: float = 16
     file_bytes: int = 128 << 20
+    page_rows: int = 20_000
 
 
 class Table:
@@ -108,6 +110,10 @@ class Table:
         """Add rows whose keys are known to be new. Like every write, it returns them as stored."""
         return self._write(rows, "append")
 
+    def append_clustered(self, rows: DataFrame) -> DataFrame:
+        """`append` for a large load, giving each file a key range of its own. `rows` are evaluated twice for that."""
+        return self._commit(rows.repartitionByRange(*self.keys), "append", self.files(), clustered=True)[0]
+
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Add the rows with unseen keys; stored rows win."""
         return self.append(self.unseen(rows))
@@ -191,8 +197,9 @@ class Table:
         # Computed doubles hardly repeat, and trying a dictionary on them doubles the time of a wide write.
         measured = [name for name, dtype in observed.dtypes if dtype == "double" and name not in self.keys]
         plain = {f"parquet.enable.dictionary#{name}": "false" for name in measured}
+        pages = {"parquet.page.row.count.limit": self.upkeep.page_rows}
         with using_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
-            observed.sortWithinPartitions(*self.keys).write.options(**plain, **UNMARKED).parquet(folder)
+            observed.sortWithinPartitions(*self.keys).write.options(**plain, **pages, **UNMARKED).parquet(folder)
         reported = observation.get
         return reported["rows"], list(reported["ranges"])
 

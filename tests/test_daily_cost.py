@@ -1,8 +1,9 @@
 """What a daily run reads does not grow with the history. All titles and prices are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tapeloom.jobs import news, prices
+from tapeloom.jobs import news, options, prices
 from tapeloom.jobs.ledger import Ledger
 from tapeloom.jobs.store import Store
 from tapeloom.models.token_weights import WEIGHT_COLUMNS, TokenWeightModel
@@ -56,6 +57,23 @@ def test_a_price_run_reads_as_much_after_300_days_as_after_30(spark, tmp_path, r
     assert rows_read(300) <= 1.1 * rows_read(30)
 
 
+def test_a_front_expiry_run_reads_as_much_after_300_days_as_after_30(spark, tmp_path, record_property):
+    def rows_read(days: int) -> int:
+        folder, listings = tmp_path / str(days), build.listings(spark, "A")
+        inputs, store = Inputs(spark, str(folder)), Store(spark, str(folder / "store"))
+        for runs in (range(days), [days]):
+            answers = [(on, symbol, build.chain({1: (on + 1, 10)})) for on in runs for symbol in "AX"]
+            rows = [(2 * on + (symbol == "X"), day(on), symbol, 200, payload) for on, symbol, payload in answers]
+            land(folder, "option_chains", rows)
+            with metered(spark) as work:
+                options.refresh_front_expiry(inputs.landing("option_chains"), listings, store)
+        assert values(store.front_expiry_pcr().read(), "pcr_5day_avg")[-1] == pytest.approx((days - 1) / 10)
+        record_property(f"rows read after {days} days", work.rows_read)
+        return work.rows_read
+
+    assert rows_read(300) <= 1.1 * rows_read(30)
+
+
 def test_a_news_run_reads_as_much_after_40000_titles_as_after_400(spark, tmp_path, record_property):
     model = TokenWeightModel(frame(spark, "model_weights", []))
 
@@ -76,6 +94,32 @@ def test_a_news_run_reads_as_much_after_40000_titles_as_after_400(spark, tmp_pat
     assert rows_read(40_000) <= 1.1 * rows_read(400)
 
 
+def test_standing_titles_cost_a_page_each_however_long_the_history(spark, store, record_property):
+    old = spark.range(200_000).selectExpr("id line_no", "'' date_label", "0d sentiment", "'old' || id title")
+    news.adopt_titles(old, store)
+    feed = build.company_feed(*[(title, moment(0)) for title in ("old1", "old20", "old300", "new")])
+    responses = frame(spark, "news_responses", [(1, moment(0, 2), 1, "A.NS", 200, feed)])
+    with metered(spark) as work:
+        added = news.add_titles(responses, TokenWeightModel(frame(spark, "model_weights", [])), store)
+    record_property("rows read for 3 standing titles among 200000", work.rows_read)
+    assert values(added, "title") == ["new"]
+    assert work.rows_read < 4 * store.news_sentiment().upkeep.page_rows
+
+
+@pytest.mark.parametrize("most_lookups, loads_read_whole", [(0, 2), (20, 1), (256, 0)])
+def test_loads_beyond_the_bound_on_lookups_are_read_whole(spark, tmp_path, monkeypatch, most_lookups, loads_read_whole):
+    monkeypatch.setattr(key_index, "MOST_LOOKUPS", most_lookups)
+    table = Table(spark, str(tmp_path), "key binary, id long", ["key"], Upkeep(loads=99, page_rows=100))
+    table.append(digests(spark, 20_000))
+    table.append_clustered(digests(spark, 20_000, 40_000))
+    index = KeyIndex(table)
+    index.catch_up()
+    batch = digests(spark, 0, 20_000, 1600).union(digests(spark, 20_000, 42_000, 1000))
+    with metered(spark) as work:
+        assert sorted(row.id for row in index.unseen(batch).collect()) == [40_000, 41_000]
+    assert work.rows_read // 20_000 == loads_read_whole
+
+
 def test_the_index_names_just_the_files_with_a_stored_key(no_broadcasts, tmp_path, monkeypatch):
     monkeypatch.setattr(key_index, "SHARD_KEYS", 300)
     table = Table(no_broadcasts, str(tmp_path), "key binary, id long", ["key"], Upkeep(loads=99, file_bytes=20_000))
