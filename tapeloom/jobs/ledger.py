@@ -64,6 +64,12 @@ class Ledger:
         dated = self.day.isin([day for day in days if day])
         return (self._added if all_new else rows_of(self._landed)).where(dated | (self.day.isNull() & (None in days)))
 
+    def reopen_later_days(self) -> None:
+        """Make all days after the earliest pending one pending too, for a job in which they build on it."""
+        if earliest := min(filter(None, self.pending_days), default=None):
+            later = [day for day in self.landed_days if day and day > earliest]
+            self.pending_days = list(dict.fromkeys([*self.pending_days, *later]))
+
     def has_changed(self, term: str, version: str) -> bool:
         """Whether something else that the job depends on has another `version` than when it last finished."""
         self._terms[term] = version

@@ -1,6 +1,6 @@
 """Price jobs: importing files, ingesting downloads, the daily feature refresh and vendor corrections."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from tapeloom.operators.versions import first_versions, later_versions
 from tapeloom.session import SMALL_FILE_SETTINGS, using_defaults
 from tapeloom.sources.bar_files import IMPORTED, ISO_DATES, file_accounts, file_lines, judge_bar_files
 from tapeloom.sources.inputs import Landed, Landing, rows_of
+from tapeloom.sources.table import Table
 from tapeloom.sources.vendor_bars import check_downloads
 from tapeloom.workspace import alongside, cached, materialize
 
@@ -36,11 +37,24 @@ def import_files(folder: str, store: Store, date_formats: Sequence[str] = ISO_DA
         store.imported_bars().replace(lines.where(is_dated))
 
 
-def ingest_downloads(downloads: DataFrame, listings: DataFrame, store: Store) -> None:
-    """Store the downloaded rows that pass the checks, and quarantine the others with their reason."""
-    checked = check_downloads(downloads, listings)
-    store.accepted_downloads().insert_new(accepted(checked).distinct())
-    store.rejected_downloads().insert_new(rejected(checked))
+def ingest_downloads(downloads: Landed, listings: DataFrame, store: Store) -> None:
+    """Store the downloaded rows that pass the checks, and quarantine the others with their reason.
+
+    Only the runs that are not finished yet are checked, and the earlier downloads of newly listed symbols.
+    """
+    table = store.accepted_downloads()
+
+    def load(checked: DataFrame) -> None:
+        table.insert_new(accepted(checked).distinct())
+        store.rejected_downloads().insert_new(rejected(checked))
+
+    _load_due(table, _run_ledger(table, downloads), listings, load)
+
+
+def checked_downloads(store: Store) -> DataFrame:
+    """Every ingested row once. One that was accepted after its symbol had been listed no longer counts as rejected."""
+    passed = store.accepted_downloads().read()
+    return passed.unionByName(store.rejected_downloads().read().join(passed, "row_id", "left_anti"))
 
 
 def refresh_features(history: Landed, downloads: Landed, listings: DataFrame, store: Store) -> None:
@@ -51,9 +65,9 @@ def refresh_features(history: Landed, downloads: Landed, listings: DataFrame, st
     through again only when its files have changed. All other symbols continue from the table itself.
     """
     features, symbol = store.bar_features(), symbol_of(F.col("ticker"))
-    ledger = Ledger(features, downloads, F.col("run_date"), "row_id")
+    ledger = _run_ledger(features, downloads)
     backlog = Backlog(features, ledger, listings)
-    history_is_new = not isinstance(history, Landing) or ledger.has_changed("history", history.version())
+    history_is_new = _history_is_new(history, ledger)
     checked = check_downloads(backlog.rows_to_load(symbol), listings)
     downloaded, quarantine = downloaded_bars(accepted(checked)), store.rejected_downloads()
     with alongside(store.spark, lambda: quarantine.insert_new(rejected(checked)), lambda: backlog.hold_pending(symbol)):
@@ -151,15 +165,40 @@ def restate_features(downloads: DataFrame, listings: DataFrame, store: Store) ->
         return features.upsert(with_all_features(series).where("is_stale"))
 
 
-def record_versions(history: DataFrame, downloads: DataFrame, listings: DataFrame, store: Store) -> None:
+def record_versions(history: Landed, downloads: Landed, listings: DataFrame, store: Store) -> None:
     """Keep every version of each bar. Runs must come whole and in order, and may come again.
 
-    One load closes the replaced versions and adds the new ones, so a stop leaves neither gaps nor overlaps.
+    One load closes the replaced versions and adds the new ones, so a stop leaves neither gaps nor overlaps. Finished
+    runs are not read again, and of the stored versions only those around the downloaded dates are.
     """
     versions = store.bar_versions()
-    if newcomers := _history_beyond(versions.read(), history):
+    ledger = _run_ledger(versions, downloads)
+    ledger.reopen_later_days()
+    if _history_is_new(history, ledger) and (newcomers := _history_beyond(versions.read(), rows_of(history))):
         versions.append(first_versions(newcomers))
-    versions.upsert(later_versions(versions.read(), accepted(check_downloads(downloads, listings))))
+
+    def load(checked: DataFrame) -> None:
+        versions.upsert(later_versions(versions.around(accepted(checked)), accepted(checked)))
+
+    _load_due(versions, ledger, listings, load)
+
+
+def _run_ledger(table: Table, downloads: Landed) -> Ledger:
+    return Ledger(table, downloads, F.col("run_date"), "row_id")
+
+
+def _history_is_new(history: Landed, ledger: Ledger) -> bool:
+    return not isinstance(history, Landing) or ledger.has_changed("history", history.version())
+
+
+def _load_due(table: Table, ledger: Ledger, listings: DataFrame, load: Callable[[DataFrame], None]) -> None:
+    """Hand `load` the checked downloads of the pending runs and of newly listed symbols, and then mark them as done."""
+    backlog, symbol = Backlog(table, ledger, listings), symbol_of(F.col("ticker"))
+    with alongside(table.spark, lambda: backlog.hold_pending(symbol)):
+        if backlog.has_work():
+            load(check_downloads(backlog.rows_to_load(symbol), listings))
+    backlog.release()
+    ledger.finish()
 
 
 def _history_beyond(stored: DataFrame, history: DataFrame) -> DataFrame | None:

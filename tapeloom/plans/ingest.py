@@ -13,7 +13,7 @@ from tapeloom.operators import audits, headlines, loads, pcr
 from tapeloom.operators.bars import BAR_KEY, stored_bars
 from tapeloom.operators.heavy_hitters import frequent_keys
 from tapeloom.operators.legs import on_option_list
-from tapeloom.plans.common import DEFAULT_TODAY, open_store, read, read_all, read_checked
+from tapeloom.plans.common import DEFAULT_TODAY, open_store, read, read_all, read_checked, read_landed
 from tapeloom.sources.archives import landed_reports, read_archives
 from tapeloom.sources.bar_files import IMPORTED, ISO_DATES
 from tapeloom.sources.inputs import Inputs
@@ -26,8 +26,8 @@ from tapeloom.workspace import materialize
 def ingest_vendor_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every downloaded row once, conformed to the bar schema, as stored or quarantined."""
     store = open_store(spark, store_dir)
-    prices.ingest_downloads(*read_checked(spark, data_dir, "vendor_bars", "listings"), store)
-    return store.accepted_downloads().read().union(store.rejected_downloads().read())
+    prices.ingest_downloads(*read_landed(spark, data_dir, "vendor_bars", "listings"), store)
+    return prices.checked_downloads(store)
 
 
 def import_bar_files(

@@ -42,7 +42,7 @@ def bar_version_history(
 ) -> DataFrame:
     """Every version of each bar with the runs in which it was current, or only those current `as_of` a day."""
     store = open_store(spark, store_dir)
-    prices.record_versions(*read_checked(spark, data_dir, "bar_history", "vendor_bars", "listings"), store)
+    prices.record_versions(*read_landed(spark, data_dir, "bar_history", "vendor_bars", "listings"), store)
     versions = store.bar_versions().read().select(*BAR_KEY, "version_no", "known_from", "known_until", *BAR_VALUES)
     return as_known_on(versions, as_of) if as_of else versions
 

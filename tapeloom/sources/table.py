@@ -14,6 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -88,12 +89,15 @@ class Table:
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows within the key ranges of `rows`, which is evaluated to find them.
 
-        New rows have recent dates or ids, so the manifest rules out nearly all of a long history.
+        New rows have recent dates or ids, so the manifest rules out nearly all of a long history. They may lack the
+        last keys, which then rule out nothing.
         """
         if not (files := self.files()):
             return self.empty()
-        ranges, *ends = rows.agg(self._key_ranges(), *[F.array(F.min(key), F.max(key)) for key in self.keys]).first()
-        inside = reduce(and_, [F.col(key).between(*pair) for key, pair in zip(self.keys, ends)])
+        keys = list(takewhile(lambda key: key in rows.columns, self.keys))
+        bounds = [F.array(F.min(key), F.max(key)) for key in keys]
+        ranges, *ends = rows.agg(key_ranges([self.schema[key] for key in keys]), *bounds).first()
+        inside = reduce(and_, [F.col(key).between(*pair) for key, pair in zip(keys, ends)])
         return self._within(files, list(ranges)).where(inside)
 
     def unseen(self, rows: DataFrame) -> DataFrame:

@@ -83,6 +83,24 @@ def test_a_newly_listed_symbol_gets_the_downloads_of_finished_runs(spark, store)
     assert values(store.bar_features().read(), "symbol", "close_price") == [("A", 10.0), ("A", 11.0), ("B", 5.0)]
 
 
+def test_a_newly_listed_symbol_is_ingested_once_and_gets_all_its_versions(spark, store):
+    history = frame(spark, "bar_history", [])
+    downloads = frame(spark, "vendor_bars", [download(1, 1, "B", 1, 5.0), download(2, 2, "B", 1, 6.0)])
+    for listed in ("A", "AB"):
+        prices.ingest_downloads(downloads, build.listings(spark, *listed), store)
+        prices.record_versions(history, downloads, build.listings(spark, *listed), store)
+    assert values(prices.checked_downloads(store), "row_id", "status") == [(1, "accepted"), (2, "accepted")]
+    assert values(store.bar_versions().read(), "known_from", "close_price") == [(day(1), 5.0), (day(2), 6.0)]
+
+
+def test_a_late_row_of_a_finished_run_is_overruled_by_the_runs_after_it(spark, store):
+    history, listings = frame(spark, "bar_history", build.history_rows("A", [10.0])), build.listings(spark, "A")
+    landed = [download(1, 1, "A", 0, 10.0), download(2, 2, "A", 0, 10.0)]
+    for rows in (landed, [*landed, download(3, 1, "A", 0, 99.0)]):
+        prices.record_versions(history, frame(spark, "vendor_bars", rows), listings, store)
+    assert values(store.bar_versions().read(), "version_no", "close_price") == [(1, 10.0), (2, 99.0), (3, 10.0)]
+
+
 def test_a_failed_first_day_founds_the_history_all_the_same(spark, store):
     failed, listings = frame(spark, "option_chains", [(0, day(0), "A", 500, None)]), build.listings(spark, "A")
     for responses in (failed, failed.union(chains(spark, *SECOND))):

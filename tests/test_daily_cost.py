@@ -57,6 +57,23 @@ def test_a_price_run_reads_as_much_after_300_days_as_after_30(spark, tmp_path, r
     assert rows_read(300) <= 1.1 * rows_read(30)
 
 
+def test_ingesting_and_versioning_read_as_much_after_300_days_as_after_30(spark, tmp_path, record_property):
+    def rows_read(days: int) -> int:
+        folder, listings = tmp_path / str(days), build.listings(spark, "A")
+        inputs, store = Inputs(spark, str(folder)), Store(spark, str(folder / "store"))
+        land(folder, "bar_history", build.history_rows("A", [9.0] * (days // 2)))
+        for runs in (range(days), [days]):
+            land(folder, "vendor_bars", [download(on, on, "A", on, 9.0) for on in runs])
+            with metered(spark) as work:
+                prices.ingest_downloads(inputs.landing("vendor_bars"), listings, store)
+                prices.record_versions(inputs.landing("bar_history"), inputs.landing("vendor_bars"), listings, store)
+        assert store.bar_versions().read().count() == store.accepted_downloads().read().count() == days + 1
+        record_property(f"rows read after {days} days", work.rows_read)
+        return work.rows_read
+
+    assert rows_read(300) <= 1.1 * rows_read(30)
+
+
 def test_a_front_expiry_run_reads_as_much_after_300_days_as_after_30(spark, tmp_path, record_property):
     def rows_read(days: int) -> int:
         folder, listings = tmp_path / str(days), build.listings(spark, "A")
