@@ -9,6 +9,7 @@ the first in ASCII order among those. A transposition table remembers what each
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import inf
+from typing import NamedTuple
 
 DELETE, INSERT, KEEP, REROLE = "DIKR"
 COSTS = {DELETE: 3, INSERT: 2, KEEP: 0, REROLE: 2}
@@ -17,6 +18,7 @@ TRUNCATED_COST = 1
 # How far the repaired conversation has come: nowhere, or to a system message, a question or an answer.
 START, OPENED, ASKED, ANSWERED = STATES = range(4)
 NEXT_ROLE = ("user", "user", "assistant", "user")
+OTHER_SPEAKER = {"u": "a", "a": "u"}
 # What it takes to end the conversation in each state.
 CLOSING_COSTS = (0, 2 * COSTS[INSERT], COSTS[INSERT], 0)
 
@@ -36,6 +38,33 @@ class Visit:
     refused: float = inf
 
 
+class Outlook(NamedTuple):
+    """The messages from some position on cost at least `certain`, and `clash` more unless the role `in_step` is due.
+
+    A truncated message pays its surcharge, and a role that is neither speaker's pays for a new one. Two successive
+    speakers clash if taking turns through the messages between them does not lead from one to the other. That takes
+    an insertion or a deletion between them, or an edit of either. An edit of a speaker may settle the clashes on both
+    its sides, so together those never count for more than one edit.
+    """
+
+    certain: int
+    in_step: str | None
+    clash: int
+
+    def cost_if(self, due: str) -> int:
+        """The bound if the speaker with this initial is `due`."""
+        return self.certain + self.clash * (due != self.in_step)
+
+    def before(self, initial: str, truncated: bool) -> "Outlook":
+        """The outlook from one message earlier."""
+        surcharge = TRUNCATED_COST * truncated
+        if initial in OTHER_SPEAKER:
+            rest = self.cost_if(OTHER_SPEAKER[initial])
+            return Outlook(surcharge + rest, initial, COSTS[REROLE] - (rest - self.certain))
+        own = COSTS[REROLE] + surcharge
+        return Outlook(own + self.certain, OTHER_SPEAKER.get(self.in_step), min(self.clash, COSTS[DELETE] - own))
+
+
 def state_after(state: int, edit: str, initial: str) -> int | None:
     """Where an `edit` of a message with this `initial` leads; None if it cannot be kept there."""
     if edit == DELETE:
@@ -86,26 +115,16 @@ def cheapest_edits(shape: Shape, entry: int = START, goal: int | None = None) ->
 
 
 def _estimator(shape: Shape, goal: int | None) -> Callable[[int, int], float]:
-    """A cost that the rest of the way never falls below.
-
-    Every truncated message pays its surcharge or more. So does, for one edit, each clash that shares no message with
-    another: a role that is neither a user's nor an assistant's, or the same role twice in a row.
-    """
-    surcharges, clashes = [0] * (len(shape) + 1), [0] * (len(shape) + 2)
-    for at, (initial, truncated) in reversed(list(enumerate(shape))):
-        surcharges[at] = surcharges[at + 1] + TRUNCATED_COST * truncated
-        if initial not in ("u", "a"):
-            clashes[at] = 1 + clashes[at + 1]
-        else:
-            doubled = at + 1 < len(shape) and shape[at + 1][0] == initial
-            clashes[at] = 1 + clashes[at + 2] if doubled else clashes[at + 1]
+    """A cost that the rest of the way never falls below."""
+    outlooks = [Outlook(0, None, 0)]
+    for initial, truncated in reversed(shape):
+        outlooks.append(outlooks[-1].before(initial, truncated))
+    outlooks.reverse()
 
     def estimate(at: int, state: int) -> float:
         if goal in (START, OPENED):
             return inf if state > goal else COSTS[DELETE] * max(len(shape) - at - (goal - state), 0)
-        out_of_turn = at < len(shape) and shape[at][0] != NEXT_ROLE[state][0]
-        needed = 1 + clashes[at + 1] if out_of_turn else clashes[at]
-        # At the start, one of the foreign roles may yet be kept as the system message.
-        return surcharges[at] + COSTS[REROLE] * max(needed - (state == START), 0)
+        # At the start, one message may yet be kept as the system's, which saves at most its deletion.
+        return max(outlooks[at].cost_if(NEXT_ROLE[state][0]) - COSTS[DELETE] * (state == START), 0)
 
     return estimate

@@ -3,11 +3,12 @@
 import hashlib
 import random
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tapeloom.llm import queries
+from tapeloom.llm import edit_search, queries
 from tapeloom.llm.conversations import repair_conversations
 from tapeloom.llm.edit_search import cheapest_edits
 from tests.llm.plain import plain_report
@@ -53,6 +54,22 @@ def test_the_search_equals_a_plain_one_on_every_short_shape():
         assert cheapest_edits(shape)[::-1] == plain_report(messages)[5:7]
 
 
+def test_the_search_equals_a_plain_one_on_long_random_shapes():
+    draw = random.Random(0)
+    for roles, cut_share in list(product(["ua", "uat", "uauas", "uattts"], [0, 0.3])) * 100:
+        shape = [(draw.choice(roles), draw.random() < cut_share) for _ in range(draw.randint(5, 40))]
+        messages = [(turn, role, f"{turn}{'' if cut else '.'}") for turn, (role, cut) in enumerate(shape)]
+        assert cheapest_edits(shape)[::-1] == plain_report(messages)[5:7]
+
+
+@pytest.mark.parametrize("exchange", ["uta", "uttta", "uat", "uata", "sua", "uua"])
+def test_transcripts_with_tool_calls_take_a_few_visits_per_message(exchange):
+    shape = [(role, False) for role in exchange * 100]
+    with patch.object(edit_search, "Visit", wraps=edit_search.Visit) as visit:
+        cheapest_edits(shape)
+    assert visit.call_count < 10 * len(shape)
+
+
 @pytest.mark.parametrize(("longest", "stretch_messages"), [(12, 512), (6, 1), (40, 5)])
 def test_reports_are_the_same_wherever_conversations_are_cut(no_broadcasts, longest, stretch_messages):
     rows = jumbled(120, longest)
