@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The number of jobs, the rows that they read from files, and the rows that they shuffled."""
+    """The number of jobs and tasks, the rows that they read from files, and the rows that they shuffled."""
 
     jobs: int = 0
+    tasks: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
 
@@ -39,6 +40,7 @@ def work_of(spark: SparkSession, group: str) -> Work:
     # Spark soon forgets the stages that it has skipped, which did no work.
     for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}):
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        work.tasks += metrics.numCompleteTasks()
         work.rows_read += metrics.inputRecords()
         work.rows_shuffled += metrics.shuffleWriteRecords()
     return work

@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 from tapeloom.jobs import backfill, prices
 from tapeloom.sources.archives import read_archive_folder
 from tapeloom.sources.csv_files import CsvFile, UnclosedQuote
+from tapeloom.sources.folders import read_files
 from tests.support import build
 from tests.support.build import REPORT_HEADER, archive_name, day, values, zipped
+from tests.support.meters import metered
 
 FORMATS = ["yyyy-MM-dd", "dd-MM-yyyy", "MM-dd-yyyy", "d MMM yyyy"]
 
@@ -111,3 +113,14 @@ def test_every_archive_and_line_is_accounted_for(spark, store, tmp_path):
     ]
     assert backfill.ingest_archives(archives, store).count() == 8
     assert values(store.skipped_archives().read(), "reason").count("unclosed_quote") == 2
+
+
+def test_many_subfolders_are_listed_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(count := 40 + 4 * cores):
+        (tmp_path / f"symbol=S{number}").mkdir()
+        (tmp_path / f"symbol=S{number}" / "bars.csv").write_bytes(bars("2025-01-06"))
+    with metered(spark) as work:
+        files = read_files(spark, str(tmp_path), recursive=True)
+    assert 0 < work.tasks <= 2 * cores
+    assert files.count() == count
