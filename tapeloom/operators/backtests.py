@@ -14,11 +14,9 @@ from tapeloom.functions.windows import before, market_days, so_far, symbol_days
 from tapeloom.operators.bars import BAR_KEY, closes, priced, with_traded_return
 from tapeloom.operators.days import asof_join
 from tapeloom.operators.indicators import price_levels, with_rsi_signals
-from tapeloom.operators.long_series import with_running_totals
+from tapeloom.operators.ranks import DAY_ROWS, daily_rank_correlations
 from tapeloom.operators.recurrences import Rsi
 from tapeloom.operators.scan import scan
-from tapeloom.operators.skew import balanced_join
-from tapeloom.workspace import materialize
 
 
 def forward_return(horizon: int) -> Column:
@@ -152,23 +150,18 @@ def signal_portfolio(bars: DataFrame) -> DataFrame:
     return days.withColumns(values).withColumn("drawdown", 1 - F.col("portfolio_value") / peak)
 
 
-def rank_coefficients(rows: DataFrame, features: Sequence[str], decimals: int = 8, least_symbols: int = 3) -> DataFrame:
+def rank_coefficients(
+    rows: DataFrame, features: Sequence[str], decimals: int = 8, least_symbols: int = 3, day_rows: int = DAY_ROWS
+) -> DataFrame:
     """Per feature of the modelling `rows`, the mean and spread of its daily rank correlation with the next return.
 
     Values are rounded first, so that floating-point noise breaks no tie. A day needs `least_symbols` and some
-    variation on both sides.
+    variation on both sides. One with more than `day_rows` symbols is ranked by several tasks, to the same result.
     """
     rounded = F.array(*[F.round(F.col(name).cast("double"), decimals) for name in features])
-    paired = rows.withColumn("outcome", F.round(forward_return(1), decimals))
-    paired = paired.select(*BAR_KEY, "outcome", F.posexplode(rounded).alias("feature", "value")).dropna()
-    ranked = pairs = materialize(paired, "pairs")
-    for name in ("value", "outcome"):
-        ranked = balanced_join(ranked, _mean_ranks(pairs, name), ["feature", "trade_date", name], "symbol")
-        ranked = ranked.drop(name).withColumnRenamed("rank", name)
-    spearman = F.try_divide(F.covar_pop("value", "outcome"), F.stddev_pop("value") * F.stddev_pop("outcome"))
+    paired = rows.withColumn("outcome", F.round(forward_return(1), decimals)).dropna(subset=[*BAR_KEY, "outcome"])
     summary = (
-        ranked.groupBy("feature", "trade_date")
-        .agg(F.count("*").alias("pairs"), spearman.alias("coefficient"))
+        daily_rank_correlations(paired.select(*BAR_KEY, "outcome", rounded.alias("values")), day_rows)
         .where((F.col("pairs") >= least_symbols) & F.col("coefficient").isNotNull())
         .groupBy("feature")
         .agg(
@@ -185,10 +178,3 @@ def rank_coefficients(rows: DataFrame, features: Sequence[str], decimals: int =
         .fillna(0, ["day_count", "pair_count"])
         .withColumn("feature", F.lit(list(features))[F.col("feature")])
     )
-
-
-def _mean_ranks(pairs: DataFrame, name: str) -> DataFrame:
-    """Each value's `rank` within its feature and day, from running counts over slabs, so no task sorts a whole day."""
-    day = ["feature", "trade_date"]
-    ties = with_running_totals(pairs.groupBy(*day, name).agg(F.count("*").alias("ties")), day, [name], ["ties"])
-    return ties.select(*day, name, (F.col("ties_so_far") - (F.col("ties") - 1) / 2).alias("rank"))
