@@ -28,3 +28,10 @@ def test_a_restatement_does_not_shuffle_the_symbols_that_it_leaves_alone(no_broa
     stale = [*(("S0", day(bar)) for bar in range(DAYS)), ("S9", day(DAYS - 1))]
     assert values(rewritten, "symbol", "trade_date") == stale
     assert work.rows_shuffled < len(SYMBOLS) * DAYS / 2
+
+
+def test_the_feature_table_is_smaller_than_a_plain_parquet_copy(store, tmp_path):
+    found(store)
+    store.bar_features().read().write.option("parquet.enable.dictionary", False).parquet(str(tmp_path / "copy"))
+    copied = sum(file.stat().st_size for file in (tmp_path / "copy").glob("*.parquet"))
+    assert sum(file.size for file in store.bar_features().files()) < 0.9 * copied
