@@ -1,5 +1,7 @@
 """What the feature table costs in shuffled rows and in bytes. All prices are made up."""
 
+import pyarrow.parquet as pq
+
 from tapeloom.jobs import prices
 from tapeloom.jobs.store import Store
 from tests.support import build
@@ -35,3 +37,21 @@ def test_the_feature_table_is_smaller_than_a_plain_parquet_copy(store, tmp_path)
     store.bar_features().read().write.option("parquet.enable.dictionary", False).parquet(str(tmp_path / "copy"))
     copied = sum(file.stat().st_size for file in (tmp_path / "copy").glob("*.parquet"))
     assert sum(file.size for file in store.bar_features().files()) < 0.9 * copied
+
+
+def test_the_first_load_is_in_key_order_without_a_sort_of_its_wide_rows(spark, store, monkeypatch):
+    frame, sorted_columns = type(spark.range(0)), set()
+    sort = frame.sortWithinPartitions
+
+    def noting_sort(rows, *keys):
+        sorted_columns.update(rows.columns)
+        return sort(rows, *keys)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", noting_sort)
+    found(store)
+    assert "close_price" in sorted_columns and "pivot" not in sorted_columns
+    table = store.bar_features()
+    paths = [f"{table.path}/load={file.load}/{file.name}" for file in table.files()]
+    parts = [pq.ParquetFile(path).read(table.keys) for path in paths]
+    assert sum(map(len, parts)) == len(SYMBOLS) * DAYS
+    assert all(keys == keys.sort_by([(key, "ascending") for key in table.keys]) for keys in parts)
