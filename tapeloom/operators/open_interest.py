@@ -13,12 +13,15 @@ from tapeloom.operators.legs import (
     Measure,
     identified,
     join_days,
+    on_option_list,
     side_totals,
     stock_options,
     with_strike,
 )
 from tapeloom.operators.long_series import with_running_totals
 from tapeloom.operators.merge import top_rows
+from tapeloom.session import partitions_for
+from tapeloom.workspace import materialize_counted
 
 SIDE = [*SYMBOL_DAY, "option_type"]
 
@@ -62,8 +65,9 @@ def interest_changes(lines: DataFrame, listings: DataFrame) -> DataFrame:
     contract and day then gives the change, also for contracts that appear or vanish.
     """
     terms = ["strike", "expiry_date"]
-    held = side_totals(identified(stock_options(lines)), listings, terms, *Measure("open_interest", PUT, CALL).totals())
-    snapshots = held.select(*SYMBOL_DAY).distinct().withColumns(
+    totals = side_totals(identified(stock_options(lines)), None, terms, *Measure("open_interest", PUT, CALL).totals())
+    held, count = materialize_counted(totals, "contracts")
+    snapshots = on_option_list(held.select(*SYMBOL_DAY).distinct(), listings).withColumns(
         {
             "previous_date": F.lag("trade_date").over(symbol_days()),
             "next_date": F.lead("trade_date").over(symbol_days()),
@@ -74,10 +78,12 @@ def interest_changes(lines: DataFrame, listings: DataFrame) -> DataFrame:
     counts_against = F.struct(
         F.col("next_date").alias("trade_date"), F.col("trade_date").alias("previous_date"), F.lit(-1).alias("sign")
     )
+    # No sum has more than two rows, so summing before the shuffle would only fill the memory of the joining task.
     return (
         join_days(held, snapshots)
         .select("symbol", *terms, PUT, CALL, F.inline(F.array(counts_for, counts_against)))
         .dropna(subset=step)
+        .repartition(partitions_for(lines.sparkSession, 2 * count), *step, *terms)
         .groupBy(*step, *terms)
         .agg(*_contract_change(CALL), *_contract_change(PUT))
         .groupBy(*step)
