@@ -4,11 +4,13 @@ import csv
 import io
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapeloom.jobs import backfill, prices
+from tapeloom.sources import bar_files
 from tapeloom.sources.archives import read_archive_folder
 from tapeloom.sources.csv_files import CsvFile, UnclosedQuote
 from tapeloom.sources.folders import read_files
@@ -124,3 +126,13 @@ def test_many_subfolders_are_listed_by_few_tasks(spark, tmp_path):
         files = read_files(spark, str(tmp_path), recursive=True)
     assert 0 < work.tasks <= 2 * cores
     assert files.count() == count
+
+
+def test_a_large_batch_of_files_is_split_a_few_megabytes_at_a_time():
+    paths = [f"S{number}.csv" for number in range(100)]
+    batch = pa.record_batch({"path": paths, "content": [None, *[bars(*["2025-01-06"] * 5000)] * 99]})
+    split = list(bar_files._split_files([batch]))
+    assert max(part.nbytes for part in split) < 5 << 20
+    whole = pa.Table.from_batches(split)
+    assert whole["path"].to_pylist() == paths
+    assert whole["line_count"].to_pylist() == [len(lines) for lines in whole["lines"]] == [0, *[5000] * 99]
