@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.functions.numbers import PRICE_TOLERANCE, price_move
-from tapeloom.functions.windows import symbol_days
+from tapeloom.functions.windows import before, symbol_days
 from tapeloom.operators.bars import BAR_KEY, closes, priced, ranges
 from tapeloom.operators.indicators import with_bollinger_bands, with_rsi_signals
 from tapeloom.operators.merge import keep_last
 from tapeloom.operators.recurrences import Ema, Macd, Sar
 from tapeloom.operators.scan import scan
+from tapeloom.session import shuffle_partitions
 
 
 def signalling(rows: DataFrame) -> DataFrame:
@@ -39,18 +40,26 @@ def crossovers(bars: DataFrame) -> DataFrame:
     }
     lines = scan(with_bollinger_bands(ranges(bars)), Macd(), Ema(), Sar())
     sides = [F.when(F.abs(gap) > PRICE_TOLERANCE, gap > 0).alias(name) for name, gap in gaps.items()]
-    by_name = F.map_from_arrays(F.lit(list(gaps)), F.array(*gaps))
-    series = Window.partitionBy("symbol", "indicator_name").orderBy("trade_date")
-    direction = F.when(F.col("above"), "up").otherwise("down")
-    # Shuffling before the unpivot moves each bar once instead of once per indicator.
+    earlier, previous, crossings = before(symbol_days()), {}, []
+    for name in gaps:
+        above = F.col(name)
+        previous[f"{name}_before"] = F.last(above, ignorenulls=True).over(earlier)
+        previous[f"{name}_date"] = F.max(F.when(above.isNotNull(), F.col("trade_date"))).over(earlier)
+        crossing = F.struct(
+            F.lit(name).alias("indicator_name"),
+            F.when(above, "up").otherwise("down").alias("direction"),
+            F.col(f"{name}_date").alias("previous_date"),
+            (above != F.col(f"{name}_before")).alias("crossed"),
+        )
+        crossings.append(crossing)
+    # Unpivoting last sorts each bar once. Its sides compress so well that partitions are not to be coalesced by size.
     return (
         lines.select(*BAR_KEY, *sides)
-        .repartition("symbol")
-        .select(*BAR_KEY, F.explode(by_name).alias("indicator_name", "above"))
-        .where(F.col("above").isNotNull())
-        .withColumns({"was_above": F.lag("above").over(series), "previous_date": F.lag("trade_date").over(series)})
-        .where(F.col("above") != F.col("was_above"))
-        .select(*BAR_KEY, "indicator_name", direction.alias("direction"), "previous_date")
+        .repartition(shuffle_partitions(bars.sparkSession), "symbol")
+        .withColumns(previous)
+        .select(*BAR_KEY, F.inline(F.array(*crossings)))
+        .where("crossed")
+        .drop("crossed")
     )
 
 

@@ -80,6 +80,11 @@ def test_leaders_are_picked_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(name))
 
 
+def test_crossovers_are_unpivoted_only_after_the_last_sort(plan):
+    text = plan("indicator_crossovers")
+    assert text.rindex("Generate ") < text.index("- Sort ")
+
+
 def test_each_payload_is_parsed_once(plan):
     assert plan("ingest_news_feeds", "formatted").count("from_json(") == 3
 
