@@ -6,6 +6,7 @@ added to but not read.
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,17 +22,20 @@ from tapeloom.workspace import cached
 Load = Callable[[DataFrame], object]
 
 
-def start_with_backlog(name: str, rows: DataFrame, listed: DataFrame, store: StreamStore, load: Load) -> StreamingQuery:
+def start_with_backlog(
+    name: str, rows: DataFrame, listed: DataFrame, store: StreamStore, load: Load, cache: bool = True
+) -> StreamingQuery:
     """Start the stream `name`, which hands each batch of `rows` to `load` and holds those of symbols not `listed`.
 
     `load` must pass over the unlisted symbols and be safe to repeat. A stop then loses nothing, wherever it falls.
+    Without `cache`, a batch is read again for each use, which suits bulky rows that come straight from their files.
     """
     held, symbols = store.held_rows(name), listed.select("symbol")
     if held.exists():
         _load_due(held, symbols, load)
 
     def hold_and_load(batch: DataFrame) -> None:
-        with cached(batch):
+        with cached(batch) if cache else nullcontext():
             unlisted = balanced_join(batch.dropna(subset=held.keys), symbols, ["symbol"], held.keys[-1], "left_anti")
             held.upsert(unlisted.withColumn("replayed", F.lit(False)).hint("rebalance"))
             load(batch)

@@ -18,7 +18,8 @@ def start_strike_pcr(responses: DataFrame, listings: DataFrame, store: StreamSto
     def load(batch: DataFrame) -> None:
         add_strike_snapshots(batch, listings, store, stage=False)
 
-    return start_with_backlog("strike_pcr", responses, option_list(listings), store, load)
+    # Cached payloads take many times the space of their files, and would push the parsed chains out of memory.
+    return start_with_backlog("strike_pcr", responses, option_list(listings), store, load, cache=False)
 
 
 def start_running_pcr(lines: DataFrame, listings: DataFrame, store: StreamStore) -> StreamingQuery:

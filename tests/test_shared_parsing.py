@@ -1,7 +1,9 @@
-"""The option jobs that run together parse each response once. The responses are made up."""
+"""The option jobs parse each response once, and keep only what they parsed. The responses are made up."""
 
 from tapeloom.jobs.option_list import follow_option_list
 from tapeloom.sources import option_chains
+from tapeloom.sources.inputs import Inputs
+from tapeloom.streaming.options import start_strike_pcr
 from tests.support import build
 from tests.support.build import day, values
 
@@ -14,3 +16,15 @@ def test_both_strike_histories_come_from_one_parse(spark, store, monkeypatch):
     assert len(parsed) == 1
     assert values(store.strike_pcr().read(), "symbol", "put_contracts") == [("A", 5)]
     assert values(store.volume_pcr().read(), "symbol", "put_volume") == [("A", 5)]
+
+
+def test_the_chain_stream_caches_no_raw_responses(spark, store, tmp_path, monkeypatch):
+    frame, cached_columns = type(spark.range(0)), set()
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows: cached_columns.update(rows.columns) or persist(rows))
+    build.land(tmp_path, "option_chains", build.chains(spark, (1, "A", 0, 5), (2, "B", 0, 7)).toArrow())
+    responses = Inputs(spark, str(tmp_path)).stream("option_chains")
+    start_strike_pcr(responses, build.listings(spark, "A"), store).awaitTermination()
+    assert "legs" in cached_columns and "http_status" not in cached_columns
+    assert values(store.strike_pcr().read(), "symbol", "put_contracts") == [("A", 5)]
+    assert values(store.held_rows("strike_pcr").read(), "symbol", "payload") == [("B", build.chain({1: (7, 10)}))]
